@@ -1,0 +1,256 @@
+"""Streams of typed ticks that keep a stored table up to date, batch by batch.
+
+Every write takes the id of its micro-batch as its version. A batch that is replayed after a stop
+therefore changes nothing that it has already changed.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ticklake.analytics.alerts import alerts_among, track_levels
+from ticklake.analytics.trading import SYMBOL_DAY
+from ticklake.functions.clock import HOUR, MINUTE, floor_time, period_number, shift, utc_date
+from ticklake.functions.validity import EXCHANGES, SIDES, rejection_reason
+from ticklake.operators.frames import cached
+from ticklake.operators.instruments import with_listed
+from ticklake.operators.ticks import TRADE_ORDER, clean_ticks, timed_ticks, with_event_date
+from ticklake.quality import rules
+from ticklake.schemas import DATE, DOUBLE, LONG, RECEIVED_TICK, STRING, TIMESTAMP, schema
+from ticklake.storage.lakehouse import Lakehouse, TableSpec
+from ticklake.storage.versioned import VersionedTable
+from ticklake.streaming.runner import append_stream, for_each_batch, run_together
+from ticklake.streaming.windows import distinct_trades
+
+LATEST_QUOTES = TableSpec(
+    "latest_quotes",
+    "live/latest_quotes",
+    schema(
+        symbol=STRING,
+        tick_id=LONG,
+        exchange=STRING,
+        ltp=DOUBLE,
+        bid=DOUBLE,
+        ask=DOUBLE,
+        volume=LONG,
+        event_time=TIMESTAMP,
+    ),
+)
+
+MINUTE_ACTIVITY = TableSpec(
+    "minute_activity",
+    "live/minute_activity",
+    schema(minute=TIMESTAMP, symbol=STRING, ticks=LONG, volume=LONG, epoch_hour=LONG),
+    "epoch_hour",
+)
+
+SLIDING_ACTIVITY = TableSpec(
+    "sliding_activity",
+    "live/sliding_activity",
+    schema(
+        window_start=TIMESTAMP,
+        window_end=TIMESTAMP,
+        ticks=LONG,
+        symbols=LONG,
+        volume=LONG,
+        event_date=DATE,
+    ),
+    "event_date",
+)
+
+QUALITY_COUNTS = TableSpec(
+    "quality_counts",
+    "monitoring/quality_counts",
+    schema(
+        window_start=TIMESTAMP,
+        row_count=LONG,
+        rejected=LONG,
+        null_time=LONG,
+        bad_volume=LONG,
+        bad_side=LONG,
+        bad_exchange=LONG,
+        unknown_symbol=LONG,
+        received_date=DATE,
+    ),
+    "received_date",
+)
+
+QUARANTINED_TICKS = TableSpec(
+    "quarantined_ticks",
+    "quarantine/ticks",
+    schema(RECEIVED_TICK, reason=STRING, received_date=DATE),
+    "received_date",
+)
+
+PRICE_ALERTS = TableSpec(
+    "price_alerts",
+    "live/price_alerts",
+    schema(
+        tick_id=LONG,
+        symbol=STRING,
+        event_time=TIMESTAMP,
+        ltp=DOUBLE,
+        previous_level=DOUBLE,
+        direction=STRING,
+    ),
+)
+
+PRICE_LEVELS = TableSpec(
+    "price_levels",
+    "live/price_levels",
+    schema(symbol=STRING, level=DOUBLE, last_time=TIMESTAMP, event_date=DATE),
+    "event_date",
+)
+
+
+def start_latest_quotes(
+    ticks: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 5
+) -> StreamingQuery:
+    """Keep each symbol's latest quote. Stored and new ticks compete, so a late one cannot win."""
+    snapshot = lake.versioned(LATEST_QUOTES)
+    columns = LATEST_QUOTES.schema.names
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        latest = F.max_by(F.struct(*columns), F.struct(*TRADE_ORDER)).alias("latest")
+        quotes = batch.unionByName(snapshot.read()).groupBy("symbol").agg(latest)
+        snapshot.replace(quotes.select("latest.*"), batch_id)
+
+    quotes = timed_ticks(ticks).select(*columns)
+    return for_each_batch(quotes, upsert, lake, LATEST_QUOTES, trigger_seconds)
+
+
+def start_sliding_activity(
+    ticks: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 10, minutes: int = 5
+) -> StreamingQuery:
+    """Keep tick, symbol and volume counters for windows of `minutes` that start every minute.
+
+    Exact numbers of symbols cannot be added up between batches. So the ticks are first counted
+    per symbol and minute, and the windows that a batch touches are summed afresh from that.
+    """
+    activity, counters = lake.versioned(MINUTE_ACTIVITY), lake.versioned(SLIDING_ACTIVITY)
+    window = F.window("minute", f"{minutes} minutes", "1 minute").alias("window")
+    reach = (minutes - 1) * MINUTE
+    hours = F.sequence(*(period_number(shift("minute", by), HOUR) for by in (-reach, reach)))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted = (
+            batch.groupBy(floor_time("event_time", MINUTE).alias("minute"), "symbol")
+            .agg(F.count("*").alias("ticks"), F.sum("volume").alias("volume"))
+            .withColumn("epoch_hour", period_number("minute", HOUR))
+        )
+        with cached(counted) as new:
+            # Counting reads the whole batch, which the de-duplication needs to commit its state.
+            if new.count() == 0:
+                return
+            _add_counts(activity, new, ["epoch_hour", "minute", "symbol"], batch_id)
+            windows = (
+                activity.read_partitions_of(new.select(F.explode(hours).alias("epoch_hour")))
+                .select(window, "symbol", "ticks", "volume")
+                .join(new.select(window).distinct(), "window", "semi")
+                .groupBy(
+                    F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"),
+                )
+                .agg(
+                    F.sum("ticks").alias("ticks"),
+                    F.count_distinct("symbol").alias("symbols"),
+                    F.sum("volume").alias("volume"),
+                )
+                .withColumn("event_date", utc_date("window_start"))
+            )
+            counters.upsert(windows, ["window_start"], batch_id)
+
+    return for_each_batch(distinct_trades(ticks), update, lake, SLIDING_ACTIVITY, trigger_seconds)
+
+
+def start_quality_counts(
+    ticks: DataFrame, instruments: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 10
+) -> StreamingQuery:
+    """Keep counts of broken rules per minute of arrival. It holds no state, so nothing is late."""
+    counts = lake.versioned(QUALITY_COUNTS)
+    watched = {
+        "null_time": rules.not_null("event_time"),
+        "bad_volume": rules.at_least("volume", 1),
+        "bad_side": rules.one_of("side", SIDES),
+        "bad_exchange": rules.one_of("exchange", EXCHANGES),
+        "unknown_symbol": rules.one_of("listed", [True]),
+    }
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counted = (
+            with_listed(batch, instruments)
+            .groupBy(floor_time("received_at", MINUTE).alias("window_start"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count(rejection_reason()).alias("rejected"),
+                *(F.count_if(rule.violated).alias(name) for name, rule in watched.items()),
+            )
+            .withColumn("received_date", utc_date("window_start"))
+        )
+        with cached(counted) as new:
+            _add_counts(counts, new, ["received_date", "window_start"], batch_id)
+
+    return for_each_batch(ticks, update, lake, QUALITY_COUNTS, trigger_seconds)
+
+
+def start_quarantine(
+    ticks: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 10
+) -> StreamingQuery:
+    """Set the invalid ticks aside, each with its reason."""
+    judged = ticks.withColumns(
+        {"reason": rejection_reason(), "received_date": utc_date("received_at")}
+    )
+    rejected = judged.where(F.col("reason").isNotNull())
+    return append_stream(rejected, lake, QUARANTINED_TICKS, trigger_seconds)
+
+
+def run_quality_monitor(
+    ticks: DataFrame, instruments: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 10
+) -> None:
+    """Run the quality counts and the quarantine side by side."""
+    run_together(
+        [
+            partial(start_quality_counts, ticks, instruments, lake, trigger_seconds),
+            partial(start_quarantine, ticks, lake, trigger_seconds),
+        ]
+    )
+
+
+def start_price_alerts(
+    ticks: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 5, percent: float = 1
+) -> StreamingQuery:
+    """Append an alert whenever a price has moved `percent` from its symbol's level of the day.
+
+    A tick that is no newer than the last one that earlier batches had for its symbol and day is
+    re-sent or stale, and is passed over.
+    """
+    alerts, levels = lake.versioned(PRICE_ALERTS), lake.versioned(PRICE_LEVELS)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        known = levels.read_partitions_of(with_event_date(batch))
+        fresh = (
+            with_event_date(clean_ticks(batch))
+            .join(known, SYMBOL_DAY, "left")
+            .where(F.col("last_time").isNull() | (F.col("event_time") > F.col("last_time")))
+            .select("symbol", *TRADE_ORDER, "ltp")
+        )
+        with cached(fresh), cached(track_levels(fresh, known, percent)) as steps:
+            # The levels go last: until they are written, a replay finds the same alerts again.
+            alerts.append(alerts_among(steps).hint("rebalance"), batch_id)
+            reached = steps.groupBy(*SYMBOL_DAY).agg(
+                F.max_by("level", F.struct(*TRADE_ORDER)).alias("level"),
+                F.max("event_time").alias("last_time"),
+            )
+            levels.upsert(reached, SYMBOL_DAY, batch_id)
+
+    return for_each_batch(timed_ticks(ticks), update, lake, PRICE_ALERTS, trigger_seconds)
+
+
+def _add_counts(table: VersionedTable, new: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Add `new` to the stored counters with the same keys."""
+    sums = (F.sum(name).alias(name) for name in table.schema.names if name not in keys)
+    totals = table.read_partitions_of(new).unionByName(new).groupBy(*keys).agg(*sums)
+    table.replace_partitions(totals, batch_id)

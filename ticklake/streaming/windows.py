@@ -1,0 +1,149 @@
+"""Streams of typed ticks whose results are final once the watermark has passed them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ticklake.functions.clock import MICROS, MINUTE, period_number, utc_date
+from ticklake.functions.prices import change, differs_by_more_than, trade_value
+from ticklake.operators.instruments import usable_closes
+from ticklake.operators.ticks import TICK_KEY, timed_ticks, with_event_date
+from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
+from ticklake.session import setting
+from ticklake.storage.lakehouse import Lakehouse, TableSpec
+from ticklake.streaming.runner import append_stream
+
+LATENESS = "1 minute"
+
+SECTOR_TURNOVER = TableSpec(
+    "sector_turnover",
+    "live/sector_turnover",
+    schema(window_start=TIMESTAMP, sector=STRING, ticks=LONG, turnover=DOUBLE, event_date=DATE),
+    "event_date",
+)
+
+BURSTS = TableSpec(
+    "trading_bursts",
+    "live/trading_bursts",
+    schema(
+        symbol=STRING,
+        first_time=TIMESTAMP,
+        last_time=TIMESTAMP,
+        ticks=LONG,
+        volume=LONG,
+        high=DOUBLE,
+        low=DOUBLE,
+        event_date=DATE,
+    ),
+    "event_date",
+)
+
+FEED_DEVIATIONS = TableSpec(
+    "feed_deviations",
+    "live/feed_deviations",
+    schema(
+        tick_id=LONG,
+        symbol=STRING,
+        event_time=TIMESTAMP,
+        ltp=DOUBLE,
+        bar_time=TIMESTAMP,
+        fetched_at=TIMESTAMP,
+        feed_close=DOUBLE,
+        deviation_pct=DOUBLE,
+        event_date=DATE,
+    ),
+    "event_date",
+)
+
+_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
+def distinct_trades(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """The `TICK_KEY` of every valid, timed trade of a stream, once."""
+    trades = timed_ticks(ticks).select(*TICK_KEY)
+    return trades.withWatermark("event_time", lateness).dropDuplicates()
+
+
+def start_sector_turnover(
+    ticks: DataFrame, instruments: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 10
+) -> StreamingQuery:
+    """Append each sealed minute's turnover by the sector that the instrument list gives."""
+    minutes = (
+        distinct_trades(ticks)
+        .join(instruments.select("symbol", "sector"), "symbol", "left")
+        .groupBy(F.window("event_time", "1 minute"), "sector")
+        .agg(F.count("*").alias("ticks"), F.sum(trade_value()).alias("turnover"))
+        .withColumns(
+            {"window_start": F.col("window.start"), "event_date": utc_date("window.start")}
+        )
+    )
+    return append_stream(minutes, lake, SECTOR_TURNOVER, trigger_seconds)
+
+
+def start_trading_bursts(
+    ticks: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 10, pause: str = "30 seconds"
+) -> StreamingQuery:
+    """Append each symbol's bursts of trading, once a silence longer than `pause` has ended them."""
+    bursts = (
+        distinct_trades(ticks)
+        .groupBy(F.session_window("event_time", pause), "symbol")
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("ticks"),
+            F.sum("volume").alias("volume"),
+            F.max("ltp").alias("high"),
+            F.min("ltp").alias("low"),
+        )
+        .withColumn("event_date", utc_date("first_time"))
+    )
+    # With sessions merged before the shuffle, a busy symbol's task gets bursts instead of ticks.
+    with setting(lake.spark, _MERGE_SESSIONS_EARLY, "true"):
+        return append_stream(bursts, lake, BURSTS, trigger_seconds)
+
+
+def start_feed_deviations(
+    ticks: DataFrame,
+    feed: DataFrame,
+    instruments: DataFrame,
+    lake: Lakehouse,
+    trigger_seconds: float | None = 10,
+    hold: str = "30 minutes",
+    percent: float = 2,
+    salts: int = 4,
+) -> StreamingQuery:
+    """Append each pair of a tick and a feed close of its minute that differ by over `percent`.
+
+    Either side waits for the other for `hold`. The join key includes the minute, so a tick meets
+    only the downloads of that minute, and a busy symbol's minute is split over `salts` tasks.
+    """
+    trades = (
+        timed_ticks(ticks)
+        .join(instruments.select("symbol", "feed_symbol"), "symbol")
+        .select("tick_id", "symbol", "event_time", "ltp", "feed_symbol")
+        .withWatermark("event_time", hold)
+        .dropDuplicates(["tick_id", "event_time"])
+        .withColumn("minute", period_number("event_time", MINUTE))
+        .withColumn("salt", F.pmod(F.hash("tick_id"), F.lit(salts)))
+    )
+    # A bar that does not start on the minute reaches into a second one.
+    bar_end = F.timestamp_micros(F.unix_micros("bar_time") + MINUTE * MICROS - 1)
+    minutes = F.sequence(period_number("bar_time", MINUTE), period_number(bar_end, MINUTE))
+    closes = (
+        usable_closes(feed)
+        .withWatermark("bar_time", hold)
+        .dropDuplicates()
+        .withColumnsRenamed({"feed_symbol": "bar_symbol", "close": "feed_close"})
+        .withColumn("bar_minute", F.explode(minutes))
+        .withColumn("bar_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    )
+    matches = F.expr(
+        "feed_symbol = bar_symbol AND minute = bar_minute AND salt = bar_salt "
+        "AND event_time >= bar_time AND event_time < bar_time + INTERVAL 1 MINUTE"
+    )
+    flagged = (
+        trades.join(closes, matches)
+        .where(differs_by_more_than(percent, "feed_close", "ltp"))
+        .withColumn("deviation_pct", change("feed_close", "ltp"))
+    )
+    return append_stream(with_event_date(flagged), lake, FEED_DEVIATIONS, trigger_seconds)
