@@ -1,0 +1,252 @@
+"""The command line. Each command is a function of the session and the parsed arguments."""
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticklake.operators import boards
+from ticklake.operators.messages import to_messages
+from ticklake.plans import backfill
+from ticklake.plans.batch import OK, run_batch
+from ticklake.plans.marts import SECTOR_MART, build_models, register_marts
+from ticklake.quality import suites
+from ticklake.queries.index import all_queries
+from ticklake.schemas import INSTRUMENT, TICK
+from ticklake.session import build_session
+from ticklake.sources.inputs import FEED_CLOSES, INSTRUMENTS, TICKS
+from ticklake.sources.message_log import EARLIEST, LATEST, TOPIC, FolderLog, KafkaLog, MessageLog
+from ticklake.storage.compaction import SETTLE_SECONDS, compact_layers
+from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse, TableSpec
+from ticklake.storage.layers import register_layers
+from ticklake.streaming import medallion, upserts, windows
+from ticklake.streaming.progress import ProgressRecorder
+from ticklake.streaming.runner import CATCH_UP, run_together
+
+LIVE_JOBS = ("quotes", "activity", "sectors", "bursts", "alerts", "feed", "quality", "quarantine")
+PANELS = ("activity", "closes", "turnover", "candles", "sectors")
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish a Parquet table of ticks to the message log."""
+    _log(args).publish(to_messages(spark.read.schema(TICK).parquet(args.ticks)))
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Stream the message log into the bronze, silver and gold tables."""
+    limit = "max_messages_per_batch" if args.kafka else "max_files_per_batch"
+    limits = {limit: args.max_per_batch} if args.max_per_batch else {}
+    log = _log(args, start=args.start, min_tasks=args.min_tasks, **limits)
+    triggers = medallion.CATCH_UP_ALL if args.catch_up else medallion.Triggers(*args.triggers)
+    lake = _lake(spark, args)
+    medallion.run_medallion(log, lake, triggers, watch=ProgressRecorder(lake))
+
+
+def live(spark: SparkSession, args: Namespace) -> None:
+    """Run live analytics on the typed ticks that arrive in a folder of input tables."""
+    ticks = TICKS.stream(spark, args.data, args.max_per_batch)
+    sink = _lake(spark, args), CATCH_UP if args.catch_up else args.trigger
+
+    def listed() -> DataFrame:
+        return INSTRUMENTS.read(spark, args.data)
+
+    def feed() -> DataFrame:
+        return FEED_CLOSES.stream(spark, args.data)
+
+    starters = {
+        "quotes": lambda: upserts.start_latest_quotes(ticks, *sink),
+        "activity": lambda: upserts.start_sliding_activity(ticks, *sink),
+        "sectors": lambda: windows.start_sector_turnover(ticks, listed(), *sink),
+        "bursts": lambda: windows.start_trading_bursts(ticks, *sink),
+        "alerts": lambda: upserts.start_price_alerts(ticks, *sink),
+        "feed": lambda: windows.start_feed_deviations(ticks, feed(), listed(), *sink, args.hold),
+        "quality": lambda: upserts.start_quality_counts(ticks, listed(), *sink),
+        "quarantine": lambda: upserts.start_quarantine(ticks, *sink),
+    }
+    run_together(starters[job] for job in args.jobs)
+
+
+def batch(spark: SparkSession, args: Namespace) -> int:
+    """Register, gate, build and test the marts, and compact. Exits with 1 if a check fails."""
+    steps = run_batch(_lake(spark, args), _now(args), args.settle_seconds)
+    for step in steps:
+        print(step.name, step.status, *step.problems)
+    return int(any(step.status != OK for step in steps))
+
+
+def register(spark: SparkSession, args: Namespace) -> None:
+    """Make the layers, and the marts that have been built, queryable by name."""
+    lake = _lake(spark, args)
+    print(*register_layers(lake), *register_marts(lake), sep="\n")
+
+
+def models(spark: SparkSession, args: Namespace) -> int:
+    """Build and test the marts without asking the gate. Exits with 1 if a test fails."""
+    silver = _layer(spark, args, SILVER)
+    verdict = suites.model_tests(silver, *build_models(_lake(spark, args)))
+    verdict.report.show(truncate=False)
+    return int(bool(verdict.failed))
+
+
+def checkpoint(spark: SparkSession, args: Namespace) -> int:
+    """Validate the recent ticks. Exits with 0 if all is well, 1 on failures, 2 without data."""
+    silver = spark.table(args.table) if args.table else _layer(spark, args, SILVER)
+    instruments = spark.read.schema(INSTRUMENT).parquet(args.instruments)
+    verdict = suites.checkpoint(silver, instruments, _now(args), args.minutes)
+    verdict.report.show(truncate=False)
+    return suites.exit_code(verdict)
+
+
+def compact(spark: SparkSession, args: Namespace) -> int:
+    """Merge the layers' small files. Exits with 1 if that failed for any of them."""
+    lake = _lake(spark, args)
+    register_layers(lake)
+    return int(any(outcome.error for outcome in compact_layers(lake, args.settle_seconds)))
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild silver from bronze, late ticks included, and quarantine the rejected messages."""
+    lake, bronze = _lake(spark, args), _layer(spark, args, BRONZE)
+    backfill.replay_bronze(lake, bronze)
+    backfill.quarantine_messages(lake, bronze)
+
+
+def board(spark: SparkSession, args: Namespace) -> None:
+    """Show one panel of the live board."""
+    panels = {
+        "activity": lambda: boards.recent_activity(_layer(spark, args, SILVER), _now(args)),
+        "closes": lambda: boards.close_series(_layer(spark, args, GOLD), _now(args), args.symbols),
+        "turnover": lambda: boards.sector_turnover(_layer(spark, args, GOLD), _now(args)),
+        "candles": lambda: boards.latest_candles(_layer(spark, args, GOLD)),
+        "sectors": lambda: boards.sector_ranking(_lake(spark, args).versioned(SECTOR_MART).read()),
+    }
+    _deliver(panels[args.panel](), args)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL statement over the layers and marts."""
+    lake = _lake(spark, args)
+    register_layers(lake)
+    register_marts(lake)
+    _deliver(spark.sql(args.statement), args)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--root", required=True, help="folder of the lakehouse")
+    lake.add_argument("--format", choices=["parquet", "delta"], default="parquet")
+    lake.add_argument("--layer-schema", default=Lakehouse.layer_schema)
+    lake.add_argument("--analytics-schema", default=Lakehouse.analytics_schema)
+
+    log = argparse.ArgumentParser(add_help=False)
+    where = log.add_mutually_exclusive_group(required=True)
+    where.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+    where.add_argument("--log-folder", help="folder that stands in for the topic")
+    log.add_argument("--topic", default=TOPIC)
+
+    pace = argparse.ArgumentParser(add_help=False)
+    pace.add_argument("--catch-up", action="store_true", help="stop once all input is processed")
+    pace.add_argument("--max-per-batch", type=int, help="Kafka messages, or files, per batch")
+
+    data = argparse.ArgumentParser(add_help=False)
+    data.add_argument("--data", required=True, help="folder of the input tables")
+
+    clock = argparse.ArgumentParser(add_help=False)
+    clock.add_argument("--now", type=_instant, help="ISO-8601 time in place of the clock")
+
+    settle = argparse.ArgumentParser(add_help=False)
+    settle.add_argument("--settle-seconds", type=float, default=SETTLE_SECONDS)
+
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="write the whole result to this new Parquet folder")
+    output.add_argument("--rows", type=int, default=100, help="rows to print without --output")
+
+    parser = argparse.ArgumentParser("ticklake", description="A market-tick lakehouse on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__, parents=parents, help=run.__doc__)
+        added.set_defaults(run=run)
+        return added
+
+    add(publish, log).add_argument("--ticks", required=True)
+
+    command = add(stream, lake, log, pace)
+    command.add_argument("--start", choices=[LATEST, EARLIEST], default=LATEST)
+    command.add_argument("--min-tasks", type=int, help="least number of tasks that decode")
+    command.add_argument("--triggers", type=float, nargs=3, default=medallion.LIVE, metavar="SEC")
+
+    command = add(live, lake, data, pace)
+    command.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
+    command.add_argument("--trigger", type=float, default=10, metavar="SEC")
+    command.add_argument("--hold", default=windows.HOLD, help="how long ticks wait for the feed")
+
+    add(batch, lake, clock, settle)
+    add(register, lake)
+    add(models, lake)
+
+    command = add(checkpoint, lake, clock)
+    command.add_argument("--instruments", required=True, help="Parquet table of listed symbols")
+    command.add_argument("--table", help="catalog table to check in place of silver")
+    command.add_argument("--minutes", type=int, default=suites.LOOK_BACK_MINUTES)
+
+    add(compact, lake, settle)
+    add(replay, lake)
+
+    command = add(board, lake, clock, output)
+    command.add_argument("panel", choices=PANELS)
+    command.add_argument("--symbols", nargs="+", default=[], help="symbols of the closes panel")
+
+    add(sql, lake, output).add_argument("statement")
+    add(query, data, output).add_argument("name", choices=sorted(all_queries()))
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ticklake").setLevel(logging.INFO)
+    return args.run(build_session(f"ticklake {args.run.__name__}"), args) or 0
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:
+    return Lakehouse(spark, args.root, args.format, args.layer_schema, args.analytics_schema)
+
+
+def _layer(spark: SparkSession, args: Namespace, layer: TableSpec) -> DataFrame:
+    lake = _lake(spark, args)
+    register_layers(lake, [layer])
+    return spark.table(lake.layer_name(layer))
+
+
+def _log(args: Namespace, **options) -> MessageLog:
+    if args.kafka:
+        return KafkaLog(args.kafka, args.topic, **options)
+    return FolderLog(args.log_folder, args.topic, **options)
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _now(args: Namespace) -> Column:
+    return F.lit(args.now or datetime.now(UTC))
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 
 from ticklake.operators.frames import count_all
-from ticklake.plans.marts import DAILY_MART, SECTOR_MART, VOLATILITY_MART, build_models
+from ticklake.plans.marts import MARTS, build_models
 from ticklake.quality import suites
 from ticklake.quality.rules import ChecksFailed
 from ticklake.storage.compaction import SETTLE_SECONDS, compact_layers
@@ -52,8 +52,7 @@ def run_batch(lake: Lakehouse, now: Column, settle_seconds: float = SETTLE_SECON
         return Step("models", OK, count_all(build_models(lake)))
 
     def tests() -> Step:
-        marts = (DAILY_MART, SECTOR_MART, VOLATILITY_MART)
-        stored = (table(lake.analytics_name(mart.name)) for mart in marts)
+        stored = (table(lake.analytics_name(mart.name)) for mart in MARTS)
         suites.model_tests(table(lake.layer_name(SILVER)), *stored).require_passed()
         return Step("tests", OK, 0)
 

@@ -59,6 +59,8 @@ VOLATILITY_MART = TableSpec(
     ),
 )
 
+MARTS = (DAILY_MART, SECTOR_MART, VOLATILITY_MART)
+
 ACTIVITY_SKETCHES = TableSpec(
     "hourly_activity_sketches",
     "marts/hourly_activity_sketches",
@@ -93,6 +95,14 @@ def build_models(lake: Lakehouse) -> Marts:
     return build_marts(lake, candles)
 
 
+def register_marts(lake: Lakehouse) -> list[str]:
+    """Name the marts that earlier runs have built, for a catalog that does not know them yet."""
+    built = [mart for mart in MARTS if lake.versioned(mart).versions()]
+    for mart in built:
+        lake.publish(mart)
+    return [lake.analytics_name(mart.name) for mart in built]
+
+
 def refresh_daily_mart(lake: Lakehouse, candles: DataFrame, built_until: Column) -> DataFrame:
     """Rebuild just the dates that have candles ending after `built_until`.
 

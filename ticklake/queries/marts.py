@@ -19,21 +19,26 @@ def stg_market_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.STAGED_TICKS.create_in_session(with_silver_columns(TICKS.read(spark, data_dir)))
 
 
+def stg_ohlc_1min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed view of the minute candles, through which the marts read them."""
+    return marts.STAGED_CANDLES.create_in_session(CANDLES.read(spark, data_dir))
+
+
 def mart_symbol_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of each symbol's daily prices, volume and turnover."""
-    daily = marts.symbol_daily(_staged_candles(spark, data_dir))
+    daily = marts.symbol_daily(stg_ohlc_1min(spark, data_dir))
     return Lakehouse.scratch(spark).replace(DAILY_MART, daily)
 
 
 def mart_sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of the sectors on the latest day, highest turnover first."""
-    sectors = marts.sector_performance(marts.symbol_daily(_staged_candles(spark, data_dir)))
+    sectors = marts.sector_performance(marts.symbol_daily(stg_ohlc_1min(spark, data_dir)))
     return boards.sector_ranking(Lakehouse.scratch(spark).replace(SECTOR_MART, sectors))
 
 
 def mart_symbol_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of each symbol's daily minute ranges and return volatility."""
-    volatility = marts.symbol_volatility(_staged_candles(spark, data_dir))
+    volatility = marts.symbol_volatility(stg_ohlc_1min(spark, data_dir))
     return Lakehouse.scratch(spark).replace(VOLATILITY_MART, volatility)
 
 
@@ -69,7 +74,3 @@ def board_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def board_latest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most recent candles."""
     return boards.latest_candles(CANDLES.read(spark, data_dir))
-
-
-def _staged_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.STAGED_CANDLES.create_in_session(CANDLES.read(spark, data_dir))

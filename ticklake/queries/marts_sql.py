@@ -15,6 +15,8 @@ FROM market_ticks
 WHERE ltp > 0 AND ask >= bid
 """
 
+STAGED_CANDLES = "SELECT * FROM minute_candles"
+
 SYMBOL_DAILY = f"WITH {STORED_CANDLES}, {DAILY_OF_GOLD} SELECT * FROM daily"
 
 SECTOR_PERFORMANCE = f"""

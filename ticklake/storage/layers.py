@@ -7,11 +7,13 @@ modification time. The view skips the files that have a copy, without opening th
 everything else, including what the stream appends after a compaction.
 """
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from ticklake import schemas
-from ticklake.storage import catalog
+from ticklake.storage import catalog, files
 from ticklake.storage.lakehouse import LAYERS, Lakehouse, TableSpec
 from ticklake.storage.versioned import VersionedTable
 
@@ -21,15 +23,15 @@ SMALL_FILE_BYTES = 64 * 2**20
 _NO_DATA_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def register_layers(lake: Lakehouse) -> list[str]:
-    """Register the three layers in place and return their names. Repeating it is harmless."""
+def register_layers(lake: Lakehouse, layers: Sequence[TableSpec] = LAYERS) -> list[str]:
+    """Register the layers in place and return their names. Repeating it is harmless."""
     lake.create_schema(lake.layer_schema)
-    for layer in LAYERS:
+    for layer in layers:
         if lake.table_format == "delta":
             catalog.register_delta(lake.spark, lake.layer_name(layer), lake.path(layer))
         else:
             ParquetLayer(lake, layer).register()
-    return [lake.layer_name(layer) for layer in LAYERS]
+    return [lake.layer_name(layer) for layer in layers]
 
 
 def small_files_until(millis: int) -> str:
@@ -57,9 +59,16 @@ class ParquetLayer:
         catalog.register_parquet(
             self.spark, self.landed_name, self.folder, self._stored_schema(), partition_by
         )
-        self.spark.catalog.recoverPartitions(self.landed_name)
+        self.refresh_landed()
         self.switch_view()
 
+    def refresh_landed(self) -> None:
+        """Pick up what has landed. A stream's own log lists its files, dates included."""
+        if files.exists(self.spark, f"{self.folder}/_spark_metadata"):
+            self.spark.catalog.refreshTable(self.landed_name)
+        else:
+            self.spark.sql(f"REPAIR TABLE {self.landed_name} SYNC PARTITIONS")
+
     def compacted(self) -> VersionedTable:
         """The merged copies. A version's number is the time in milliseconds that it reaches."""
         schema = self.spark.table(self.landed_name).schema

@@ -14,6 +14,7 @@ from ticklake.storage.lakehouse import Lakehouse, TableSpec
 from ticklake.streaming.runner import append_stream
 
 LATENESS = "1 minute"
+HOLD = "30 minutes"
 
 SECTOR_TURNOVER = TableSpec(
     "sector_turnover",
@@ -108,7 +109,7 @@ def start_feed_deviations(
     instruments: DataFrame,
     lake: Lakehouse,
     trigger_seconds: float | None = 10,
-    hold: str = "30 minutes",
+    hold: str = HOLD,
     percent: float = 2,
     salts: int = 4,
 ) -> StreamingQuery:
