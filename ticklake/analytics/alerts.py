@@ -2,127 +2,153 @@
 
 Every level depends on the one before, which seems to tie a symbol's day to one task. But the
 first tick of a slice to move the level is always a new high or low of that slice, and from
-there on the past no longer matters. So each slice first reports, for each such tick, the level
-on which it would end. These short summaries are chained to find the level on which every slice
-is really entered, and then all slices are walked side by side.
+there on the past no longer matters. So each slice of a busy day first reports, for each such
+tick, the level on which it would end. These short summaries are chained to find the level on
+which every slice is really entered, and then all slices are walked side by side.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.analytics.trading import SYMBOL_DAY
 from ticklake.operators.running import state_before_blocks
-from ticklake.operators.slicing import SLICE, with_slices
-from ticklake.operators.ticks import TRADE_ORDER, with_event_date
+from ticklake.operators.slicing import SLICE, Slicing
+from ticklake.operators.ticks import SYMBOL_DAY, TRADE_ORDER, first_sendings, with_event_date
 
 # Prices are compared in whole cents, which doubles hold exactly.
 _CENTS = 100
 
+# The level before a day's first tick. Every price is far enough from it.
+_NO_LEVEL = 0.0
+
 _BLOCK = [*SYMBOL_DAY, SLICE]
-_SUMMARY = f"symbol string, event_date date, {SLICE} int, firsts array<double>, ends array<double>"
-_STEP = (
-    "symbol string, event_date date, event_time timestamp, tick_id long, ltp double, "
-    "previous_level double, level double"
+_SUMMARY = (
+    f"symbol string, event_date date, {SLICE} int, opening double, "
+    "firsts array<double>, ends array<double>"
 )
 
 
-def track_levels(clean: DataFrame, levels: DataFrame | None, percent: float) -> DataFrame:
-    """The clean ticks that set a level, and at least the last tick of each symbol and day.
+def track_levels(ticks: DataFrame, percent: float) -> DataFrame:
+    """The trades that set a level, and at least the last trade of each symbol and day.
 
-    Rows have the `previous_level`, null at the start of a day, and the `level` after the tick.
-    `levels` has the `level` that earlier ticks left for a `symbol` and `event_date`, if any.
+    `ticks` are valid and timed, and have the `level` that earlier ticks left for their symbol and
+    day, if any. The result has the `previous_level`, null at the start of a day, and the `level`
+    after the trade.
     """
-    ticks = with_event_date(clean).select(*SYMBOL_DAY, *TRADE_ORDER, "ltp")
-    slices = with_slices(ticks, SYMBOL_DAY, TRADE_ORDER).groupBy(*_BLOCK)
-
-    summaries = slices.applyInArrow(lambda rows: _summarize(rows, percent), _SUMMARY)
-    if levels is None:
-        summaries = summaries.withColumn("level", F.lit(None).cast("double"))
-    else:
-        summaries = summaries.join(levels.select(*SYMBOL_DAY, "level"), SYMBOL_DAY, "left")
-    opening = F.rint(F.max("level") * _CENTS)
-    entries = state_before_blocks(
-        summaries, SYMBOL_DAY, SLICE, opening, partial(_level_after, percent=percent)
+    opening = F.coalesce(F.rint(F.col("level") * _CENTS), F.lit(_NO_LEVEL))
+    trades = with_event_date(first_sendings(ticks, ["level"])).select(
+        *SYMBOL_DAY,
+        *TRADE_ORDER,
+        F.rint(F.col("ltp") * _CENTS).alias("cents"),
+        opening.alias("opening"),
     )
-    return slices.cogroup(entries.groupBy(*_BLOCK)).applyInArrow(
-        lambda rows, entry: _walk(rows, entry["state"][0].as_py(), percent), _STEP
+    slicing = Slicing(with_event_date(ticks), SYMBOL_DAY, TRADE_ORDER)
+    # One row per slice of a busy day, so fewer than twice MAX_CUTS.
+    entries = F.broadcast(_entry_levels(slicing.heavy_rows(trades), percent))
+
+    block = Window.partitionBy(*_BLOCK).orderBy(*TRADE_ORDER)
+    neighbours = {"before": F.lag("tick_id").over(block), "after": F.lead("tick_id").over(block)}
+    lined_up = (
+        slicing.all_rows(trades)
+        .withColumns(neighbours)
+        .join(entries, _BLOCK, "left")
+        .sortWithinPartitions(*_BLOCK, *TRADE_ORDER)
+        .select(
+            *SYMBOL_DAY,
+            "tick_id",
+            "cents",
+            F.unix_micros("event_time").alias("micros"),
+            F.when(F.col("before").isNull(), F.coalesce("state", "opening")).alias("entry"),
+            F.col("after").isNull().alias("is_last"),
+        )
+    )
+    walked = f"{lined_up.schema.toDDL()}, old double, new double"
+    return lined_up.mapInArrow(lambda batches: _walk(batches, percent), walked).select(
+        *SYMBOL_DAY,
+        F.timestamp_micros("micros").alias("event_time"),
+        "tick_id",
+        (F.nullif("old", F.lit(_NO_LEVEL)) / _CENTS).alias("previous_level"),
+        (F.col("new") / _CENTS).alias("level"),
     )
 
 
 def alerts_among(steps: DataFrame) -> DataFrame:
     """The rows of `track_levels` at which an existing level moved, and in which direction."""
-    direction = F.when(F.col("level") > F.col("previous_level"), "up").otherwise("down")
-    return steps.where(F.col("level") != F.col("previous_level")).select(
-        "tick_id", "symbol", "event_time", "ltp", "previous_level", direction.alias("direction")
-    )
-
-
-def _level_after(level: Column, summary: Column, percent: float) -> Column:
-    moves = F.transform(
-        summary["firsts"],
-        lambda price: level.isNull() | (F.abs(price - level) * 100 >= level * percent),
+    direction = F.when(F.col("ltp") > F.col("previous_level"), "up").otherwise("down")
+    return (
+        steps.where(F.col("level") != F.col("previous_level"))
+        .select("tick_id", "symbol", "event_time", F.col("level").alias("ltp"), "previous_level")
+        .withColumn("direction", direction)
     )
-    first_move = F.array_position(moves, True).cast("int") - 1
-    return F.coalesce(F.get(summary["ends"], first_move), level)
 
 
-def _in_order(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    rows = rows.sort_by([(name, "ascending") for name in TRADE_ORDER])
-    return rows, np.rint(rows["ltp"].to_numpy() * _CENTS)
+def _entry_levels(sliced: DataFrame, percent: float) -> DataFrame:
+    """For every slice, the `state`: the level in cents on which it is entered."""
 
+    def level_after(level: Column, summary: Column) -> Column:
+        moves = F.transform(
+            summary["firsts"], lambda price: F.abs(price - level) * 100 >= level * percent
+        )
+        first_move = F.array_position(moves, True).cast("int") - 1
+        return F.coalesce(F.get(summary["ends"], first_move), level)
 
-def _moves(cents: np.ndarray, start: int, level: float, percent: float) -> Iterator[int]:
-    """The positions from `start` on at which the level moves. The search widens while it holds."""
-    width = 32
-    while start < len(cents):
-        far = np.abs(cents[start : start + width] - level) * 100 >= level * percent
-        if far.any():
-            found = start + int(far.argmax())
-            yield found
-            start, level, width = found + 1, cents[found], 32
-        else:
-            start, width = start + width, 2 * width
+    slices = sliced.groupBy(*_BLOCK)
+    summaries = slices.applyInArrow(lambda rows: _summarize(rows, percent), _SUMMARY)
+    return state_before_blocks(summaries, SYMBOL_DAY, SLICE, F.max("opening"), level_after)
 
 
 def _summarize(rows: pa.Table, percent: float) -> pa.Table:
     """The prices that could be a slice's first move, and the level on which each would end it."""
-    rows, cents = _in_order(rows)
-    span = np.maximum.accumulate(cents) - np.minimum.accumulate(cents)
-    records = np.flatnonzero(np.diff(span, prepend=-1))
+    cents = rows.sort_by([(name, "ascending") for name in TRADE_ORDER])["cents"].to_numpy()
+    high, low = np.maximum.accumulate(cents), np.minimum.accumulate(cents)
+    firsts: list[int] = []
     ends: dict[int, float] = {}
-    for record in records.tolist():
-        path = [record]
-        for position in _moves(cents, record + 1, cents[record], percent):
-            path.append(position)
-            if position in ends:
-                break
+    for first in np.flatnonzero(np.diff(high - low, prepend=-1)).tolist():
+        path = [first]
+        while path[-1] not in ends and (move := _next_move(cents, path[-1], percent)):
+            path.append(move)
         ends.update(dict.fromkeys(path, ends.get(path[-1], cents[path[-1]])))
+        firsts.append(first)
+        # No level is near to both ends of so wide a range, so every one has moved by now.
+        if (high[first] - low[first]) * 100 > (high[first] + low[first]) * percent:
+            break
     return (
-        rows.select(_BLOCK)
+        rows.select([*_BLOCK, "opening"])
         .slice(0, 1)
-        .append_column("firsts", pa.array([cents[records]]))
-        .append_column("ends", pa.array([[ends[record] for record in records.tolist()]]))
+        .append_column("firsts", pa.array([cents[firsts]]))
+        .append_column("ends", pa.array([[ends[first] for first in firsts]]))
     )
 
 
-def _walk(rows: pa.Table, entry: float | None, percent: float) -> pa.Table:
-    rows, cents = _in_order(rows)
-    if entry is None:
-        positions = [0, *_moves(cents, 1, cents[0], percent)]
-    else:
-        positions = list(_moves(cents, 0, entry, percent))
-    levels = [None if entry is None else entry / _CENTS, *(cents[positions] / _CENTS)]
-    if positions[-1:] != [len(cents) - 1]:
-        positions.append(len(cents) - 1)
-        levels.append(levels[-1])
-    return (
-        rows.drop_columns(SLICE)
-        .take(positions)
-        .append_column("previous_level", pa.array(levels[:-1], pa.float64()))
-        .append_column("level", pa.array(levels[1:], pa.float64()))
-    )
+def _next_move(cents: np.ndarray, position: int, percent: float) -> int | None:
+    """Where the level that is set at `position` moves next. The search widens while it holds."""
+    level, start, width = cents[position], position + 1, 64
+    while start < len(cents):
+        far = np.abs(cents[start : start + width] - level) * 100 >= level * percent
+        if far.any():
+            return start + int(far.argmax())
+        start, width = start + width, 4 * width
+    return None
+
+
+def _walk(batches: Iterator[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
+    """Follow the level through whole blocks, whose first rows have their `entry` level."""
+    level = _NO_LEVEL
+    for batch in batches:
+        kept, old, new = [], [], []
+        columns = (np.asarray(batch[name]).tolist() for name in ("cents", "entry", "is_last"))
+        for row, (cents, entry, is_last) in enumerate(zip(*columns)):
+            previous = level if math.isnan(entry) else entry
+            level = cents if abs(cents - previous) * 100 >= previous * percent else previous
+            if level != previous or is_last:
+                kept.append(row)
+                old.append(previous)
+                new.append(level)
+        if kept:
+            steps = batch.take(kept)
+            yield steps.append_column("old", pa.array(old)).append_column("new", pa.array(new))

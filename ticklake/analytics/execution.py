@@ -11,10 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import MINUTE, seconds_between, shift
-from ticklake.functions.prices import BASIS_POINTS, change, mid_price, sum_where, traded_volume
+from ticklake.functions.prices import (
+    BASIS_POINTS,
+    change,
+    mid_price,
+    sum_where,
+    traded_volume,
+    weighted_mean,
+)
 from ticklake.functions.validity import SIDES
-from ticklake.operators.quantiles import exact_quantiles
-from ticklake.operators.running import highest, total
+from ticklake.operators.quantiles import quantile, ranked
+from ticklake.operators.running import latest, total
 from ticklake.operators.ticks import (
     TRADE_ORDER,
     clean_ticks,
@@ -49,71 +56,63 @@ def spread_costs(ticks: DataFrame) -> DataFrame:
         width = (F.col("ask") - F.col("bid")) / mid_price() * BASIS_POINTS
         return with_event_date(rows).withColumn("quoted", width)
 
+    clean = quoted(clean_ticks(ticks, ["exchange", "bid", "ask"]))
     effective = 2 * F.abs(change(mid_price(), "ltp", BASIS_POINTS))
-    days = exact_quantiles(
-        quoted(clean_ticks(ticks)),
-        keys,
-        "quoted",
-        {"median_quoted_bps": 0.5, "p95_quoted_bps": 0.95},
-        sums={
-            "quoted_sum": F.col("quoted"),
-            "effective_sum": effective * traded_volume(),
-            "traded": traded_volume(),
-        },
-        like=quoted(timed_ticks(ticks)),
-    )
-    return days.select(
-        *keys,
-        F.col("row_count").alias("ticks"),
-        (F.col("quoted_sum") / F.col("row_count")).alias("mean_quoted_bps"),
-        "median_quoted_bps",
-        "p95_quoted_bps",
-        (F.col("effective_sum") / F.col("traded")).alias("effective_bps"),
+    return (
+        ranked(clean, keys, ["quoted", "tick_id"], like=quoted(timed_ticks(ticks)))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("ticks"),
+            F.avg("quoted").alias("mean_quoted_bps"),
+            quantile("quoted", 0.5).alias("median_quoted_bps"),
+            quantile("quoted", 0.95).alias("p95_quoted_bps"),
+            weighted_mean(effective, traded_volume()).alias("effective_bps"),
+        )
     )
 
 
 def markouts(ticks: DataFrame, horizon_seconds: int = MINUTE) -> DataFrame:
     """Each trade's gain in basis points against the quote that prevails after the horizon."""
     horizon = _Probe(horizon_seconds, _AFTER_TICKS)
-    quote = F.when(_ITSELF.is_this(), F.struct(*TRADE_ORDER, mid_price().alias("mid")))
+    quote = {"quote_tick_id": F.col("tick_id"), "later_mid": mid_price()}
     scanned = scan_clean_ticks(
         ticks,
-        lambda rows: _timeline(rows, F.col("side").isin(*SIDES), [horizon]),
-        ["symbol"],
-        _TIMELINE_ORDER,
-        {"quote": highest(quote)},
+        {name: latest(F.when(_ITSELF.is_this(), value)) for name, value in quote.items()},
+        details=["bid", "ask", "side"],
+        prepare=lambda rows: _timeline(rows, F.col("side").isin(*SIDES), [horizon]),
+        keys=["symbol"],
+        order=_TIMELINE_ORDER,
     )
-    gain = change("ltp", "quote.mid", BASIS_POINTS)
+    gain = change("ltp", "later_mid", BASIS_POINTS)
+    markout = F.when(F.col("side") == "BUY", gain).otherwise(0 - gain)
     return scanned.where(horizon.is_this()).select(
-        *("tick_id", "symbol", "side"),
-        F.col("quote.tick_id").alias("quote_tick_id"),
-        F.col("quote.mid").alias("later_mid"),
-        F.when(F.col("side") == "BUY", gain).otherwise(0 - gain).alias("markout_bps"),
+        "tick_id", "symbol", "side", *quote, markout.alias("markout_bps")
     )
 
 
 def exchange_gaps(ticks: DataFrame, max_age_seconds: int = 5) -> DataFrame:
     """Every BSE quote against the symbol's latest NSE quote, if that is recent enough."""
-    on_nse = F.col("exchange") == "NSE"
+    on_nse = F.col("phase") == _TICK
 
     def both_exchanges(rows: DataFrame) -> DataFrame:
-        phase = F.when(on_nse, _TICK).otherwise(_AFTER_TICKS)
-        return rows.where(on_nse | (F.col("exchange") == "BSE")).withColumn("phase", phase)
+        phase = F.when(F.col("exchange") == "NSE", _TICK).otherwise(_AFTER_TICKS)
+        return rows.where(F.col("exchange").isin("NSE", "BSE")).withColumn("phase", phase)
 
-    quote = F.struct(*TRADE_ORDER, "bid", "ask", mid_price().alias("mid"))
     scanned = scan_clean_ticks(
         ticks,
-        both_exchanges,
-        ["symbol"],
-        ["event_time", "phase", "tick_id"],
-        {"nse": highest(F.when(on_nse, quote))},
+        {"nse": latest(F.when(on_nse, F.struct(*TRADE_ORDER, "bid", "ask")))},
+        details=["exchange", "bid", "ask"],
+        prepare=both_exchanges,
+        keys=["symbol"],
+        order=["event_time", "phase", "tick_id"],
     )
     recent = seconds_between("nse.event_time", "event_time") <= max_age_seconds
     return scanned.where(~on_nse & recent).select(
         F.col("tick_id").alias("bse_tick_id"),
         F.col("nse.tick_id").alias("nse_tick_id"),
-        *("symbol", "event_time"),
-        change("nse.mid", mid_price(), BASIS_POINTS).alias("gap_bps"),
+        "symbol",
+        "event_time",
+        change(mid_price("nse.bid", "nse.ask"), mid_price(), BASIS_POINTS).alias("gap_bps"),
         ((F.col("bid") > F.col("nse.ask")) | (F.col("nse.bid") > F.col("ask"))).alias("crossed"),
     )
 
@@ -135,10 +134,10 @@ def block_context(
     terms = {"ticks": F.lit(1), "volume": volume, "value": _exact_value()}
     scanned = scan_clean_ticks(
         ticks,
-        lambda rows: _timeline(rows.where(volume > 0), volume >= block_volume, probes),
-        ["symbol"],
-        _TIMELINE_ORDER,
         {f"cum_{name}": total(F.when(_ITSELF.is_this(), term)) for name, term in terms.items()},
+        prepare=lambda rows: _timeline(rows.where(volume > 0), volume >= block_volume, probes),
+        keys=["symbol"],
+        order=_TIMELINE_ORDER,
     )
 
     def within(side: str, name: str) -> Column:

@@ -13,33 +13,41 @@ from ticklake.functions.prices import (
     weighted_mean,
 )
 from ticklake.operators.candles import price_aggregates
-from ticklake.operators.running import Over, highest, lowest, total
-from ticklake.operators.ticks import TRADE_ORDER, clean_ticks, scan_clean_ticks, with_event_date
-
-SYMBOL_DAY = ["symbol", "event_date"]
+from ticklake.operators.running import Over, highest, latest, lowest, total
+from ticklake.operators.ticks import (
+    SYMBOL_DAY,
+    TRADE_ORDER,
+    clean_ticks,
+    scan_clean_ticks,
+    with_event_date,
+)
 
 
 def average_prices(ticks: DataFrame) -> DataFrame:
     """Volume-weighted and time-weighted average price per symbol and day."""
-    held = micros_between("previous.event_time", "event_time")
+    previous = {
+        "previous_time": highest("event_time", Over.EARLIER_ROWS),
+        "previous_ltp": latest("ltp", Over.EARLIER_ROWS),
+    }
+    held = micros_between("previous_time", "event_time")
     return (
-        _with_previous_tick(ticks)
+        scan_clean_ticks(ticks, previous)
         .groupBy(*SYMBOL_DAY)
         .agg(
             F.count("*").alias("ticks"),
             sum_where(F.col("volume") > 0, "volume").alias("volume"),
             weighted_mean("ltp", traded_volume()).alias("vwap"),
-            weighted_mean("previous.ltp", held).alias("twap"),
+            weighted_mean("previous_ltp", held).alias("twap"),
         )
     )
 
 
 def realized_volatility(ticks: DataFrame) -> DataFrame:
     """Volatility per symbol and day from the log returns between consecutive ticks."""
-    price, previous = F.col("ltp"), F.col("previous.ltp")
+    price, previous = F.col("ltp"), F.col("previous_ltp")
     log_return = F.log(price / previous)
     return (
-        _with_previous_tick(ticks)
+        scan_clean_ticks(ticks, {"previous_ltp": latest("ltp", Over.EARLIER_ROWS)})
         .where(previous.isNotNull())
         .groupBy(*SYMBOL_DAY)
         .agg(
@@ -63,7 +71,7 @@ def day_so_far(ticks: DataFrame) -> DataFrame:
     vwap = F.col("cum_value") / F.col("cum_volume")
     # Rounding in the sums could put the average a hair outside the range.
     vwap_in_range = F.greatest("running_low", F.least("running_high", vwap))
-    return scan_clean_ticks(ticks, _trades, SYMBOL_DAY, TRADE_ORDER, measures).select(
+    return scan_clean_ticks(ticks, measures, prepare=_trades).select(
         *("tick_id", "symbol", "event_time", "ltp", "cum_volume"),
         vwap_in_range.alias("running_vwap"),
         *("running_high", "running_low"),
@@ -76,7 +84,7 @@ def bars_by_volume(ticks: DataFrame, bar_volume: int = 10_000) -> DataFrame:
     volume_before = F.col("cum_volume") - F.col("volume")
     bar_no = F.call_function("div", volume_before, F.lit(bar_volume))
     return (
-        scan_clean_ticks(ticks, _trades, SYMBOL_DAY, TRADE_ORDER, measures)
+        scan_clean_ticks(ticks, measures, prepare=_trades)
         .groupBy(*SYMBOL_DAY, bar_no.alias("bar_no"))
         .agg(
             F.min("event_time").alias("first_time"),
@@ -92,7 +100,7 @@ def order_flow(ticks: DataFrame, window_minutes: int = 5) -> DataFrame:
     """Bought against sold volume per symbol and window, and their balance over the day so far."""
     bought, sold = _volume_of("BUY"), _volume_of("SELL")
     windows = (
-        _trades(clean_ticks(ticks))
+        _trades(clean_ticks(ticks, ["side"]))
         .groupBy("symbol", floor_time("event_time", window_minutes * MINUTE).alias("window_start"))
         .agg(
             bought.alias("buy_volume"),
@@ -111,8 +119,8 @@ def price_impact(ticks: DataFrame, min_observations: int = 10) -> DataFrame:
     position = F.struct(*TRADE_ORDER)
     first_mid, last_mid = F.min_by(mid_price(), position), F.max_by(mid_price(), position)
     minutes = (
-        clean_ticks(ticks)
-        .groupBy("symbol", floor_time("event_time", MINUTE))
+        clean_ticks(ticks, ["bid", "ask", "side"])
+        .groupBy(floor_time("event_time", MINUTE), "symbol")
         .agg(
             F.count("*").alias("ticks"),
             (_volume_of("BUY") - _volume_of("SELL")).alias("net_buying"),
@@ -139,8 +147,3 @@ def _trades(ticks: DataFrame) -> DataFrame:
 
 def _volume_of(side: str) -> Column:
     return sum_where(F.col("side") == side, traded_volume())
-
-
-def _with_previous_tick(ticks: DataFrame) -> DataFrame:
-    previous = highest(F.struct(*TRADE_ORDER, "ltp"), Over.EARLIER_ROWS)
-    return scan_clean_ticks(ticks, with_event_date, SYMBOL_DAY, TRADE_ORDER, {"previous": previous})

@@ -8,9 +8,6 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# JSON options for ISO-8601 in UTC. Spark's default format would cut microseconds off.
-ISO_MICROS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 def floor_time(time: Column | str, seconds: int) -> Column:
     """Start of the epoch-aligned window of `seconds` that holds `time`."""

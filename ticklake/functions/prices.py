@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticklake.functions.columns import as_column
+
 PERCENT = 100.0
 BASIS_POINTS = 10_000.0
 
@@ -12,23 +14,28 @@ BASIS_POINTS = 10_000.0
 FLOAT_NOISE = 1e-13
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def rounded(value: Column, digits: int) -> Column:
+    """`F.round`, whose detour through decimal text is taken only near a half or for huge values."""
+    scaled = value * 10**digits
+    whole = F.rint(scaled)
+    is_clear = (F.abs(scaled - whole) < 0.4) & (F.abs(scaled) < 1e14)
+    # Adding zero turns a negative zero into the plain one that `F.round` gives.
+    return F.when(is_clear, whole / 10**digits + 0.0).otherwise(F.round(value, digits))
 
 
 def spread() -> Column:
     """Ask minus bid, to four decimals."""
-    return F.round(F.col("ask") - F.col("bid"), 4)
+    return rounded(F.col("ask") - F.col("bid"), 4)
 
 
 def trade_value() -> Column:
     """Price times volume, to two decimals."""
-    return F.round(F.col("ltp") * F.col("volume"), 2)
+    return rounded(F.col("ltp") * F.col("volume"), 2)
 
 
-def mid_price() -> Column:
+def mid_price(bid: str = "bid", ask: str = "ask") -> Column:
     """The middle of the quote."""
-    return (F.col("bid") + F.col("ask")) / 2
+    return (F.col(bid) + F.col(ask)) / 2
 
 
 def traded_volume() -> Column:
@@ -38,17 +45,17 @@ def traded_volume() -> Column:
 
 def change(base: Column | str, value: Column | str, scale: float = PERCENT) -> Column:
     """The move from `base` to `value` relative to `base`, in percent unless scaled otherwise."""
-    return F.try_divide(_column(value) - _column(base), _column(base)) * scale
+    return F.try_divide(as_column(value) - as_column(base), as_column(base)) * scale
 
 
 def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     """Aggregate: the mean of `value` by `weight`, null if the weights add up to nothing."""
-    return F.try_divide(F.sum(_column(value) * _column(weight)), F.sum(weight))
+    return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
 
 
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`, zero without any."""
-    return F.coalesce(F.sum(F.when(condition, _column(value))), F.lit(0))
+    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
 
 
 def varies(value: Column | str) -> Column:
@@ -58,7 +65,7 @@ def varies(value: Column | str) -> Column:
 
 def exact(price: Column | str) -> Column:
     """A price as the decimal number that it prints as, or null beyond eighteen digits."""
-    return _column(price).try_cast("decimal(30,12)")
+    return as_column(price).try_cast("decimal(30,12)")
 
 
 def differs_by_more_than(percent: float, base: Column | str, value: Column | str) -> Column:

@@ -2,75 +2,113 @@
 
 Spark's JSON reader is forgiving. It turns a number into text for a string field, ignores what
 follows the first value, and keeps the leading fields of a damaged document. An audit trail needs
-the strict reading, so values are parsed as variants and accepted only with the right JSON type.
+the strict reading, in which values are parsed as variants and accepted only with the right JSON
+type. That is several times slower, so it is kept for the payloads that are not plainly ticks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklake import schemas
-from ticklake.functions.clock import ISO_MICROS
 
-_STRICT = {
+# ISO-8601 in UTC. Spark's default format would cut microseconds off.
+_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+_STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+
+_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)"
+
+# For each column type, the JSON values that the forgiving and the strict reading agree on.
+_PLAIN_VALUES = {
+    schemas.STRING: r'"[^"\\\x00-\x1f]*+"',
+    schemas.DOUBLE: r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,17})?",
+    schemas.LONG: r"-?(?:0|[1-9]\d{0,17})",
+    schemas.TIMESTAMP: f'"{_INSTANT}"',
+}
 
 
 def encode_tick() -> Column:
     """The nine tick columns as JSON text. Null fields are left out."""
-    return F.to_json(F.struct(*schemas.TICK.names), ISO_MICROS)
+    return F.to_json(F.struct(*schemas.TICK.names), _WRITE_OPTIONS)
 
 
 def parse_tick(payload: Column) -> Column:
-    """The tick fields of a payload as variants, or null unless it is one JSON object."""
-    fields = schemas.schema(**dict.fromkeys(schemas.TICK.names, T.VariantType()))
-    return _parse_object(payload, fields)
+    """A struct of the tick columns, or null unless the payload is one JSON object.
 
+    Missing and mistyped fields and unreadable times are null.
+    """
+    variants = schemas.schema(**dict.fromkeys(schemas.TICK.names, T.VariantType()))
+    strict = _read_object(payload, variants, _typed_tick)
+    return F.when(_is_plain_tick(payload), F.from_json(payload, schemas.TICK)).otherwise(strict)
 
-def parse_fields(payload: Column) -> Column:
-    """All top-level fields as (key, value) entries in written order, repeated names included."""
-    return F.map_entries(_parse_object(payload, T.MapType(schemas.STRING, T.VariantType())))
 
+def field_types(payload: Column) -> Column:
+    """An array of the top-level `field_name` and `json_type`, or null unless it is an object.
 
-def typed_fields(tick: Column) -> dict[str, Column]:
-    """The columns of a parsed tick. Missing and mistyped fields and unreadable times are null."""
-    readers = {
-        schemas.STRING: _as_text,
-        schemas.DOUBLE: _as_number,
-        schemas.LONG: _as_integer,
-        schemas.TIMESTAMP: _as_instant,
-    }
-    return {field.name: readers[field.dataType](tick[field.name]) for field in schemas.TICK}
+    A name that is given twice counts by its last value.
+    """
 
+    def described(fields: Column) -> Column:
+        names = F.map_keys(fields)
+        last_of_their_name = F.filter(
+            F.map_entries(fields),
+            lambda field, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), field.key),
+        )
+        return F.transform(
+            last_of_their_name, lambda field: _field_type(field.key, _json_type(field.value))
+        )
+
+    return _read_object(payload, T.MapType(schemas.STRING, T.VariantType()), described)
+
+
+def skeleton(payload: Column) -> Column:
+    """A payload with the same `field_types`, from which the values of a plain tick are blanked."""
+    without_text = F.regexp_replace(payload, r'": ?"[^"]*"', '":""')
+    blanked = F.regexp_replace(without_text, r": ?[-\d.]+", ":0")
+    return F.when(_is_plain_tick(payload), blanked).otherwise(payload)
 
-def json_type(value: Column) -> Column:
-    """The JSON name of a variant's type."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(value.isNull() | (kind == "VOID"), "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
 
+def _is_plain_tick(payload: Column) -> Column:
+    """Whether a payload is an object of nothing but tick fields with `_PLAIN_VALUES` or nulls."""
+    members = []
+    for kind, value in _PLAIN_VALUES.items():
+        names = "|".join(field.name for field in schemas.TICK if field.dataType == kind)
+        members.append(f'"(?:{names})": ?(?:{value}|null)')
+    member = f"(?:{'|'.join(members)})"
+    return payload.rlike(rf"\A\{{{member}(?:, ?{member}){{0,8}}+\}}\z")
 
-def _parse_object(payload: Column, shape: T.DataType) -> Column:
+
+def _read_object(payload: Column, shape: T.DataType, use: Callable[[Column], Column]) -> Column:
     """Parse inside a frame, which the reader gets to the end of only if nothing trails."""
     frame = schemas.schema(body=T.ArrayType(shape), ended=schemas.BOOLEAN, damaged=schemas.STRING)
     framed = F.concat(F.lit('{"body":['), payload, F.lit('],"ended":true}'))
 
-    def only_item(parsed: Column) -> Column:
+    def only_object(parsed: Column) -> Column:
+        first = F.get(parsed["body"], 0)
         intact = parsed["damaged"].isNull() & parsed["ended"] & (F.size(parsed["body"]) == 1)
-        return F.when(intact, F.get(parsed["body"], 0))
+        return F.when(intact & first.isNotNull(), use(first))
 
     # Binding the parsed frame to a lambda variable has it parsed once, not once per use.
-    return F.transform(F.array(F.from_json(framed, frame, _STRICT)), only_item)[0]
+    return F.transform(F.array(F.from_json(framed, frame, _STRICT_OPTIONS)), only_object)[0]
+
+
+def _typed_tick(variants: Column) -> Column:
+    readers = {
+        schemas.STRING: _as_text,
+        schemas.DOUBLE: _as_number,
+        schemas.LONG: _as_integer,
+        schemas.TIMESTAMP: _as_instant,
+    }
+    return F.struct(
+        *(readers[field.dataType](variants[field.name]).alias(field.name) for field in schemas.TICK)
+    )
 
 
 def _as_text(value: Column) -> Column:
@@ -89,4 +127,20 @@ def _as_integer(value: Column) -> Column:
 
 def _as_instant(value: Column) -> Column:
     text = value.try_cast("string")
-    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{_INSTANT}\z"), text.try_cast("timestamp"))
+
+
+def _json_type(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind == "STRING", "string")
+        .when(value.isNull() | (kind == "VOID"), "null")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "object")
+        .otherwise("number")
+    )
+
+
+def _field_type(name: Column, kind: Column) -> Column:
+    return F.struct(name.alias("field_name"), kind.alias("json_type"))

@@ -16,6 +16,9 @@ LISTING = schemas.LISTING.names
 CANDLE_KEY = ["window_start", *LISTING]
 PRICES = ["open", "high", "low", "close"]
 
+# What a candle needs to know of a tick, beyond its key.
+CANDLE_DETAILS = ["exchange", "sector", "bid", "ask"]
+
 
 def price_aggregates(order: Sequence[str]) -> list[Column]:
     """Open, high, low and close of ticks. `order` decides open and close, not the shuffle."""

@@ -48,11 +48,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def evaluated_once(value: Column) -> Column:
-    """`value` behind a generator, so that later filters cannot inline and repeat its work."""
-    return F.explode(F.array(value))
-
-
 def distinct_values(rows: DataFrame, column: Column | str) -> list:
     """The values of a column that has few by construction, such as a date."""
     return [row[0] for row in rows.select(column).distinct().collect()]

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.functions.clock import utc_date
-from ticklake.functions.tick_json import encode_tick, parse_tick, typed_fields
+from ticklake.functions.columns import evaluated_once
+from ticklake.functions.tick_json import encode_tick, parse_tick
 from ticklake.functions.validity import rejection_reason
-from ticklake.operators.frames import evaluated_once
-from ticklake.operators.ticks import TICK_KEY, valid_ticks, with_silver_columns
+from ticklake.operators.ticks import (
+    TICK_DETAILS,
+    TICK_KEY,
+    by_trade,
+    valid_ticks,
+    with_silver_columns,
+)
 
 LOG_POSITION = ["msg_partition", "msg_offset"]
 ARRIVAL_ORDER = ["msg_time", *LOG_POSITION]
@@ -37,22 +43,18 @@ def to_bronze(messages: DataFrame, ingest_time: Column | None = None) -> DataFra
 def decode_ticks(bronze: DataFrame) -> DataFrame:
     """Add the nine tick columns, and `readable`: whether the payload is a JSON object."""
     parsed = bronze.withColumn("_tick", evaluated_once(parse_tick(F.col("payload"))))
-    tick = F.col("_tick")
-    columns = {**typed_fields(tick), "readable": tick.isNotNull()}
-    typed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return parsed.select(*bronze.columns, F.inline(F.array(typed)))
+    return parsed.select(*bronze.columns, "_tick.*", F.col("_tick").isNotNull().alias("readable"))
 
 
 def first_arrival() -> Column:
-    """Aggregate over `TICK_KEY`: the log position and remaining fields of the first message."""
-    others = [name for name in schemas.TICK.names if name not in TICK_KEY]
-    return F.min(F.struct(*ARRIVAL_ORDER, *others))
+    """Aggregate over a trade: the log position and the details of its first message."""
+    return F.min(F.struct(*ARRIVAL_ORDER, *TICK_DETAILS))
 
 
 def replay_ticks(bronze: DataFrame) -> DataFrame:
     """Silver ticks from stored payloads, each traced to the first message that carried it."""
-    firsts = valid_ticks(decode_ticks(bronze)).groupBy(*TICK_KEY).agg(first_arrival().alias("won"))
-    ticks = with_silver_columns(firsts.select(*TICK_KEY, "won.*"))
+    firsts = by_trade(valid_ticks(decode_ticks(bronze))).agg(first_arrival().alias("first"))
+    ticks = with_silver_columns(firsts.select(*TICK_KEY, "first.*"))
     return ticks.select(*schemas.SILVER_TICK.names, *LOG_POSITION)
 
 

@@ -1,10 +1,10 @@
 """Exact quantiles of groups of any size.
 
 Spark's `percentile` keeps all distinct values of a group in the memory of one task. This ranks
-them with a distributed running count instead, and picks those at the wanted ranks.
+the rows with a distributed running count instead, and picks the values at the wanted ranks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,38 +12,17 @@ from pyspark.sql import functions as F
 from ticklake.operators.running import Over, running, total
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    sums: Mapping[str, Column] | None = None,
-    like: DataFrame | None = None,
+def ranked(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame:
-    """One row per group: `row_count`, the linearly interpolated quantiles, and any `sums`.
-
-    `value` must not be null. `sums` ride along so that a caller needs no second pass for its
-    means. For `like`, see `with_slices`.
-    """
-    sums = sums or {}
-    histogram = rows.groupBy(*keys, value).agg(
-        F.count("*").alias("_rows"), *(F.sum(term).alias(name) for name, term in sums.items())
-    )
-    counts = {"_rows_so_far": total("_rows"), "row_count": total("_rows", Over.ALL_ROWS)}
-    return (
-        running(histogram, keys, [value], counts, like)
-        .groupBy(*keys, "row_count")
-        .agg(
-            *(_interpolated(value, fraction).alias(name) for name, fraction in fractions.items()),
-            *(F.sum(name).alias(name) for name in sums),
-        )
-    )
-
-
-def _interpolated(value: str, fraction: float) -> Column:
-    def at_rank(rank: Column) -> Column:
-        return F.min(F.when(F.col("_rows_so_far") > rank, F.col(value)))
-
-    position = (F.col("row_count") - 1) * fraction
-    below, above = at_rank(F.floor(position)), at_rank(F.ceil(position))
-    return below + (above - below) * (position - F.floor(position))
+    """Prepare `rows` for `quantile`. `order` leads with the value; for the rest, see `running`."""
+    one = F.lit(1)
+    return running(rows, keys, order, {"_rank": total(one), "_of": total(one, Over.ALL_ROWS)}, like)
+
+
+def quantile(value: str, fraction: float) -> Column:
+    """Aggregate over a `ranked` group: the quantile of `value`, interpolated linearly."""
+    position = (F.col("_of") - 1) * fraction
+    below = F.min(F.when(F.col("_rank") > F.floor(position), F.col(value)))
+    above = F.min(F.when(F.col("_rank") > F.ceil(position), F.col(value)))
+    return below + (above - below) * F.max(position - F.floor(position))

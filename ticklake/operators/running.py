@@ -1,7 +1,7 @@
 """Running totals, extremes and look-backs over groups that are too large for one task.
 
-Each block of a group is scanned by an ordinary window. What the earlier blocks contribute is
-worked out on one summary row per block and then added to every row of the block.
+Each block of a group is scanned by an ordinary window. What the other blocks contribute is
+worked out on one summary row per block and then combined with every row of the block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.functions.columns import as_column
 from ticklake.operators.frames import join_null_safe
-from ticklake.operators.slicing import SLICE, with_slices
+from ticklake.operators.slicing import SLICE, Slicing
 
 
 class Over(Enum):
@@ -24,12 +25,19 @@ class Over(Enum):
 
 
 class Measure(NamedTuple):
-    """An aggregate that skips nulls and whose partial results can be combined."""
+    """An aggregate that skips nulls, and how to `combine` those of earlier and of later rows."""
 
     value: Column | str
     over: Over
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
+    depends_on_order: bool = False
+
+    def of_block(self, order: Sequence[str]) -> Column:
+        """The aggregate over rows that come in any order."""
+        if not self.depends_on_order:
+            return self.aggregate(self.value)
+        return F.max_by(self.value, F.when(as_column(self.value).isNotNull(), F.struct(*order)))
 
 
 def total(value: Column | str, over: Over = Over.ROWS_SO_FAR) -> Measure:
@@ -38,7 +46,7 @@ def total(value: Column | str, over: Over = Over.ROWS_SO_FAR) -> Measure:
 
 
 def highest(value: Column | str, over: Over = Over.ROWS_SO_FAR) -> Measure:
-    """The greatest `value`. For a struct that leads with the order columns, the latest row."""
+    """The greatest `value`."""
     return Measure(value, over, F.max, F.greatest)
 
 
@@ -47,6 +55,17 @@ def lowest(value: Column | str, over: Over = Over.ROWS_SO_FAR) -> Measure:
     return Measure(value, over, F.min, F.least)
 
 
+def latest(value: Column | str, over: Over = Over.ROWS_SO_FAR) -> Measure:
+    """The last `value` that is not null."""
+    return Measure(
+        value,
+        over,
+        lambda column: F.last(column, ignorenulls=True),
+        lambda earlier, later: F.coalesce(later, earlier),
+        depends_on_order=True,
+    )
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -56,14 +75,14 @@ def running(
 ) -> DataFrame:
     """Add `measures` as a window partitioned by `keys` and sorted by `order` would.
 
-    `order` must tell the rows of a group apart. For `like`, see `with_slices`.
+    `order` must tell the rows of a group apart. For `like`, see `Slicing`.
     """
-    sliced = with_slices(rows, keys, order, like)
-    # Only groups that straddle a cut carry anything: two rows per cut at most, see MAX_SLICES.
-    carried = F.broadcast(_carried(sliced, keys, SLICE, measures))
-    scanned = _scanned(sliced, keys, SLICE, order, measures)
-    joined = join_null_safe(scanned, carried, [*keys, SLICE], "left")
-    return _combined(joined, measures).drop(SLICE)
+    slicing = Slicing(rows if like is None else like, keys, order)
+    scan = _Scan(keys, SLICE, order, measures)
+    # One row per slice of a heavy group, so fewer than twice MAX_CUTS.
+    carried = F.broadcast(scan.across_blocks(slicing.heavy_rows(rows)))
+    scanned = scan.within_blocks(slicing.all_rows(rows))
+    return scan.combined(join_null_safe(scanned, carried, [*keys, SLICE], "left")).drop(SLICE)
 
 
 def running_by_block(
@@ -77,9 +96,9 @@ def running_by_block(
 
     `keys` and `block` must not be null. Rows that are clustered by them are not shuffled again.
     """
-    carried = _carried(rows, keys, block, measures)
-    scanned = _scanned(rows, keys, block, order, measures)
-    return _combined(scanned.join(carried, [*keys, block], "left"), measures)
+    scan = _Scan(keys, block, order, measures)
+    scanned = scan.within_blocks(rows)
+    return scan.combined(scanned.join(scan.across_blocks(rows), [*keys, block], "left"))
 
 
 def state_before_blocks(
@@ -109,44 +128,44 @@ def state_before_blocks(
     return chains.select(*keys, F.inline(F.arrays_zip(F.col("chain")[block].alias(block), entered)))
 
 
-def _carry(name: str) -> str:
+class _Scan(NamedTuple):
+    """The three steps that `running` and `running_by_block` share."""
+
+    keys: Sequence[str]
+    block: str
+    order: Sequence[str]
+    measures: Mapping[str, Measure]
+
+    def within_blocks(self, rows: DataFrame) -> DataFrame:
+        """The measures as if each block were a group of its own."""
+        window = Window.partitionBy(*self.keys, self.block).orderBy(*self.order)
+        scanned = {}
+        for name, measure in self.measures.items():
+            frame = window.rowsBetween(Window.unboundedPreceding, measure.over.value)
+            scanned[name] = measure.aggregate(measure.value).over(frame)
+        return rows.withColumns(scanned)
+
+    def across_blocks(self, rows: DataFrame) -> DataFrame:
+        """One row per block with the measures over the earlier blocks, or over all of them."""
+        summaries = rows.groupBy(self.block, *self.keys).agg(
+            *(measure.of_block(self.order).alias(name) for name, measure in self.measures.items())
+        )
+        window = Window.partitionBy(*self.keys).orderBy(self.block)
+        carried = []
+        for name, measure in self.measures.items():
+            reach = Over.ALL_ROWS if measure.over is Over.ALL_ROWS else Over.EARLIER_ROWS
+            frame = window.rowsBetween(Window.unboundedPreceding, reach.value)
+            carried.append(measure.aggregate(name).over(frame).alias(_carried(name)))
+        return summaries.select(*self.keys, self.block, *carried)
+
+    def combined(self, joined: DataFrame) -> DataFrame:
+        """The final measures, from rows that have the columns of both other steps."""
+        results = {}
+        for name, measure in self.measures.items():
+            combine = F.coalesce if measure.over is Over.ALL_ROWS else measure.combine
+            results[name] = combine(F.col(_carried(name)), F.col(name))
+        return joined.withColumns(results).drop(*map(_carried, self.measures))
+
+
+def _carried(name: str) -> str:
     return f"_carried_{name}"
-
-
-def _scanned(rows, keys, block, order, measures) -> DataFrame:
-    """The measures within each block."""
-    window = Window.partitionBy(*keys, block).orderBy(*order)
-    return rows.withColumns(
-        {
-            name: measure.aggregate(measure.value).over(
-                window.rowsBetween(Window.unboundedPreceding, measure.over.value)
-            )
-            for name, measure in measures.items()
-        }
-    )
-
-
-def _carried(rows, keys, block, measures) -> DataFrame:
-    """For groups of several blocks: the measures over the earlier blocks, or over all of them."""
-    summaries = rows.groupBy(*keys, block).agg(
-        *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
-    )
-    window = Window.partitionBy(*keys).orderBy(block)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = [
-        measure.aggregate(name)
-        .over(whole if measure.over is Over.ALL_ROWS else earlier)
-        .alias(_carry(name))
-        for name, measure in measures.items()
-    ]
-    carried = summaries.select(*keys, block, *carries, F.count("*").over(whole).alias("_blocks"))
-    return carried.where(F.col("_blocks") > 1).drop("_blocks")
-
-
-def _combined(joined, measures) -> DataFrame:
-    results = {}
-    for name, measure in measures.items():
-        combine = F.coalesce if measure.over is Over.ALL_ROWS else measure.combine
-        results[name] = combine(F.col(_carry(name)), F.col(name))
-    return joined.withColumns(results).drop(*map(_carry, measures))

@@ -1,62 +1,73 @@
-"""Cut ordered groups into slices of about equal size, however skewed the groups are.
+"""Cut the heavy groups of a table into ordered slices of about equal size.
 
 A window over one symbol would put a third of the table into one task, and fixed time buckets
-only move the problem to the opening minute. Here the cuts follow the data: rows are lined up by
-group and order, and that line is cut at its quantiles. A quiet symbol stays in one piece, and a
-busy one is split as often as it takes, even within a single timestamp.
-
-`repartitionByRange` finds the same cuts, but it costs a shuffle that a window cannot reuse, and
-it draws new cuts each time that the plan is evaluated.
+only move the problem to the opening minute. Here the cuts follow the data: a fixed number of
+rows is drawn, and a group is cut wherever it has collected a slice's worth of draws. A quiet
+symbol stays in one piece, and a busy one is split as often as it takes, even within an instant.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import ISO_MICROS
 from ticklake.session import shuffle_partitions
 
 SLICE = "_slice"
 
-# Bounds the cuts in a plan, and with them whatever is kept per cut.
-MAX_SLICES = 2**15
+# There are fewer cuts than this in all groups together, which bounds what is broadcast.
+MAX_CUTS = 2**15
 
-_SLICES_PER_TASK = 4
-_DRAWS_PER_SLICE = 8
+_SLICES_PER_TASK = 8
+_DRAWS_PER_SLICE = 16
 
 
-def with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
-    """Add `SLICE`, a number that never falls along `order` within a group of `keys`.
+class Slicing:
+    """The cuts for groups of `keys` that are sorted by `order`.
 
-    The cuts come from one narrow pass over `like`, a frame with the same key and order columns
-    that is cheaper to compute, such as `rows` before de-duplication. They decide only how well
-    the tasks are balanced, never the result.
+    They come from one narrow pass over `like`, which may be a cheaper stand-in for the rows to be
+    sliced, such as the ticks before de-duplication. The cuts decide only how well the tasks are
+    balanced, never a result. Rows are drawn by their hash, so a retry finds the same cuts.
     """
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    position = [F.xxhash64(F.lit(0), *keys).alias("_group"), *order]
-    cuts = _quantiles((rows if like is None else like).select(*position), slices)
-
-    # A binary search among the cuts, unrolled so that it stays in generated code.
-    sliced = rows.withColumn(SLICE, F.lit(0))
-    for bit in reversed(range((slices - 1).bit_length())):
-        further = F.col(SLICE) + 2**bit
-        reached = F.try_element_at(cuts, further) <= F.struct(*position)
-        sliced = sliced.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-    return sliced
-
-
-def _quantiles(positions: DataFrame, slices: int) -> Column:
-    """A literal array of fewer than `slices` positions that divide all of them evenly."""
-    lot = F.xxhash64(*positions.columns)
-    drawn = positions.groupBy(F.pmod(lot, F.lit(slices * _DRAWS_PER_SLICE))).agg(
-        F.struct(*(F.min_by(name, lot).alias(name) for name in positions.columns)).alias("drawn")
-    )
-    in_order = F.sort_array(F.collect_list("drawn"))
-    cuts = drawn.select(
-        F.filter(in_order, lambda _, rank: (rank > 0) & (rank % _DRAWS_PER_SLICE == 0)).alias("at")
-    )
-    text = cuts.select(F.to_json("at", ISO_MICROS)).first()[0]
-    return F.from_json(F.lit(text), cuts.schema["at"].dataType, ISO_MICROS)
+
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._slices = min(_SLICES_PER_TASK * shuffle_partitions(like.sparkSession), MAX_CUTS)
+        self._group = F.xxhash64(F.lit(0), *keys)
+        self._order = list(order)
+        self._cuts = F.broadcast(self._find_cuts(like))
+
+    def all_rows(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICE`, which rises along the order of a heavy group and is 0 in all others."""
+        return self._numbered(rows, "left")
+
+    def heavy_rows(self, rows: DataFrame) -> DataFrame:
+        """`all_rows` of just the groups that are cut."""
+        return self._numbered(rows, "inner")
+
+    def _find_cuts(self, like: DataFrame) -> DataFrame:
+        positions = like.select(self._group.alias("_group"), *self._order)
+        lot = F.xxhash64(*positions.columns)
+        draws = positions.groupBy(F.pmod(lot, F.lit(self._slices * _DRAWS_PER_SLICE))).agg(
+            *(F.min_by(name, lot).alias(name) for name in positions.columns)
+        )
+        cuts = F.filter(
+            F.sort_array(F.collect_list(F.struct(*self._order))),
+            lambda _, rank: (rank > 0) & (rank % _DRAWS_PER_SLICE == 0),
+        )
+        return (
+            draws.groupBy("_group")
+            .agg(cuts.alias("_cuts"), F.count("*").alias("draws"))
+            .where(F.col("draws") > _DRAWS_PER_SLICE)
+            .drop("draws")
+        )
+
+    def _numbered(self, rows: DataFrame, how: str) -> DataFrame:
+        """A binary search among the group's cuts, unrolled so that it stays in generated code."""
+        searched = rows.join(self._cuts, self._group == F.col("_group"), how).withColumns(
+            {SLICE: F.lit(0), "_position": F.struct(*self._order)}
+        )
+        for bit in reversed(range((self._slices - 1).bit_length())):
+            further = f"{SLICE} + {2**bit}"
+            step = f"if(try_element_at(_cuts, {further}) <= _position, {further}, {SLICE})"
+            searched = searched.withColumn(SLICE, F.expr(step))
+        return searched.drop("_group", "_cuts", "_position")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import utc_date
@@ -13,7 +13,11 @@ from ticklake.operators.running import Measure, running
 # Rows that agree in these columns, nulls included, are sendings of one trade.
 TICK_KEY = ["symbol", "event_time", "ltp", "volume"]
 
+# What else a tick says. The sendings of one trade can disagree here.
+TICK_DETAILS = ["exchange", "sector", "bid", "ask", "side"]
+
 TRADE_ORDER = ["event_time", "tick_id"]
+SYMBOL_DAY = ["symbol", "event_date"]
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
@@ -26,23 +30,25 @@ def timed_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_valid() & F.col("event_time").isNotNull())
 
 
-def first_sendings(ticks: DataFrame) -> DataFrame:
-    """One row per trade: the one with the lowest `tick_id`.
+def by_trade(ticks: DataFrame) -> GroupedData:
+    """Group by `TICK_KEY`. The time leads, since sorting on a nearly unique key is much faster."""
+    return ticks.groupBy("event_time", "symbol", "ltp", "volume")
+
+
+def first_sendings(ticks: DataFrame, details: Sequence[str] = TICK_DETAILS) -> DataFrame:
+    """One row per trade: its `TICK_KEY`, its lowest `tick_id`, and the `details` of that sending.
 
-    It is an aggregation, so a flood of copies collapses before the shuffle, and with one
-    aggregate per column, those that nobody reads are never scanned.
+    It is an aggregation, so a flood of copies collapses before the shuffle.
     """
-    others = [name for name in ticks.columns if name not in (*TICK_KEY, "tick_id")]
-    firsts = ticks.groupBy(*TICK_KEY).agg(
-        F.min("tick_id").alias("tick_id"),
-        *(F.min_by(name, "tick_id").alias(name) for name in others),
-    )
-    return firsts.select(*ticks.columns)
+    if not details:
+        return by_trade(ticks).agg(F.min("tick_id").alias("tick_id"))
+    first = F.min(F.struct("tick_id", *details)).alias("first")
+    return by_trade(ticks).agg(first).select(*TICK_KEY, "first.*")
 
 
-def clean_ticks(ticks: DataFrame) -> DataFrame:
-    """The valid, timed ticks, each trade once."""
-    return first_sendings(timed_ticks(ticks))
+def clean_ticks(ticks: DataFrame, details: Sequence[str] = TICK_DETAILS) -> DataFrame:
+    """The `first_sendings` of the valid, timed ticks."""
+    return first_sendings(timed_ticks(ticks), details)
 
 
 def with_event_date(ticks: DataFrame) -> DataFrame:
@@ -57,15 +63,16 @@ def with_silver_columns(ticks: DataFrame) -> DataFrame:
 
 def scan_clean_ticks(
     ticks: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    order: Sequence[str],
     measures: Mapping[str, Measure],
+    *,
+    details: Sequence[str] = (),
+    prepare: Callable[[DataFrame], DataFrame] = with_event_date,
+    keys: Sequence[str] = SYMBOL_DAY,
+    order: Sequence[str] = TRADE_ORDER,
 ) -> DataFrame:
-    """Running `measures` over `prepare(clean_ticks(ticks))`.
+    """Running `measures` over `prepare(clean_ticks(ticks, details))`, by default per symbol-day.
 
     The slices are balanced on the ticks before de-duplication, which spares that pass a shuffle.
     """
-    return running(
-        prepare(clean_ticks(ticks)), keys, order, measures, like=prepare(timed_ticks(ticks))
-    )
+    clean = prepare(clean_ticks(ticks, details))
+    return running(clean, keys, order, measures, like=prepare(timed_ticks(ticks)))

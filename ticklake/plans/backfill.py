@@ -4,12 +4,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, MINUTE, floor_time, shift, utc_date, utc_midnight
 from ticklake.operators import frames
-from ticklake.operators.candles import CANDLE_KEY, build_candles, candles_by_width
+from ticklake.operators.candles import CANDLE_DETAILS, CANDLE_KEY, build_candles, candles_by_width
 from ticklake.operators.messages import rejections, replay_ticks
 from ticklake.operators.ticks import (
     TICK_KEY,
@@ -69,7 +69,7 @@ def quarantine_messages(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
 
 def backfill_candles(lake: Lakehouse, ticks: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Store candles of the given widths in minutes, and return them as stored."""
-    candles = candles_by_width(clean_ticks(ticks), widths).withColumns(
+    candles = candles_by_width(clean_ticks(ticks, CANDLE_DETAILS), widths).withColumns(
         {
             "window_end": shift("window_start", F.col("width_minutes").cast("long") * MINUTE),
             "event_date": utc_date("window_start"),
@@ -100,7 +100,7 @@ def merge_delivery(lake: Lakehouse, ticks: DataFrame, day: date) -> None:
 
 def store_sealed_candles(lake: Lakehouse, ticks: DataFrame) -> None:
     """Fill `REPAIRED_CANDLES` with the candles as the stream seals them, without late ticks."""
-    on_time = build_candles(clean_ticks(ticks).where(~_is_late()))
+    on_time = build_candles(_with_late(ticks).where(~F.col("late")))
     lake.versioned(REPAIRED_CANDLES).replace(on_time.withColumn("late_ticks", F.lit(0)))
 
 
@@ -109,11 +109,13 @@ def repair_candles(lake: Lakehouse, ticks: DataFrame) -> DataFrame:
 
     `ticks` must hold all ticks of those minutes: the candles are rebuilt, not added to.
     """
-    rebuilt = build_candles(clean_ticks(ticks), extra=[F.count_if(_is_late()).alias("late_ticks")])
+    rebuilt = build_candles(_with_late(ticks), extra=[F.count_if("late").alias("late_ticks")])
     lake.versioned(REPAIRED_CANDLES).upsert(rebuilt.where(F.col("late_ticks") > 0), CANDLE_KEY)
     return lake.publish(REPAIRED_CANDLES)
 
 
-def _is_late() -> Column:
+def _with_late(ticks: DataFrame) -> DataFrame:
+    """The clean ticks, with `late`: whether they arrived after their candle was sealed."""
     sealed_at = shift(floor_time("event_time", MINUTE), MINUTE + SEALED_AFTER_SECONDS)
-    return F.col("received_at") > sealed_at
+    judged = ticks.withColumn("late", F.col("received_at") > sealed_at)
+    return clean_ticks(judged, [*CANDLE_DETAILS, "late"])

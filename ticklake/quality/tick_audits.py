@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import HOUR, MINUTE, floor_time, seconds_between, shift
-from ticklake.functions.prices import change, differs_by_more_than
-from ticklake.operators.quantiles import exact_quantiles
+from ticklake.functions.prices import change, differs_by_more_than, rounded
+from ticklake.operators.quantiles import quantile, ranked
 from ticklake.operators.running import Over, highest, running
 from ticklake.operators.ticks import (
+    TICK_DETAILS,
     TICK_KEY,
     clean_ticks,
+    first_sendings,
     timed_ticks,
     valid_ticks,
     with_event_date,
@@ -35,10 +37,16 @@ def arrival_lags(ticks: DataFrame) -> DataFrame:
 
 
 def resent_ticks(ticks: DataFrame) -> DataFrame:
-    """The trades that were sent more than once, and in how many conflicting versions."""
+    """The trades that were sent more than once, and in how many conflicting versions.
+
+    Few are, so a narrow pass over the hashes of the trades first finds those worth counting.
+    """
+    hashed = valid_ticks(ticks).withColumn("trade_hash", F.xxhash64(*TICK_KEY))
+    several_ids = (F.min("tick_id") < F.max("tick_id")).alias("several_ids")
+    suspects = hashed.groupBy("trade_hash").agg(several_ids).where("several_ids")
     versions = (
-        valid_ticks(ticks)
-        .groupBy(*TICK_KEY, "exchange", "sector", "bid", "ask", "side")
+        hashed.join(suspects, "trade_hash", "semi")
+        .groupBy(*TICK_KEY, *TICK_DETAILS)
         .agg(
             F.count_distinct("tick_id").alias("sends"),
             F.min("tick_id").alias("first_tick_id"),
@@ -90,18 +98,19 @@ def spikes(
     def windowed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("window_start", floor_time("event_time", window_minutes * MINUTE))
 
-    clean = windowed(clean_ticks(ticks))
+    clean, sendings = windowed(clean_ticks(ticks, [])), windowed(timed_ticks(ticks))
+    # The middle of two prices has three decimals; anything beyond is floating-point error.
+    median = rounded(quantile("ltp", 0.5), 3)
     medians = (
-        exact_quantiles(clean, keys, "ltp", {"median": 0.5}, like=windowed(timed_ticks(ticks)))
-        .where(F.col("row_count") >= min_ticks)
-        # The middle of two prices has three decimals; anything beyond is floating-point error.
-        .select(*keys, F.round("median", 3).alias("median_ltp"))
+        ranked(clean, keys, ["ltp", "tick_id"], like=sendings)
+        .groupBy(*keys)
+        .agg(median.alias("median_ltp"), F.count("*").alias("ticks"))
+        .where(F.col("ticks") >= min_ticks)
     )
+    # All sendings of a trade are flagged alike, so only the flagged ones are de-duplicated again.
+    flagged = sendings.join(medians, keys).where(differs_by_more_than(percent, "median_ltp", "ltp"))
     return (
-        clean.join(medians, keys)
-        .where(differs_by_more_than(percent, "median_ltp", "ltp"))
-        .select(
-            *("tick_id", "symbol", "event_time", "ltp", "median_ltp"),
-            change("median_ltp", "ltp").alias("deviation_pct"),
-        )
+        first_sendings(flagged, ["median_ltp"])
+        .select("tick_id", "symbol", "event_time", "ltp", "median_ltp")
+        .withColumn("deviation_pct", change("median_ltp", "ltp"))
     )

@@ -56,7 +56,7 @@ def mart_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def board_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ticks and their distinct symbols in the five minutes before the last arrival."""
     ticks = TICKS.read(spark, data_dir)
-    return boards.recent_activity(clean_ticks(ticks), latest_time(ticks, "received_at"))
+    return boards.recent_activity(clean_ticks(ticks, []), latest_time(ticks, "received_at"))
 
 
 def board_close_series(spark: SparkSession, data_dir: str) -> DataFrame:

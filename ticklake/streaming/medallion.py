@@ -50,14 +50,14 @@ def gold_stream(messages: DataFrame, lateness: str = GOLD_LATENESS) -> DataFrame
     picks the first arrival instead, so that the candles equal those of a replay.
     """
     # A state key may hold only one event-time column, and the window is that one.
-    trade = ["symbol", F.unix_micros("event_time").alias("event_micros"), "ltp", "volume"]
+    trade = [F.unix_micros("event_time").alias("event_micros"), "symbol", "ltp", "volume"]
     return (
         timed_ticks(decode_ticks(to_bronze(messages)))
         .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 minute"), *trade)
+        .groupBy(*trade, F.window("event_time", "1 minute"))
         .agg(first_arrival().alias("first"))
         .select("window", "symbol", "event_micros", "ltp", "volume", "first.*")
-        .groupBy("window", *LISTING)
+        .groupBy(*LISTING, "window")
         .agg(*candle_aggregates(["event_micros", *ARRIVAL_ORDER]))
         .withColumns(
             {

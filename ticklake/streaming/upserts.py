@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.analytics.alerts import alerts_among, track_levels
-from ticklake.analytics.trading import SYMBOL_DAY
 from ticklake.functions.clock import HOUR, MINUTE, floor_time, period_number, shift, utc_date
 from ticklake.functions.validity import EXCHANGES, SIDES, rejection_reason
 from ticklake.operators.frames import cached
 from ticklake.operators.instruments import with_listed
-from ticklake.operators.ticks import TRADE_ORDER, clean_ticks, timed_ticks, with_event_date
+from ticklake.operators.ticks import SYMBOL_DAY, TRADE_ORDER, timed_ticks, with_event_date
 from ticklake.quality import rules
 from ticklake.schemas import DATE, DOUBLE, LONG, RECEIVED_TICK, STRING, TIMESTAMP, schema
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
@@ -230,14 +229,9 @@ def start_price_alerts(
     alerts, levels = lake.versioned(PRICE_ALERTS), lake.versioned(PRICE_LEVELS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        known = levels.read_partitions_of(with_event_date(batch))
-        fresh = (
-            with_event_date(clean_ticks(batch))
-            .join(known, SYMBOL_DAY, "left")
-            .where(F.col("last_time").isNull() | (F.col("event_time") > F.col("last_time")))
-            .select("symbol", *TRADE_ORDER, "ltp")
-        )
-        with cached(fresh), cached(track_levels(fresh, known, percent)) as steps:
+        is_fresh = F.col("last_time").isNull() | (F.col("event_time") > F.col("last_time"))
+        fresh = batch.join(levels.read_partitions_of(batch), SYMBOL_DAY, "left").where(is_fresh)
+        with cached(track_levels(fresh, percent)) as steps:
             # The levels go last: until they are written, a replay finds the same alerts again.
             alerts.append(alerts_among(steps).hint("rebalance"), batch_id)
             reached = steps.groupBy(*SYMBOL_DAY).agg(
@@ -246,7 +240,8 @@ def start_price_alerts(
             )
             levels.upsert(reached, SYMBOL_DAY, batch_id)
 
-    return for_each_batch(timed_ticks(ticks), update, lake, PRICE_ALERTS, trigger_seconds)
+    dated = with_event_date(timed_ticks(ticks))
+    return for_each_batch(dated, update, lake, PRICE_ALERTS, trigger_seconds)
 
 
 def _add_counts(table: VersionedTable, new: DataFrame, keys: Sequence[str], batch_id: int) -> None:
