@@ -9,7 +9,6 @@ which every slice is really entered, and then all slices are walked side by side
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

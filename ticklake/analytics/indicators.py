@@ -33,7 +33,9 @@ def trailing_statistics(candles: DataFrame, minutes: int = 30) -> DataFrame:
     return (
         series_candles(lent, "open", "high", "low", "close")
         .select(
-            *("series.*", "event_date", "window_start"),
+            "series.*",
+            "event_date",
+            "window_start",
             F.count("*").over(frame).alias("candles"),
             F.avg("close").over(frame).alias("mean_close"),
             F.stddev_pop(change("open", "close")).over(frame).alias("return_volatility_pct"),
@@ -54,7 +56,11 @@ def returns_by_day(candles: DataFrame) -> DataFrame:
         series_open_close(candles)
         .withColumn("prev_close", F.lag("day_close").over(days))
         .select(
-            *("series.*", "event_date", "day_open", "day_close", "prev_close"),
+            "series.*",
+            "event_date",
+            "day_open",
+            "day_close",
+            "prev_close",
             change("prev_close", "day_open").alias("overnight_pct"),
             change("prev_close", "day_close").alias("return_pct"),
             F.when(full_week, F.avg("day_close").over(week)).alias("mean_close_5d"),
@@ -116,7 +122,11 @@ def ema_macd_rsi(candles: DataFrame) -> DataFrame:
 
     signal = smoothed_again("ema_12", FAST_WEIGHT) - smoothed_again("ema_26", SLOW_WEIGHT)
     return smoothed.select(
-        *("series.*", "window_start", "close", "ema_12", "ema_26"),
+        "series.*",
+        "window_start",
+        "close",
+        "ema_12",
+        "ema_26",
         (F.col("ema_12") - F.col("ema_26")).alias("macd"),
         signal.alias("macd_signal"),
         (100 * F.try_divide("gains", F.col("gains") + F.col("losses"))).alias("rsi"),

@@ -72,9 +72,14 @@ def day_so_far(ticks: DataFrame) -> DataFrame:
     # Rounding in the sums could put the average a hair outside the range.
     vwap_in_range = F.greatest("running_low", F.least("running_high", vwap))
     return scan_clean_ticks(ticks, measures, prepare=_trades).select(
-        *("tick_id", "symbol", "event_time", "ltp", "cum_volume"),
+        "tick_id",
+        "symbol",
+        "event_time",
+        "ltp",
+        "cum_volume",
         vwap_in_range.alias("running_vwap"),
-        *("running_high", "running_low"),
+        "running_high",
+        "running_low",
     )
 
 

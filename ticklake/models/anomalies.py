@@ -49,7 +49,10 @@ def score_candles(candles: DataFrame, min_candles: int = 30) -> DataFrame:
         for share, name in zip(_shares(), FEATURES)
     )
     return points.join(model, "symbol").select(
-        *("symbol", "exchange", "sector", "window_start"),
+        "symbol",
+        "exchange",
+        "sector",
+        "window_start",
         _score().alias("score"),
         (_score() > UNUSUAL_SCORE).alias("unusual"),
         F.greatest(*shares)["name"].alias("main_feature"),

@@ -57,7 +57,8 @@ def fit_garch(candles: DataFrame, min_candles: int = 50) -> DataFrame:
         candidates.groupBy(SERIES, "candles")
         .agg(best)
         .select(
-            *("series.*", "candles"),
+            "series.*",
+            "candles",
             F.lit(_ALPHAS)[F.col("best.candidate")].alias("alpha"),
             F.lit(_BETAS)[F.col("best.candidate")].alias("beta"),
             "best.loss",

@@ -35,7 +35,9 @@ def forecast_ranges(candles: DataFrame) -> DataFrame:
     scores = examples.where(F.col("event_date") < test_day).select(*errors).first()
     forecast = F.col("median_1") if scores[0] is None else _blended(min(zip(scores, _BLENDS))[1])
     return examples.where(F.col("event_date") == test_day).select(
-        *("series.*", "window_start", "range_pct"),
+        "series.*",
+        "window_start",
+        "range_pct",
         F.col("median_1").alias("previous_range_pct"),
         forecast.alias("predicted_range_pct"),
     )

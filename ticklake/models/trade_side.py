@@ -16,7 +16,7 @@ from ticklake.operators.frames import latest_time
 from ticklake.operators.ticks import clean_ticks, timed_ticks
 from ticklake.storage.scratch import materialize
 
-# Imagined trades that follow the quote rule, per kind of tick, so that thin data cannot overturn it.
+# Imagined trades per kind of tick that follow the quote rule, so thin data cannot overturn it.
 _PRIOR_TRADES = 2
 
 
@@ -27,11 +27,13 @@ def predict_sides(ticks: DataFrame) -> DataFrame:
     are not both sides to learn from, or if it fits the earlier days clearly better than the model.
     """
     day_start = floor_time(latest_time(timed_ticks(ticks), "event_time"), DAY)
-    clean = clean_ticks(ticks).withColumns(_features())
+    clean = clean_ticks(ticks, ["bid", "ask", "side"]).withColumns(_features())
     earlier = clean.where((F.col("event_time") < day_start) & F.col("side").isin(*SIDES))
     probability = _learn_buy_probability(earlier)
     return clean.where(F.col("event_time") >= day_start).select(
-        *("tick_id", "symbol", "side"),
+        "tick_id",
+        "symbol",
+        "side",
         probability.alias("buy_probability"),
         F.when(probability >= 0.5, "BUY").otherwise("SELL").alias("predicted_side"),
     )

@@ -24,8 +24,14 @@ def enrich(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     agrees = F.col("sent_exchange").eqNullSafe(F.col("exchange"))
     agrees &= F.col("sent_sector").eqNullSafe(F.col("sector"))
     return sent.join(instruments, "symbol").select(
-        *("tick_id", "symbol", "event_time", "ltp", "volume"),
-        *("exchange", "sector", "feed_symbol"),
+        "tick_id",
+        "symbol",
+        "event_time",
+        "ltp",
+        "volume",
+        "exchange",
+        "sector",
+        "feed_symbol",
         (~agrees).alias("corrected"),
     )
 
@@ -70,7 +76,9 @@ def starting_prices(instruments: DataFrame, closes: DataFrame, fallback: DataFra
         instruments.join(closes.where(F.col("close") > 0), "feed_symbol", "left")
         .join(fallback, "symbol", "left")
         .select(
-            *("symbol", "exchange", "sector"),
+            "symbol",
+            "exchange",
+            "sector",
             F.coalesce("close", "fallback_price").alias("price"),
             F.when(from_feed, "feed").otherwise("fallback").alias("price_source"),
             "bar_time",

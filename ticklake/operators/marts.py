@@ -12,8 +12,18 @@ from ticklake.functions.prices import change
 DAILY_KEY = ["event_date", *schemas.LISTING.names]
 
 _STAGED_TICK_COLUMNS = (
-    *("symbol", "exchange", "sector", "ltp", "bid", "ask", "volume"),
-    *("spread", "trade_value", "side", "event_time", "event_date"),
+    "symbol",
+    "exchange",
+    "sector",
+    "ltp",
+    "bid",
+    "ask",
+    "volume",
+    "spread",
+    "trade_value",
+    "side",
+    "event_time",
+    "event_date",
 )
 
 

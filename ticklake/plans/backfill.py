@@ -93,14 +93,17 @@ def merge_delivery(lake: Lakehouse, ticks: DataFrame, day: date) -> None:
     received = (F.col("received_at") >= start) & (F.col("received_at") < shift(start, DAY))
     delivery = valid_ticks(ticks.where(received))
     held = silver.read_partitions_of(with_event_date(delivery)).select(*TICK_KEY)
-    new = frames.join_null_safe(first_sendings(delivery), held, TICK_KEY, "anti")
+    # Without a tick_id, a stored trade sorts before all its sendings, which saves an anti join.
+    firsts = first_sendings(delivery.unionByName(held, allowMissingColumns=True))
+    new = firsts.where(F.col("tick_id").isNotNull())
     silver.append(with_event_date(new).withColumn("load_date", F.lit(day)))
     log.info("Merged the delivery of %s", day)
 
 
 def store_sealed_candles(lake: Lakehouse, ticks: DataFrame) -> None:
     """Fill `REPAIRED_CANDLES` with the candles as the stream seals them, without late ticks."""
-    on_time = build_candles(_with_late(ticks).where(~F.col("late")))
+    trades = first_sendings(_with_lateness(ticks), [*CANDLE_DETAILS, "late"])
+    on_time = build_candles(trades.where(~F.col("late")))
     lake.versioned(REPAIRED_CANDLES).replace(on_time.withColumn("late_ticks", F.lit(0)))
 
 
@@ -109,13 +112,19 @@ def repair_candles(lake: Lakehouse, ticks: DataFrame) -> DataFrame:
 
     `ticks` must hold all ticks of those minutes: the candles are rebuilt, not added to.
     """
-    rebuilt = build_candles(_with_late(ticks), extra=[F.count_if("late").alias("late_ticks")])
+    sendings, symbol_minute = _with_lateness(ticks), ["symbol", "minute"]
+    late_minutes = sendings.where("late").select(*symbol_minute).distinct()
+    affected = sendings.join(late_minutes, symbol_minute, "semi")
+    rebuilt = build_candles(
+        first_sendings(affected, [*CANDLE_DETAILS, "late"]),
+        extra=[F.count_if("late").alias("late_ticks")],
+    )
     lake.versioned(REPAIRED_CANDLES).upsert(rebuilt.where(F.col("late_ticks") > 0), CANDLE_KEY)
     return lake.publish(REPAIRED_CANDLES)
 
 
-def _with_late(ticks: DataFrame) -> DataFrame:
-    """The clean ticks, with `late`: whether they arrived after their candle was sealed."""
-    sealed_at = shift(floor_time("event_time", MINUTE), MINUTE + SEALED_AFTER_SECONDS)
-    judged = ticks.withColumn("late", F.col("received_at") > sealed_at)
-    return clean_ticks(judged, [*CANDLE_DETAILS, "late"])
+def _with_lateness(ticks: DataFrame) -> DataFrame:
+    """The timed ticks with their `minute`, and whether they came too `late` for its candle."""
+    minute = floor_time("event_time", MINUTE)
+    late = F.col("received_at") > shift(minute, MINUTE + SEALED_AFTER_SECONDS)
+    return timed_ticks(ticks).withColumns({"minute": minute, "late": late})

@@ -52,7 +52,8 @@ def sector_versions(ticks: DataFrame) -> DataFrame:
         .withColumn("continues", F.lag("sector").over(days).eqNullSafe(F.col("sector")))
         .where(~F.col("continues"))
         .select(
-            *("symbol", "sector"),
+            "symbol",
+            "sector",
             F.col("event_date").alias("valid_from"),
             valid_to.alias("valid_to"),
             valid_to.isNull().alias("is_current"),

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.analytics.sketches import hourly_activity_sketches
+from ticklake.functions.clock import MINUTE, shift
 from ticklake.operators import marts
+from ticklake.operators.boards import since
 from ticklake.operators.frames import distinct_values, is_one_of
 from ticklake.schemas import BINARY, DATE, DOUBLE, LISTING, LONG, STRING, TIMESTAMP, schema
+from ticklake.session import side_by_side
 from ticklake.storage.lakehouse import GOLD, SILVER, Lakehouse, TableSpec
 
 DAILY_MART = TableSpec(
@@ -61,6 +64,8 @@ VOLATILITY_MART = TableSpec(
 
 MARTS = (DAILY_MART, SECTOR_MART, VOLATILITY_MART)
 
+REFRESH_MINUTES = 15
+
 ACTIVITY_SKETCHES = TableSpec(
     "hourly_activity_sketches",
     "marts/hourly_activity_sketches",
@@ -78,12 +83,17 @@ class Marts(NamedTuple):
 
 def build_marts(lake: Lakehouse, candles: DataFrame) -> Marts:
     """Replace the three marts with those of `candles`."""
-    daily = lake.replace(DAILY_MART, marts.symbol_daily(candles))
-    return Marts(
-        daily,
-        lake.replace(SECTOR_MART, marts.sector_performance(daily)),
-        lake.replace(VOLATILITY_MART, marts.symbol_volatility(candles)),
-    )
+
+    def daily_then_sectors() -> tuple[DataFrame, DataFrame]:
+        daily = lake.replace(DAILY_MART, marts.symbol_daily(candles))
+        return daily, lake.replace(SECTOR_MART, marts.sector_performance(daily))
+
+    def volatility() -> DataFrame:
+        return lake.replace(VOLATILITY_MART, marts.symbol_volatility(candles))
+
+    lake.create_schema(lake.analytics_schema)
+    first_two, third = side_by_side(lake.spark, [daily_then_sectors, volatility])
+    return Marts(*first_two, third)
 
 
 def build_models(lake: Lakehouse) -> Marts:
@@ -95,14 +105,6 @@ def build_models(lake: Lakehouse) -> Marts:
     return build_marts(lake, candles)
 
 
-def register_marts(lake: Lakehouse) -> list[str]:
-    """Name the marts that earlier runs have built, for a catalog that does not know them yet."""
-    built = [mart for mart in MARTS if lake.versioned(mart).versions()]
-    for mart in built:
-        lake.publish(mart)
-    return [lake.analytics_name(mart.name) for mart in built]
-
-
 def refresh_daily_mart(lake: Lakehouse, candles: DataFrame, built_until: Column) -> DataFrame:
     """Rebuild just the dates that have candles ending after `built_until`.
 
@@ -110,7 +112,8 @@ def refresh_daily_mart(lake: Lakehouse, candles: DataFrame, built_until: Column)
     Returns the keys of the changed rows with an `outcome`, "inserted" or "updated".
     """
     is_new = F.col("window_end") > built_until
-    dates = distinct_values(candles.where(is_new), "event_date")
+    new = since(candles, "window_start", shift(built_until, -MINUTE)).where(is_new)
+    dates = distinct_values(new, "event_date")
     affected = candles.where(is_one_of("event_date", dates))
     lake.versioned(DAILY_MART).replace_partitions(marts.symbol_daily(affected))
     lake.publish(DAILY_MART)

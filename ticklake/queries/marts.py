@@ -6,12 +6,17 @@ from ticklake.functions.clock import MINUTE, shift
 from ticklake.operators import boards, marts
 from ticklake.operators.frames import join_null_safe, latest_time
 from ticklake.operators.ticks import clean_ticks, with_silver_columns
-from ticklake.plans.marts import DAILY_MART, SECTOR_MART, VOLATILITY_MART, refresh_daily_mart
+from ticklake.plans.marts import (
+    DAILY_MART,
+    REFRESH_MINUTES,
+    SECTOR_MART,
+    VOLATILITY_MART,
+    refresh_daily_mart,
+)
 from ticklake.sources.inputs import CANDLES, TICKS
 from ticklake.storage.lakehouse import Lakehouse
 
 WATCHED_SYMBOLS = ("ZORVANEX", "QUILMARA", "VELDORIX", "KESTRAVO", "OMBRALUX")
-REFRESH_MINUTES = 15
 
 
 def stg_market_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,17 @@
-"""The Spark session that the command line uses, and small helpers for its settings."""
+"""The Spark session that the command line uses, and small helpers around a session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # What a failed Spark call raises, depending on whether PySpark knows the exception.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -21,11 +26,19 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Keeps the state of streams off the heap, and has each batch upload only what it changed.
+ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle partitions come from `spark-submit`."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    options = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -34,14 +47,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block. A stream started in it keeps them."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs at once, so that the tail of one does not leave the cluster idle."""
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in started]

@@ -6,11 +6,15 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from ticklake import schemas
 from ticklake.storage import files
 from ticklake.storage.versioned import UNPARTITIONED, VersionedTable
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The table property that holds the number of the last version that readers were given.
+_PUBLISHED = "published_version"
+
 
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     """Create a schema unless it exists."""
@@ -44,10 +48,45 @@ def register_delta(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING delta LOCATION {_literal(folder)}")
 
 
-def add_partitions(spark: SparkSession, name: str, folders: Mapping[str, str]) -> set[str]:
+def publish(table: VersionedTable, name: str) -> None:
+    """Point `name` at the current rows of `table`, however many writes it has missed."""
+    if table.versions()[-1].is_append:
+        _publish_all_versions(table, name)
+    elif table.partition_by is None:
+        register_parquet(table.spark, name, table.folders()[UNPARTITIONED][0], table.schema, [])
+    else:
+        _publish_partitions(table, name)
+
+
+def _publish_all_versions(table: VersionedTable, name: str) -> None:
+    """A partition has one location, so appended folders need a `version` column of their own."""
+    partition_by = ["version", table.partition_by] if table.partition_by else ["version"]
+    columns = schemas.schema(table.schema, version=schemas.STRING)
+    register_parquet(table.spark, name, table.path, columns, partition_by)
+    folders = (folder for held in table.folders().values() for folder in held)
+    _add_partitions(
+        table.spark, name, {folder.removeprefix(f"{table.path}/"): folder for folder in folders}
+    )
+
+
+def _publish_partitions(table: VersionedTable, name: str) -> None:
+    spark, versions = table.spark, table.versions()
+    register_parquet(spark, name, table.path, table.schema, [table.partition_by])
+    published = int(dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_PUBLISHED, -1))
+    missed = tuple(version.folder for version in versions if version.number > published)
+    current = {partition: folder for partition, (folder,) in table.folders().items()}
+    for partition in _add_partitions(spark, name, current):
+        clause = _partition_clause(partition)
+        if partition not in current:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
+        elif current[partition].startswith(missed):
+            spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {_literal(current[partition])}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_PUBLISHED} = {versions[-1].number})")
+
+
+def _add_partitions(spark: SparkSession, name: str, folders: Mapping[str, str]) -> set[str]:
     """Register the `column=value` partitions that are new, and return those known before."""
-    listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    known = {row.partition for row in listed}
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     added = [
         f"{_partition_clause(partition)} LOCATION {_literal(folder)}"
         for partition, folder in folders.items()
@@ -58,23 +97,6 @@ def add_partitions(spark: SparkSession, name: str, folders: Mapping[str, str]) -
     return known
 
 
-def publish(table: VersionedTable, name: str) -> None:
-    """Point `name` at what the last write to `table` has made current."""
-    spark = table.spark
-    current = {partition: folder for partition, (folder,) in table.folders().items()}
-    if table.partition_by is None:
-        register_parquet(spark, name, current[UNPARTITIONED], table.schema, [])
-        return
-    register_parquet(spark, name, table.path, table.schema, [table.partition_by])
-    last_write = table.versions()[-1].folder
-    for partition in add_partitions(spark, name, current):
-        clause = _partition_clause(partition)
-        if partition not in current:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
-        elif current[partition].startswith(last_write):
-            spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {_literal(current[partition])}")
-
-
 def _location(spark: SparkSession, name: str) -> str | None:
     """Where an external table points, or None if the name is free."""
     if not spark.catalog.tableExists(name):

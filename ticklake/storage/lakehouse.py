@@ -77,11 +77,11 @@ class Lakehouse:
         return VersionedTable(self.spark, self.path(spec), spec.schema, spec.partition_by)
 
     def publish(self, spec: TableSpec) -> DataFrame:
-        """Make the last write to a versioned table visible by name, and return its rows."""
-        table = self.versioned(spec)
+        """Make the writes to a versioned table visible by name, and read it by that name."""
+        name = self.analytics_name(spec.name)
         self.create_schema(self.analytics_schema)
-        catalog.publish(table, self.analytics_name(spec.name))
-        return table.read()
+        catalog.publish(self.versioned(spec), name)
+        return self.spark.table(name).select(*spec.schema.names)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Store `rows` as the whole of a named table, and return them as stored."""

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
-from ticklake import schemas
 from ticklake.storage import catalog, files
 from ticklake.storage.lakehouse import LAYERS, Lakehouse, TableSpec
 from ticklake.storage.versioned import VersionedTable
@@ -78,18 +77,8 @@ class ParquetLayer:
     def switch_view(self) -> None:
         """Move readers over to the finished compactions, in one catalog update."""
         compacted = self.compacted()
-        folders = {
-            folder.removeprefix(f"{compacted.path}/"): folder
-            for held in compacted.folders().values()
-            for folder in held
-        }
-        if folders:
-            schema = schemas.schema(compacted.schema, version=schemas.STRING)
-            partition_by = ["version", self.spec.partition_by]
-            catalog.register_parquet(
-                self.spark, self.compacted_name, compacted.path, schema, partition_by
-            )
-            catalog.add_partitions(self.spark, self.compacted_name, folders)
+        if compacted.versions():
+            catalog.publish(compacted, self.compacted_name)
         columns = ", ".join(f"`{column}`" for column in compacted.schema.names)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self.select_sql(columns)}")
 

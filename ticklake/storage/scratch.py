@@ -1,10 +1,16 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import atexit
 import tempfile
 import uuid
+from contextlib import suppress
+from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklake.storage.files import OwnFolder
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -25,11 +31,23 @@ def unique_name(prefix: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a fresh folder in the shared working space."""
-    return f"{shared_root(spark)}/ticklake/{unique_name(purpose)}"
+    """The path of a fresh folder in the shared working space. It lasts until the process ends."""
+    return f"{_run_folder(spark, shared_root(spark))}/{unique_name(purpose)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared working space, where they outlive a lost executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@cache
+def _run_folder(spark: SparkSession, root: str) -> str:
+    folder = OwnFolder(spark, f"{root}/{unique_name('ticklake')}")
+
+    @atexit.register
+    def remove_unless_spark_is_gone() -> None:
+        with suppress(Py4JError, ConnectionError):
+            folder.remove()
+
+    return folder.path

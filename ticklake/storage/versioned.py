@@ -27,10 +27,20 @@ _GRACE_VERSIONS = 20
 
 
 class Version(NamedTuple):
+    """One finished write."""
+
     number: int
     mode: str
     folder: str
 
+    @property
+    def is_full(self) -> bool:
+        return self.mode == _REPLACE
+
+    @property
+    def is_append(self) -> bool:
+        return self.mode == _APPEND
+
 
 class VersionedTable:
     """A table whose writes are atomic. It takes one writer at a time.
@@ -66,12 +76,24 @@ class VersionedTable:
             written = self._partitions_of(version)
             for partition in written.keys() - replaced:
                 current.setdefault(partition, []).append(written[partition])
-            if version.mode == _REPLACE:
+            if version.is_full:
                 break
-            if version.mode == _REPLACE_PARTITIONS:
+            if not version.is_append:
                 replaced.update(written)
         return current
 
+    def superseded(self) -> list[str]:
+        """The folders of the versions that hold no current row, oldest first."""
+        earlier = self.versions()[:-1]
+        in_use = {
+            folder.removesuffix(f"/{partition}")
+            for partition, held in self.folders().items()
+            for folder in held
+        }
+        # Even when all its rows are gone, the last full write hides the versions before it.
+        in_use.update([version.folder for version in self.versions() if version.is_full][-1:])
+        return [version.folder for version in earlier if version.folder not in in_use]
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         folders = sorted(folder for held in self.folders().values() for folder in held)
@@ -97,6 +119,9 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Insert `rows` in place of stored ones with equal keys, nulls included."""
+        if not self.versions():
+            self.replace_partitions(rows, version)
+            return
         with frames.cached(rows.select(*self.schema.names)) as new:
             stored = self.read_partitions_of(new)
             kept = frames.join_null_safe(stored, new.select(*keys), keys, "anti")
@@ -139,10 +164,7 @@ class VersionedTable:
         """Keep a long-running writer from piling up folders. Those of other runs stay."""
         if len(self._written) <= _GRACE_VERSIONS:
             return
-        current = [folder for held in self.folders().values() for folder in held]
-        superseded = [
-            own for own in self._written if not any(f.startswith(own.path) for f in current)
-        ]
-        for own in superseded[:-_GRACE_VERSIONS]:
+        superseded = set(self.superseded()[:-_GRACE_VERSIONS])
+        for own in [own for own in self._written if own.path in superseded]:
             own.remove()
             self._written.remove(own)

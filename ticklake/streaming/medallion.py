@@ -4,7 +4,7 @@ Each layer reads the log itself and has its own checkpoint, so it can fall behin
 rebuilt without the others.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from ticklake.operators.ticks import TICK_KEY, timed_ticks, valid_ticks, with_si
 from ticklake.sources.message_log import MessageLog
 from ticklake.storage import files
 from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse, TableSpec
-from ticklake.streaming.runner import CATCH_UP, append_stream, run_together
+from ticklake.streaming.runner import CATCH_UP, Watch, append_stream, run_together
 
 SILVER_LATENESS = "30 seconds"
 GOLD_LATENESS = "1 minute"
@@ -38,7 +38,10 @@ CATCH_UP_ALL = Triggers(CATCH_UP, CATCH_UP, CATCH_UP)
 
 
 def silver_stream(messages: DataFrame, lateness: str = SILVER_LATENESS) -> DataFrame:
-    """Valid ticks, each trade once. A trade is remembered until it is `lateness` old."""
+    """Valid ticks, each trade once. A trade is remembered until it is `lateness` old.
+
+    A trade without a time never grows old, so the rare ones of that kind are remembered for good.
+    """
     ticks = valid_ticks(decode_ticks(to_bronze(messages)))
     return with_silver_columns(ticks.withWatermark("event_time", lateness).dropDuplicates(TICK_KEY))
 
@@ -91,10 +94,7 @@ def start_gold(
 
 
 def run_medallion(
-    log: MessageLog,
-    lake: Lakehouse,
-    triggers: Triggers = LIVE,
-    watch: Callable[[Sequence[StreamingQuery]], None] | None = None,
+    log: MessageLog, lake: Lakehouse, triggers: Triggers = LIVE, watch: Watch | None = None
 ) -> None:
     """Run the three layers until all have ended or one fails. See `run_together` for `watch`."""
     starters = zip((start_bronze, start_silver, start_gold), triggers)

@@ -1,4 +1,4 @@
-"""A stored record of how the running layers keep up, with one row per micro-batch."""
+"""A stored record of how the running streams keep up, with one row per micro-batch."""
 
 import json
 import time
@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake.operators.frames import small_frame
 from ticklake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
-from ticklake.streaming.medallion import Triggers
 
 TARGET_EVENTS_PER_SECOND = 10_000
 
@@ -20,7 +19,7 @@ PROGRESS = TableSpec(
     "stream_progress",
     "monitoring/stream_progress",
     schema(
-        layer=STRING,
+        table_name=STRING,
         batch_id=LONG,
         started_at=TIMESTAMP,
         input_rows=LONG,
@@ -34,7 +33,7 @@ PROGRESS = TableSpec(
 
 
 class ProgressRecorder:
-    """The `watch` of `run_medallion` that appends the layers' progress to `PROGRESS`.
+    """A `watch` for `run_together` that appends the streams' progress to `PROGRESS`.
 
     Spark remembers the last hundred batches of a stream, so `every_seconds` must be shorter than
     a hundred triggers.
@@ -44,28 +43,29 @@ class ProgressRecorder:
         self._table = lake.versioned(PROGRESS)
         self._every_seconds = every_seconds
         self._due = time.monotonic() + every_seconds
-        self._recorded = dict.fromkeys(Triggers._fields, -1)
+        self._last_batch: dict[str, int] = {}
 
     def __call__(self, streams: Sequence[StreamingQuery]) -> None:
         if time.monotonic() < self._due and any(stream.isActive for stream in streams):
             return
         self._due = time.monotonic() + self._every_seconds
         batches = []
-        for layer, stream in zip(Triggers._fields, streams):
+        for stream in streams:
+            table_name = stream.name.rpartition(".")[2]
             for progress in (json.loads(entry.json) for entry in stream.recentProgress):
                 ran = "addBatch" in progress["durationMs"]
-                if ran and progress["batchId"] > self._recorded[layer]:
-                    self._recorded[layer] = progress["batchId"]
-                    batches.append(_batch_row(layer, progress))
+                if ran and progress["batchId"] > self._last_batch.get(table_name, -1):
+                    self._last_batch[table_name] = progress["batchId"]
+                    batches.append(_batch_row(table_name, progress))
         if batches:
             rows = small_frame(self._table.spark, batches, PROGRESS.schema)
             self._table.append(rows.hint("rebalance"))
 
 
 def keeping_up(progress: DataFrame, target: float = TARGET_EVENTS_PER_SECOND) -> DataFrame:
-    """Per layer, its rate while busy against `target`, its delay, state size and late drops."""
+    """Per stream, its rate while busy against `target`, its delay, state size and late drops."""
     rate = F.try_divide(F.sum("input_rows") * 1000, F.sum("duration_ms"))
-    return progress.groupBy("layer").agg(
+    return progress.groupBy("table_name").agg(
         F.count("*").alias("batches"),
         F.sum("input_rows").alias("input_rows"),
         rate.alias("events_per_second"),
@@ -78,7 +78,7 @@ def keeping_up(progress: DataFrame, target: float = TARGET_EVENTS_PER_SECOND) ->
     )
 
 
-def _batch_row(layer: str, progress: dict) -> dict:
+def _batch_row(table_name: str, progress: dict) -> dict:
     """`delay_seconds` is the age of the batch's newest tick when the batch was done."""
     started_at = datetime.fromisoformat(progress["timestamp"])
     duration_ms = progress["durationMs"]["triggerExecution"]
@@ -88,7 +88,7 @@ def _batch_row(layer: str, progress: dict) -> dict:
         delay_seconds = waited.total_seconds() + duration_ms / 1000
     state = progress["stateOperators"]
     return {
-        "layer": layer,
+        "table_name": table_name,
         "batch_id": progress["batchId"],
         "started_at": started_at,
         "input_rows": sum(source["numInputRows"] for source in progress["sources"]),

@@ -1,7 +1,7 @@
 """Starting streams and watching over them.
 
 Every `start_*` function of this package takes `trigger_seconds`: the time between micro-batches,
-or `CATCH_UP` to process what has arrived and then stop.
+or `CATCH_UP` to process what has arrived and then stop. A stream is named after its table.
 """
 
 import time
@@ -11,19 +11,36 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ticklake.session import settings
+from ticklake.storage import files
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
 
 CATCH_UP = None
 
-_POLL_SECONDS = 0.05
+Watch = Callable[[Sequence[StreamingQuery]], None]
+
+_POLL_SECONDS = 0.1
+
+# On a local or mounted disk, Spark's default manager starts several processes for each rename.
+_RENAME_DIRECTLY = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 def append_stream(
     rows: DataFrame, lake: Lakehouse, table: TableSpec, trigger_seconds: float | None
 ) -> StreamingQuery:
     """Append a stream to a table. The sink's log makes each row appear exactly once."""
-    writer = _writer(rows.select(*table.schema.names), lake, table, trigger_seconds)
-    return writer.start(lake.path(table), lake.table_format, partitionBy=table.partition_by)
+    writer = (
+        rows.select(*table.schema.names)
+        .writeStream.format(lake.table_format)
+        .partitionBy(table.partition_by)
+        .option("path", lake.path(table))
+    )
+    return _start(writer, lake, table, trigger_seconds)
 
 
 def for_each_batch(
@@ -34,12 +51,11 @@ def for_each_batch(
     trigger_seconds: float | None,
 ) -> StreamingQuery:
     """Hand each micro-batch and its id to `handle`, which may get the last one again on restart."""
-    return _writer(rows, lake, table, trigger_seconds).foreachBatch(handle).start()
+    return _start(rows.writeStream.foreachBatch(handle), lake, table, trigger_seconds)
 
 
 def run_together(
-    starters: Iterable[Callable[[], StreamingQuery]],
-    watch: Callable[[Sequence[StreamingQuery]], None] | None = None,
+    starters: Iterable[Callable[[], StreamingQuery]], watch: Watch | None = None
 ) -> None:
     """Run streams side by side until all have ended. The first failure stops all and is raised.
 
@@ -61,10 +77,13 @@ def run_together(
                 watch(streams)
 
 
-def _writer(
-    rows: DataFrame, lake: Lakehouse, table: TableSpec, trigger_seconds: float | None
-) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", lake.checkpoint(table))
+def _start(
+    writer: DataStreamWriter, lake: Lakehouse, table: TableSpec, trigger_seconds: float | None
+) -> StreamingQuery:
     if trigger_seconds is CATCH_UP:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{round(trigger_seconds * 1000)} milliseconds")
+    checkpoint = files.qualified(lake.spark, lake.checkpoint(table))
+    with settings(lake.spark, _RENAME_DIRECTLY if checkpoint.startswith("file:") else {}):
+        return writer.start(queryName=lake.layer_name(table), checkpointLocation=checkpoint)

@@ -9,7 +9,7 @@ from ticklake.functions.prices import change, differs_by_more_than, trade_value
 from ticklake.operators.instruments import usable_closes
 from ticklake.operators.ticks import TICK_KEY, timed_ticks, with_event_date
 from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
-from ticklake.session import setting
+from ticklake.session import settings
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
 from ticklake.streaming.runner import append_stream
 
@@ -99,7 +99,7 @@ def start_trading_bursts(
         .withColumn("event_date", utc_date("first_time"))
     )
     # With sessions merged before the shuffle, a busy symbol's task gets bursts instead of ticks.
-    with setting(lake.spark, _MERGE_SESSIONS_EARLY, "true"):
+    with settings(lake.spark, {_MERGE_SESSIONS_EARLY: "true"}):
         return append_stream(bursts, lake, BURSTS, trigger_seconds)
 
 
