@@ -15,6 +15,7 @@ from ticklake.operators.ticks import (
     TICK_KEY,
     clean_ticks,
     first_sendings,
+    timed_ticks,
     valid_ticks,
     with_event_date,
 )
