@@ -1,12 +1,14 @@
 """One Spark session for all tests, and the folders of input tables that they read."""
 
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_market import write_odd_market
-from ticklake.session import build_session
+from ticklake.operators.slicing import MIN_SLICE_ROWS_SETTING
+from ticklake.session import build_session, settings
 from ticklake.storage.lakehouse import Lakehouse
 
 
@@ -16,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "ticklake tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -33,6 +37,13 @@ def lake(spark) -> Lakehouse:
     return Lakehouse.scratch(spark)
 
 
+@pytest.fixture
+def tiny_slices(spark) -> Iterator[None]:
+    """Have the few rows of a test cut into slices, as the heavy groups of large tables are."""
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_market() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -50,4 +61,7 @@ def odd_market(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["medium_market", "odd_market"])
 def market(request) -> str:
+    """The ordinary tables with the default settings, and the odd ones cut into slices."""
+    if request.param == "odd_market":
+        request.getfixturevalue("tiny_slices")
     return request.getfixturevalue(request.param)

@@ -15,13 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.functions import prices
 from ticklake.operators.running import state_before_blocks
 from ticklake.operators.slicing import SLICE, Slicing
 from ticklake.operators.ticks import SYMBOL_DAY, TRADE_ORDER, first_sendings, with_event_date
 
-# Prices are compared in whole cents, which doubles hold exactly.
-_CENTS = 100
-
 # The level before a day's first tick. Every price is far enough from it.
 _NO_LEVEL = 0.0
 
@@ -32,18 +30,20 @@ _SUMMARY = (
 )
 
 
-def track_levels(ticks: DataFrame, percent: float) -> DataFrame:
+def track_levels(ticks: DataFrame, levels: DataFrame, percent: float) -> DataFrame:
     """The trades that set a level, and at least the last trade of each symbol and day.
 
-    `ticks` are valid and timed, and have the `level` that earlier ticks left for their symbol and
-    day, if any. The result has the `previous_level`, null at the start of a day, and the `level`
-    after the trade.
+    `ticks` are valid and timed. `levels` has, per symbol and day, the `level` that the ticks up to
+    `last_time` left; ticks that are no newer than that are passed over. The result has the
+    `previous_level`, null at the start of a day, and the `level` after the trade.
     """
-    opening = F.coalesce(F.rint(F.col("level") * _CENTS), F.lit(_NO_LEVEL))
-    trades = with_event_date(first_sendings(ticks, ["level"])).select(
+    opening = F.coalesce(prices.cents("level"), F.lit(_NO_LEVEL))
+    is_fresh = F.col("last_time").isNull() | (F.col("event_time") > F.col("last_time"))
+    known = with_event_date(first_sendings(ticks, [])).join(levels, SYMBOL_DAY, "left")
+    trades = known.where(is_fresh).select(
         *SYMBOL_DAY,
         *TRADE_ORDER,
-        F.rint(F.col("ltp") * _CENTS).alias("cents"),
+        prices.cents("ltp").alias("cents"),
         opening.alias("opening"),
     )
     slicing = Slicing(with_event_date(ticks), SYMBOL_DAY, TRADE_ORDER)
@@ -71,8 +71,8 @@ def track_levels(ticks: DataFrame, percent: float) -> DataFrame:
         *SYMBOL_DAY,
         F.timestamp_micros("micros").alias("event_time"),
         "tick_id",
-        (F.nullif("old", F.lit(_NO_LEVEL)) / _CENTS).alias("previous_level"),
-        (F.col("new") / _CENTS).alias("level"),
+        (F.nullif("old", F.lit(_NO_LEVEL)) / prices.CENTS).alias("previous_level"),
+        (F.col("new") / prices.CENTS).alias("level"),
     )
 
 

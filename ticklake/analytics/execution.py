@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ticklake.functions.clock import MINUTE, seconds_between, shift
 from ticklake.functions.prices import (
     BASIS_POINTS,
+    CENTS,
+    cents,
     change,
     mid_price,
     sum_where,
@@ -22,13 +24,7 @@ from ticklake.functions.prices import (
 from ticklake.functions.validity import SIDES
 from ticklake.operators.quantiles import quantile, ranked
 from ticklake.operators.running import latest, total
-from ticklake.operators.ticks import (
-    TRADE_ORDER,
-    clean_ticks,
-    scan_clean_ticks,
-    timed_ticks,
-    with_event_date,
-)
+from ticklake.operators.ticks import TRADE_ORDER, clean_ticks, scan_clean_ticks, with_event_date
 
 # Where an entry stands relative to the ticks of the same instant.
 _BEFORE_TICKS, _TICK, _AFTER_TICKS = -1, 0, 1
@@ -49,24 +45,32 @@ _ITSELF = _Probe(0, _TICK)
 
 
 def spread_costs(ticks: DataFrame) -> DataFrame:
-    """Quoted and effective spreads in basis points per symbol, exchange and day."""
-    keys = ["symbol", "exchange", "event_date"]
+    """Quoted and effective spreads in basis points per symbol, exchange and day.
 
-    def quoted(rows: DataFrame) -> DataFrame:
-        width = (F.col("ask") - F.col("bid")) / mid_price() * BASIS_POINTS
-        return with_event_date(rows).withColumn("quoted", width)
-
-    clean = quoted(clean_ticks(ticks, ["exchange", "bid", "ask"]))
+    The quoted spread is the width of the quote over its middle. The effective spread is twice the
+    distance of the traded price from that middle, and is averaged by volume.
+    """
+    keys = ["symbol", "exchange", "event_date"]
+    quoted = (F.col("ask") - F.col("bid")) / mid_price() * BASIS_POINTS
     effective = 2 * F.abs(change(mid_price(), "ltp", BASIS_POINTS))
+    histogram = (
+        with_event_date(clean_ticks(ticks, ["exchange", "bid", "ask"]))
+        .groupBy(*keys, quoted.alias("quoted"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum(effective * traded_volume()).alias("cost"),
+            F.sum(traded_volume()).alias("volume"),
+        )
+    )
     return (
-        ranked(clean, keys, ["quoted", "tick_id"], like=quoted(timed_ticks(ticks)))
+        ranked(histogram, keys, "quoted", "count")
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("ticks"),
-            F.avg("quoted").alias("mean_quoted_bps"),
+            F.sum("count").alias("ticks"),
+            weighted_mean("quoted", "count").alias("mean_quoted_bps"),
             quantile("quoted", 0.5).alias("median_quoted_bps"),
             quantile("quoted", 0.95).alias("p95_quoted_bps"),
-            weighted_mean(effective, traded_volume()).alias("effective_bps"),
+            F.try_divide(F.sum("cost"), F.sum("volume")).alias("effective_bps"),
         )
     )
 
@@ -131,7 +135,7 @@ def block_context(
     }
     probes = [probe for ends in sides.values() for probe in ends]
     volume = F.col("volume")
-    terms = {"ticks": F.lit(1), "volume": volume, "value": _exact_value()}
+    terms = {"ticks": F.lit(1), "volume": volume, "value": _value_in_cents()}
     scanned = scan_clean_ticks(
         ticks,
         {f"cum_{name}": total(F.when(_ITSELF.is_this(), term)) for name, term in terms.items()},
@@ -145,7 +149,7 @@ def block_context(
         return end - start
 
     def vwap(side: str) -> Column:
-        return F.try_divide(within(side, "value").cast("double"), within(side, "volume"))
+        return F.try_divide(within(side, "value").cast("double") / CENTS, within(side, "volume"))
 
     return (
         scanned.where(~_ITSELF.is_this())
@@ -158,8 +162,11 @@ def block_context(
     )
 
 
-def _exact_value() -> Column:
-    return F.col("ltp").cast("decimal(24,4)") * F.col("volume")
+def _value_in_cents() -> Column:
+    """A whole number of up to 38 digits. Decimals are multiplied only if a long would overflow."""
+    price = cents("ltp")
+    quickly = F.try_multiply(price.try_cast("long"), "volume")
+    return F.coalesce(quickly.cast("decimal(38,0)"), price.cast("decimal(38,0)") * F.col("volume"))
 
 
 def _timeline(ticks: DataFrame, asks: Column, probes: list[_Probe]) -> DataFrame:

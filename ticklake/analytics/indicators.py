@@ -1,13 +1,22 @@
 """Chart indicators and risk figures along each candle series."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import MINUTE, period_number, shift, utc_date
-from ticklake.functions.prices import change
-from ticklake.operators.running import Over, highest, running_by_block
-from ticklake.operators.series import SERIES, SERIES_DAY, priced, series_candles, series_open_close
+from ticklake.functions.prices import FLOAT_NOISE, change
+from ticklake.operators.series import (
+    SERIES,
+    SERIES_DAY,
+    priced,
+    series_candles,
+    series_days,
+    series_open_close,
+    with_series,
+)
 from ticklake.operators.smoothing import Smoothed, smooth
+from ticklake.schemas import LISTING
+from ticklake.storage.scratch import materialize
 
 FAST_WEIGHT = 2 / 13
 SLOW_WEIGHT = 2 / 27
@@ -69,43 +78,45 @@ def returns_by_day(candles: DataFrame) -> DataFrame:
 
 
 def worst_drawdowns(candles: DataFrame) -> DataFrame:
-    """Each series' deepest fall from a peak, with the times of peak, trough and recovery."""
-    closes = series_candles(priced(candles), "close")
-    # Among equal values, the greatest `earliness` makes the earliest candle win a maximum.
-    earliness = (-F.unix_micros("window_start")).alias("earliness")
-    peak = highest(F.struct("close", earliness, "window_start"))
-    fall = (F.col("peak.close") - F.col("close")) / F.col("peak.close") * 100
-    worst = (
-        running_by_block(closes, [SERIES], "event_date", ["window_start"], {"peak": peak})
+    """Each series' deepest fall from a peak close, with the times of peak, trough and recovery.
+
+    Of equal falls or peaks the earliest counts. A series that never fell has no times.
+    """
+    closes = with_series(priced(candles))
+    in_day = Window.partitionBy(*SERIES_DAY).orderBy("window_start")
+    fall = _fall("peak", "close").alias("max_drawdown_pct")
+    earliness = -F.unix_micros("window_start")
+    worst = F.max(F.struct(fall, earliness, F.col("window_start").alias("trough"), "peak"))
+    suspects = closes.join(materialize(_days_that_can_hold_the_trough(closes)), SERIES_DAY)
+    troughs = materialize(
+        series_candles(suspects, "close", "earlier_peak")
+        .withColumn("peak", F.greatest("earlier_peak", F.max("close").over(in_day)))
         .groupBy(SERIES)
-        .agg(F.max(F.struct(fall.alias("fall"), earliness, "window_start", "peak")).alias("worst"))
+        .agg(*(worst[name].alias(name) for name in ("max_drawdown_pct", "trough", "peak")))
     )
-    recovered = F.col("window_start") > F.col("worst.window_start")
-    recovered &= F.col("close") >= F.col("worst.peak.close")
-    fell = F.col("worst.fall") > 0
+
+    def first_time(condition: Column) -> Column:
+        return F.min(F.when(condition & (F.col("max_drawdown_pct") > 0), F.col("window_start")))
+
+    time, close = F.col("window_start"), F.col("close")
     return (
-        closes.join(worst, SERIES)
-        .groupBy(SERIES, "worst")
-        .agg(F.min(F.when(recovered, F.col("window_start"))).alias("recovery"))
-        .select(
-            "series.*",
-            F.col("worst.fall").alias("max_drawdown_pct"),
-            F.when(fell, F.col("worst.peak.window_start")).alias("peak_time"),
-            F.when(fell, F.col("worst.window_start")).alias("trough_time"),
-            F.when(fell, F.col("recovery")).alias("recovery_time"),
+        closes.join(troughs, SERIES)
+        .groupBy(*LISTING.names, "max_drawdown_pct")
+        .agg(
+            first_time(close == F.col("peak")).alias("peak_time"),
+            first_time(time == F.col("trough")).alias("trough_time"),
+            first_time((time > F.col("trough")) & (close >= F.col("peak"))).alias("recovery_time"),
         )
     )
 
 
 def ema_macd_rsi(candles: DataFrame) -> DataFrame:
-    """EMA, MACD and RSI for every candle, exact over the series' whole history."""
-    previous = {"previous": highest(F.struct("window_start", "close"), Over.EARLIER_ROWS)}
-    move = F.col("close") - F.col("previous.close")
-    moves = running_by_block(
-        series_candles(priced(candles), "close"), [SERIES], "event_date", ["window_start"], previous
-    ).withColumns({"gain": (F.abs(move) + move) / 2, "loss": (F.abs(move) - move) / 2})
+    """EMA, MACD and RSI for every candle, exact over the series' whole history.
+
+    The RSI is null until the close has changed for the first time.
+    """
     smoothed = smooth(
-        moves,
+        _gains_and_losses(priced(candles)),
         {
             "ema_12": Smoothed("close", FAST_WEIGHT),
             "ema_26": Smoothed("close", SLOW_WEIGHT),
@@ -115,12 +126,13 @@ def ema_macd_rsi(candles: DataFrame) -> DataFrame:
         },
     )
 
-    def smoothed_again(name: str, weight: float):
+    def smoothed_again(name: str, weight: float) -> Column:
         """Smoothing twice is a fixed blend of smoothing once with either weight."""
         share = SIGNAL_WEIGHT * (1 - weight) / (SIGNAL_WEIGHT - weight)
         return F.col("ema_9") + share * (F.col(name) - F.col("ema_9"))
 
     signal = smoothed_again("ema_12", FAST_WEIGHT) - smoothed_again("ema_26", SLOW_WEIGHT)
+    rsi = 100 * F.try_divide("gains", F.col("gains") + F.col("losses"))
     return smoothed.select(
         "series.*",
         "window_start",
@@ -129,5 +141,49 @@ def ema_macd_rsi(candles: DataFrame) -> DataFrame:
         "ema_26",
         (F.col("ema_12") - F.col("ema_26")).alias("macd"),
         signal.alias("macd_signal"),
-        (100 * F.try_divide("gains", F.col("gains") + F.col("losses"))).alias("rsi"),
+        F.when(F.col("gain").isNotNull(), rsi).alias("rsi"),
+    )
+
+
+def _fall(peak: Column | str, close: str) -> Column:
+    return F.abs(change(peak, close))
+
+
+def _days_that_can_hold_the_trough(closes: DataFrame) -> DataFrame:
+    """The few series-days that are worth sorting, with the `earlier_peak` of the days before.
+
+    A day falls no further than from its own high, or the earlier peak, to its low. It is ruled out
+    if another day is known to have fallen further than that from a peak of the days before it.
+    """
+    series = Window.partitionBy(SERIES)
+    earlier = series.orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    at_least = _fall(F.greatest("earlier_peak", "low"), "low")
+    at_most = _fall(F.greatest("earlier_peak", "high"), "low")
+    return (
+        closes.groupBy(*SERIES_DAY)
+        .agg(F.max("close").alias("high"), F.min("close").alias("low"))
+        .withColumn("earlier_peak", F.max("high").over(earlier))
+        .withColumn("known_fall", F.max(at_least).over(series))
+        .where(at_most >= F.col("known_fall") * (1 - FLOAT_NOISE))
+        .select(*SERIES_DAY, "earlier_peak")
+    )
+
+
+def _gains_and_losses(candles: DataFrame) -> DataFrame:
+    """The distinct candles with their `step` in the day, and how far the close rose or fell."""
+    days = series_days(candles, "close")
+    day_before = F.lag("day_close").over(Window.partitionBy(SERIES).orderBy("event_date"))
+    lead_ins = days.select(*SERIES_DAY, F.element_at("minutes", -1)["close"].alias("day_close"))
+    previous = F.coalesce(F.get("minutes", F.col("position") - 1)["close"], "lead_in")
+    move = F.col("candle.close") - previous
+    return (
+        days.join(lead_ins.select(*SERIES_DAY, day_before.alias("lead_in")), SERIES_DAY)
+        .select("*", F.posexplode_outer("minutes").alias("position", "candle"))
+        .select(
+            *SERIES_DAY,
+            "candle.*",
+            (F.col("position") + 1).alias("step"),
+            ((F.abs(move) + move) / 2).alias("gain"),
+            ((F.abs(move) - move) / 2).alias("loss"),
+        )
     )

@@ -10,5 +10,5 @@ def as_column(value: Column | str) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """`value` behind a generator, so that later filters cannot inline and repeat its work."""
+    """`value` behind a generator, so that the optimizer cannot inline and repeat its work."""
     return F.explode(F.array(value))

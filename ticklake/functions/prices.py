@@ -9,6 +9,7 @@ from ticklake.functions.columns import as_column
 
 PERCENT = 100.0
 BASIS_POINTS = 10_000.0
+CENTS = 100
 
 # Means of equal numbers can differ in their last bits; within this share they count as equal.
 FLOAT_NOISE = 1e-13
@@ -33,6 +34,11 @@ def trade_value() -> Column:
     return rounded(F.col("ltp") * F.col("volume"), 2)
 
 
+def cents(price: Column | str) -> Column:
+    """A tick's price, which has two decimals, as a whole number that a double holds exactly."""
+    return F.rint(as_column(price) * CENTS)
+
+
 def mid_price(bid: str = "bid", ask: str = "ask") -> Column:
     """The middle of the quote."""
     return (F.col(bid) + F.col(ask)) / 2

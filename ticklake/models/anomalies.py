@@ -23,9 +23,7 @@ UNUSUAL_SCORE = 4.3
 _MIN_VARIANCE = 1e-2
 
 
-def unusual_minutes(
-    candles: DataFrame, per_symbol: int = 20, min_candles: int = 30
-) -> DataFrame:
+def unusual_minutes(candles: DataFrame, per_symbol: int = 20, min_candles: int = 30) -> DataFrame:
     """The highest-scoring candles of every symbol that has `min_candles` to learn from."""
     ranking = Window.partitionBy("symbol").orderBy(
         F.desc("score"), "window_start", "exchange", "sector"

@@ -41,7 +41,7 @@ def fit_garch(candles: DataFrame, min_candles: int = 50) -> DataFrame:
     entries = entries.select(*SERIES_DAY, "state.*").where(fitted)
 
     score = F.pandas_udf(_score, "loss array<double>, next array<double>")
-    by_candidate = F.arrays_zip(F.col("scores.loss").alias("loss"), F.col("scores.next").alias("next"))
+    by_candidate = F.arrays_zip(*(F.col("scores")[name].alias(name) for name in ("loss", "next")))
     candidates = (
         days.join(entries, SERIES_DAY)
         .select(*SERIES_DAY, "candles", score("square", "variance", "memory").alias("scores"))

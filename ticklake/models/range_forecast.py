@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.prices import change
 from ticklake.operators.series import SERIES, SERIES_DAY, series_days
+from ticklake.storage.scratch import materialize
 
 # How many candles each median looks back, into the series' previous trading day if need be.
 LOOK_BACKS = (1, 5, 15, 45)
@@ -28,8 +29,10 @@ _BLENDS = [
 def forecast_ranges(candles: DataFrame) -> DataFrame:
     """A forecast for each candle of the latest day, from a blend fitted to the earlier days."""
     usable = candles.where((F.col("low") > 0) & (F.col("high") >= F.col("low")))
-    test_day = usable.select(F.max("event_date")).first()[0]
-    examples = _with_trailing_medians(usable.withColumn("range_pct", change("low", "high")))
+    ranges = usable.withColumn("range_pct", change("low", "high"))
+    days = materialize(series_days(ranges, "range_pct"))
+    test_day = days.select(F.max("event_date")).first()[0]
+    examples = _with_trailing_medians(days)
 
     errors = (F.avg(F.abs(_blended(blend) - F.col("range_pct"))) for blend in _BLENDS)
     scores = examples.where(F.col("event_date") < test_day).select(*errors).first()
@@ -47,9 +50,8 @@ def _blended(blend: tuple[float, ...]) -> Column:
     return sum(F.col(name) * share for name, share in zip(_MEDIANS, blend) if share)
 
 
-def _with_trailing_medians(candles: DataFrame) -> DataFrame:
-    """The candles that have a predecessor, with medians of the ranges strictly before them."""
-    days = series_days(candles, "range_pct")
+def _with_trailing_medians(days: DataFrame) -> DataFrame:
+    """The candles of `series_days` that have a predecessor, with medians of earlier ranges."""
     ranges = F.col("minutes.range_pct")
     tail = F.slice(ranges, -F.least(F.size(ranges), F.lit(max(LOOK_BACKS))), max(LOOK_BACKS))
     lead_in = F.lag("tail").over(Window.partitionBy(SERIES).orderBy("event_date"))

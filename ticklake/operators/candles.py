@@ -86,7 +86,7 @@ def roll_up(candles: DataFrame, widths: Sequence[int]) -> DataFrame:
 def fill_gaps(candles: DataFrame) -> DataFrame:
     """Every minute from a series' first to its last candle of a day; gaps repeat the last close."""
     in_day = Window.partitionBy(*SERIES_DAY).orderBy("window_start")
-    last_covered = F.coalesce(shift(F.lead("window_start").over(in_day), -MINUTE), "window_start")
+    last_covered = F.greatest(shift(F.lead("window_start").over(in_day), -MINUTE), "window_start")
     covered = F.sequence(F.unix_seconds("window_start"), F.unix_seconds("until"), F.lit(MINUTE))
     filled = F.col("position") > 0
 

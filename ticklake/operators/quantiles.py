@@ -1,7 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` keeps all distinct values of a group in the memory of one task. This ranks
-the rows with a distributed running count instead, and picks the values at the wanted ranks.
+Spark's `percentile` keeps all distinct values of a group in the memory of one task. Here a
+histogram of the values is ranked with a distributed running count instead, and a plain
+aggregation picks the values at the wanted ranks.
 """
 
 from collections.abc import Sequence
@@ -10,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.operators.running import Over, running, total
+from ticklake.storage.scratch import materialize
 
 
-def ranked(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
-    """Prepare `rows` for `quantile`. `order` leads with the value; for the rest, see `running`."""
-    one = F.lit(1)
-    return running(rows, keys, order, {"_rank": total(one), "_of": total(one, Over.ALL_ROWS)}, like)
+def ranked(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Prepare for `quantile` a histogram with one row per group and `value`, and its `count`."""
+    ranks = {"_rank": total(count), "_of": total(count, Over.ALL_ROWS)}
+    return running(materialize(histogram), keys, [value], ranks)
 
 
 def quantile(value: str, fraction: float) -> Column:

@@ -79,9 +79,11 @@ def running(
     """
     slicing = Slicing(rows if like is None else like, keys, order)
     scan = _Scan(keys, SLICE, order, measures)
+    scanned = scan.within_blocks(slicing.all_rows(rows))
+    if not slicing.has_cuts:
+        return scanned.drop(SLICE)
     # One row per slice of a heavy group, so fewer than twice MAX_CUTS.
     carried = F.broadcast(scan.across_blocks(slicing.heavy_rows(rows)))
-    scanned = scan.within_blocks(slicing.all_rows(rows))
     return scan.combined(join_null_safe(scanned, carried, [*keys, SLICE], "left")).drop(SLICE)
 
 

@@ -8,9 +8,10 @@ symbol stays in one piece, and a busy one is split as often as it takes, even wi
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.functions.columns import evaluated_once
 from ticklake.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -18,56 +19,99 @@ SLICE = "_slice"
 # There are fewer cuts than this in all groups together, which bounds what is broadcast.
 MAX_CUTS = 2**15
 
+# The session setting for the fewest rows that are worth a slice of their own, and its default.
+MIN_SLICE_ROWS_SETTING = "spark.ticklake.minSliceRows"
+MIN_SLICE_ROWS = 50_000
+
 _SLICES_PER_TASK = 8
 _DRAWS_PER_SLICE = 16
 
 
 class Slicing:
-    """The cuts for groups of `keys` that are sorted by `order`.
+    """The cuts for groups of `keys` that are sorted by the non-null columns of `order`.
 
     They come from one narrow pass over `like`, which may be a cheaper stand-in for the rows to be
     sliced, such as the ticks before de-duplication. The cuts decide only how well the tasks are
-    balanced, never a result. Rows are drawn by their hash, so a retry finds the same cuts.
+    balanced, never a result, and they are fixed before any task uses them.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._slices = min(_SLICES_PER_TASK * shuffle_partitions(like.sparkSession), MAX_CUTS)
-        self._group = F.xxhash64(F.lit(0), *keys)
-        self._order = list(order)
-        self._cuts = F.broadcast(self._find_cuts(like))
+        self._group = _group_hash(keys)
+        cuts = _find_cuts(like, keys, order)
+        heavy_groups = cuts.toArrow()
+        self._most_cuts = max(heavy_groups["size"].to_pylist(), default=0)
+        # The later columns of the order matter only where one value of the first fills a slice.
+        self._order = order if any(heavy_groups["tied"].to_pylist()) else order[:1]
+        self._cuts = like.sparkSession.createDataFrame(heavy_groups, cuts.schema).select(
+            "_group", *map(_cuts_of, self._order)
+        )
+
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any group is heavy enough to be cut."""
+        return self._most_cuts > 0
 
     def all_rows(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, which rises along the order of a heavy group and is 0 in all others."""
-        return self._numbered(rows, "left")
+        return self._numbered(rows, "left") if self.has_cuts else rows.withColumn(SLICE, F.lit(0))
 
     def heavy_rows(self, rows: DataFrame) -> DataFrame:
         """`all_rows` of just the groups that are cut."""
         return self._numbered(rows, "inner")
 
-    def _find_cuts(self, like: DataFrame) -> DataFrame:
-        positions = like.select(self._group.alias("_group"), *self._order)
-        lot = F.xxhash64(*positions.columns)
-        draws = positions.groupBy(F.pmod(lot, F.lit(self._slices * _DRAWS_PER_SLICE))).agg(
-            *(F.min_by(name, lot).alias(name) for name in positions.columns)
-        )
-        cuts = F.filter(
-            F.sort_array(F.collect_list(F.struct(*self._order))),
-            lambda _, rank: (rank > 0) & (rank % _DRAWS_PER_SLICE == 0),
-        )
-        return (
-            draws.groupBy("_group")
-            .agg(cuts.alias("_cuts"), F.count("*").alias("draws"))
-            .where(F.col("draws") > _DRAWS_PER_SLICE)
-            .drop("draws")
-        )
-
     def _numbered(self, rows: DataFrame, how: str) -> DataFrame:
         """A binary search among the group's cuts, unrolled so that it stays in generated code."""
-        searched = rows.join(self._cuts, self._group == F.col("_group"), how).withColumns(
-            {SLICE: F.lit(0), "_position": F.struct(*self._order)}
+        searched = rows.join(F.broadcast(self._cuts), self._group == F.col("_group"), how)
+        searched = searched.withColumn(SLICE, F.lit(0))
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            passed = self._has_reached(cut=f"{SLICE} | {2**bit - 1}")
+            step = F.expr(f"if({passed}, {SLICE} | {2**bit}, {SLICE})")
+            searched = searched.withColumn(SLICE, step)
+        # Tracing a join key back through the steps would take the optimizer exponential time.
+        return searched.select(*rows.columns, evaluated_once(F.col(SLICE)).alias(SLICE))
+
+    def _has_reached(self, cut: str) -> str:
+        """SQL for whether a row sorts at or after a cut. Comparing structs is much slower."""
+        *leading, last = ((f"get({_cuts_of(name)}, {cut})", name) for name in self._order)
+        condition = "{} <= `{}`".format(*last)
+        for bound, name in reversed(leading):
+            condition = f"{bound} <= `{name}` AND ({bound} < `{name}` OR {condition})"
+        return condition
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per heavy group, with an array of cuts for each column of `order`."""
+    spark = rows.sparkSession
+    lots = min(_SLICES_PER_TASK * shuffle_partitions(spark), MAX_CUTS) * _DRAWS_PER_SLICE
+    positions = rows.select(_group_hash(keys).alias("_group"), *order)
+    ticket = F.xxhash64(*positions.columns)
+    draws = positions.groupBy(F.pmod(ticket, F.lit(lots))).agg(
+        F.count("*").alias("stands_for"),
+        *(F.min_by(name, ticket).alias(name) for name in positions.columns),
+    )
+
+    # A table that is a single group is cut however small it is, so it never meets in one task.
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) if keys else 0
+    step = F.greatest(F.lit(_DRAWS_PER_SLICE), F.ceil(min_rows / F.avg("stands_for")))
+    cuts = F.filter("draws", lambda _, rank: (rank > 0) & (rank % F.col("step") == 0))
+    return (
+        draws.groupBy("_group")
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("draws"), step.alias("step"))
+        .where(F.size("draws") > 2 * F.col("step"))
+        .select("_group", cuts.alias("cuts"))
+        .select(
+            "_group",
+            F.size("cuts").alias("size"),
+            (F.size(F.array_distinct(F.col("cuts")[order[0]])) < F.size("cuts")).alias("tied"),
+            *(F.col("cuts")[name].alias(_cuts_of(name)) for name in order),
         )
-        for bit in reversed(range((self._slices - 1).bit_length())):
-            further = f"{SLICE} + {2**bit}"
-            step = f"if(try_element_at(_cuts, {further}) <= _position, {further}, {SLICE})"
-            searched = searched.withColumn(SLICE, F.expr(step))
-        return searched.drop("_group", "_cuts", "_position")
+    )
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    """Groups that share a hash share their cuts, which does no harm."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _cuts_of(column: str) -> str:
+    return f"_cuts_{column}"

@@ -5,7 +5,7 @@ entered in state `s` therefore gives `d**i * (s + sum(w * x_j / d**j for j <= i)
 running sum. The entry states follow from one summary row per day.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,48 +19,65 @@ MAX_WEIGHT = 1 / 3
 
 
 class Smoothed(NamedTuple):
-    """A column to smooth, which may be null only at the start of a series, and the weight."""
+    """A column to smooth, and the weight of each new value.
+
+    The column may be null at the start of a series. The result has no meaning there.
+    """
 
     column: str
     weight: float
 
+    def decay(self, steps: Column | str) -> Column:
+        """The share of a state that is left after so many steps."""
+        return F.pow(F.lit(1 - self.weight), steps)
+
+    def inflated(self) -> Column:
+        """What a row adds to the running sum of its day."""
+        return F.coalesce(self.column, F.lit(0.0)) * self.weight / self.decay("step")
+
 
 def smooth(candles: DataFrame, outputs: Mapping[str, Smoothed]) -> DataFrame:
-    """Add smoothed columns to `series_candles`. Each starts at its first input value."""
+    """Add smoothed columns, each of which starts at its first input value.
+
+    `candles` are distinct, and have a `step` that numbers those of a series-day from one.
+    """
     if not all(0 < output.weight <= MAX_WEIGHT for output in outputs.values()):
         raise ValueError(f"Smoothing weights must lie above 0 and not above {MAX_WEIGHT:.3f}.")
-    so_far = (
-        Window.partitionBy(*SERIES_DAY)
-        .orderBy("window_start")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
 
-    def within_day(name: str, output: Smoothed) -> Column:
-        steps = F.col(name)
-        inflated = F.col(output.column) * output.weight / F.pow(F.lit(1 - output.weight), steps)
-        return F.struct(
-            steps.alias("steps"),
-            F.first(output.column, ignorenulls=True).over(so_far).alias("first"),
-            F.coalesce(F.sum(inflated).over(so_far), F.lit(0.0)).alias("inflated"),
-        )
+    def each_output(field: Callable[[str, Smoothed], Column]) -> Column:
+        return F.struct(*(field(name, output).alias(name) for name, output in outputs.items()))
 
-    def advance(state: Column, progress: Column) -> Column:
-        def value(name: str, weight: float) -> Column:
-            start = F.coalesce(state[name], progress[name]["first"])
-            decay = F.pow(F.lit(1 - weight), progress[name]["steps"])
-            return (decay * (start + progress[name]["inflated"])).alias(name)
+    def after_day(state: Column, day: Column) -> Column:
+        return each_output(
+            lambda name, output: output.decay(day["steps"]) * (state[name] + day[name]["inflated"])
+        )
 
-        return F.struct(*(value(name, output.weight) for name, output in outputs.items()))
+    days = candles.groupBy(*SERIES_DAY).agg(
+        F.count("*").alias("steps"),
+        *(_day_summary(output).alias(name) for name, output in outputs.items()),
+    )
+    entries = state_before_blocks(days, [SERIES], "event_date", each_output(_start), after_day)
 
-    progressed = candles.withColumns(
-        {name: F.count(output.column).over(so_far) for name, output in outputs.items()}
-    ).withColumns({name: within_day(name, output) for name, output in outputs.items()})
-    days = progressed.groupBy(*SERIES_DAY).agg(
-        *(F.max_by(name, "window_start").alias(name) for name in outputs)
+    in_day = Window.partitionBy(*SERIES_DAY).orderBy("step")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    smoothed = (
+        (output.decay("step") * (F.col("state")[name] + F.sum(output.inflated()).over(so_far)))
+        for name, output in outputs.items()
     )
-    unstarted = F.lit(None).cast(f"struct<{', '.join(f'{name}: double' for name in outputs)}>")
-    entries = state_before_blocks(days, [SERIES], "event_date", unstarted, advance)
-    smoothed = advance(F.col("state"), F.struct(*outputs))
-    return progressed.join(entries, SERIES_DAY).select(
-        *candles.columns, *(smoothed[name].alias(name) for name in outputs)
+    return candles.join(entries, SERIES_DAY).withColumns(dict(zip(outputs, smoothed))).drop("state")
+
+
+def _day_summary(output: Smoothed) -> Column:
+    has_input = F.col(output.column).isNotNull()
+    return F.struct(
+        F.sum(output.inflated()).alias("inflated"),
+        F.min_by(output.column, F.when(has_input, F.col("step"))).alias("first"),
+        F.count_if(~has_input).alias("idle_steps"),
     )
+
+
+def _start(name: str, output: Smoothed) -> Column:
+    """Aggregate over days: the state that has decayed to the first input when that comes."""
+    day = F.col(name)
+    first = F.min_by(day["first"], F.when(day["first"].isNotNull(), F.col("event_date")))
+    return first / output.decay(F.sum(day["idle_steps"]))

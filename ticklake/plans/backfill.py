@@ -21,6 +21,7 @@ from ticklake.operators.ticks import (
 )
 from ticklake.schemas import CANDLE, DATE, INT, LONG, SILVER_TICK, STRING, TICK, TIMESTAMP, schema
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
+from ticklake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +115,7 @@ def repair_candles(lake: Lakehouse, ticks: DataFrame) -> DataFrame:
     `ticks` must hold all ticks of those minutes: the candles are rebuilt, not added to.
     """
     sendings, symbol_minute = _with_lateness(ticks), ["symbol", "minute"]
-    late_minutes = sendings.where("late").select(*symbol_minute).distinct()
+    late_minutes = materialize(sendings.where("late").select(*symbol_minute).distinct())
     affected = sendings.join(late_minutes, symbol_minute, "semi")
     rebuilt = build_candles(
         first_sendings(affected, [*CANDLE_DETAILS, "late"]),

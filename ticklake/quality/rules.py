@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ticklake.storage.scratch import materialize
+from ticklake.operators.frames import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -83,25 +83,31 @@ class ChecksFailed(Exception):
 
 @dataclass(frozen=True)
 class Verdict:
-    """An evaluated report, and the names of the checks in it that failed."""
+    """An evaluated report, as a DataFrame and as its few rows."""
 
     title: str
     report: DataFrame
-    failed: tuple[str, ...]
+    checks: tuple[Row, ...]
 
     @classmethod
     def of(cls, title: str, report: DataFrame) -> "Verdict":
         """Evaluate and log a report with one row per check: its name first, and `passed`."""
-        report = materialize(report)
-        checks = report.collect()
+        checks = tuple(report.collect())
+        evaluated = small_frame(report.sparkSession, map(Row.asDict, checks), report.schema)
+        verdict = cls(title, evaluated, checks)
         for check in checks:
             log.info("%s: %s", title, check.asDict())
-        failed = tuple(check[0] for check in checks if not check.passed)
-        log.info("%s: %d of %d passed", title, len(checks) - len(failed), len(checks))
-        if failed:
-            log.warning("%s failed: %s", title, ", ".join(failed))
-        return cls(title, report, failed)
+        log.info("%s: %d of %d passed", title, len(checks) - len(verdict.failed), len(checks))
+        if verdict.failed:
+            log.warning("%s failed: %s", title, ", ".join(verdict.failed))
+        return verdict
+
+    @property
+    def failed(self) -> tuple[str, ...]:
+        """The names of the checks that failed."""
+        return tuple(check[0] for check in self.checks if not check.passed)
 
     def require_passed(self) -> None:
+        """Raise `ChecksFailed` unless every check passed."""
         if self.failed:
             raise ChecksFailed(self.title, self.failed)

@@ -80,7 +80,7 @@ def checkpoint(
 
 def exit_code(verdict: Verdict) -> int:
     """The exit code of a `checkpoint`."""
-    return verdict.report.first().exit_code
+    return verdict.checks[0].exit_code
 
 
 def model_tests(

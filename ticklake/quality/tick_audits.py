@@ -16,6 +16,7 @@ from ticklake.operators.ticks import (
     valid_ticks,
     with_event_date,
 )
+from ticklake.storage.scratch import materialize
 
 
 def arrival_lags(ticks: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def resent_ticks(ticks: DataFrame) -> DataFrame:
     several_ids = (F.min("tick_id") < F.max("tick_id")).alias("several_ids")
     suspects = hashed.groupBy("trade_hash").agg(several_ids).where("several_ids")
     versions = (
-        hashed.join(suspects, "trade_hash", "semi")
+        hashed.join(materialize(suspects), "trade_hash", "semi")
         .groupBy(*TICK_KEY, *TICK_DETAILS)
         .agg(
             F.count_distinct("tick_id").alias("sends"),
@@ -92,23 +93,33 @@ def freshness(
 def spikes(
     ticks: DataFrame, window_minutes: int = 15, min_ticks: int = 5, percent: float = 5
 ) -> DataFrame:
-    """The clean ticks more than `percent` away from the exact median price of their window."""
+    """The clean ticks more than `percent` away from the exact median price of their window.
+
+    A symbol's window with fewer than `min_ticks` has no median to trust, and flags nothing.
+    """
     keys = ["symbol", "window_start"]
+    window_start = floor_time("event_time", window_minutes * MINUTE).alias("window_start")
+    prices = clean_ticks(ticks, []).groupBy("symbol", window_start, "ltp").count()
 
-    def windowed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("window_start", floor_time("event_time", window_minutes * MINUTE))
+    def is_spike(price: str) -> Column:
+        return differs_by_more_than(percent, "median_ltp", price)
 
-    clean, sendings = windowed(clean_ticks(ticks, [])), windowed(timed_ticks(ticks))
-    # The middle of two prices has three decimals; anything beyond is floating-point error.
-    median = rounded(quantile("ltp", 0.5), 3)
-    medians = (
-        ranked(clean, keys, ["ltp", "tick_id"], like=sendings)
+    windows_with_spikes = (
+        ranked(prices, keys, "ltp", "count")
         .groupBy(*keys)
-        .agg(median.alias("median_ltp"), F.count("*").alias("ticks"))
-        .where(F.col("ticks") >= min_ticks)
+        .agg(
+            # The middle of two prices has three decimals; anything beyond is floating-point error.
+            rounded(quantile("ltp", 0.5), 3).alias("median_ltp"),
+            F.sum("count").alias("ticks"),
+            F.min("ltp").alias("low"),
+            F.max("ltp").alias("high"),
+        )
+        .where((F.col("ticks") >= min_ticks) & (is_spike("low") | is_spike("high")))
+        .select(*keys, "median_ltp")
     )
     # All sendings of a trade are flagged alike, so only the flagged ones are de-duplicated again.
-    flagged = sendings.join(medians, keys).where(differs_by_more_than(percent, "median_ltp", "ltp"))
+    sendings = timed_ticks(ticks).select("*", window_start)
+    flagged = sendings.join(materialize(windows_with_spikes), keys).where(is_spike("ltp"))
     return (
         first_sendings(flagged, ["median_ltp"])
         .select("tick_id", "symbol", "event_time", "ltp", "median_ltp")

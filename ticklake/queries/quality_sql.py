@@ -122,8 +122,8 @@ GROUP BY data_date
 ARRIVAL_LAGS = """
 WITH lags AS (
     SELECT received_at,
-        (max(epoch_us(event_time)) OVER (ORDER BY received_at, tick_id) - epoch_us(event_time)) / 1e6
-            AS seconds
+        (max(epoch_us(event_time)) OVER (ORDER BY received_at, tick_id) - epoch_us(event_time))
+            / 1e6 AS seconds
     FROM (SELECT DISTINCT * FROM market_ticks WHERE event_time IS NOT NULL)
 )
 SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS ticks,

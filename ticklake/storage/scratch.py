@@ -16,13 +16,11 @@ def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="ticklake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root is not None:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return tempfile.gettempdir()
 
 
 def unique_name(prefix: str) -> str:
@@ -36,9 +34,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared working space, where they outlive a lost executor."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a Parquet table in the shared working space, and read that.
+
+    The lineage is cut in a way that outlives a lost executor. The planner also learns the real
+    size of the rows, so a join broadcasts them while they are under the session's threshold and
+    shuffles them beyond it.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @cache

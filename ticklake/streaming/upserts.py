@@ -229,9 +229,7 @@ def start_price_alerts(
     alerts, levels = lake.versioned(PRICE_ALERTS), lake.versioned(PRICE_LEVELS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        is_fresh = F.col("last_time").isNull() | (F.col("event_time") > F.col("last_time"))
-        fresh = batch.join(levels.read_partitions_of(batch), SYMBOL_DAY, "left").where(is_fresh)
-        with cached(track_levels(fresh, percent)) as steps:
+        with cached(track_levels(batch, levels.read_partitions_of(batch), percent)) as steps:
             # The levels go last: until they are written, a replay finds the same alerts again.
             alerts.append(alerts_among(steps).hint("rebalance"), batch_id)
             reached = steps.groupBy(*SYMBOL_DAY).agg(
