@@ -8,11 +8,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticklake import schemas
+from ticklake.operators.frames import small_frame
+from ticklake.operators.messages import to_bronze
 
 START = datetime(2025, 6, 12, 4, 0, tzinfo=UTC)
 DAY = 86_400
@@ -86,6 +88,31 @@ def instrument(symbol: str, exchange: str = "NSE", sector: str = "Energy") -> di
     return {"symbol": symbol, "feed_symbol": f"{symbol}.X", "exchange": exchange, "sector": sector}
 
 
+def feed_close(minute: int, close: float | None, symbol: str = "AAA", fetched: float = 0) -> dict:
+    return {
+        "feed_symbol": f"{symbol}.X",
+        "bar_time": at(60 * minute),
+        "close": close,
+        "fetched_at": at(DAY + fetched),
+    }
+
+
+def tick_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return small_frame(spark, rows, schemas.RECEIVED_TICK)
+
+
+def candle_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return small_frame(spark, rows, schemas.CANDLE)
+
+
+def bronze_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return to_bronze(small_frame(spark, rows, schemas.MESSAGE))
+
+
+def instrument_frame(spark: SparkSession, *symbols: str) -> DataFrame:
+    return small_frame(spark, map(instrument, symbols), schemas.INSTRUMENT)
+
+
 def write_table(path: Path, rows: Iterable[dict], schema: StructType) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 

@@ -47,24 +47,22 @@ def track_levels(ticks: DataFrame, levels: DataFrame, percent: float) -> DataFra
         opening.alias("opening"),
     )
     slicing = Slicing(with_event_date(ticks), SYMBOL_DAY, TRADE_ORDER)
-    # One row per slice of a busy day, so fewer than twice MAX_CUTS.
-    entries = F.broadcast(_entry_levels(slicing.heavy_rows(trades), percent))
-
     block = Window.partitionBy(*_BLOCK).orderBy(*TRADE_ORDER)
     neighbours = {"before": F.lag("tick_id").over(block), "after": F.lead("tick_id").over(block)}
-    lined_up = (
-        slicing.all_rows(trades)
-        .withColumns(neighbours)
-        .join(entries, _BLOCK, "left")
-        .sortWithinPartitions(*_BLOCK, *TRADE_ORDER)
-        .select(
-            *SYMBOL_DAY,
-            "tick_id",
-            "cents",
-            F.unix_micros("event_time").alias("micros"),
-            F.when(F.col("before").isNull(), F.coalesce("state", "opening")).alias("entry"),
-            F.col("after").isNull().alias("is_last"),
-        )
+    blocks = slicing.all_rows(trades).withColumns(neighbours)
+    if slicing.has_cuts:
+        # One row per slice of a busy day, so fewer than twice MAX_CUTS.
+        entries = F.broadcast(_entry_levels(slicing.heavy_rows(trades), percent))
+        blocks = blocks.join(entries, _BLOCK, "left")
+        blocks = blocks.withColumn("opening", F.coalesce("state", "opening"))
+
+    lined_up = blocks.sortWithinPartitions(*_BLOCK, *TRADE_ORDER).select(
+        *SYMBOL_DAY,
+        "tick_id",
+        "cents",
+        F.unix_micros("event_time").alias("micros"),
+        F.when(F.col("before").isNull(), F.col("opening")).alias("entry"),
+        F.col("after").isNull().alias("is_last"),
     )
     walked = f"{lined_up.schema.toDDL()}, old double, new double"
     return lined_up.mapInArrow(lambda batches: _walk(batches, percent), walked).select(

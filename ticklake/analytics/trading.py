@@ -1,44 +1,43 @@
 """How each symbol traded through its day. All functions take ticks as received and clean them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import MINUTE, floor_time, micros_between, utc_date
-from ticklake.functions.prices import (
-    BASIS_POINTS,
-    change,
-    mid_price,
-    sum_where,
-    traded_volume,
-    weighted_mean,
-)
+from ticklake.functions.prices import BASIS_POINTS, change, mid_price, sum_where, traded_volume
 from ticklake.operators.candles import price_aggregates
-from ticklake.operators.running import Over, highest, latest, lowest, total
+from ticklake.operators.running import Measure, aggregate_pairs, highest, lowest, total
 from ticklake.operators.ticks import (
     SYMBOL_DAY,
     TRADE_ORDER,
     clean_ticks,
     scan_clean_ticks,
+    timed_ticks,
     with_event_date,
 )
 
 
 def average_prices(ticks: DataFrame) -> DataFrame:
-    """Volume-weighted and time-weighted average price per symbol and day."""
-    previous = {
-        "previous_time": highest("event_time", Over.EARLIER_ROWS),
-        "previous_ltp": latest("ltp", Over.EARLIER_ROWS),
+    """Volume-weighted and time-weighted average price per symbol and day.
+
+    In the time-weighted one, a price counts for as long as it stood, so the day's last has no say.
+    """
+    held = micros_between("previous_event_time", "event_time")
+    sums = {
+        "ticks": total(F.lit(1)),
+        "traded": total(traded_volume()),
+        "price_by_volume": total(F.col("ltp") * traded_volume()),
+        "held": total(held),
+        "price_by_time": total(F.col("previous_ltp") * held),
     }
-    held = micros_between("previous_time", "event_time")
-    return (
-        scan_clean_ticks(ticks, previous)
-        .groupBy(*SYMBOL_DAY)
-        .agg(
-            F.count("*").alias("ticks"),
-            sum_where(F.col("volume") > 0, "volume").alias("volume"),
-            weighted_mean("ltp", traded_volume()).alias("vwap"),
-            weighted_mean("previous_ltp", held).alias("twap"),
-        )
+    return _per_symbol_day(ticks, sums).select(
+        *SYMBOL_DAY,
+        "ticks",
+        F.coalesce("traded", F.lit(0)).alias("volume"),
+        F.try_divide("price_by_volume", "traded").alias("vwap"),
+        F.try_divide("price_by_time", "held").alias("twap"),
     )
 
 
@@ -46,17 +45,21 @@ def realized_volatility(ticks: DataFrame) -> DataFrame:
     """Volatility per symbol and day from the log returns between consecutive ticks."""
     price, previous = F.col("ltp"), F.col("previous_ltp")
     log_return = F.log(price / previous)
-    return (
-        scan_clean_ticks(ticks, {"previous_ltp": latest("ltp", Over.EARLIER_ROWS)})
-        .where(previous.isNotNull())
-        .groupBy(*SYMBOL_DAY)
-        .agg(
-            F.count("*").alias("return_count"),
-            F.count_if(price > previous).alias("upticks"),
-            F.count_if(price < previous).alias("downticks"),
-            F.sqrt(F.sum(log_return * log_return)).alias("realized_vol"),
-            F.max(F.abs(log_return)).alias("max_abs_return"),
-        )
+    measures = {
+        "return_count": total(previous.isNotNull().cast("int")),
+        "upticks": total((price > previous).cast("int")),
+        "downticks": total((price < previous).cast("int")),
+        "variance": total(log_return * log_return),
+        "max_abs_return": highest(F.abs(log_return)),
+    }
+    days = _per_symbol_day(ticks, measures).where(F.col("return_count") > 0)
+    return days.select(
+        *SYMBOL_DAY,
+        "return_count",
+        "upticks",
+        "downticks",
+        F.sqrt("variance").alias("realized_vol"),
+        "max_abs_return",
     )
 
 
@@ -146,6 +149,11 @@ def price_impact(ticks: DataFrame, min_observations: int = 10) -> DataFrame:
     )
 
 
+def _per_symbol_day(ticks: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    clean, sendings = with_event_date(clean_ticks(ticks, [])), with_event_date(timed_ticks(ticks))
+    return aggregate_pairs(clean, SYMBOL_DAY, TRADE_ORDER, measures, like=sendings)
+
+
 def _trades(ticks: DataFrame) -> DataFrame:
     return with_event_date(ticks.where(F.col("volume") > 0))
 

@@ -87,6 +87,50 @@ def running(
     return scan.combined(join_null_safe(scanned, carried, [*keys, SLICE], "left")).drop(SLICE)
 
 
+def aggregate_pairs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """One row per group, with totals and extremes of values that compare a row with the one before.
+
+    Beside each column of `rows`, the values can use `previous_<column>`, which is null in a group's
+    first row. This takes one pass less than `running`: only the first row of a slice lacks its
+    predecessor, and is put off until the slices have been reduced to one row each.
+    """
+    columns = [name for name in rows.columns if name not in keys]
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    in_group = Window.partitionBy(*keys).orderBy(SLICE)
+    ends = {
+        "_is_first": F.lag(order[0]).over(in_slice).isNull(),
+        "_is_last": F.lead(order[0]).over(in_slice).isNull(),
+    }
+    is_first, is_last = map(F.col, ends)
+
+    def of_inner_rows(measure: Measure) -> Column:
+        return measure.aggregate(F.when(~is_first, as_column(measure.value)))
+
+    def with_first_rows(name: str, measure: Measure) -> Column:
+        return measure.aggregate(measure.combine(as_column(measure.value), F.col(f"_inner_{name}")))
+
+    return (
+        Slicing(rows if like is None else like, keys, order)
+        .all_rows(rows)
+        .withColumns(ends | {f"previous_{name}": F.lag(name).over(in_slice) for name in columns})
+        .groupBy(*keys, SLICE)
+        .agg(
+            *(of_inner_rows(measure).alias(f"_inner_{name}") for name, measure in measures.items()),
+            *(F.max(F.when(is_first, F.col(name))).alias(name) for name in columns),
+            *(F.max(F.when(is_last, F.col(name))).alias(f"_end_{name}") for name in columns),
+        )
+        .withColumns({f"previous_{name}": F.lag(f"_end_{name}").over(in_group) for name in columns})
+        .groupBy(*keys)
+        .agg(*(with_first_rows(name, measure).alias(name) for name, measure in measures.items()))
+    )
+
+
 def running_by_block(
     rows: DataFrame,
     keys: Sequence[str],

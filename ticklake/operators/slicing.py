@@ -37,14 +37,11 @@ class Slicing:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._group = _group_hash(keys)
+        self._order = order
         cuts = _find_cuts(like, keys, order)
         heavy_groups = cuts.toArrow()
         self._most_cuts = max(heavy_groups["size"].to_pylist(), default=0)
-        # The later columns of the order matter only where one value of the first fills a slice.
-        self._order = order if any(heavy_groups["tied"].to_pylist()) else order[:1]
-        self._cuts = like.sparkSession.createDataFrame(heavy_groups, cuts.schema).select(
-            "_group", *map(_cuts_of, self._order)
-        )
+        self._cuts = like.sparkSession.createDataFrame(heavy_groups, cuts.schema).drop("size")
 
     @property
     def has_cuts(self) -> bool:
@@ -102,7 +99,6 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         .select(
             "_group",
             F.size("cuts").alias("size"),
-            (F.size(F.array_distinct(F.col("cuts")[order[0]])) < F.size("cuts")).alias("tied"),
             *(F.col("cuts")[name].alias(_cuts_of(name)) for name in order),
         )
     )

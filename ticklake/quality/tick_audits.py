@@ -1,13 +1,14 @@
 """Audits of ticks as they were received: lateness, re-sending, silence and bad prints."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import HOUR, MINUTE, floor_time, seconds_between, shift
+from ticklake.functions.clock import HOUR, MINUTE, floor_time, seconds_between, shift, utc_date
 from ticklake.functions.prices import change, differs_by_more_than, rounded
 from ticklake.operators.quantiles import quantile, ranked
-from ticklake.operators.running import Over, highest, running
+from ticklake.operators.running import aggregate_pairs, highest, running
 from ticklake.operators.ticks import (
+    SYMBOL_DAY,
     TICK_DETAILS,
     TICK_KEY,
     clean_ticks,
@@ -70,22 +71,16 @@ def resent_ticks(ticks: DataFrame) -> DataFrame:
 def freshness(
     ticks: DataFrame, instruments: DataFrame, now: Column, live_minutes: int = 5
 ) -> DataFrame:
-    """For every instrument, whether ticks still come in, and its longest silence within a day."""
-    listed = timed_ticks(ticks).join(instruments, "symbol", "semi")
-    times = with_event_date(listed).select("symbol", "event_date", "event_time")
-    previous = {"previous": highest("event_time", Over.EARLIER_ROWS)}
-    activity = (
-        running(times.distinct(), ["symbol", "event_date"], ["event_time"], previous, like=times)
-        .groupBy("symbol")
-        .agg(
-            F.max("event_time").alias("last_event_time"),
-            F.max(seconds_between("previous", "event_time")).alias("longest_gap_seconds"),
-        )
-    )
+    """For every instrument, whether ticks still come in, and its longest silence within a day.
+
+    `status` is "live" with a valid tick in the last `live_minutes`, "never" without any, and
+    "stale" otherwise.
+    """
+    times = timed_ticks(ticks).join(instruments, "symbol", "semi").select("symbol", "event_time")
     last = F.col("last_event_time")
     live = last > shift(now, -live_minutes * MINUTE)
     status = F.when(last.isNull(), "never").when(live, "live").otherwise("stale")
-    return instruments.join(activity, "symbol", "left").select(
+    return instruments.join(_silences(times), "symbol", "left").select(
         "symbol", "last_event_time", status.alias("status"), "longest_gap_seconds"
     )
 
@@ -125,3 +120,35 @@ def spikes(
         .select("tick_id", "symbol", "event_time", "ltp", "median_ltp")
         .withColumn("deviation_pct", change("median_ltp", "ltp"))
     )
+
+
+def _silences(times: DataFrame) -> DataFrame:
+    """Each symbol's last time, and its longest gap between two consecutive times of one day.
+
+    The gaps between its minutes settle that for most symbols. Only the ticks of a symbol with a
+    minute wide enough to hide a longer gap are sorted.
+    """
+    minutes = Window.partitionBy("symbol", utc_date("first")).orderBy("first")
+    symbols = materialize(
+        times.groupBy("symbol", floor_time("event_time", MINUTE))
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        .withColumn("gap", seconds_between(F.lag("last").over(minutes), "first"))
+        .groupBy("symbol")
+        .agg(
+            F.max("last").alias("last_event_time"),
+            F.max("gap").alias("gap"),
+            F.max(seconds_between("first", "last")).alias("widest_minute"),
+        )
+    )
+    unsettled = symbols.where(F.col("widest_minute") > F.coalesce("gap", F.lit(0)))
+    dense = with_event_date(times.join(unsettled, "symbol", "semi"))
+    longest = {"gap": highest(seconds_between("previous_event_time", "event_time"))}
+    days = aggregate_pairs(dense.distinct(), SYMBOL_DAY, ["event_time"], longest, like=dense)
+    return (
+        symbols.unionByName(days, allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(
+            F.max("last_event_time").alias("last_event_time"),
+            F.max("gap").alias("longest_gap_seconds"),
+        )
+    )

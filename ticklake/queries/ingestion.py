@@ -17,7 +17,7 @@ from ticklake.storage.layers import register_layers
 from ticklake.storage.scratch import scratch_folder
 from ticklake.streaming import medallion
 from ticklake.streaming.progress import PROGRESS, ProgressRecorder, keeping_up
-from ticklake.streaming.runner import CATCH_UP
+from ticklake.streaming.runner import CATCH_UP, Watch, state_store_for
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,21 +30,24 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, valid and de-duplicated ticks that the silver stream leaves."""
     lake = Lakehouse.scratch(spark)
-    medallion.start_silver(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
+    with state_store_for(MESSAGES.read(spark, data_dir)):
+        medallion.start_silver(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.read(SILVER)
 
 
 def stream_gold_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute candles that the gold stream has sealed by the end of the log."""
     lake = Lakehouse.scratch(spark)
-    medallion.start_gold(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
+    with state_store_for(MESSAGES.read(spark, data_dir)):
+        medallion.start_gold(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.read(GOLD)
 
 
 def stream_medallion_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and volume per layer and day after the application has run, stopped and run again."""
-    lake = _ingested(spark, data_dir)
-    medallion.run_medallion(captured_log(spark, data_dir), lake, medallion.CATCH_UP_ALL)
+    lake = Lakehouse.scratch(spark)
+    _catch_up(lake, data_dir)
+    _catch_up(lake, data_dir)
     layers = {
         "bronze": lake.read(BRONZE).select(utc_date("msg_time"), F.lit(None).cast("long")),
         "silver": lake.read(SILVER).select("event_date", "volume"),
@@ -62,22 +65,24 @@ def stream_medallion_app(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each layer works through the log, with its delay, state size and late drops."""
     lake = Lakehouse.scratch(spark)
-    log = captured_log(spark, data_dir)
-    medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL, watch=ProgressRecorder(lake))
+    _catch_up(lake, data_dir, watch=ProgressRecorder(lake))
     return keeping_up(lake.versioned(PROGRESS).read())
 
 
 def messages_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily mart after streaming the log, registering the layers and building marts."""
-    lake = _ingested(spark, data_dir)
+    lake = Lakehouse.scratch(spark)
+    _catch_up(lake, data_dir)
     register_layers(lake)
     return build_models(lake).daily
 
 
 def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each step of the batch job goes on the streamed layers, as of the last message."""
+    lake = Lakehouse.scratch(spark)
+    _catch_up(lake, data_dir)
     now = latest_time(MESSAGES.read(spark, data_dir), "msg_time")
-    steps = run_batch(_ingested(spark, data_dir), now, settle_seconds=0)
+    steps = run_batch(lake, now, settle_seconds=0)
     rows = (
         {"step_no": number, "step_name": step.name, "status": step.status, "amount": step.amount}
         for number, step in enumerate(steps, start=1)
@@ -115,7 +120,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.versioned(backfill.MERGED_SILVER).read()
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> Lakehouse:
-    lake = Lakehouse.scratch(spark)
-    medallion.run_medallion(captured_log(spark, data_dir), lake, medallion.CATCH_UP_ALL)
-    return lake
+def _catch_up(lake: Lakehouse, data_dir: str, watch: Watch | None = None) -> None:
+    """Run the three layers until they have reached the end of the log."""
+    log = captured_log(lake.spark, data_dir)
+    with state_store_for(MESSAGES.read(lake.spark, data_dir), state_rows_per_row=2):
+        medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL, watch)

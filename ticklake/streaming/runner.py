@@ -6,12 +6,12 @@ or `CATCH_UP` to process what has arrived and then stop. A stream is named after
 
 import time
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ticklake.session import settings
+from ticklake.session import ROCKSDB_SETTINGS, settings
 from ticklake.storage import files
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
 
@@ -21,6 +21,9 @@ Watch = Callable[[Sequence[StreamingQuery]], None]
 
 _POLL_SECONDS = 0.1
 
+# About a gigabyte.
+HEAP_STATE_ROWS_PER_CORE = 4_000_000
+
 # On a local or mounted disk, Spark's default manager starts several processes for each rename.
 _RENAME_DIRECTLY = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -77,6 +80,17 @@ def run_together(
                 watch(streams)
 
 
+def state_store_for(backlog: DataFrame, state_rows_per_row: int = 1) -> AbstractContextManager:
+    """The settings under which to start streams that take all of `backlog` in one batch.
+
+    No watermark frees any state within a batch. State on the heap is several times faster, so it
+    goes to RocksDB only if it would not fit there.
+    """
+    spark = backlog.sparkSession
+    room = HEAP_STATE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return settings(spark, ROCKSDB_SETTINGS if backlog.count() * state_rows_per_row > room else {})
+
+
 def _start(
     writer: DataStreamWriter, lake: Lakehouse, table: TableSpec, trigger_seconds: float | None
 ) -> StreamingQuery:

@@ -230,8 +230,10 @@ def start_price_alerts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(track_levels(batch, levels.read_partitions_of(batch), percent)) as steps:
+            raised = alerts_among(steps)
+            if raised.count() > 0:
+                alerts.append(raised.hint("rebalance"), batch_id)
             # The levels go last: until they are written, a replay finds the same alerts again.
-            alerts.append(alerts_among(steps).hint("rebalance"), batch_id)
             reached = steps.groupBy(*SYMBOL_DAY).agg(
                 F.max_by("level", F.struct(*TRADE_ORDER)).alias("level"),
                 F.max("event_time").alias("last_time"),
