@@ -7,25 +7,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "market_ticks",
-    "tick_messages",
-    "minute_candles",
-    "feed_closes",
-    "instruments",
-    "fallback_prices",
-)
+from ticklake.sources.inputs import INPUT_TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of `sql` over those input tables that `data_dir` has."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
+        for table in INPUT_TABLES:
+            path = Path(table.path(data_dir))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+                connection.read_parquet(str(files)).create_view(table.name)
         return connection.sql(sql).to_arrow_table()
 
 

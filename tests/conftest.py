@@ -44,11 +44,6 @@ def tiny_slices(spark) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(scope="session")
-def small_market() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def medium_market() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

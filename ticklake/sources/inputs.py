@@ -45,3 +45,5 @@ CANDLES = InputTable("minute_candles", schemas.CANDLE)
 FEED_CLOSES = InputTable("feed_closes", schemas.FEED_CLOSE)
 INSTRUMENTS = InputTable("instruments", schemas.INSTRUMENT)
 FALLBACK_PRICES = InputTable("fallback_prices", schemas.FALLBACK_PRICE)
+
+INPUT_TABLES = (TICKS, MESSAGES, CANDLES, FEED_CLOSES, INSTRUMENTS, FALLBACK_PRICES)

@@ -5,8 +5,9 @@ Both give rows of `schemas.MESSAGE`, so no job has to know which one it reads.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ticklake import schemas
 from ticklake.sources.inputs import MESSAGES, stream_parquet
@@ -17,6 +18,8 @@ TOPIC = "market.ticks"
 EARLIEST = "earliest"
 LATEST = "latest"
 
+_SERVERS = "kafka.bootstrap.servers"
+
 _KAFKA_COLUMNS = {
     "offset": "msg_offset",
     "partition": "msg_partition",
@@ -52,33 +55,28 @@ class KafkaLog:
         _check_start(self.start)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.options(
-            startingOffsets=self.start, maxOffsetsPerTrigger=self.max_messages_per_batch
-        )
-        return self._load(reader)
+        """The messages as they arrive."""
+        pace = {"startingOffsets": self.start, "maxOffsetsPerTrigger": self.max_messages_per_batch}
+        return self._load(spark.readStream, **pace)
 
     def backlog_to_skip(self, spark: SparkSession) -> DataFrame | None:
         """Nothing: Kafka's own source honours the start position."""
         return None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic still holds."""
         return self._load(spark.read)
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows of `msg_key` and `msg_value`."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        (
-            records.write.format("kafka")
-            .option("kafka.bootstrap.servers", self.bootstrap_servers)
-            .option("topic", self.topic)
-            .save()
-        )
+        records.write.save(format="kafka", topic=self.topic, **{_SERVERS: self.bootstrap_servers})
 
-    def _load(self, reader) -> DataFrame:
-        reader = reader.format("kafka").option("kafka.bootstrap.servers", self.bootstrap_servers)
+    def _load(self, reader: DataFrameReader | DataStreamReader, **options) -> DataFrame:
+        options |= {_SERVERS: self.bootstrap_servers, "subscribe": self.topic}
         if self.min_tasks:
-            reader = reader.option("minPartitions", self.min_tasks)
-        records = reader.option("subscribe", self.topic).load()
+            options["minPartitions"] = self.min_tasks
+        records = reader.load(format="kafka", **options)
         return records.withColumnsRenamed(_KAFKA_COLUMNS).select(*schemas.MESSAGE.names)
 
 
@@ -100,6 +98,7 @@ class FolderLog:
         _check_start(self.start)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages as their files arrive."""
         delivered = stream_parquet(spark, self.path, schemas.MESSAGE, self.max_files_per_batch)
         return self._spread(delivered)
 
@@ -115,6 +114,7 @@ class FolderLog:
         return delivered.where(F.col("_metadata.file_size") < 0)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages in the folder."""
         return self._spread(self._stored(spark))
 
     def publish(self, messages: DataFrame) -> None:

@@ -22,7 +22,7 @@ _REPLACE_PARTITIONS = "partitions"
 _APPEND = "append"
 
 # Superseded versions that a writer leaves in place for readers that are still running.
-_GRACE_VERSIONS = 20
+GRACE_VERSIONS = 20
 
 
 class Version(NamedTuple):
@@ -161,9 +161,9 @@ class VersionedTable:
 
     def _remove_own_superseded_versions(self) -> None:
         """Keep a long-running writer from piling up folders. Those of other runs stay."""
-        if len(self._written) <= _GRACE_VERSIONS:
+        if len(self._written) <= GRACE_VERSIONS:
             return
-        superseded = set(self.superseded()[:-_GRACE_VERSIONS])
+        superseded = set(self.superseded()[:-GRACE_VERSIONS])
         for own in [own for own in self._written if own.path in superseded]:
             own.remove()
             self._written.remove(own)
