@@ -108,7 +108,7 @@ def test_a_running_stream_picks_up_new_messages(lake, log):
 def test_a_backlog_too_large_for_the_heap_keeps_its_state_in_rocksdb(spark, lake, log, monkeypatch):
     monkeypatch.setattr(runner, "HEAP_STATE_ROWS_PER_CORE", 0)
     send(log, tick(1, 0), tick(2, 0))
-    with runner.state_store_for(log.read(spark)):
+    with runner.sized_for(log.read(spark)):
         stream = medallion.start_silver(log, lake, CATCH_UP)
     stream.awaitTermination()
     (state,) = stream.lastProgress.stateOperators

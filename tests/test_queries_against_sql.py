@@ -54,6 +54,7 @@ SQL_OF_QUERY = {
     quality.quality_checkpoint: quality_sql.CHECKPOINT_REPORT,
     quality.model_tests: quality_sql.MODEL_TEST_REPORT,
     quality.ingest_throughput: quality_sql.THROUGHPUT,
+    quality.shard_balance: quality_sql.SHARD_LOADS,
     quality.offset_gap_audit: quality_sql.OFFSET_FINDINGS,
     quality.payload_schema_drift: quality_sql.FIELD_USAGE,
     quality.layer_reconciliation: quality_sql.ROW_FATES,
@@ -73,6 +74,8 @@ SQL_OF_QUERY = {
     ticks.daily_vwap_twap: ticks_sql.AVERAGE_PRICES,
     ticks.running_vwap: ticks_sql.DAY_SO_FAR,
     ticks.volume_bars: ticks_sql.VOLUME_BARS,
+    ticks.volume_profile: ticks_sql.VALUE_AREAS,
+    ticks.closing_prices: ticks_sql.OFFICIAL_CLOSES,
     ticks.tick_realized_volatility: ticks_sql.REALIZED_VOLATILITY,
     ticks.order_flow_imbalance: ticks_sql.ORDER_FLOW,
     ticks.price_impact_fit: ticks_sql.PRICE_IMPACT,
@@ -85,6 +88,8 @@ SQL_OF_QUERY = {
     candles.rolling_volatility: candles_sql.TRAILING_STATISTICS,
     candles.daily_returns: candles_sql.RETURNS_BY_DAY,
     candles.max_drawdown: candles_sql.WORST_DRAWDOWNS,
+    candles.tail_risk: candles_sql.TAIL_LOSSES,
+    candles.opening_range_breakouts: candles_sql.OPENING_BREAKOUTS,
     candles.top_movers: candles_sql.TOP_MOVERS,
     candles.sector_breadth_index: candles_sql.SECTOR_BREADTH,
     candles.turnover_cube: candles_sql.TURNOVER_SUBTOTALS,

@@ -25,10 +25,10 @@ def counts(spark, *rows: tuple):
     return small_frame(spark, (dict(zip(COUNTS.schema.names, row)) for row in rows), COUNTS.schema)
 
 
-def land(lake: Lakehouse, *minutes: int) -> None:
-    """Append candles to gold, each in a file of its own."""
+def land(lake: Lakehouse, *minutes: int, mode: str = "append") -> None:
+    """Write candles to gold, each in a file of its own."""
     writer = candle_frame(lake.spark, map(candle, minutes)).write.option("maxRecordsPerFile", 1)
-    writer.parquet(lake.path(GOLD), mode="append", partitionBy=GOLD.partition_by)
+    writer.parquet(lake.path(GOLD), mode=mode, partitionBy=GOLD.partition_by)
 
 
 def gold_minutes(lake: Lakehouse) -> list[int]:
@@ -144,6 +144,15 @@ def test_a_compaction_that_stops_midway_loses_and_repeats_nothing(lake, monkeypa
     assert (gold_minutes(lake), gold_files(lake)) == ([0, 1, 2], [1])
 
 
+def test_a_layer_that_is_rebuilt_sheds_its_merged_copies(lake):
+    for minutes in ([0, 1], [5, 6, 7]):
+        land(lake, *minutes, mode="overwrite")
+        register_layers(lake, [GOLD])
+        assert gold_minutes(lake) == minutes
+        compact_layers(lake, 0, [GOLD])
+        assert (gold_minutes(lake), gold_files(lake)) == (minutes, [1])
+
+
 def test_one_table_that_cannot_be_compacted_stops_no_other(spark, lake):
     land(lake, 0, 1)
     register_layers(lake, [BRONZE, GOLD])

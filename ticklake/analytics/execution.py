@@ -25,6 +25,7 @@ from ticklake.functions.validity import SIDES
 from ticklake.operators.quantiles import quantile, ranked
 from ticklake.operators.running import latest, total
 from ticklake.operators.ticks import TRADE_ORDER, clean_ticks, scan_clean_ticks, with_event_date
+from ticklake.storage.scratch import materialize
 
 # Where an entry stands relative to the ticks of the same instant.
 _BEFORE_TICKS, _TICK, _AFTER_TICKS = -1, 0, 1
@@ -95,7 +96,12 @@ def markouts(ticks: DataFrame, horizon_seconds: int = MINUTE) -> DataFrame:
 
 
 def exchange_gaps(ticks: DataFrame, max_age_seconds: int = 5) -> DataFrame:
-    """Every BSE quote against the symbol's latest NSE quote, if that is recent enough."""
+    """Every BSE quote against the symbol's latest NSE quote, if that is recent enough.
+
+    Most symbols trade on one exchange only, and are ruled out before anything is shuffled.
+    """
+    on_both = F.bool_or(F.col("exchange") == "NSE") & F.bool_or(F.col("exchange") == "BSE")
+    dual_listed = ticks.groupBy("symbol").agg(on_both.alias("on_both")).where("on_both")
     on_nse = F.col("phase") == _TICK
 
     def both_exchanges(rows: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def exchange_gaps(ticks: DataFrame, max_age_seconds: int = 5) -> DataFrame:
         return rows.where(F.col("exchange").isin("NSE", "BSE")).withColumn("phase", phase)
 
     scanned = scan_clean_ticks(
-        ticks,
+        ticks.join(materialize(dual_listed), "symbol", "semi"),
         {"nse": latest(F.when(on_nse, F.struct(*TRADE_ORDER, "bid", "ask")))},
         details=["exchange", "bid", "ask"],
         prepare=both_exchanges,

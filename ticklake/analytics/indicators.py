@@ -77,6 +77,40 @@ def returns_by_day(candles: DataFrame) -> DataFrame:
     )
 
 
+def opening_breakouts(candles: DataFrame, minutes: int = 15) -> DataFrame:
+    """Per series and day, the first close outside the range of its first `minutes` of trading.
+
+    `follow_through_pct` is the move from that close to the day's last, counted in the direction of
+    the breakout. A day that stays within its opening range has nulls for all of that.
+    """
+    range_end = shift(F.col("minutes")[0]["window_start"], minutes * MINUTE)
+    opening = F.filter("minutes", lambda candle: candle.window_start < F.col("range_end"))
+    high, low = F.col("range_high"), F.col("range_low")
+
+    def breaks_out(candle: Column) -> Column:
+        return (candle.window_start >= F.col("range_end")) & ~candle.close.between(low, high)
+
+    rose = F.col("breakout.close") > high
+    move = change("breakout.close", F.element_at("minutes", -1)["close"])
+    return (
+        series_days(priced(candles), "high", "low", "close")
+        .withColumn("range_end", range_end)
+        .withColumn("opening", opening)
+        .withColumn("range_high", F.array_max("opening.high"))
+        .withColumn("range_low", F.array_min("opening.low"))
+        .withColumn("breakout", F.get(F.filter("minutes", breaks_out), 0))
+        .select(
+            "series.*",
+            "event_date",
+            "range_high",
+            "range_low",
+            F.col("breakout.window_start").alias("breakout_time"),
+            F.when(rose, "up").when(~rose, "down").alias("direction"),
+            F.when(rose, move).otherwise(0 - move).alias("follow_through_pct"),
+        )
+    )
+
+
 def worst_drawdowns(candles: DataFrame) -> DataFrame:
     """Each series' deepest fall from a peak close, with the times of peak, trough and recovery.
 

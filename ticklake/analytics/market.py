@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.clock import DAY, MINUTE, floor_time
 from ticklake.functions.prices import change, varies
 from ticklake.operators.candles import LISTING
+from ticklake.operators.quantiles import mean_of_lowest, ranked, value_reaching
 from ticklake.operators.series import SERIES_DAY, priced, series_candles, series_open_close
 
 
@@ -120,3 +121,22 @@ def betas(candles: DataFrame, min_observations: int = 30) -> DataFrame:
         .where(F.col("fits") & (F.col("observations") >= min_observations))
         .drop("fits")
     )
+
+
+def tail_losses(candles: DataFrame, percent: float = 1, min_minutes: int = 100) -> DataFrame:
+    """Each symbol's historical value at risk and expected shortfall over one minute, in percent.
+
+    Among its worst `percent` of minutes, the first is the mildest loss and the second their mean.
+    """
+    histogram = mean_returns(candles, MINUTE, scale=100.0).groupBy("symbol", "value").count()
+    return (
+        ranked(histogram, ["symbol"], "value", "count")
+        .groupBy("symbol")
+        .agg(
+            F.sum("count").alias("minutes"),
+            (0 - value_reaching("value", percent)).alias("value_at_risk_pct"),
+            (0 - mean_of_lowest("value", "count", percent)).alias("expected_shortfall_pct"),
+            (0 - F.min("value")).alias("worst_loss_pct"),
+        )
+        .where(F.col("minutes") >= min_minutes)
+    )

@@ -1,13 +1,30 @@
 """How each symbol traded through its day. All functions take ticks as received and clean them."""
 
 from collections.abc import Mapping
+from datetime import time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklake.functions.clock import MINUTE, floor_time, micros_between, utc_date
-from ticklake.functions.prices import BASIS_POINTS, change, mid_price, sum_where, traded_volume
+from ticklake.functions.clock import (
+    HOUR,
+    MINUTE,
+    floor_time,
+    micros_between,
+    shift,
+    utc_date,
+    utc_midnight,
+)
+from ticklake.functions.prices import (
+    BASIS_POINTS,
+    change,
+    mid_price,
+    sum_where,
+    traded_volume,
+    weighted_mean,
+)
 from ticklake.operators.candles import price_aggregates
+from ticklake.operators.quantiles import ranked, value_reaching
 from ticklake.operators.running import Measure, aggregate_pairs, highest, lowest, total
 from ticklake.operators.ticks import (
     SYMBOL_DAY,
@@ -18,6 +35,9 @@ from ticklake.operators.ticks import (
     with_event_date,
 )
 
+# 15:30 in India.
+SESSION_END = time(10, 0)
+
 
 def average_prices(ticks: DataFrame) -> DataFrame:
     """Volume-weighted and time-weighted average price per symbol and day.
@@ -104,6 +124,47 @@ def bars_by_volume(ticks: DataFrame, bar_volume: int = 10_000) -> DataFrame:
     )
 
 
+def value_areas(ticks: DataFrame, percent: int = 70) -> DataFrame:
+    """Where each symbol's volume of a day traded.
+
+    `busiest_price` has the most volume, the lower one winning a tie. The value area runs over the
+    prices that hold the middle `percent` of the volume.
+    """
+    prices = _trades(clean_ticks(ticks, [])).groupBy(*SYMBOL_DAY, "ltp")
+    histogram = prices.agg(F.sum("volume").alias("traded"))
+    return (
+        ranked(histogram, SYMBOL_DAY, "ltp", "traded")
+        .groupBy(*SYMBOL_DAY)
+        .agg(
+            F.sum("traded").alias("volume"),
+            F.count("*").alias("price_levels"),
+            F.max_by("ltp", F.struct("traded", -F.col("ltp"))).alias("busiest_price"),
+            value_reaching("ltp", (100 - percent) / 2).alias("value_area_low"),
+            value_reaching("ltp", (100 + percent) / 2).alias("value_area_high"),
+        )
+    )
+
+
+def official_closes(
+    ticks: DataFrame, session_end: time = SESSION_END, minutes: int = 30
+) -> DataFrame:
+    """Each symbol's closing price per exchange and day, which one last trade cannot move.
+
+    It is the volume-weighted price of the last `minutes` before `session_end` in UTC, or the last
+    traded price of the session if nothing traded then. `method` is "vwap" or "last_trade".
+    """
+    end = shift(utc_midnight("event_date"), session_end.hour * HOUR + session_end.minute * MINUTE)
+    in_session = _trades(clean_ticks(ticks, ["exchange"])).where(F.col("event_time") < end)
+    closing_volume = F.when(F.col("event_time") >= shift(end, -minutes * MINUTE), F.col("volume"))
+    vwap, last_price = weighted_mean("ltp", closing_volume), F.max_by("ltp", F.struct(*TRADE_ORDER))
+    return in_session.groupBy("symbol", "exchange", "event_date").agg(
+        F.coalesce(vwap, last_price).alias("closing_price"),
+        F.when(vwap.isNull(), "last_trade").otherwise("vwap").alias("method"),
+        last_price.alias("last_price"),
+        F.coalesce(F.sum(closing_volume), F.lit(0)).alias("closing_volume"),
+    )
+
+
 def order_flow(ticks: DataFrame, window_minutes: int = 5) -> DataFrame:
     """Bought against sold volume per symbol and window, and their balance over the day so far."""
     bought, sold = _volume_of("BUY"), _volume_of("SELL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import MINUTE, shift
 from ticklake.operators import boards
-from ticklake.operators.messages import to_messages
+from ticklake.operators.messages import missed_ticks, to_messages
 from ticklake.plans import backfill, dimensions, marts, registry
 from ticklake.plans.batch import OK, run_batch
 from ticklake.quality import suites
@@ -126,8 +126,9 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver from bronze, late ticks included, and quarantine the rejected messages."""
     lake, bronze = _lake(spark, args), _layer(spark, args, BRONZE)
-    backfill.replay_bronze(lake, bronze)
-    backfill.quarantine_messages(lake, bronze)
+    missed = missed_ticks(backfill.replay_bronze(lake, bronze), _layer(spark, args, SILVER))
+    print("Ticks that the stream does not have:", missed.count())
+    print("Rejected messages:", backfill.quarantine_messages(lake, bronze).count())
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:

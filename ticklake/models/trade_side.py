@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.clock import DAY, floor_time
 from ticklake.functions.prices import mid_price, sum_where, traded_volume
 from ticklake.functions.validity import SIDES
-from ticklake.operators.frames import latest_time
+from ticklake.operators.recency import latest_time
 from ticklake.operators.ticks import clean_ticks, timed_ticks
 from ticklake.storage.scratch import materialize
 

@@ -6,20 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake import schemas
-from ticklake.functions.clock import MINUTE, shift, utc_date
-
-
-def since(rows: DataFrame, time_column: str, start: Column) -> DataFrame:
-    """The rows from `start` on. The implied filter on `event_date` prunes older partitions."""
-    if "event_date" in rows.columns:
-        rows = rows.where(F.col("event_date") >= utc_date(start))
-    return rows.where(F.col(time_column) >= start)
-
-
-def recent(rows: DataFrame, time_column: str, now: Column, minutes: int) -> DataFrame:
-    """The rows that are less than `minutes` old."""
-    start = shift(now, -minutes * MINUTE)
-    return since(rows, time_column, start).where(F.col(time_column) > start)
+from ticklake.operators.recency import recent, since
 
 
 def recent_activity(ticks: DataFrame, now: Column, minutes: int = 5) -> DataFrame:

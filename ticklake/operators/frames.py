@@ -31,6 +31,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def tasks_to_fill_cores(scan: DataFrame) -> int | None:
+    """The number of cores if a plain scan has too few splits to keep them busy, else None."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if 2 * scan.rdd.getNumPartitions() <= cores else None
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -57,9 +63,3 @@ def is_one_of(column: str, values: Sequence) -> Column:
     """`isin` in which a None among the values matches null. It prunes partitions."""
     listed = F.col(column).isin([value for value in values if value is not None])
     return listed | F.col(column).isNull() if None in values else listed
-
-
-def latest_time(rows: DataFrame, column: str) -> Column:
-    """The greatest timestamp in a column as a literal, so that filters on it reach the scan."""
-    micros = rows.select(F.unix_micros(F.max(column))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("long"))

@@ -35,10 +35,9 @@ class StagingView:
     schema: StructType
     condition: str = "true"
 
-    def create_in_catalog(self, spark: SparkSession, schema: str, source: str) -> DataFrame:
+    def create_in_catalog(self, spark: SparkSession, schema: str, source: str) -> None:
         """Define the view over a catalog table, for every session to use."""
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{self.name} AS {self._select(source)}")
-        return spark.table(f"{schema}.{self.name}")
 
     def create_in_session(self, source: DataFrame) -> DataFrame:
         """Define the view over a DataFrame, for this session only."""

@@ -1,5 +1,7 @@
 """Between log messages, bronze rows and typed ticks. Batch and stream share all of it."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from ticklake.functions.clock import utc_date
 from ticklake.functions.columns import evaluated_once
 from ticklake.functions.tick_json import encode_tick, parse_tick
 from ticklake.functions.validity import rejection_reason
+from ticklake.operators.frames import join_null_safe
 from ticklake.operators.ticks import (
     TICK_DETAILS,
     TICK_KEY,
@@ -42,7 +45,7 @@ def to_bronze(messages: DataFrame, ingest_time: Column | None = None) -> DataFra
 
 def decode_ticks(bronze: DataFrame) -> DataFrame:
     """Add the nine tick columns, and `readable`: whether the payload is a JSON object."""
-    parsed = bronze.withColumn("_tick", evaluated_once(parse_tick(F.col("payload"))))
+    parsed = bronze.withColumn("_tick", _parsed_payload())
     return parsed.select(*bronze.columns, "_tick.*", F.col("_tick").isNotNull().alias("readable"))
 
 
@@ -58,6 +61,11 @@ def replay_ticks(bronze: DataFrame) -> DataFrame:
     return ticks.select(*schemas.SILVER_TICK.names, *LOG_POSITION)
 
 
+def missed_ticks(replayed: DataFrame, silver: DataFrame) -> DataFrame:
+    """The `replay_ticks` that the streamed silver table lacks, because they came too late."""
+    return join_null_safe(replayed, silver.select(*TICK_KEY), TICK_KEY, "anti")
+
+
 def rejections(bronze: DataFrame) -> DataFrame:
     """The distinct messages that never reach silver, each with the first reason that applies."""
     reason = F.when(F.col("readable"), rejection_reason()).otherwise("bad_payload")
@@ -67,3 +75,9 @@ def rejections(bronze: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .distinct()
     )
+
+
+@cache
+def _parsed_payload() -> Column:
+    """Building this large expression takes half a second, which every stream would spend again."""
+    return evaluated_once(parse_tick(F.col("payload")))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.functions.prices import weighted_mean
 from ticklake.operators.running import Over, running, total
 from ticklake.storage.scratch import materialize
 
@@ -26,3 +27,14 @@ def quantile(value: str, fraction: float) -> Column:
     below = F.min(F.when(F.col("_rank") > F.floor(position), F.col(value)))
     above = F.min(F.when(F.col("_rank") > F.ceil(position), F.col(value)))
     return below + (above - below) * F.max(position - F.floor(position))
+
+
+def value_reaching(value: str, percent: float) -> Column:
+    """Aggregate over a `ranked` group: the least `value` up to which `percent` of it lies."""
+    return F.min(F.when(F.col("_rank") * 100.0 >= F.col("_of") * float(percent), F.col(value)))
+
+
+def mean_of_lowest(value: str, count: str, percent: float) -> Column:
+    """Aggregate over a `ranked` group: the mean of its lowest `percent` of rows, rounded up."""
+    still_wanted = F.ceil(F.col("_of") * percent / 100) - (F.col("_rank") - F.col(count))
+    return weighted_mean(value, F.greatest(F.lit(0), F.least(F.col(count), still_wanted)))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ticklake.analytics.sketches import hourly_activity_sketches
 from ticklake.functions.clock import MINUTE, shift
 from ticklake.operators import marts
-from ticklake.operators.boards import since
 from ticklake.operators.frames import distinct_values, is_one_of
+from ticklake.operators.recency import since
 from ticklake.schemas import BINARY, DATE, DOUBLE, LISTING, LONG, STRING, TIMESTAMP, schema
 from ticklake.session import side_by_side
 from ticklake.storage.lakehouse import GOLD, SILVER, Lakehouse, TableSpec
@@ -96,13 +96,19 @@ def build_marts(lake: Lakehouse, candles: DataFrame) -> Marts:
     return Marts(*first_two, third)
 
 
+def create_staging_views(lake: Lakehouse) -> list[str]:
+    """Define the typed views over the registered silver and gold tables, and return their names."""
+    lake.create_schema(lake.analytics_schema)
+    sources = ((marts.STAGED_TICKS, SILVER), (marts.STAGED_CANDLES, GOLD))
+    for view, layer in sources:
+        view.create_in_catalog(lake.spark, lake.analytics_schema, lake.layer_name(layer))
+    return [lake.analytics_name(view.name) for view, _ in sources]
+
+
 def build_models(lake: Lakehouse) -> Marts:
     """Define the staging views over the registered layers, and build the marts from them."""
-    spark, analytics = lake.spark, lake.analytics_schema
-    lake.create_schema(analytics)
-    marts.STAGED_TICKS.create_in_catalog(spark, analytics, lake.layer_name(SILVER))
-    candles = marts.STAGED_CANDLES.create_in_catalog(spark, analytics, lake.layer_name(GOLD))
-    return build_marts(lake, candles)
+    _, staged_candles = create_staging_views(lake)
+    return build_marts(lake, lake.spark.table(staged_candles))
 
 
 def refresh_daily_mart(lake: Lakehouse, candles: DataFrame, built_until: Column) -> DataFrame:

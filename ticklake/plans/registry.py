@@ -39,8 +39,8 @@ def streamed_tables(lake: Lakehouse) -> list[TableSpec]:
 
 
 def register_all(lake: Lakehouse) -> list[str]:
-    """Make every table that is there queryable by name, and return the names."""
-    names = register_layers(lake, streamed_tables(lake))
+    """Make the staging views and all stored tables queryable by name, and return the names."""
+    names = register_layers(lake, streamed_tables(lake)) + marts.create_staging_views(lake)
     for spec in VERSIONED_TABLES:
         if lake.versioned(spec).versions():
             lake.publish(spec)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import MINUTE, shift
 from ticklake.functions.validity import EXCHANGES, SIDES
-from ticklake.operators.boards import since
 from ticklake.operators.frames import union_all
 from ticklake.operators.instruments import with_listed
+from ticklake.operators.recency import since
 from ticklake.quality import rules
 from ticklake.quality.rules import Verdict
 

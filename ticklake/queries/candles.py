@@ -32,6 +32,16 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.worst_drawdowns(CANDLES.read(spark, data_dir))
 
 
+def tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's value at risk and expected shortfall, from its worst percent of minutes."""
+    return market.tail_losses(CANDLES.read(spark, data_dir))
+
+
+def opening_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each series first left the range of its opening quarter hour, and whether that held."""
+    return indicators.opening_breakouts(CANDLES.read(spark, data_dir))
+
+
 def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """EMA, MACD and RSI along the whole history of every series."""
     return indicators.ema_macd_rsi(CANDLES.read(spark, data_dir))

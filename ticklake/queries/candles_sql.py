@@ -177,3 +177,48 @@ SELECT symbol, min(other) AS group_id, count(*) AS group_size,
 FROM reached
 GROUP BY symbol
 """
+
+TAIL_LOSSES = f"""
+WITH {SERIES_CANDLES},
+losses AS (
+    SELECT symbol, window_start, -avg((close - open) / open * 100) AS loss FROM series GROUP BY ALL
+),
+worst AS (
+    SELECT *, count(*) OVER (PARTITION BY symbol) AS minutes
+    FROM losses
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY loss DESC) <= ceil(minutes / 100)
+)
+SELECT symbol, minutes, min(loss) AS value_at_risk_pct, avg(loss) AS expected_shortfall_pct,
+    max(loss) AS worst_loss_pct
+FROM worst
+WHERE minutes >= 100
+GROUP BY ALL
+"""
+
+OPENING_BREAKOUTS = f"""
+WITH {SERIES_CANDLES},
+marked AS (
+    SELECT *, window_start < min(window_start) OVER same_day + INTERVAL 15 MINUTE AS is_opening
+    FROM series
+    WINDOW same_day AS (PARTITION BY symbol, exchange, sector, event_date)
+),
+ranged AS (
+    SELECT *, max(high) FILTER (is_opening) OVER same_day AS range_high,
+        min(low) FILTER (is_opening) OVER same_day AS range_low,
+        NOT is_opening AND close NOT BETWEEN range_low AND range_high AS is_outside
+    FROM marked
+    WINDOW same_day AS (PARTITION BY symbol, exchange, sector, event_date)
+),
+days AS (
+    SELECT symbol, exchange, sector, event_date, range_high, range_low,
+        min(window_start) FILTER (is_outside) AS breakout_time,
+        arg_min(close, window_start) FILTER (is_outside) AS price,
+        arg_max(close, window_start) AS day_close
+    FROM ranged
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (price, day_close),
+    CASE WHEN price > range_high THEN 'up' WHEN price < range_low THEN 'down' END AS direction,
+    (day_close - price) / price * if(price > range_high, 100, -100) AS follow_through_pct
+FROM days
+"""

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklake.functions.clock import utc_date
-from ticklake.operators.frames import latest_time, small_frame, union_all
+from ticklake.operators.frames import small_frame, tasks_to_fill_cores, union_all
 from ticklake.operators.messages import decode_ticks, to_bronze, to_messages
+from ticklake.operators.recency import latest_time
 from ticklake.plans import backfill
 from ticklake.plans.batch import run_batch
 from ticklake.plans.marts import build_models
@@ -17,7 +18,7 @@ from ticklake.storage.layers import register_layers
 from ticklake.storage.scratch import scratch_folder
 from ticklake.streaming import medallion
 from ticklake.streaming.progress import PROGRESS, ProgressRecorder, keeping_up
-from ticklake.streaming.runner import CATCH_UP, Watch, state_store_for
+from ticklake.streaming.runner import CATCH_UP, Watch, sized_for
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, valid and de-duplicated ticks that the silver stream leaves."""
     lake = Lakehouse.scratch(spark)
-    with state_store_for(MESSAGES.read(spark, data_dir)):
+    with sized_for(MESSAGES.read(spark, data_dir)):
         medallion.start_silver(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.read(SILVER)
 
@@ -38,7 +39,7 @@ def stream_silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute candles that the gold stream has sealed by the end of the log."""
     lake = Lakehouse.scratch(spark)
-    with state_store_for(MESSAGES.read(spark, data_dir)):
+    with sized_for(MESSAGES.read(spark, data_dir)):
         medallion.start_gold(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.read(GOLD)
 
@@ -105,8 +106,9 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick published as a keyed JSON message, and read back from the log."""
-    log = FolderLog(scratch_folder(spark, "log"))
-    log.publish(to_messages(TICKS.read(spark, data_dir)))
+    ticks = TICKS.read(spark, data_dir)
+    log = FolderLog(scratch_folder(spark, "log"), min_tasks=tasks_to_fill_cores(ticks))
+    log.publish(to_messages(ticks))
     read_back = decode_ticks(to_bronze(log.read(spark)))
     return read_back.select("topic", "msg_key", "payload", *TICK.names)
 
@@ -123,5 +125,5 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def _catch_up(lake: Lakehouse, data_dir: str, watch: Watch | None = None) -> None:
     """Run the three layers until they have reached the end of the log."""
     log = captured_log(lake.spark, data_dir)
-    with state_store_for(MESSAGES.read(lake.spark, data_dir), state_rows_per_row=2):
+    with sized_for(MESSAGES.read(lake.spark, data_dir), state_rows_per_row=2):
         medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL, watch)

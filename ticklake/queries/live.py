@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ticklake.sources.inputs import FEED_CLOSES, INSTRUMENTS, TICKS
 from ticklake.storage.lakehouse import Lakehouse
 from ticklake.streaming import upserts, windows
-from ticklake.streaming.runner import CATCH_UP, state_store_for
+from ticklake.streaming.runner import CATCH_UP, sized_for
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks, distinct symbols and volume in five-minute windows that start every minute."""
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
-    with state_store_for(TICKS.read(spark, data_dir)):
+    with sized_for(TICKS.read(spark, data_dir)):
         upserts.start_sliding_activity(ticks, lake, CATCH_UP).awaitTermination()
     return lake.versioned(upserts.SLIDING_ACTIVITY).read().drop("event_date")
 
@@ -20,7 +20,7 @@ def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks and turnover per sealed minute and listed sector."""
     lake = Lakehouse.scratch(spark)
     ticks, instruments = TICKS.stream(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
-    with state_store_for(TICKS.read(spark, data_dir)):
+    with sized_for(TICKS.read(spark, data_dir)):
         windows.start_sector_turnover(ticks, instruments, lake, CATCH_UP).awaitTermination()
     return lake.read(windows.SECTOR_TURNOVER).drop("event_date")
 
@@ -28,7 +28,7 @@ def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's finished bursts of trading, separated by more than 30 seconds of silence."""
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
-    with state_store_for(TICKS.read(spark, data_dir)):
+    with sized_for(TICKS.read(spark, data_dir)):
         windows.start_trading_bursts(ticks, lake, CATCH_UP).awaitTermination()
     return lake.read(windows.BURSTS).drop("event_date")
 
@@ -45,7 +45,7 @@ def stream_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     ticks, feed = TICKS.stream(spark, data_dir), FEED_CLOSES.stream(spark, data_dir)
     instruments = INSTRUMENTS.read(spark, data_dir)
-    with state_store_for(TICKS.read(spark, data_dir), state_rows_per_row=3):
+    with sized_for(TICKS.read(spark, data_dir), state_rows_per_row=3):
         windows.start_feed_deviations(ticks, feed, instruments, lake, CATCH_UP).awaitTermination()
     return lake.read(windows.FEED_DEVIATIONS).drop("event_date")
 

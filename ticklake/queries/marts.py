@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.functions.clock import MINUTE, shift
 from ticklake.operators import boards, marts
-from ticklake.operators.frames import join_null_safe, latest_time
+from ticklake.operators.frames import join_null_safe
+from ticklake.operators.recency import latest_time
 from ticklake.operators.ticks import clean_ticks, with_silver_columns
 from ticklake.plans.marts import (
     DAILY_MART,

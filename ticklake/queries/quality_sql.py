@@ -213,3 +213,21 @@ FROM own FULL JOIN fed USING (symbol, minute)
 GROUP BY ALL
 HAVING count(own_close) > 0 AND count(feed_close) > 0
 """
+
+SHARD_LOADS = """
+WITH by_key AS (
+    SELECT msg_time::DATE AS data_date, msg_partition, decode(msg_key) AS symbol, count(*) AS sent,
+        coalesce(sum(octet_length(msg_value)), 0) AS size
+    FROM (SELECT DISTINCT * FROM tick_messages)
+    GROUP BY ALL
+),
+shards AS (
+    SELECT data_date, msg_partition, sum(sent)::BIGINT AS messages,
+        sum(size)::BIGINT AS payload_bytes, count(*) AS distinct_keys,
+        first(symbol ORDER BY sent DESC, symbol NULLS FIRST) AS busiest_key,
+        max(sent) / sum(sent) AS busiest_key_share
+    FROM by_key
+    GROUP BY ALL
+)
+SELECT *, messages / avg(messages) OVER (PARTITION BY data_date) AS load_factor FROM shards
+"""

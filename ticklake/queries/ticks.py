@@ -42,6 +42,16 @@ def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.bars_by_volume(TICKS.read(spark, data_dir))
 
 
+def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's busiest price of the day, and the range that holds 70 percent of its volume."""
+    return trading.value_areas(TICKS.read(spark, data_dir))
+
+
+def closing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing prices for valuation: the volume-weighted price of the session's last half hour."""
+    return trading.official_closes(TICKS.read(spark, data_dir))
+
+
 def tick_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily volatility from tick-to-tick returns."""
     return trading.realized_volatility(TICKS.read(spark, data_dir))

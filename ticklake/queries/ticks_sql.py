@@ -166,3 +166,38 @@ SELECT bse.tick_id AS bse_tick_id, nse.tick_id AS nse_tick_id, bse.symbol, bse.e
 FROM clean AS bse ASOF JOIN nse ON bse.symbol = nse.symbol AND bse.event_time >= nse.event_time
 WHERE bse.exchange = 'BSE' AND epoch_us(bse.event_time) - epoch_us(nse.event_time) <= 5000000
 """
+
+VALUE_AREAS = f"""
+WITH {CLEAN_TICKS},
+levels AS (
+    SELECT symbol, event_date, ltp, sum(volume) AS traded FROM clean WHERE volume > 0 GROUP BY ALL
+),
+stacked AS (
+    SELECT *, sum(traded) OVER (PARTITION BY symbol, event_date ORDER BY ltp) AS so_far,
+        sum(traded) OVER (PARTITION BY symbol, event_date) AS whole
+    FROM levels
+)
+SELECT symbol, event_date, sum(traded)::BIGINT AS volume, count(*) AS price_levels,
+    first(ltp ORDER BY traded DESC, ltp) AS busiest_price,
+    min(ltp) FILTER (100 * so_far >= 15 * whole) AS value_area_low,
+    min(ltp) FILTER (100 * so_far >= 85 * whole) AS value_area_high
+FROM stacked
+GROUP BY ALL
+"""
+
+OFFICIAL_CLOSES = f"""
+WITH {CLEAN_TICKS},
+in_session AS (
+    SELECT *, if(event_time >= event_date + TIME '09:30:00', volume, NULL) AS weight
+    FROM clean
+    WHERE volume > 0 AND event_time < event_date + TIME '10:00:00'
+)
+SELECT symbol, exchange, event_date,
+    coalesce(sum(ltp * weight) / sum(weight), last(ltp ORDER BY event_time, tick_id))
+        AS closing_price,
+    if(count(weight) > 0, 'vwap', 'last_trade') AS method,
+    last(ltp ORDER BY event_time, tick_id) AS last_price,
+    coalesce(sum(weight), 0)::BIGINT AS closing_volume
+FROM in_session
+GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ticklake import schemas
+from ticklake.operators.frames import tasks_to_fill_cores
 from ticklake.sources.inputs import MESSAGES, stream_parquet
 from ticklake.storage import files
 
@@ -148,8 +149,5 @@ MessageLog = KafkaLog | FolderLog
 
 def captured_log(spark: SparkSession, data_dir: str) -> FolderLog:
     """The `tick_messages` input table as a log that is read from its beginning."""
-    cores = spark.sparkContext.defaultParallelism
-    too_few_splits = MESSAGES.read(spark, data_dir).rdd.getNumPartitions() < cores
-    return FolderLog(
-        MESSAGES.path(data_dir), start=EARLIEST, min_tasks=cores if too_few_splits else None
-    )
+    min_tasks = tasks_to_fill_cores(MESSAGES.read(spark, data_dir))
+    return FolderLog(MESSAGES.path(data_dir), start=EARLIEST, min_tasks=min_tasks)

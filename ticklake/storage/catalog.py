@@ -8,9 +8,7 @@ from pyspark.sql.types import StructType
 
 from ticklake import schemas
 from ticklake.storage import files
-from ticklake.storage.versioned import UNPARTITIONED, VersionedTable
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from ticklake.storage.versioned import NULL_PARTITION, UNPARTITIONED, VersionedTable
 
 # The table property that holds the number of the last version that readers were given.
 _PUBLISHED = "published_version"
@@ -111,7 +109,7 @@ def _location(spark: SparkSession, name: str) -> str | None:
 def _partition_clause(partition: str) -> str:
     levels = (level.split("=", 1) for level in partition.split("/"))
     values = (
-        f"{column} = {'null' if value == _NULL_PARTITION else _literal(unquote(value))}"
+        f"{column} = {'null' if value == NULL_PARTITION else _literal(unquote(value))}"
         for column, value in levels
     )
     return f"PARTITION ({', '.join(values)})"

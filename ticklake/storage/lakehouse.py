@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from ticklake import schemas
 from ticklake.storage import catalog
-from ticklake.storage.scratch import scratch_folder, unique_name
+from ticklake.storage.scratch import scratch_folder, scratch_schema
 from ticklake.storage.versioned import VersionedTable
 
 
@@ -46,11 +46,11 @@ class Lakehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
         """An empty lakehouse in the shared working space, with catalog names of its own."""
-        schema = unique_name("scratch")
-        root = scratch_folder(spark, "lakehouse")
+        root, schema = scratch_folder(spark, "lakehouse"), scratch_schema(spark)
         return cls(spark, root, layer_schema=schema, analytics_schema=schema)
 
     def path(self, spec: TableSpec) -> str:
+        """The folder of a table."""
         return f"{self.root}/{spec.folder}"
 
     def checkpoint(self, spec: TableSpec) -> str:
@@ -58,12 +58,15 @@ class Lakehouse:
         return f"{self.root}/checkpoints/{spec.name}"
 
     def layer_name(self, layer: TableSpec) -> str:
+        """The catalog name of a table that a stream appends to."""
         return f"{self.layer_schema}.{layer.name}"
 
     def analytics_name(self, name: str) -> str:
+        """The catalog name of a staging view or a versioned table."""
         return f"{self.analytics_schema}.{name}"
 
     def create_schema(self, name: str) -> None:
+        """Create a catalog schema unless it exists."""
         catalog.create_schema(self.spark, name, f"{self.root}/schemas/{name}")
 
     def read(self, spec: TableSpec) -> DataFrame:

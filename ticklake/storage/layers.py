@@ -14,11 +14,14 @@ from pyspark.sql.types import StructType
 
 from ticklake.storage import catalog, files
 from ticklake.storage.lakehouse import LAYERS, Lakehouse, TableSpec
+from ticklake.storage.scratch import unique_name
 from ticklake.storage.versioned import VersionedTable
 
 # Decides which landed files have a merged copy, so it must not change for an existing lakehouse.
 SMALL_FILE_BYTES = 64 * 2**20
 
+_STAMP = "generation"
+
 _NO_DATA_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -71,9 +74,18 @@ class ParquetLayer:
     def compacted(self) -> VersionedTable:
         """The merged copies. A version's number is the time in milliseconds that it reaches."""
         schema = self.spark.table(self.landed_name).schema
-        folder = f"{self.folder}_compacted"
+        folder = f"{self.folder}_compacted/{self._stamp() or 'unstamped'}"
         return VersionedTable(self.spark, folder, schema, self.spec.partition_by)
 
+    def stamp(self) -> None:
+        """Tie the merged copies to the landed folder, unless that has been done.
+
+        If the folder is later overwritten or rebuilt, the stamp goes with it, and the copies of
+        its old rows are no longer read.
+        """
+        if self._stamp() is None:
+            files.touch(self.spark, f"{self.folder}/_{unique_name(_STAMP)}")
+
     def switch_view(self) -> None:
         """Move readers over to the finished compactions, in one catalog update."""
         compacted = self.compacted()
@@ -93,6 +105,10 @@ class ParquetLayer:
             f"UNION ALL SELECT {columns} FROM {self.compacted_name}"
         )
 
+    def _stamp(self) -> str | None:
+        stamps = files.matching(self.spark, f"{self.folder}/_{_STAMP}_*")
+        return stamps[0].rpartition("/_")[2] if stamps else None
+
     def _stored_schema(self) -> StructType:
         """The columns that the files really have, or the declared ones before the first file."""
         try:

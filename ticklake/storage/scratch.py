@@ -3,10 +3,12 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import suppress
 from functools import cache
 
 from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticklake.storage.files import OwnFolder
@@ -46,13 +48,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def scratch_schema(spark: SparkSession) -> str:
+    """A name for a catalog schema of this run alone. It is dropped when the process ends."""
+    name = unique_name("scratch")
+    _at_exit(lambda: spark.sql(f"DROP SCHEMA IF EXISTS {name} CASCADE"))
+    return name
+
+
 @cache
 def _run_folder(spark: SparkSession, root: str) -> str:
     folder = OwnFolder(spark, f"{root}/{unique_name('ticklake')}")
+    _at_exit(folder.remove)
+    return folder.path
 
-    @atexit.register
-    def remove_unless_spark_is_gone() -> None:
-        with suppress(Py4JError, ConnectionError):
-            folder.remove()
 
-    return folder.path
+def _at_exit(tidy_up: Callable[[], object]) -> None:
+    @atexit.register
+    def unless_spark_is_gone() -> None:
+        with suppress(Py4JError, PySparkException, ConnectionError):
+            tidy_up()

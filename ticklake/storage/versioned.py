@@ -5,7 +5,7 @@ read the table that it replaces. Here each write is an ordinary Spark write into
 `version=<number>_<mode>_<token>`, which counts once Spark has put `_SUCCESS` into it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from ticklake.storage.scratch import unique_name
 
 UNPARTITIONED = ""
 
+# How Spark names the folder of the rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _REPLACE = "replace"
 _REPLACE_PARTITIONS = "partitions"
 _APPEND = "append"
@@ -45,7 +48,8 @@ class VersionedTable:
     """A table whose writes are atomic. It takes one writer at a time.
 
     A write may name its version, such as the id of a micro-batch. If that version is already
-    there, the write does nothing, which makes a replayed batch harmless.
+    there, the write does nothing, which makes a replayed batch harmless. The partition column, if
+    any, holds dates or whole numbers.
     """
 
     def __init__(
@@ -56,6 +60,7 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = partition_by
         self._written: list[files.OwnFolder] = []
+        self._listed: dict[Version, dict[str, str]] = {}
 
     def versions(self, number: int | None = None) -> list[Version]:
         """The finished writes, oldest first, or only the one with this number."""
@@ -95,18 +100,16 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        folders = sorted(folder for held in self.folders().values() for folder in held)
-        if not folders:
-            return frames.empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._read_folders(self.folders().values())
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that `rows` fall into."""
         if self.partition_by is None or not self.versions():
             return self.read()
         touched = frames.distinct_values(rows, self.partition_by)
-        return self.read().where(frames.is_one_of(self.partition_by, touched))
+        names = (NULL_PARTITION if value is None else value for value in touched)
+        current = self.folders()
+        return self._read_folders(current.get(f"{self.partition_by}={name}", []) for name in names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -130,6 +133,13 @@ class VersionedTable:
         """Add `rows`, one file for each task and partition."""
         self._write(rows, _APPEND, version)
 
+    def _read_folders(self, partitions: Iterable[list[str]]) -> DataFrame:
+        folders = sorted(folder for held in partitions for folder in held)
+        if not folders:
+            return frames.empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
     def _packed(self, rows: DataFrame) -> DataFrame:
         """Merge small partitions into one file each and split large ones over several tasks."""
         if self.partition_by is None:
@@ -139,8 +149,10 @@ class VersionedTable:
     def _partitions_of(self, version: Version) -> dict[str, str]:
         if self.partition_by is None:
             return {UNPARTITIONED: version.folder}
-        folders = files.matching(self.spark, f"{version.folder}/{self.partition_by}=*")
-        return {folder.rpartition("/")[2]: folder for folder in folders}
+        if version not in self._listed:
+            folders = files.matching(self.spark, f"{version.folder}/{self.partition_by}=*")
+            self._listed[version] = {folder.rpartition("/")[2]: folder for folder in folders}
+        return self._listed[version]
 
     def _write(self, rows: DataFrame, mode: str, version: int | None) -> None:
         if version is None:
@@ -163,7 +175,8 @@ class VersionedTable:
         """Keep a long-running writer from piling up folders. Those of other runs stay."""
         if len(self._written) <= GRACE_VERSIONS:
             return
-        superseded = set(self.superseded()[:-GRACE_VERSIONS])
-        for own in [own for own in self._written if own.path in superseded]:
+        gone = set(self.superseded()[:-GRACE_VERSIONS])
+        for own in [own for own in self._written if own.path in gone]:
             own.remove()
             self._written.remove(own)
+        self._listed = {old: held for old, held in self._listed.items() if old.folder not in gone}

@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager, ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ticklake.session import ROCKSDB_SETTINGS, settings
+from ticklake.session import ROCKSDB_SETTINGS, settings, shuffle_partitions
 from ticklake.storage import files
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
 
@@ -24,6 +24,8 @@ _POLL_SECONDS = 0.1
 # About a gigabyte.
 HEAP_STATE_ROWS_PER_CORE = 4_000_000
 
+_STATE_ROWS_PER_TASK = 250_000
+
 # On a local or mounted disk, Spark's default manager starts several processes for each rename.
 _RENAME_DIRECTLY = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -80,15 +82,18 @@ def run_together(
                 watch(streams)
 
 
-def state_store_for(backlog: DataFrame, state_rows_per_row: int = 1) -> AbstractContextManager:
+def sized_for(backlog: DataFrame, state_rows_per_row: int = 1) -> AbstractContextManager:
     """The settings under which to start streams that take all of `backlog` in one batch.
 
     No watermark frees any state within a batch. State on the heap is several times faster, so it
-    goes to RocksDB only if it would not fit there.
+    goes to RocksDB only if it would not fit there. Spark does not merge the partitions of a state
+    either, so a small backlog is given fewer than the session has.
     """
     spark = backlog.sparkSession
-    room = HEAP_STATE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    return settings(spark, ROCKSDB_SETTINGS if backlog.count() * state_rows_per_row > room else {})
+    state_rows, cores = backlog.count() * state_rows_per_row, spark.sparkContext.defaultParallelism
+    tasks = min(shuffle_partitions(spark), max(cores, state_rows // _STATE_ROWS_PER_TASK))
+    store = ROCKSDB_SETTINGS if state_rows > HEAP_STATE_ROWS_PER_CORE * cores else {}
+    return settings(spark, {**store, "spark.sql.shuffle.partitions": str(tasks)})
 
 
 def _start(
