@@ -1,6 +1,6 @@
 """The arguments of the commands. Options that several commands share come in named groups."""
 
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import UTC, date, datetime
 
@@ -85,7 +85,11 @@ def build_parser() -> ArgumentParser:
     command.add_argument("statement")
 
     command = add(commands.query, _data, _output)
-    command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    command.add_argument("name", choices=all_queries(), metavar="NAME", help="see below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(
+        f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in all_queries().items()
+    )
     return parser
 
 

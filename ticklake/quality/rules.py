@@ -21,26 +21,32 @@ class Rule(NamedTuple):
 
 
 def present(column: str) -> Rule:
+    """The table has the column."""
     return Rule(F.lit(False), [column])
 
 
 def not_null(column: str) -> Rule:
+    """The column is filled."""
     return Rule(F.col(column).isNull(), [column])
 
 
 def positive(column: str) -> Rule:
+    """The column is above zero."""
     return Rule(F.col(column) <= 0, [column])
 
 
 def at_least(column: str, minimum: float) -> Rule:
+    """The column is `minimum` or more."""
     return Rule(F.col(column) < minimum, [column])
 
 
 def not_below(column: str, other: str) -> Rule:
+    """The column is at least as great as the `other` one."""
     return Rule(F.col(column) < F.col(other), [column, other])
 
 
 def one_of(column: str, values: Sequence) -> Rule:
+    """The column holds one of `values`. Text compares exactly."""
     return Rule(~F.col(column).isin(*values), [column])
 
 

@@ -1,4 +1,7 @@
-"""Charts, indicators and market-wide figures from the stored minute candles."""
+"""Charts, indicators and market-wide figures from the stored minute candles.
+
+A series is the candles of one symbol, exchange and sector. A repeated candle counts once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +16,10 @@ def candle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular series in which minutes without trades repeat the last close."""
+    """Regular series in which minutes without trades repeat the last close.
+
+    Nothing is filled before a day's first candle or after its last. Added rows are marked `filled`.
+    """
     return fill_gaps(CANDLES.read(spark, data_dir))
 
 
@@ -63,7 +69,10 @@ def turnover_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intraday_volume_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each symbol's volume spreads over the quarter hours of the day."""
+    """How each symbol's volume spreads over the quarter hours of the day.
+
+    A large order that follows `cum_share` trades in step with the market.
+    """
     return market.volume_curve(CANDLES.read(spark, data_dir))
 
 
@@ -73,10 +82,16 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation matrix of hourly returns, one row per entry above the diagonal."""
+    """The correlation matrix of hourly returns, one row per entry above the diagonal.
+
+    A pair needs ten hours in which both symbols traded, and only those hours count.
+    """
     return correlation.pair_correlations(CANDLES.read(spark, data_dir))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of symbols that move together, directly or through a chain of others."""
+    """Groups of symbols that move together, directly or through a chain of others.
+
+    A correlation of 0.5 or more links two symbols. A group is named after its lowest symbol.
+    """
     return correlation.correlated_groups(CANDLES.read(spark, data_dir))

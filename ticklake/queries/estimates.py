@@ -31,12 +31,18 @@ def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trading_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol-day assigned to one of four learned kinds."""
+    """Every symbol-day assigned to one of four learned kinds.
+
+    The kinds differ in number of ticks, mean minute range and mean spread.
+    """
     return day_clusters.cluster_days(CANDLES.read(spark, data_dir))
 
 
 def trade_side_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether buyer or seller probably initiated each trade of the latest day."""
+    """Whether buyer or seller probably initiated each trade of the latest day.
+
+    The model learns from the earlier days only, and can fill in missing or invalid sides.
+    """
     return trade_side.predict_sides(TICKS.read(spark, data_dir))
 
 

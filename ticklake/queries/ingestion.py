@@ -22,14 +22,20 @@ from ticklake.streaming.runner import CATCH_UP, Watch, sized_for
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit table that the bronze stream leaves: every message, with its log position."""
+    """The audit table that the bronze stream leaves: every message, with its log position.
+
+    Nothing is parsed, filtered or merged, so the other layers can always be rebuilt from it.
+    """
     lake = Lakehouse.scratch(spark)
     medallion.start_bronze(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.read(BRONZE)
 
 
 def stream_silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, valid and de-duplicated ticks that the silver stream leaves."""
+    """The typed, valid and de-duplicated ticks that the silver stream leaves.
+
+    Broken payloads and invalid ticks are left out. Ticks without a time or a volume stay.
+    """
     lake = Lakehouse.scratch(spark)
     with sized_for(MESSAGES.read(spark, data_dir)):
         medallion.start_silver(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
@@ -37,7 +43,10 @@ def stream_silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute candles that the gold stream has sealed by the end of the log."""
+    """The one-minute candles that the gold stream has sealed by the end of the log.
+
+    A candle is sealed once a tick has been seen that is a minute or more past its end.
+    """
     lake = Lakehouse.scratch(spark)
     with sized_for(MESSAGES.read(spark, data_dir)):
         medallion.start_gold(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
@@ -45,7 +54,10 @@ def stream_gold_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_medallion_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and volume per layer and day after the application has run, stopped and run again."""
+    """Rows and volume per layer and day after the application has run, stopped and run again.
+
+    The second run resumes from the three checkpoints, and must find nothing left to do.
+    """
     lake = Lakehouse.scratch(spark)
     _catch_up(lake, data_dir)
     _catch_up(lake, data_dir)
@@ -64,14 +76,20 @@ def stream_medallion_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each layer works through the log, with its delay, state size and late drops."""
+    """How fast each layer works through the log, with its delay, state size and late drops.
+
+    One row per layer. `meets_target` says whether it reached 10,000 events a second.
+    """
     lake = Lakehouse.scratch(spark)
     _catch_up(lake, data_dir, watch=ProgressRecorder(lake))
     return keeping_up(lake.versioned(PROGRESS).read())
 
 
 def messages_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily mart after streaming the log, registering the layers and building marts."""
+    """The stored daily mart after streaming the log, registering the layers and building marts.
+
+    This is the whole way from a raw message to an analyst's table. Only sealed candles count.
+    """
     lake = Lakehouse.scratch(spark)
     _catch_up(lake, data_dir)
     register_layers(lake)
@@ -79,7 +97,10 @@ def messages_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each step of the batch job goes on the streamed layers, as of the last message."""
+    """How each step of the batch job goes on the streamed layers, as of the last message.
+
+    One row per step: register, gate, models, tests, compact. See `plans.batch.Step` for `amount`.
+    """
     lake = Lakehouse.scratch(spark)
     _catch_up(lake, data_dir)
     now = latest_time(MESSAGES.read(spark, data_dir), "msg_time")
@@ -93,19 +114,28 @@ def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rebuilt in batch from the raw payloads, each tick traced to its message."""
+    """Silver rebuilt in batch from the raw payloads, each tick traced to its message.
+
+    Nothing is late in a replay, so it also recovers the ticks that the stream had to drop.
+    """
     bronze = to_bronze(captured_log(spark, data_dir).read(spark))
     return backfill.replay_bronze(Lakehouse.scratch(spark), bronze)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table: the messages that never reach silver, and why."""
+    """The quarantine table: the messages that never reach silver, and why.
+
+    Being late or a duplicate is no reason: every message is either listed here or a valid tick.
+    """
     bronze = to_bronze(captured_log(spark, data_dir).read(spark))
     return backfill.quarantine_messages(Lakehouse.scratch(spark), bronze)
 
 
 def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tick published as a keyed JSON message, and read back from the log."""
+    """Every tick published as a keyed JSON message, and read back from the log.
+
+    The decoded fields equal the published ones, down to the microsecond.
+    """
     ticks = TICKS.read(spark, data_dir)
     log = FolderLog(scratch_folder(spark, "log"), min_tasks=tasks_to_fill_cores(ticks))
     log.publish(to_messages(ticks))
@@ -114,7 +144,11 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after merging each day's delivery in turn, and the last one a second time."""
+    """Silver after merging each day's delivery in turn, and the last one a second time.
+
+    A stored trade is never replaced, and a late one goes into its own older date. `load_date` is
+    the delivery that brought it.
+    """
     lake, ticks = Lakehouse.scratch(spark), TICKS.read(spark, data_dir)
     days = backfill.delivery_days(ticks)
     for day in days + days[-1:]:

@@ -9,18 +9,27 @@ from ticklake.storage.lakehouse import Lakehouse
 
 
 def seed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each instrument's starting price: its last feed close if positive, else the static one."""
+    """Each instrument's starting price: its last feed close if positive, else the static one.
+
+    Instruments with neither are left out. If the feed cannot be read, all prices are static.
+    """
     listed, fallback = INSTRUMENTS.read(spark, data_dir), FALLBACK_PRICES.read(spark, data_dir)
     return find_starting_prices(listed, fallback, FEED_CLOSES.path(data_dir))
 
 
 def enrich_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks of listed symbols, stamped with their instrument's exchange and sector."""
+    """The ticks of listed symbols, stamped with their instrument's exchange and sector.
+
+    `corrected` marks the ticks whose own labels were missing or different.
+    """
     return instruments.enrich(TICKS.read(spark, data_dir), INSTRUMENTS.read(spark, data_dir))
 
 
 def unknown_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that occur in ticks but not in the instrument list."""
+    """The symbols that occur in ticks but not in the instrument list.
+
+    Case and spaces matter, so this finds misspellings as well as new listings.
+    """
     ticks = TICKS.read(spark, data_dir)
     return instruments.unlisted_symbols(ticks, INSTRUMENTS.read(spark, data_dir))
 
@@ -31,5 +40,9 @@ def quote_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_sector_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored versions of each symbol's sector, as its ticks have reported it."""
+    """The stored versions of each symbol's sector, as its ticks have reported it.
+
+    A version is valid from its first day up to the first day of the next, so that old ticks can be
+    reported under the sector that they had then.
+    """
     return store_sector_history(Lakehouse.scratch(spark), TICKS.read(spark, data_dir))

@@ -9,7 +9,10 @@ from ticklake.streaming.runner import CATCH_UP, sized_for
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks, distinct symbols and volume in five-minute windows that start every minute."""
+    """Ticks, distinct symbols and volume in five-minute windows that start every minute.
+
+    These are the counters of the live board, so windows that are still open are included.
+    """
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
     with sized_for(TICKS.read(spark, data_dir)):
         upserts.start_sliding_activity(ticks, lake, CATCH_UP).awaitTermination()
@@ -17,7 +20,10 @@ def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks and turnover per sealed minute and listed sector."""
+    """Ticks and turnover per sealed minute and listed sector.
+
+    The sector comes from the instrument list, not the tick, and is null for unlisted symbols.
+    """
     lake = Lakehouse.scratch(spark)
     ticks, instruments = TICKS.stream(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
     with sized_for(TICKS.read(spark, data_dir)):
@@ -26,7 +32,10 @@ def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's finished bursts of trading, separated by more than 30 seconds of silence."""
+    """Each symbol's finished bursts of trading, separated by more than 30 seconds of silence.
+
+    A burst is finished once no tick within the lateness limit could still extend it.
+    """
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
     with sized_for(TICKS.read(spark, data_dir)):
         windows.start_trading_bursts(ticks, lake, CATCH_UP).awaitTermination()
@@ -34,14 +43,20 @@ def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every move of one percent from a symbol's last alerted level of the day."""
+    """An alert for every move of one percent from a symbol's last alerted level of the day.
+
+    The day's first trade sets the level, and every alert moves the level to its own price.
+    """
     lake = Lakehouse.scratch(spark)
     upserts.start_price_alerts(TICKS.stream(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.versioned(upserts.PRICE_ALERTS).read()
 
 
 def stream_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades more than two percent away from the outside feed's close of their minute."""
+    """The trades more than two percent away from the outside feed's close of their minute.
+
+    Ticks and feed are joined as two streams. A minute downloaded twice can flag a trade twice.
+    """
     lake = Lakehouse.scratch(spark)
     ticks, feed = TICKS.stream(spark, data_dir), FEED_CLOSES.stream(spark, data_dir)
     instruments = INSTRUMENTS.read(spark, data_dir)
@@ -51,7 +66,10 @@ def stream_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of broken rules per minute of arrival; the invalid ticks go to a quarantine table."""
+    """Counts of broken rules per minute of arrival; the invalid ticks go to a quarantine table.
+
+    Every row counts, repeated and late ones too, and a row can break several rules.
+    """
     lake = Lakehouse.scratch(spark)
     ticks, instruments = TICKS.stream(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
     upserts.run_quality_monitor(ticks, instruments, lake, CATCH_UP)

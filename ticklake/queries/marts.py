@@ -21,7 +21,10 @@ WATCHED_SYMBOLS = ("ZORVANEX", "QUILMARA", "VELDORIX", "KESTRAVO", "OMBRALUX")
 
 
 def stg_market_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysts' view of the ticks with a positive price and an uncrossed quote."""
+    """The analysts' view of the ticks with a positive price and an uncrossed quote.
+
+    It is a named view and stores nothing. The ticks stand for silver, and are not cleaned further.
+    """
     return marts.STAGED_TICKS.create_in_session(with_silver_columns(TICKS.read(spark, data_dir)))
 
 
@@ -31,25 +34,37 @@ def stg_ohlc_1min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_symbol_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of each symbol's daily prices, volume and turnover."""
+    """The stored mart of each symbol's daily prices, volume and turnover.
+
+    One row per day, symbol, exchange and sector. The spread is a plain mean over the candles.
+    """
     daily = marts.symbol_daily(stg_ohlc_1min(spark, data_dir))
     return Lakehouse.scratch(spark).replace(DAILY_MART, daily)
 
 
 def mart_sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of the sectors on the latest day, highest turnover first."""
+    """The stored mart of the sectors on the latest day, highest turnover first.
+
+    It is built on the daily mart, and every row of that weighs the same in the mean move.
+    """
     sectors = marts.sector_performance(marts.symbol_daily(stg_ohlc_1min(spark, data_dir)))
     return boards.sector_ranking(Lakehouse.scratch(spark).replace(SECTOR_MART, sectors))
 
 
 def mart_symbol_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored mart of each symbol's daily minute ranges and return volatility."""
+    """The stored mart of each symbol's daily minute ranges and return volatility.
+
+    Exchanges are taken together. The volatility is the population deviation of the minute returns.
+    """
     volatility = marts.symbol_volatility(stg_ohlc_1min(spark, data_dir))
     return Lakehouse.scratch(spark).replace(VOLATILITY_MART, volatility)
 
 
 def mart_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily mart of fifteen minutes ago, refreshed, with what the refresh did to each row."""
+    """The daily mart of fifteen minutes ago, refreshed, with what the refresh did to each row.
+
+    `outcome` is "kept", "updated" or "inserted". The values equal those of a full rebuild.
+    """
     lake, candles = Lakehouse.scratch(spark), CANDLES.read(spark, data_dir)
     built_until = shift(latest_time(candles, "window_end"), -REFRESH_MINUTES * MINUTE)
     earlier = candles.where(candles.window_end <= built_until)

@@ -1,4 +1,7 @@
-"""Candles, benchmarks and execution quality from the ticks."""
+"""Candles, benchmarks and execution quality from the ticks.
+
+All of them work on clean ticks: valid ones with a time, each trade once as it was first sent.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +14,20 @@ from ticklake.storage.lakehouse import Lakehouse
 
 
 def tick_candles_by_width(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored candles of one minute and of one hour, backfilled from all ticks."""
+    """Stored candles of one minute and of one hour, backfilled from all ticks.
+
+    Unlike the stream, a backfill has no late ticks and no open windows.
+    """
     lake, ticks = Lakehouse.scratch(spark), TICKS.read(spark, data_dir)
     return backfill.backfill_candles(lake, ticks, widths=[1, 60]).drop("window_end", "event_date")
 
 
 def candle_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored candles that late ticks have changed or added after they were sealed."""
+    """The stored candles that late ticks have changed or added after they were sealed.
+
+    A tick is late if it arrived more than a minute after the end of its minute. After the repair,
+    the table equals candles built from all ticks.
+    """
     lake, ticks = Lakehouse.scratch(spark), TICKS.read(spark, data_dir)
     backfill.store_sealed_candles(lake, ticks)
     repaired = backfill.repair_candles(lake, ticks).where(F.col("late_ticks") > 0)
@@ -28,7 +38,10 @@ def candle_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_vwap_twap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily volume-weighted and time-weighted average price."""
+    """Each symbol's daily volume-weighted and time-weighted average price.
+
+    They are the benchmarks that executed orders are measured against.
+    """
     return trading.average_prices(TICKS.read(spark, data_dir))
 
 
@@ -38,7 +51,10 @@ def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles of about ten thousand shares each."""
+    """Candles of about ten thousand shares each.
+
+    They follow a busy hour more finely than a quiet one. A large trade can make bar numbers skip.
+    """
     return trading.bars_by_volume(TICKS.read(spark, data_dir))
 
 
@@ -63,7 +79,10 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_impact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, how far a minute's net buying moves the price."""
+    """Per symbol, how far a minute's net buying moves the price.
+
+    `slope` is the move of the quote's middle in basis points per share bought on balance.
+    """
     return trading.price_impact(TICKS.read(spark, data_dir))
 
 
@@ -73,7 +92,10 @@ def daily_spread_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buy and sell judged by the quote one minute later."""
+    """Every buy and sell judged by the quote one minute later.
+
+    A positive markout means that the price moved the way of whoever initiated the trade.
+    """
     return execution.markouts(TICKS.read(spark, data_dir))
 
 
@@ -83,5 +105,8 @@ def block_trade_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_exchange_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """BSE quotes against NSE quotes of the last five seconds, and whether the two cross."""
+    """BSE quotes against NSE quotes of the last five seconds, and whether the two cross.
+
+    Quotes cross when one exchange bids more than the other asks: an arbitrage or a stale feed.
+    """
     return execution.exchange_gaps(TICKS.read(spark, data_dir))

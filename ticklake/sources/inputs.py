@@ -28,14 +28,17 @@ class InputTable:
     schema: StructType
 
     def path(self, data_dir: str) -> str:
+        """Where the table lies in a folder of input tables."""
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The whole table."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(
         self, spark: SparkSession, data_dir: str, max_files_per_batch: int | None = None
     ) -> DataFrame:
+        """The table as a stream of its files, those that arrive later included."""
         return stream_parquet(spark, self.path(data_dir), self.schema, max_files_per_batch)
 
 
