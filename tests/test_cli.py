@@ -7,6 +7,7 @@ import pytest
 from tests.rows import DAY, at, feed_close, instrument, tick, values, write_table
 from ticklake import cli
 from ticklake.sources import inputs
+from ticklake.streaming.upserts import PRICE_ALERTS
 
 NOW = at(200).isoformat()
 
@@ -87,6 +88,14 @@ def test_live_jobs_and_backfills_leave_named_tables(spark, run, data, lake, in_l
     assert {name: spark.table(lake.analytics_name(name)).count() for name in rows} == rows
 
 
+def test_live_jobs_can_read_the_message_log(run, data, lake, in_lake):
+    log = ["--log-folder", data / "log"]
+    assert run("publish", *log, "--ticks", inputs.TICKS.path(data)) == 0
+    assert run("live", "alerts", *in_lake, *log, "--data", data, "--catch-up") == 0
+    alerts = values(lake.versioned(PRICE_ALERTS).read(), "event_time", "direction")
+    assert alerts == [(at(10), "down"), (at(30), "up"), (at(180), "down")]
+
+
 def test_seed_prices_can_do_without_the_feed(result_of, data):
     assert result_of("price", "seed", "--data", data) == [100.0]
     assert result_of("price", "seed", "--data", data, "--no-feed") == [50.0]

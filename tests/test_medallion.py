@@ -1,5 +1,6 @@
 """The ingestion streams across deliveries, stops, restarts and failures."""
 
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -11,10 +12,12 @@ from tests.rows import at, deliver, message, messages, tick, tick_frame, values
 from tests.streams import forget_last_commit
 from ticklake.operators.frames import small_frame
 from ticklake.operators.messages import to_messages
+from ticklake.plans.marts import build_models
 from ticklake.schemas import MESSAGE
 from ticklake.sources.message_log import EARLIEST, FolderLog, KafkaLog
 from ticklake.storage.lakehouse import BRONZE, GOLD, LAYERS, SILVER
-from ticklake.streaming import medallion, runner
+from ticklake.storage.layers import register_layers
+from ticklake.streaming import medallion, state
 from ticklake.streaming.progress import PROGRESS, ProgressRecorder, keeping_up
 from ticklake.streaming.runner import CATCH_UP
 
@@ -106,16 +109,40 @@ def test_a_running_stream_picks_up_new_messages(lake, log):
 
 
 def test_a_backlog_too_large_for_the_heap_keeps_its_state_in_rocksdb(spark, lake, log, monkeypatch):
-    monkeypatch.setattr(runner, "HEAP_STATE_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(state, "HEAP_ROWS_PER_CORE", 0)
     send(log, tick(1, 0), tick(2, 0))
-    with runner.sized_for(log.read(spark)):
+    with state.sized_for(log.read(spark)):
         stream = medallion.start_silver(log, lake, CATCH_UP)
     stream.awaitTermination()
-    (state,) = stream.lastProgress.stateOperators
-    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    (operator,) = stream.lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in operator.customMetrics)
     assert lake.read(SILVER).count() == 1
 
 
+def test_a_flood_of_copies_is_salted_and_gives_the_same_silver(spark, lake, log, monkeypatch):
+    monkeypatch.setattr(state, "ROWS_PER_TASK", 10)
+    log = replace(log, min_tasks=8)
+    send(log, *(tick(offset, 100) for offset in range(200)), tick(200, 0), tick(201, None))
+    with state.sized_for(log.read(spark), ["msg_value"]):
+        assert state.salts(spark) > 1
+        medallion.start_silver(log, lake, CATCH_UP).awaitTermination()
+        send(log, tick(202, 100), tick(203, 70), tick(204, 71), tick(205, None))
+        medallion.start_silver(log, lake, CATCH_UP).awaitTermination()
+    assert values(lake.read(SILVER), "event_time") == [None, at(0), at(71), at(100)]
+
+
+def test_a_second_run_from_messages_to_marts_changes_no_table(spark, lake, log):
+    def run() -> list[list]:
+        medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL)
+        tables = [*map(spark.table, register_layers(lake)), *build_models(lake)]
+        return [values(table, *table.columns) for table in tables]
+
+    send(log, tick(1, 0), tick(2, 1, 101.0, sector=None), tick(3, 120))
+    first = run()
+    assert [len(rows) for rows in first] == [3, 3, 2, 2, 2, 2]
+    assert run() == first
+
+
 def test_publishing_again_continues_the_offsets_of_each_shard(spark, log):
     outgoing = to_messages(tick_frame(spark, (tick(number, number) for number in range(40))))
     log.publish(outgoing)

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import MINUTE, shift
 from ticklake.operators import boards
-from ticklake.operators.messages import missed_ticks, to_messages
+from ticklake.operators.messages import missed_ticks, received_ticks, to_bronze, to_messages
 from ticklake.plans import backfill, dimensions, marts, registry
 from ticklake.plans.batch import OK, run_batch
 from ticklake.quality import suites
 from ticklake.queries.index import all_queries
 from ticklake.schemas import INSTRUMENT, TICK
-from ticklake.session import ROCKSDB_SETTINGS, settings
+from ticklake.session import settings
 from ticklake.sources.inputs import FALLBACK_PRICES, FEED_CLOSES, INSTRUMENTS, TICKS
-from ticklake.sources.message_log import FolderLog, KafkaLog, MessageLog
+from ticklake.sources.message_log import EARLIEST, FolderLog, KafkaLog, MessageLog
 from ticklake.storage.compaction import compact_layers
 from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse, TableSpec
 from ticklake.storage.layers import register_layers
 from ticklake.streaming import medallion, upserts, windows
 from ticklake.streaming.progress import ProgressRecorder
 from ticklake.streaming.runner import CATCH_UP, run_together
+from ticklake.streaming.state import ROCKSDB_SETTINGS
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
@@ -39,19 +40,19 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Stream the message log into the bronze, silver and gold tables."""
-    limit = "max_messages_per_batch" if args.kafka else "max_files_per_batch"
-    limits = {limit: args.max_per_batch} if args.max_per_batch else {}
-    log = _log(args, start=args.start, min_tasks=args.min_tasks, **limits)
+    log, lake = _paced_log(args, args.start), _lake(spark, args)
     triggers = medallion.CATCH_UP_ALL if args.catch_up else medallion.Triggers(*args.triggers)
-    lake = _lake(spark, args)
     with settings(spark, _state_settings(args)):
         medallion.run_medallion(log, lake, triggers, ProgressRecorder(lake))
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
-    """Run live analytics on the typed ticks that arrive in a folder of input tables."""
-    ticks, lake = TICKS.stream(spark, args.data, args.max_per_batch), _lake(spark, args)
-    trigger = CATCH_UP if args.catch_up else args.trigger
+    """Run live analytics on the whole message log, or without one on the input table of ticks."""
+    lake, trigger = _lake(spark, args), CATCH_UP if args.catch_up else args.trigger
+    if args.kafka or args.log_folder:
+        ticks = received_ticks(to_bronze(_paced_log(args, EARLIEST).stream(spark)))
+    else:
+        ticks = TICKS.stream(spark, args.data, args.max_per_batch)
 
     def listed() -> DataFrame:
         return INSTRUMENTS.read(spark, args.data)
@@ -191,6 +192,12 @@ def _log(args: Namespace, **options) -> MessageLog:
     return FolderLog(args.log_folder, args.topic, **options)
 
 
+def _paced_log(args: Namespace, start: str) -> MessageLog:
+    limit = "max_messages_per_batch" if args.kafka else "max_files_per_batch"
+    limits = {limit: args.max_per_batch} if args.max_per_batch else {}
+    return _log(args, start=start, min_tasks=args.min_tasks, **limits)
+
+
 def _state_settings(args: Namespace) -> dict[str, str]:
     return {} if args.heap_state else ROCKSDB_SETTINGS
 

@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import UTC, date, datetime
+from functools import partial
 
 from ticklake.cli import commands
 from ticklake.plans.marts import REFRESH_MINUTES
@@ -37,7 +38,6 @@ def build_parser() -> ArgumentParser:
 
     command = add(commands.stream, _lake, _log, _pace)
     command.add_argument("--start", choices=[LATEST, EARLIEST], default=LATEST)
-    command.add_argument("--min-tasks", type=int, help="least number of tasks that decode")
     command.add_argument(
         "--triggers",
         type=float,
@@ -47,7 +47,7 @@ def build_parser() -> ArgumentParser:
         help="seconds between batches",
     )
 
-    command = add(commands.live, _lake, _data, _pace)
+    command = add(commands.live, _lake, _data, partial(_log, required=False), _pace)
     command.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
     command.add_argument("--trigger", type=float, default=10, help="seconds between batches")
     command.add_argument("--hold", default=windows.HOLD, help="how long ticks wait for the feed")
@@ -100,8 +100,8 @@ def _lake(command: ArgumentParser) -> None:
     command.add_argument("--analytics-schema", default=Lakehouse.analytics_schema)
 
 
-def _log(command: ArgumentParser) -> None:
-    where = command.add_mutually_exclusive_group(required=True)
+def _log(command: ArgumentParser, required: bool = True) -> None:
+    where = command.add_mutually_exclusive_group(required=required)
     where.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     where.add_argument("--log-folder", help="folder that stands in for the topic")
     command.add_argument("--topic", default=TOPIC)
@@ -110,6 +110,7 @@ def _log(command: ArgumentParser) -> None:
 def _pace(command: ArgumentParser) -> None:
     command.add_argument("--catch-up", action="store_true", help="stop once all input is processed")
     command.add_argument("--max-per-batch", type=int, help="Kafka messages, or files, per batch")
+    command.add_argument("--min-tasks", type=int, help="least number of tasks that decode")
     command.add_argument("--heap-state", action="store_true", help="do not keep state in RocksDB")
 
 

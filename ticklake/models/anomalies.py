@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.prices import BASIS_POINTS, change
-from ticklake.operators.series import series_candles
+from ticklake.operators.series import series_days
 
 FEATURES = ["return", "range", "volume", "spread"]
 
@@ -37,16 +37,14 @@ def unusual_minutes(candles: DataFrame, per_symbol: int = 20, min_candles: int =
 
 def score_candles(candles: DataFrame, min_candles: int = 30) -> DataFrame:
     """Every distinct candle's `score`, whether that is `unusual`, and its `main_feature`."""
-    points = series_candles(candles.withColumns(_features()), *FEATURES).select(
-        "series.*", "window_start", *FEATURES
-    )
-    rough = points.join(_fit(points).where(F.col("candles") >= min_candles), "symbol")
-    model = _fit(rough.where(_score() <= UNUSUAL_SCORE))
+    days = series_days(candles.withColumns(_features()), *FEATURES).select("series.*", "minutes")
+    rough = _fit(_unpacked(days)).where(F.col("candles") >= min_candles)
+    model = _fit(_unpacked(days.join(rough, "symbol")).where(_score() <= UNUSUAL_SCORE))
     shares = (
         F.struct(share.alias("share"), F.lit(name).alias("name"))
         for share, name in zip(_shares(), FEATURES)
     )
-    return points.join(model, "symbol").select(
+    return _unpacked(days.join(model, "symbol")).select(
         "symbol",
         "exchange",
         "sector",
@@ -57,6 +55,11 @@ def score_candles(candles: DataFrame, min_candles: int = 30) -> DataFrame:
     )
 
 
+def _unpacked(days: DataFrame) -> DataFrame:
+    """One row per candle. Models are joined before this, so that whole days are shuffled."""
+    return days.select("*", F.inline_outer("minutes"))
+
+
 def _features() -> dict[str, Column]:
     """Sizes go through asinh, which is logarithmic but also takes zero and negative values."""
     values = {

@@ -22,7 +22,10 @@ _CANDIDATES = [(a, b) for b in _BETA_STEPS for a in _ALPHA_STEPS if a + b < 100
 
 _DECAYS = np.array(_BETA_STEPS) / 100
 _ALPHAS, _BETAS = np.array(_CANDIDATES).T / 100
-_DECAY_OF_CANDIDATE = np.searchsorted(_DECAYS, _BETAS)
+
+# What the series' variance, and each decay's memory, weigh in the variance of each candidate.
+_VARIANCE_WEIGHTS = 1 - _ALPHAS / (1 - _BETAS)
+_MEMORY_WEIGHTS = (_DECAYS[:, None] == _BETAS) * _ALPHAS
 
 
 def fit_garch(candles: DataFrame, min_candles: int = 50) -> DataFrame:
@@ -36,33 +39,29 @@ def fit_garch(candles: DataFrame, min_candles: int = 50) -> DataFrame:
         F.aggregate("square", F.lit(0.0), lambda a, b: a + b).alias("total"),
         F.pandas_udf(_memory_left, "array<double>")("square").alias("left"),
     )
-    entries = state_before_blocks(summaries, [SERIES], "event_date", _first_state(), _after_day)
+    entries = state_before_blocks(summaries, SERIES, "event_date", _first_state(), _after_day)
     fitted = (F.col("candles") >= min_candles) & (F.col("variance") > 0)
     entries = entries.select(*SERIES_DAY, "state.*").where(fitted)
 
     score = F.pandas_udf(_score, "loss array<double>, next array<double>")
-    by_candidate = F.arrays_zip(*(F.col("scores")[name].alias(name) for name in ("loss", "next")))
-    candidates = (
-        days.join(entries, SERIES_DAY)
-        .select(*SERIES_DAY, "candles", score("square", "variance", "memory").alias("scores"))
-        .select(*SERIES_DAY, "candles", F.posexplode(by_candidate).alias("candidate", "day"))
-        .groupBy(SERIES, "candles", "candidate")
-        .agg(
-            (F.sum("day.loss") / F.col("candles")).alias("loss"),
-            F.max_by("day.next", "event_date").alias("next"),
-        )
+    summed = F.aggregate(
+        F.collect_list("scores.loss"),
+        F.array_repeat(F.lit(0.0), len(_CANDIDATES)),
+        lambda so_far, day: F.zip_with(so_far, day, lambda a, b: a + b),
     )
-    best = F.min(F.struct("loss", "candidate", "next")).alias("best")
+    best = F.array_position("losses", F.array_min("losses")) - 1
     return (
-        candidates.groupBy(SERIES, "candles")
-        .agg(best)
+        days.join(entries, SERIES_DAY)
+        .select(*SERIES_DAY, "candles", score("square", "variance", "memory").alias("scores"))
+        .groupBy(*SERIES, "candles")
+        .agg(summed.alias("losses"), F.max_by("scores.next", "event_date").alias("next"))
         .select(
             "series.*",
             "candles",
-            F.lit(_ALPHAS)[F.col("best.candidate")].alias("alpha"),
-            F.lit(_BETAS)[F.col("best.candidate")].alias("beta"),
-            "best.loss",
-            F.sqrt("best.next").alias("next_volatility_pct"),
+            F.lit(_ALPHAS)[best].alias("alpha"),
+            F.lit(_BETAS)[best].alias("beta"),
+            (F.array_min("losses") / F.col("candles")).alias("loss"),
+            F.sqrt(F.col("next")[best]).alias("next_volatility_pct"),
         )
     )
 
@@ -100,6 +99,6 @@ def _score_day(squares: np.ndarray, variance: float, entry: np.ndarray) -> tuple
     while reach < len(memory):
         memory[reach:] += _DECAYS**reach * memory[:-reach]
         reach *= 2
-    expected = variance * (1 - _ALPHAS / (1 - _BETAS)) + _ALPHAS * memory[:, _DECAY_OF_CANDIDATE]
-    losses = np.log(expected[:-1]) + squares[:, None] / expected[:-1]
-    return losses.sum(axis=0), expected[-1]
+    expected = memory @ _MEMORY_WEIGHTS
+    expected += variance * _VARIANCE_WEIGHTS
+    return np.log(expected[:-1]).sum(axis=0) + squares @ (1 / expected[:-1]), expected[-1].copy()

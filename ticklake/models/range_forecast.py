@@ -6,14 +6,13 @@ error is found in one pass, and "the same as the last candle" is among the blend
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.prices import change
-from ticklake.operators.series import SERIES, SERIES_DAY, series_days
-from ticklake.storage.scratch import materialize
+from ticklake.operators.series import SERIES, series_days, with_series
 
-# How many candles each median looks back, into the series' previous trading day if need be.
+# How many candles of the day each median looks back.
 LOOK_BACKS = (1, 5, 15, 45)
 
 _MEDIANS = [f"median_{candles}" for candles in LOOK_BACKS]
@@ -27,38 +26,46 @@ _BLENDS = [
 
 
 def forecast_ranges(candles: DataFrame) -> DataFrame:
-    """A forecast for each candle of the latest day, from a blend fitted to the earlier days."""
+    """A forecast for each candle of the latest day, from a blend fitted to the earlier days.
+
+    The day's first candle is forecast from the series' last earlier one, and left out without one.
+    """
     usable = candles.where((F.col("low") > 0) & (F.col("high") >= F.col("low")))
-    ranges = usable.withColumn("range_pct", change("low", "high"))
-    days = materialize(series_days(ranges, "range_pct"))
-    test_day = days.select(F.max("event_date")).first()[0]
-    examples = _with_trailing_medians(days)
-
-    errors = (F.avg(F.abs(_blended(blend) - F.col("range_pct"))) for blend in _BLENDS)
-    scores = examples.where(F.col("event_date") < test_day).select(*errors).first()
-    forecast = F.col("median_1") if scores[0] is None else _blended(min(zip(scores, _BLENDS))[1])
-    return examples.where(F.col("event_date") == test_day).select(
+    # The range is never null here. Saying so lets Spark sort arrays of it as plain numbers.
+    ranges = usable.withColumn("range_pct", F.coalesce(change("low", "high"), F.lit(0.0)))
+    test_day = usable.select(F.max("event_date")).first()[0]
+    earlier = ranges.where(F.col("event_date") < test_day)
+
+    last_range = F.array(F.coalesce(F.max_by("range_pct", "window_start"), F.lit(0.0)))
+    lead_ins = with_series(earlier).groupBy(SERIES).agg(last_range.alias("lead_in"))
+    today = series_days(ranges.where(F.col("event_date") == test_day), "range_pct")
+    lead_in = F.coalesce("lead_in", F.array())
+    return _with_trailing_medians(today.join(lead_ins, SERIES, "left"), lead_in).select(
         "series.*",
         "window_start",
         "range_pct",
         F.col("median_1").alias("previous_range_pct"),
-        forecast.alias("predicted_range_pct"),
+        _best_blend(earlier).alias("predicted_range_pct"),
     )
 
 
+def _best_blend(training: DataFrame) -> Column:
+    examples = _with_trailing_medians(series_days(training, "range_pct"), lead_in=F.array())
+    errors = (F.sum(F.abs(_blended(blend) - F.col("range_pct"))) for blend in _BLENDS)
+    scores = examples.select(*errors).first()
+    return F.col("median_1") if scores[0] is None else _blended(min(zip(scores, _BLENDS))[1])
+
+
 def _blended(blend: tuple[float, ...]) -> Column:
     return sum(F.col(name) * share for name, share in zip(_MEDIANS, blend) if share)
 
 
-def _with_trailing_medians(days: DataFrame) -> DataFrame:
-    """The candles of `series_days` that have a predecessor, with medians of earlier ranges."""
-    ranges = F.col("minutes.range_pct")
-    tail = F.slice(ranges, -F.least(F.size(ranges), F.lit(max(LOOK_BACKS))), max(LOOK_BACKS))
-    lead_in = F.lag("tail").over(Window.partitionBy(SERIES).orderBy("event_date"))
-    lead_ins = days.select(*SERIES_DAY, tail.alias("tail")).select(
-        *SERIES_DAY, F.coalesce(lead_in, F.array()).alias("lead_in")
-    )
-    known = F.col("position") + F.size("lead_in")
+def _with_trailing_medians(days: DataFrame, lead_in: Column) -> DataFrame:
+    """The candles of `series_days` that have a predecessor, with medians of the ranges before.
+
+    `lead_in` is an array of the ranges that come before a day's own.
+    """
+    known = F.col("position") + F.size(lead_in)
 
     def median(look_back: int) -> Column:
         count = F.least(known, F.lit(look_back))
@@ -66,12 +73,11 @@ def _with_trailing_medians(days: DataFrame) -> DataFrame:
         return ordered[F.shiftright(count - 1, 1)]
 
     return (
-        days.join(lead_ins, SERIES_DAY)
-        .withColumn("history", F.concat("lead_in", ranges))
+        days.withColumn("history", F.concat(lead_in, "minutes.range_pct"))
         .select("*", F.posexplode_outer("minutes").alias("position", "candle"))
         .where(known > 0)
         .select(
-            *SERIES_DAY,
+            "series",
             "candle.*",
             *(median(look_back).alias(name) for look_back, name in zip(LOOK_BACKS, _MEDIANS)),
         )

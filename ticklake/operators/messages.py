@@ -22,6 +22,8 @@ from ticklake.operators.ticks import (
 LOG_POSITION = ["msg_partition", "msg_offset"]
 ARRIVAL_ORDER = ["msg_time", *LOG_POSITION]
 
+_MAX_SHARDS = 2**16
+
 
 def to_messages(ticks: DataFrame) -> DataFrame:
     """Ticks as binary `msg_key` and `msg_value`: the symbol and the JSON object."""
@@ -49,6 +51,16 @@ def decode_ticks(bronze: DataFrame) -> DataFrame:
     return parsed.select(*bronze.columns, "_tick.*", F.col("_tick").isNotNull().alias("readable"))
 
 
+def received_ticks(bronze: DataFrame) -> DataFrame:
+    """Bronze rows as the typed, uncleaned ticks that the analytics and the live jobs take.
+
+    The `tick_id` is made from the log position, so it is the same in every replay.
+    """
+    tick_id = F.col("msg_offset") * _MAX_SHARDS + F.col("msg_partition")
+    ticks = decode_ticks(bronze).withColumns({"tick_id": tick_id, "received_at": F.col("msg_time")})
+    return ticks.select(*schemas.RECEIVED_TICK.names)
+
+
 def first_arrival() -> Column:
     """Aggregate over a trade: the log position and the details of its first message."""
     return F.min(F.struct(*ARRIVAL_ORDER, *TICK_DETAILS))

@@ -15,6 +15,8 @@ from ticklake.functions.columns import as_column
 from ticklake.operators.frames import join_null_safe
 from ticklake.operators.slicing import SLICE, Slicing
 
+_WHOLE_TABLE = "_whole_table"
+
 
 class Over(Enum):
     """How far into its group a row's measure reaches."""
@@ -77,7 +79,13 @@ def running(
 
     `order` must tell the rows of a group apart. For `like`, see `Slicing`.
     """
-    slicing = Slicing(rows if like is None else like, keys, order)
+    like = rows if like is None else like
+    if not keys:
+        # The same in every row, but no literal, which would turn the joins into nested loops.
+        whole = {_WHOLE_TABLE: F.col(order[0]).isNotNull()}
+        rows, like = rows.withColumns(whole), like.withColumns(whole)
+        return running(rows, [_WHOLE_TABLE], order, measures, like).drop(_WHOLE_TABLE)
+    slicing = Slicing(like, keys, order)
     scan = _Scan(keys, SLICE, order, measures)
     scanned = scan.within_blocks(slicing.all_rows(rows))
     if not slicing.has_cuts:

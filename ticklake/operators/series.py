@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ticklake import schemas
 
 # A struct is never null and its null fields compare equal, so plain joins on it keep every series.
-SERIES = "series"
-SERIES_DAY = [SERIES, "event_date"]
+# Its hash leads, because sorting on a number is much faster than on a struct of text.
+SERIES = ["series_hash", "series"]
+SERIES_DAY = ["series_hash", "event_date", "series"]
 
 
 def priced(candles: DataFrame) -> DataFrame:
@@ -20,8 +21,9 @@ def priced(candles: DataFrame) -> DataFrame:
 
 
 def with_series(candles: DataFrame) -> DataFrame:
-    """Add the `SERIES` column."""
-    return candles.withColumn(SERIES, F.struct(*schemas.LISTING.names))
+    """Add the `SERIES` columns."""
+    listing = schemas.LISTING.names
+    return candles.withColumns({"series_hash": F.xxhash64(*listing), "series": F.struct(*listing)})
 
 
 def series_days(candles: DataFrame, *columns: str) -> DataFrame:

@@ -87,8 +87,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         *(F.min_by(name, ticket).alias(name) for name in positions.columns),
     )
 
-    # A table that is a single group is cut however small it is, so it never meets in one task.
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))) if keys else 0
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     step = F.greatest(F.lit(_DRAWS_PER_SLICE), F.ceil(min_rows / F.avg("stands_for")))
     cuts = F.filter("draws", lambda _, rank: (rank > 0) & (rank % F.col("step") == 0))
     return (
@@ -106,7 +105,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 def _group_hash(keys: Sequence[str]) -> Column:
     """Groups that share a hash share their cuts, which does no harm."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.xxhash64(*keys)
 
 
 def _cuts_of(column: str) -> str:

@@ -56,7 +56,7 @@ def smooth(candles: DataFrame, outputs: Mapping[str, Smoothed]) -> DataFrame:
         F.count("*").alias("steps"),
         *(_day_summary(output).alias(name) for name, output in outputs.items()),
     )
-    entries = state_before_blocks(days, [SERIES], "event_date", each_output(_start), after_day)
+    entries = state_before_blocks(days, SERIES, "event_date", each_output(_start), after_day)
 
     in_day = Window.partitionBy(*SERIES_DAY).orderBy("step")
     so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)

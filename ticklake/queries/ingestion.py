@@ -18,7 +18,8 @@ from ticklake.storage.layers import register_layers
 from ticklake.storage.scratch import scratch_folder
 from ticklake.streaming import medallion
 from ticklake.streaming.progress import PROGRESS, ProgressRecorder, keeping_up
-from ticklake.streaming.runner import CATCH_UP, Watch, sized_for
+from ticklake.streaming.runner import CATCH_UP, Watch
+from ticklake.streaming.state import sized_for
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def stream_silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     Broken payloads and invalid ticks are left out. Ticks without a time or a volume stay.
     """
     lake = Lakehouse.scratch(spark)
-    with sized_for(MESSAGES.read(spark, data_dir)):
+    with sized_for(MESSAGES.read(spark, data_dir), ["msg_value"]):
         medallion.start_silver(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.read(SILVER)
 
@@ -159,5 +160,5 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def _catch_up(lake: Lakehouse, data_dir: str, watch: Watch | None = None) -> None:
     """Run the three layers until they have reached the end of the log."""
     log = captured_log(lake.spark, data_dir)
-    with sized_for(MESSAGES.read(lake.spark, data_dir), state_rows_per_row=2):
+    with sized_for(MESSAGES.read(lake.spark, data_dir), ["msg_value"], state_rows_per_row=2):
         medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL, watch)

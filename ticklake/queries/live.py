@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticklake.functions.clock import MINUTE, floor_time
+from ticklake.operators.ticks import TICK_KEY
 from ticklake.sources.inputs import FEED_CLOSES, INSTRUMENTS, TICKS
 from ticklake.storage.lakehouse import Lakehouse
 from ticklake.streaming import upserts, windows
-from ticklake.streaming.runner import CATCH_UP, sized_for
+from ticklake.streaming.runner import CATCH_UP
+from ticklake.streaming.state import sized_for
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +17,7 @@ def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the counters of the live board, so windows that are still open are included.
     """
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
-    with sized_for(TICKS.read(spark, data_dir)):
+    with sized_for(TICKS.read(spark, data_dir), TICK_KEY):
         upserts.start_sliding_activity(ticks, lake, CATCH_UP).awaitTermination()
     return lake.versioned(upserts.SLIDING_ACTIVITY).read().drop("event_date")
 
@@ -26,7 +29,7 @@ def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lakehouse.scratch(spark)
     ticks, instruments = TICKS.stream(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
-    with sized_for(TICKS.read(spark, data_dir)):
+    with sized_for(TICKS.read(spark, data_dir), TICK_KEY):
         windows.start_sector_turnover(ticks, instruments, lake, CATCH_UP).awaitTermination()
     return lake.read(windows.SECTOR_TURNOVER).drop("event_date")
 
@@ -37,7 +40,7 @@ def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     A burst is finished once no tick within the lateness limit could still extend it.
     """
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
-    with sized_for(TICKS.read(spark, data_dir)):
+    with sized_for(TICKS.read(spark, data_dir), TICK_KEY):
         windows.start_trading_bursts(ticks, lake, CATCH_UP).awaitTermination()
     return lake.read(windows.BURSTS).drop("event_date")
 
@@ -60,7 +63,8 @@ def stream_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     ticks, feed = TICKS.stream(spark, data_dir), FEED_CLOSES.stream(spark, data_dir)
     instruments = INSTRUMENTS.read(spark, data_dir)
-    with sized_for(TICKS.read(spark, data_dir), state_rows_per_row=3):
+    symbol_minute = ["symbol", floor_time("event_time", MINUTE)]
+    with sized_for(TICKS.read(spark, data_dir), symbol_minute, state_rows_per_row=3):
         windows.start_feed_deviations(ticks, feed, instruments, lake, CATCH_UP).awaitTermination()
     return lake.read(windows.FEED_DEVIATIONS).drop("event_date")
 

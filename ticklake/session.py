@@ -25,14 +25,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Keeps the state of streams off the heap, and has each batch upload only what it changed.
-ROCKSDB_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle partitions come from `spark-submit`."""

@@ -20,6 +20,11 @@ def create_schema(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
 
 
+def points_at(spark: SparkSession, name: str, folder: str) -> bool:
+    """Whether `name` is registered for that folder."""
+    return _location(spark, name) == files.qualified(spark, folder)
+
+
 def register_parquet(
     spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: Sequence[str]
 ) -> None:

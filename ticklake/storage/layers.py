@@ -8,10 +8,12 @@ everything else, including what the stream appends after a compaction.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
+from ticklake.session import side_by_side
 from ticklake.storage import catalog, files
 from ticklake.storage.lakehouse import LAYERS, Lakehouse, TableSpec
 from ticklake.storage.scratch import unique_name
@@ -28,12 +30,15 @@ _NO_DATA_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 def register_layers(lake: Lakehouse, layers: Sequence[TableSpec] = LAYERS) -> list[str]:
     """Register the layers in place and return their names. Repeating it is harmless."""
     lake.create_schema(lake.layer_schema)
-    for layer in layers:
+
+    def register(layer: TableSpec) -> str:
         if lake.table_format == "delta":
             catalog.register_delta(lake.spark, lake.layer_name(layer), lake.path(layer))
         else:
             ParquetLayer(lake, layer).register()
-    return [lake.layer_name(layer) for layer in layers]
+        return lake.layer_name(layer)
+
+    return side_by_side(lake.spark, [partial(register, layer) for layer in layers])
 
 
 def small_files_until(millis: int) -> str:
@@ -57,10 +62,9 @@ class ParquetLayer:
 
     def register(self) -> None:
         """Create what is missing, and pick up new dates and files."""
-        partition_by = [self.spec.partition_by]
-        catalog.register_parquet(
-            self.spark, self.landed_name, self.folder, self._stored_schema(), partition_by
-        )
+        if not catalog.points_at(self.spark, self.landed_name, self.folder):
+            schema, by_day = self._stored_schema(), [self.spec.partition_by]
+            catalog.register_parquet(self.spark, self.landed_name, self.folder, schema, by_day)
         self.refresh_landed()
         self.switch_view()
 

@@ -20,6 +20,7 @@ from ticklake.sources.message_log import MessageLog
 from ticklake.storage import files
 from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse, TableSpec
 from ticklake.streaming.runner import CATCH_UP, Watch, append_stream, run_together
+from ticklake.streaming.state import drop_copies
 
 SILVER_LATENESS = "30 seconds"
 GOLD_LATENESS = "1 minute"
@@ -43,7 +44,7 @@ def silver_stream(messages: DataFrame, lateness: str = SILVER_LATENESS) -> DataF
     A trade without a time never grows old, so the rare ones of that kind are remembered for good.
     """
     ticks = valid_ticks(decode_ticks(to_bronze(messages)))
-    return with_silver_columns(ticks.withWatermark("event_time", lateness).dropDuplicates(TICK_KEY))
+    return with_silver_columns(drop_copies(ticks.withWatermark("event_time", lateness), TICK_KEY))
 
 
 def gold_stream(messages: DataFrame, lateness: str = GOLD_LATENESS) -> DataFrame:

@@ -12,6 +12,7 @@ from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from ticklake.session import settings
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
 from ticklake.streaming.runner import append_stream
+from ticklake.streaming.state import drop_copies, salts
 
 LATENESS = "1 minute"
 HOLD = "30 minutes"
@@ -62,7 +63,7 @@ _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.loc
 def distinct_trades(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """The `TICK_KEY` of every valid, timed trade of a stream, once."""
     trades = timed_ticks(ticks).select(*TICK_KEY)
-    return trades.withWatermark("event_time", lateness).dropDuplicates()
+    return drop_copies(trades.withWatermark("event_time", lateness), TICK_KEY)
 
 
 def start_sector_turnover(
@@ -111,32 +112,28 @@ def start_feed_deviations(
     trigger_seconds: float | None = 10,
     hold: str = HOLD,
     percent: float = 2,
-    salts: int = 4,
 ) -> StreamingQuery:
     """Append each pair of a tick and a feed close of its minute that differ by over `percent`.
 
     Either side waits for the other for `hold`. The join key includes the minute, so a tick meets
-    only the downloads of that minute, and a busy symbol's minute is split over `salts` tasks.
+    only the downloads of that minute, and a busy symbol's minute is salted over several tasks.
     """
+    tasks_per_key = salts(lake.spark, default=4)
+    listed = timed_ticks(ticks).select("tick_id", "symbol", "event_time", "ltp")
+    listed = listed.join(instruments.select("symbol", "feed_symbol"), "symbol")
     trades = (
-        timed_ticks(ticks)
-        .join(instruments.select("symbol", "feed_symbol"), "symbol")
-        .select("tick_id", "symbol", "event_time", "ltp", "feed_symbol")
-        .withWatermark("event_time", hold)
-        .dropDuplicates(["tick_id", "event_time"])
+        drop_copies(listed.withWatermark("event_time", hold), ["tick_id", "event_time"])
         .withColumn("minute", period_number("event_time", MINUTE))
-        .withColumn("salt", F.pmod(F.hash("tick_id"), F.lit(salts)))
+        .withColumn("salt", F.pmod(F.hash("tick_id"), F.lit(tasks_per_key)))
     )
     # A bar that does not start on the minute reaches into a second one.
     bar_end = F.timestamp_micros(F.unix_micros("bar_time") + MINUTE * MICROS - 1)
     minutes = F.sequence(period_number("bar_time", MINUTE), period_number(bar_end, MINUTE))
     closes = (
-        usable_closes(feed)
-        .withWatermark("bar_time", hold)
-        .dropDuplicates()
+        drop_copies(usable_closes(feed).withWatermark("bar_time", hold), feed.columns)
         .withColumnsRenamed({"feed_symbol": "bar_symbol", "close": "feed_close"})
         .withColumn("bar_minute", F.explode(minutes))
-        .withColumn("bar_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("bar_salt", F.explode(F.sequence(F.lit(0), F.lit(tasks_per_key - 1))))
     )
     matches = F.expr(
         "feed_symbol = bar_symbol AND minute = bar_minute AND salt = bar_salt "
