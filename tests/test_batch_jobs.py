@@ -33,7 +33,7 @@ from ticklake.sources.inputs import TICKS
 from ticklake.storage.lakehouse import GOLD, SILVER, Lakehouse
 
 
-def run_on(lake: Lakehouse, ticks: list[dict], candles: list[dict]) -> list[Step]:
+def run_on(lake: Lakehouse, ticks: list[dict], candles: list[dict], **options) -> list[Step]:
     """Run the batch job after silver and gold have been overwritten with these rows."""
     layers = {
         SILVER: with_silver_columns(tick_frame(lake.spark, ticks)),
@@ -41,7 +41,7 @@ def run_on(lake: Lakehouse, ticks: list[dict], candles: list[dict]) -> list[Step
     }
     for layer, rows in layers.items():
         rows.write.parquet(lake.path(layer), mode="overwrite", partitionBy=layer.partition_by)
-    return run_batch(lake, F.lit(at(60)), settle_seconds=3600)
+    return run_batch(lake, F.lit(at(60)), settle_seconds=3600, **options)
 
 
 def day_closes(lake: Lakehouse) -> list[float]:
@@ -64,6 +64,11 @@ def test_a_closed_gate_leaves_the_marts_alone_until_silver_is_repaired(lake):
     assert lake.spark.table(lake.analytics_name("stg_market_ticks")).count() == 1
 
 
+def test_given_the_instruments_the_gate_includes_the_checkpoint(spark, lake):
+    steps = run_on(lake, [tick(1, 0)], [candle(0)], instruments=instrument_frame(spark, "BBB"))
+    assert steps[1] == Step("gate", FAILED, 1, ("symbol in known universe",))
+
+
 def test_failed_model_tests_keep_the_marts_and_block_compaction(lake):
     steps = run_on(lake, [tick(1, 0)], [candle(0, volume=-1)])
     assert [step.status for step in steps] == [OK, OK, OK, FAILED, SKIPPED]

@@ -7,7 +7,7 @@ import pytest
 from tests.rows import DAY, at, feed_close, instrument, tick, values, write_table
 from ticklake import cli
 from ticklake.sources import inputs
-from ticklake.streaming.upserts import PRICE_ALERTS
+from ticklake.streaming.live.alerts import PRICE_ALERTS
 
 NOW = at(200).isoformat()
 

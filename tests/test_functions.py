@@ -1,17 +1,20 @@
 """The column expressions: the wire format, price arithmetic and the UTC clock."""
 
 import json
+import math
 import random
+import re
 from datetime import UTC, date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at, bronze_frame, message, payload, tick, tick_frame, values
 from ticklake.functions import clock, prices
-from ticklake.functions.tick_json import encode_tick, parse_tick
+from ticklake.functions.tick_json import encode_tick, field_types, parse_tick, skeleton
 from ticklake.operators.frames import small_frame
 from ticklake.operators.messages import rejections
-from ticklake.schemas import DOUBLE, STRING, TICK, TIMESTAMP, schema
+from ticklake.schemas import DOUBLE, LONG, STRING, TICK, TIMESTAMP, schema
 
 SOUND = {name: tick(1, 0.123456)[name] for name in TICK.names}
 
@@ -65,6 +68,56 @@ def test_anything_but_one_json_object_is_unreadable(spark):
     assert parsed(spark, texts) == [None] * len(texts)
 
 
+def strictly_loaded(text: str) -> dict | None:
+    """The object in `text`. Handing NaN and Infinity to `int` makes errors of them."""
+    try:
+        loaded = json.loads(text, parse_constant=int)
+    except ValueError:
+        return None
+    return loaded if isinstance(loaded, dict) else None
+
+
+def strictly_typed(fields: dict) -> dict:
+    def typed(value, kind):
+        if kind == TIMESTAMP:
+            return SOUND["event_time"] if value == SOUND["event_time"].isoformat() else None
+        if kind == DOUBLE:
+            return float(value) if type(value) in (int, float) and math.isfinite(value) else None
+        return value if type(value) is {STRING: str, LONG: int}[kind] else None
+
+    return {field.name: typed(fields.get(field.name), field.dataType) for field in TICK}
+
+
+@pytest.fixture(scope="module")
+def mutated_payloads() -> list[str]:
+    """Deliberately corrupted payloads, made up for the tests by swapping and adding tokens."""
+    chance = random.Random(8)
+    odd = ["", " ", ",", ":", "{", "}", "[", "]", '"', "null", "true", "[1]", '{"ltp": 1}', "NaN"]
+    odd += ["0", "007", "-3", "1.", "2.50", "1e3", "1e999", '"7"', '"true"', '"a\\"b"', '"ltp"']
+    texts = []
+    for _ in range(6000):
+        tokens = re.findall(r'"[^"]*"|[\d.]+|\S', payload(SOUND))
+        for _ in range(chance.choice([1, 1, 2])):
+            place = chance.choice([chance.randrange(38), 3 + 4 * chance.randrange(9)])
+            tokens[place : place + (chance.random() < 0.8)] = [chance.choice(odd)]
+        texts.append("".join(tokens))
+    return texts
+
+
+def test_mutated_payloads_are_read_as_a_strict_parser_reads_them(spark, mutated_payloads):
+    objects = map(strictly_loaded, mutated_payloads)
+    expected = [None if fields is None else strictly_typed(fields) for fields in objects]
+    assert 1000 < expected.count(None) < len(expected) - 1000
+    for text, found, wanted in zip(mutated_payloads, parsed(spark, mutated_payloads), expected):
+        assert found == wanted, text
+
+
+def test_a_skeleton_has_the_field_types_of_its_payload(spark, mutated_payloads):
+    rows = small_frame(spark, ({"text": text} for text in mutated_payloads), schema(text=STRING))
+    text = F.col("text")
+    assert not rows.where(~field_types(skeleton(text)).eqNullSafe(field_types(text))).collect()
+
+
 def test_odd_ticks_survive_the_round_trip(spark):
     symbols = [None, "", ' "quoted" \\ ', "line\nbreak\t\x00", "試験\U0001f4c8", "S" * 5000]
     ticks = [tick(1, 1e-6, symbol=symbol) for symbol in symbols]

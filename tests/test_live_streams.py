@@ -10,7 +10,7 @@ from tests.rows import DAY, at, feed_close, instrument_frame, tick, values
 from tests.streams import Inbox, forget_last_commit
 from ticklake.schemas import FEED_CLOSE, RECEIVED_TICK
 from ticklake.storage.versioned import VersionedTable
-from ticklake.streaming import upserts, windows
+from ticklake.streaming.live import activity, alerts, bursts, feed, monitor, quotes, sectors
 from ticklake.streaming.runner import CATCH_UP
 
 
@@ -25,14 +25,14 @@ def test_a_late_tick_does_not_set_the_latest_quote_back(lake, ticks):
         [tick(6, 5), tick(4, 10), tick(7, 20, 0.0), tick(2, 10, symbol="BBB", volume=None)],
     ]
     for delivery in deliveries:
-        upserts.start_latest_quotes(ticks.after(*delivery), lake, CATCH_UP).awaitTermination()
-    quotes = lake.versioned(upserts.LATEST_QUOTES).read()
-    assert values(quotes, "symbol", "tick_id", "volume") == [("AAA", 5, 10), ("BBB", 2, None)]
+        quotes.start_latest_quotes(ticks.after(*delivery), lake, CATCH_UP).awaitTermination()
+    snapshot = lake.versioned(quotes.LATEST_QUOTES).read()
+    assert values(snapshot, "symbol", "tick_id", "volume") == [("AAA", 5, 10), ("BBB", 2, None)]
 
 
 def test_sliding_counters_survive_a_crash_between_their_two_writes(lake, ticks, monkeypatch):
     def run(*delivery: dict) -> None:
-        upserts.start_sliding_activity(ticks.after(*delivery), lake, CATCH_UP, 2).awaitTermination()
+        activity.start_sliding_activity(ticks.after(*delivery), lake, CATCH_UP, 2).awaitTermination()
 
     run(tick(1, 3590))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
@@ -40,7 +40,7 @@ def test_sliding_counters_survive_a_crash_between_their_two_writes(lake, ticks,
         run(tick(2, 3590), tick(3, 3595, symbol="BBB", volume=None), tick(4, 3600))
     run()
 
-    counters = lake.versioned(upserts.SLIDING_ACTIVITY).read()
+    counters = lake.versioned(activity.SLIDING_ACTIVITY).read()
     assert values(counters, "window_start", "ticks", "symbols", "volume") == [
         (at(3480), 2, 2, 10),
         (at(3540), 3, 2, 20),
@@ -56,47 +56,47 @@ def test_sector_minutes_are_appended_once_they_are_sealed(spark, lake, ticks):
     ]
     for delivery in deliveries:
         arriving = ticks.after(*delivery)
-        windows.start_sector_turnover(arriving, listed, lake, CATCH_UP).awaitTermination()
-    sealed = values(lake.read(windows.SECTOR_TURNOVER), "window_start", "sector", "turnover")
+        sectors.start_sector_turnover(arriving, listed, lake, CATCH_UP).awaitTermination()
+    sealed = values(lake.read(sectors.SECTOR_TURNOVER), "window_start", "sector", "turnover")
     assert sealed == [(at(0), None, 1000.0), (at(0), "Energy", 2000.0)]
 
 
 def test_an_open_burst_goes_on_after_a_restart(lake, ticks):
     deliveries = [[tick(1, 0), tick(2, 30)], [tick(3, 60), tick(4, 90.000001), tick(5, 300)]]
     for delivery in deliveries:
-        windows.start_trading_bursts(ticks.after(*delivery), lake, CATCH_UP).awaitTermination()
-    assert values(lake.read(windows.BURSTS), "first_time", "last_time", "ticks") == [
+        bursts.start_trading_bursts(ticks.after(*delivery), lake, CATCH_UP).awaitTermination()
+    assert values(lake.read(bursts.BURSTS), "first_time", "last_time", "ticks") == [
         (at(0), at(60), 3),
         (at(90.000001), at(90.000001), 1),
     ]
 
 
 def test_ticks_and_feed_closes_wait_for_each_other_across_a_restart(spark, lake, ticks, tmp_path):
-    feed, listed = Inbox(spark, tmp_path / "feed", FEED_CLOSE), instrument_frame(spark, "AAA")
+    closes, listed = Inbox(spark, tmp_path / "feed", FEED_CLOSE), instrument_frame(spark, "AAA")
     flagged_at_once = tick(3, 70, 110.0)
     deliveries = [
         ([tick(1, 0, 102.01), tick(2, 1, 102.0), flagged_at_once], [feed_close(1, 100.0)]),
         ([flagged_at_once, tick(4, 60, 97.99)], [feed_close(0, 100.0), feed_close(1, 100.0)]),
     ]
     for new_ticks, new_closes in deliveries:
-        both = ticks.after(*new_ticks), feed.after(*new_closes)
-        windows.start_feed_deviations(*both, listed, lake, CATCH_UP).awaitTermination()
-    flagged = values(lake.read(windows.FEED_DEVIATIONS), "tick_id", "bar_time")
+        both = ticks.after(*new_ticks), closes.after(*new_closes)
+        feed.start_feed_deviations(*both, listed, lake, CATCH_UP).awaitTermination()
+    flagged = values(lake.read(feed.FEED_DEVIATIONS), "tick_id", "bar_time")
     assert flagged == [(1, at(0)), (3, at(60)), (4, at(60))]
 
 
 def test_a_replayed_batch_is_not_counted_twice(spark, lake, ticks):
     listed = instrument_frame(spark, "AAA")
-    upserts.run_quality_monitor(ticks.after(tick(1, 0), tick(2, 1, 0.0)), listed, lake, CATCH_UP)
-    for table in (upserts.QUALITY_COUNTS, upserts.QUARANTINED_TICKS):
+    monitor.run_quality_monitor(ticks.after(tick(1, 0), tick(2, 1, 0.0)), listed, lake, CATCH_UP)
+    for table in (monitor.QUALITY_COUNTS, monitor.QUARANTINED_TICKS):
         forget_last_commit(lake, table)
     arriving = ticks.after(tick(3, 2, side="HOLD"), tick(4, DAY, symbol="unlisted"))
-    upserts.run_quality_monitor(arriving, listed, lake, CATCH_UP)
+    monitor.run_quality_monitor(arriving, listed, lake, CATCH_UP)
 
-    counts = lake.versioned(upserts.QUALITY_COUNTS).read()
+    counts = lake.versioned(monitor.QUALITY_COUNTS).read()
     columns = ["window_start", "row_count", "rejected", "bad_side", "unknown_symbol"]
     assert values(counts, *columns) == [(at(0), 3, 1, 1, 0), (at(DAY), 1, 0, 0, 1)]
-    assert values(lake.read(upserts.QUARANTINED_TICKS), "tick_id", "reason") == [(2, "bad_ltp")]
+    assert values(lake.read(monitor.QUARANTINED_TICKS), "tick_id", "reason") == [(2, "bad_ltp")]
 
 
 def test_price_levels_survive_restarts_and_slicing(lake, ticks, tiny_slices):
@@ -111,11 +111,11 @@ def test_price_levels_survive_restarts_and_slicing(lake, ticks, tiny_slices):
             level = price
 
     sent = [tick(number, number, float(price)) for number, price in enumerate(prices)]
-    upserts.start_price_alerts(ticks.after(*sent[:2000]), lake, CATCH_UP).awaitTermination()
-    forget_last_commit(lake, upserts.PRICE_ALERTS)
+    alerts.start_price_alerts(ticks.after(*sent[:2000]), lake, CATCH_UP).awaitTermination()
+    forget_last_commit(lake, alerts.PRICE_ALERTS)
     overlapping = ticks.after(*sent[1500:], tick(9999, DAY, 5.0))
-    upserts.start_price_alerts(overlapping, lake, CATCH_UP).awaitTermination()
+    alerts.start_price_alerts(overlapping, lake, CATCH_UP).awaitTermination()
 
-    alerts = lake.versioned(upserts.PRICE_ALERTS).read()
+    raised = lake.versioned(alerts.PRICE_ALERTS).read()
     assert len(expected) > 50
-    assert values(alerts, "tick_id", "previous_level", "direction") == expected
+    assert values(raised, "tick_id", "previous_level", "direction") == expected

@@ -20,7 +20,8 @@ from ticklake.sources.message_log import EARLIEST, FolderLog, KafkaLog, MessageL
 from ticklake.storage.compaction import compact_layers
 from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse, TableSpec
 from ticklake.storage.layers import register_layers
-from ticklake.streaming import medallion, upserts, windows
+from ticklake.streaming import medallion
+from ticklake.streaming.live import activity, alerts, bursts, feed, monitor, quotes, sectors
 from ticklake.streaming.progress import ProgressRecorder
 from ticklake.streaming.runner import CATCH_UP, run_together
 from ticklake.streaming.state import ROCKSDB_SETTINGS
@@ -58,16 +59,16 @@ def live(spark: SparkSession, args: Namespace) -> None:
         return INSTRUMENTS.read(spark, args.data)
 
     starters = {
-        "quotes": lambda: upserts.start_latest_quotes(ticks, lake, trigger),
-        "activity": lambda: upserts.start_sliding_activity(ticks, lake, trigger),
-        "sectors": lambda: windows.start_sector_turnover(ticks, listed(), lake, trigger),
-        "bursts": lambda: windows.start_trading_bursts(ticks, lake, trigger),
-        "alerts": lambda: upserts.start_price_alerts(ticks, lake, trigger),
-        "feed": lambda: windows.start_feed_deviations(
+        "quotes": lambda: quotes.start_latest_quotes(ticks, lake, trigger),
+        "activity": lambda: activity.start_sliding_activity(ticks, lake, trigger),
+        "sectors": lambda: sectors.start_sector_turnover(ticks, listed(), lake, trigger),
+        "bursts": lambda: bursts.start_trading_bursts(ticks, lake, trigger),
+        "alerts": lambda: alerts.start_price_alerts(ticks, lake, trigger),
+        "feed": lambda: feed.start_feed_deviations(
             ticks, FEED_CLOSES.stream(spark, args.data), listed(), lake, trigger, args.hold
         ),
-        "quality": lambda: upserts.start_quality_counts(ticks, listed(), lake, trigger),
-        "quarantine": lambda: upserts.start_quarantine(ticks, lake, trigger),
+        "quality": lambda: monitor.start_quality_counts(ticks, listed(), lake, trigger),
+        "quarantine": lambda: monitor.start_quarantine(ticks, lake, trigger),
     }
     with settings(spark, _state_settings(args)):
         run_together([starters[job] for job in args.jobs], ProgressRecorder(lake))
@@ -75,7 +76,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
 
 def batch(spark: SparkSession, args: Namespace) -> int:
     """Register, gate, build and test the marts, and compact. Exits with 1 if a check fails."""
-    steps = run_batch(_lake(spark, args), _now(args), args.settle_seconds)
+    steps = run_batch(_lake(spark, args), _now(args), args.settle_seconds, _listed(spark, args))
     for step in steps:
         print(step.name, step.status, *step.problems)
     return int(any(step.status != OK for step in steps))
@@ -89,8 +90,7 @@ def register(spark: SparkSession, args: Namespace) -> None:
 def checkpoint(spark: SparkSession, args: Namespace) -> int:
     """Validate the recent ticks. Exits with 0 if all is well, 1 on failures, 2 without data."""
     silver = spark.table(args.table) if args.table else _layer(spark, args, SILVER)
-    instruments = spark.read.schema(INSTRUMENT).parquet(args.instruments)
-    verdict = suites.checkpoint(silver, instruments, _now(args), args.minutes)
+    verdict = suites.checkpoint(silver, _listed(spark, args), _now(args), args.minutes)
     verdict.report.show(truncate=False)
     return suites.exit_code(verdict)
 
@@ -186,6 +186,10 @@ def _layer(spark: SparkSession, args: Namespace, layer: TableSpec) -> DataFrame:
     return spark.table(name)
 
 
+def _listed(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.schema(INSTRUMENT).parquet(args.instruments) if args.instruments else None
+
+
 def _log(args: Namespace, **options) -> MessageLog:
     if args.kafka:
         return KafkaLog(args.kafka, args.topic, **options)

@@ -12,7 +12,8 @@ from ticklake.queries.index import all_queries
 from ticklake.sources.message_log import EARLIEST, LATEST, TOPIC
 from ticklake.storage.compaction import SETTLE_SECONDS
 from ticklake.storage.lakehouse import Lakehouse
-from ticklake.streaming import medallion, windows
+from ticklake.streaming import medallion
+from ticklake.streaming.live import feed
 
 LIVE_JOBS = ("quotes", "activity", "sectors", "bursts", "alerts", "feed", "quality", "quarantine")
 PANELS = ("activity", "closes", "turnover", "candles", "sectors")
@@ -50,9 +51,11 @@ def build_parser() -> ArgumentParser:
     command = add(commands.live, _lake, _data, partial(_log, required=False), _pace)
     command.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
     command.add_argument("--trigger", type=float, default=10, help="seconds between batches")
-    command.add_argument("--hold", default=windows.HOLD, help="how long ticks wait for the feed")
+    command.add_argument("--hold", default=feed.HOLD, help="how long ticks wait for the feed")
+
+    command = add(commands.batch, _lake, _clock, _settle)
+    command.add_argument("--instruments", help="listed symbols; adds the checkpoint to the gate")
 
-    add(commands.batch, _lake, _clock, _settle)
     add(commands.register, _lake)
 
     command = add(commands.checkpoint, _lake, _clock)

@@ -1,12 +1,15 @@
 """The wire format: one JSON object per tick.
 
 Spark's JSON reader is forgiving. It turns a number into text for a string field, ignores what
-follows the first value, and keeps the leading fields of a damaged document. An audit trail needs
-the strict reading, in which values are parsed as variants and accepted only with the right JSON
-type. That is several times slower, so it is kept for the payloads that are not plainly ticks.
+follows the first value, and keeps the leading fields of a damaged document. Silver needs the
+strict reading, in which values are parsed as variants and accepted only with the right JSON type.
+That is several times slower, so it is kept for the payloads that a plain reading leaves in doubt.
 """
 
+import math
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,15 +26,16 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
-_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)"
+_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
-# For each column type, the JSON values that the forgiving and the strict reading agree on.
-_PLAIN_VALUES = {
-    schemas.STRING: r'"[^"\\\x00-\x1f]*+"',
-    schemas.DOUBLE: r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,17})?",
-    schemas.LONG: r"-?(?:0|[1-9]\d{0,17})",
-    schemas.TIMESTAMP: f'"{_INSTANT}"',
-}
+# Text that the forgiving reader may have made out of a value that is not a string.
+_STRINGIFIED = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*)\z)'
+
+# A member with a plain value, straight after the one before. The groups keep what shows its type.
+_PLAIN_MEMBER = (
+    r'\G([{,] ?"\w+": ?)'
+    r'(?:(")[^"\\\x00-\x1f]*+"|(null)|(-?(?:0(?!\d)|[1-9]))\d{0,17}(?:\.\d{1,17})?(?=[,}]))'
+)
 
 
 def encode_tick() -> Column:
@@ -44,9 +48,12 @@ def parse_tick(payload: Column) -> Column:
 
     Missing and mistyped fields and unreadable times are null.
     """
-    variants = schemas.schema(**dict.fromkeys(schemas.TICK.names, T.VariantType()))
-    strict = _read_object(payload, variants, _typed_tick)
-    return F.when(_is_plain_tick(payload), F.from_json(payload, schemas.TICK)).otherwise(strict)
+    kinds = {field.name: field.dataType for field in schemas.TICK}
+    plain = schemas.schema(**kinds | {"event_time": schemas.STRING})
+    variants = schemas.schema(**dict.fromkeys(kinds, T.VariantType()))
+    return F.coalesce(
+        _read_object(payload, plain, _undoubted_tick), _read_object(payload, variants, _typed_tick)
+    )
 
 
 def field_types(payload: Column) -> Column:
@@ -69,20 +76,8 @@ def field_types(payload: Column) -> Column:
 
 
 def skeleton(payload: Column) -> Column:
-    """A payload with the same `field_types`, from which the values of a plain tick are blanked."""
-    without_text = F.regexp_replace(payload, r'": ?"[^"]*"', '":""')
-    blanked = F.regexp_replace(without_text, r": ?[-\d.]+", ":0")
-    return F.when(_is_plain_tick(payload), blanked).otherwise(payload)
-
-
-def _is_plain_tick(payload: Column) -> Column:
-    """Whether a payload is an object of nothing but tick fields with `_PLAIN_VALUES` or nulls."""
-    members = []
-    for kind, value in _PLAIN_VALUES.items():
-        names = "|".join(field.name for field in schemas.TICK if field.dataType == kind)
-        members.append(f'"(?:{names})": ?(?:{value}|null)')
-    member = f"(?:{'|'.join(members)})"
-    return payload.rlike(rf"\A\{{{member}(?:, ?{member}){{0,8}}+\}}\z")
+    """A payload with the same `field_types`, whose leading plain values are cut to a stub."""
+    return F.regexp_replace(payload, _PLAIN_MEMBER, "$1$2$2$3$4")
 
 
 def _read_object(payload: Column, shape: T.DataType, use: Callable[[Column], Column]) -> Column:
@@ -99,6 +94,21 @@ def _read_object(payload: Column, shape: T.DataType, use: Callable[[Column], Col
     return F.transform(F.array(F.from_json(framed, frame, _STRICT_OPTIONS)), only_object)[0]
 
 
+def _undoubted_tick(plain: Column) -> Column:
+    """The tick of a plain reading without errors, or null if the strict one could differ."""
+    fields = {name: plain[name] for name in schemas.TICK.names}
+    doubts = [_may_be_stringified(fields[name]) for name in (*schemas.LISTING.names, "side")]
+    doubts += [F.abs(fields[name]) == math.inf for name in ("ltp", "bid", "ask")]
+    fields["event_time"] = _as_instant(fields["event_time"])
+    tick = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.when(reduce(or_, doubts), None).otherwise(tick)
+
+
+def _may_be_stringified(text: Column) -> Column:
+    """Nearly all text starts with a capital, which settles it without the slow pattern."""
+    return ((text < "A") | (text >= "[")) & text.rlike(_STRINGIFIED)
+
+
 def _typed_tick(variants: Column) -> Column:
     readers = {
         schemas.STRING: _as_text,
@@ -118,7 +128,7 @@ def _as_text(value: Column) -> Column:
 def _as_number(value: Column) -> Column:
     number = value.try_cast("double")
     is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number & (F.abs(number) < float("inf")), number)
+    return F.when(is_number & (F.abs(number) < math.inf), number)
 
 
 def _as_integer(value: Column) -> Column:
@@ -127,7 +137,7 @@ def _as_integer(value: Column) -> Column:
 
 def _as_instant(value: Column) -> Column:
     text = value.try_cast("string")
-    return F.when(text.rlike(rf"\A{_INSTANT}\z"), text.try_cast("timestamp"))
+    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
 def _json_type(value: Column) -> Column:

@@ -77,14 +77,17 @@ def _equal_groups(days: DataFrame, groups: int) -> DataFrame:
 
 
 def _nearest(centres: Centres) -> Column:
-    """The squared `distance` to the nearest centre, and its `cluster`."""
+    """The squared `distance` to the nearest centre, and its `cluster`.
 
-    def option(cluster: int, centre: tuple[float, ...]) -> Column:
-        offsets = [F.col(name) - value for name, value in zip(_SCALED, centre)]
-        distance = sum(offset * offset for offset in offsets)
-        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
-
-    return F.array_min(F.array(*(option(*entry) for entry in centres.items())))
+    The centres are one array value rather than many numbers, so a new pass compiles no new code.
+    """
+    options = ", ".join(
+        f"struct({cluster} AS cluster, array({', '.join(f'{value!r}D' for value in centre)}) AS at)"
+        for cluster, centre in centres.items()
+    )
+    distance = " + ".join(f"pow({name} - c.at[{index}], 2)" for index, name in enumerate(_SCALED))
+    rated = f"struct({distance} AS distance, c.cluster AS cluster)"
+    return F.expr(f"array_min(transform(array({options}), c -> {rated}))")
 
 
 def _means(

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from ticklake.operators.frames import count_all
 from ticklake.plans.marts import MARTS, build_models
@@ -33,10 +33,16 @@ class Step(NamedTuple):
     problems: tuple[str, ...] = ()
 
 
-def run_batch(lake: Lakehouse, now: Column, settle_seconds: float = SETTLE_SECONDS) -> list[Step]:
+def run_batch(
+    lake: Lakehouse,
+    now: Column,
+    settle_seconds: float = SETTLE_SECONDS,
+    instruments: DataFrame | None = None,
+) -> list[Step]:
     """Run the five steps in order. Failed checks skip the rest, and need no clean-up.
 
-    `now` is the time against which the gate judges whether ticks are arriving. For
+    `now` is the time against which the gate judges whether ticks are arriving. Given the list of
+    `instruments`, the gate also requires the stricter checkpoint on recent ticks to pass. For
     `settle_seconds`, see `compact_layers`.
     """
     table = lake.spark.table
@@ -45,7 +51,10 @@ def run_batch(lake: Lakehouse, now: Column, settle_seconds: float = SETTLE_SECON
         return Step("register", OK, len(register_layers(lake)))
 
     def gate() -> Step:
-        suites.gate(table(lake.layer_name(SILVER)), now).require_passed()
+        silver = table(lake.layer_name(SILVER))
+        suites.gate(silver, now).require_passed()
+        if instruments is not None:
+            suites.checkpoint(silver, instruments, now).require_passed()
         return Step("gate", OK, 0)
 
     def models() -> Step:

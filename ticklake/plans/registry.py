@@ -4,14 +4,15 @@ from ticklake.plans import backfill, dimensions, marts
 from ticklake.storage import files
 from ticklake.storage.lakehouse import LAYERS, Lakehouse, TableSpec
 from ticklake.storage.layers import register_layers
-from ticklake.streaming import progress, upserts, windows
+from ticklake.streaming import progress
+from ticklake.streaming.live import activity, alerts, bursts, feed, monitor, quotes, sectors
 
 # Streams append to these as they do to the three layers.
 LIVE_TABLES = (
-    windows.SECTOR_TURNOVER,
-    windows.BURSTS,
-    windows.FEED_DEVIATIONS,
-    upserts.QUARANTINED_TICKS,
+    sectors.SECTOR_TURNOVER,
+    bursts.BURSTS,
+    feed.FEED_DEVIATIONS,
+    monitor.QUARANTINED_TICKS,
 )
 
 VERSIONED_TABLES = (
@@ -23,12 +24,12 @@ VERSIONED_TABLES = (
     backfill.CANDLES_BY_WIDTH,
     backfill.REPAIRED_CANDLES,
     dimensions.SECTOR_HISTORY,
-    upserts.LATEST_QUOTES,
-    upserts.MINUTE_ACTIVITY,
-    upserts.SLIDING_ACTIVITY,
-    upserts.QUALITY_COUNTS,
-    upserts.PRICE_ALERTS,
-    upserts.PRICE_LEVELS,
+    quotes.LATEST_QUOTES,
+    activity.MINUTE_ACTIVITY,
+    activity.SLIDING_ACTIVITY,
+    monitor.QUALITY_COUNTS,
+    alerts.PRICE_ALERTS,
+    alerts.PRICE_LEVELS,
     progress.PROGRESS,
 )
 

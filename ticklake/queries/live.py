@@ -6,7 +6,7 @@ from ticklake.functions.clock import MINUTE, floor_time
 from ticklake.operators.ticks import TICK_KEY
 from ticklake.sources.inputs import FEED_CLOSES, INSTRUMENTS, TICKS
 from ticklake.storage.lakehouse import Lakehouse
-from ticklake.streaming import upserts, windows
+from ticklake.streaming.live import activity, alerts, bursts, feed, monitor, sectors
 from ticklake.streaming.runner import CATCH_UP
 from ticklake.streaming.state import sized_for
 
@@ -18,8 +18,8 @@ def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
     with sized_for(TICKS.read(spark, data_dir), TICK_KEY):
-        upserts.start_sliding_activity(ticks, lake, CATCH_UP).awaitTermination()
-    return lake.versioned(upserts.SLIDING_ACTIVITY).read().drop("event_date")
+        activity.start_sliding_activity(ticks, lake, CATCH_UP).awaitTermination()
+    return lake.versioned(activity.SLIDING_ACTIVITY).read().drop("event_date")
 
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     ticks, instruments = TICKS.stream(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
     with sized_for(TICKS.read(spark, data_dir), TICK_KEY):
-        windows.start_sector_turnover(ticks, instruments, lake, CATCH_UP).awaitTermination()
-    return lake.read(windows.SECTOR_TURNOVER).drop("event_date")
+        sectors.start_sector_turnover(ticks, instruments, lake, CATCH_UP).awaitTermination()
+    return lake.read(sectors.SECTOR_TURNOVER).drop("event_date")
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
     with sized_for(TICKS.read(spark, data_dir), TICK_KEY):
-        windows.start_trading_bursts(ticks, lake, CATCH_UP).awaitTermination()
-    return lake.read(windows.BURSTS).drop("event_date")
+        bursts.start_trading_bursts(ticks, lake, CATCH_UP).awaitTermination()
+    return lake.read(bursts.BURSTS).drop("event_date")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The day's first trade sets the level, and every alert moves the level to its own price.
     """
     lake = Lakehouse.scratch(spark)
-    upserts.start_price_alerts(TICKS.stream(spark, data_dir), lake, CATCH_UP).awaitTermination()
-    return lake.versioned(upserts.PRICE_ALERTS).read()
+    alerts.start_price_alerts(TICKS.stream(spark, data_dir), lake, CATCH_UP).awaitTermination()
+    return lake.versioned(alerts.PRICE_ALERTS).read()
 
 
 def stream_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,12 @@ def stream_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     Ticks and feed are joined as two streams. A minute downloaded twice can flag a trade twice.
     """
     lake = Lakehouse.scratch(spark)
-    ticks, feed = TICKS.stream(spark, data_dir), FEED_CLOSES.stream(spark, data_dir)
+    ticks, closes = TICKS.stream(spark, data_dir), FEED_CLOSES.stream(spark, data_dir)
     instruments = INSTRUMENTS.read(spark, data_dir)
     symbol_minute = ["symbol", floor_time("event_time", MINUTE)]
     with sized_for(TICKS.read(spark, data_dir), symbol_minute, state_rows_per_row=3):
-        windows.start_feed_deviations(ticks, feed, instruments, lake, CATCH_UP).awaitTermination()
-    return lake.read(windows.FEED_DEVIATIONS).drop("event_date")
+        feed.start_feed_deviations(ticks, closes, instruments, lake, CATCH_UP).awaitTermination()
+    return lake.read(feed.FEED_DEVIATIONS).drop("event_date")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +76,5 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lakehouse.scratch(spark)
     ticks, instruments = TICKS.stream(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
-    upserts.run_quality_monitor(ticks, instruments, lake, CATCH_UP)
-    return lake.versioned(upserts.QUALITY_COUNTS).read().drop("received_date")
+    monitor.run_quality_monitor(ticks, instruments, lake, CATCH_UP)
+    return lake.versioned(monitor.QUALITY_COUNTS).read().drop("received_date")

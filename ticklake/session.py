@@ -21,6 +21,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One symbol can hold a third of all ticks: splitting its join is worth another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets streams and their micro-batches share generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -1,45 +1,20 @@
-"""Streams of typed ticks whose results are final once the watermark has passed them."""
+"""Trades that lie far from the outside price feed, found by joining the two streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.clock import MICROS, MINUTE, period_number, utc_date
-from ticklake.functions.prices import change, differs_by_more_than, trade_value
+from ticklake.functions.clock import MICROS, MINUTE, period_number
+from ticklake.functions.prices import change, differs_by_more_than
 from ticklake.operators.instruments import usable_closes
-from ticklake.operators.ticks import TICK_KEY, timed_ticks, with_event_date
+from ticklake.operators.ticks import timed_ticks, with_event_date
 from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
-from ticklake.session import settings
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
 from ticklake.streaming.runner import append_stream
 from ticklake.streaming.state import drop_copies, salts
 
-LATENESS = "1 minute"
 HOLD = "30 minutes"
 
-SECTOR_TURNOVER = TableSpec(
-    "sector_turnover",
-    "live/sector_turnover",
-    schema(window_start=TIMESTAMP, sector=STRING, ticks=LONG, turnover=DOUBLE, event_date=DATE),
-    "event_date",
-)
-
-BURSTS = TableSpec(
-    "trading_bursts",
-    "live/trading_bursts",
-    schema(
-        symbol=STRING,
-        first_time=TIMESTAMP,
-        last_time=TIMESTAMP,
-        ticks=LONG,
-        volume=LONG,
-        high=DOUBLE,
-        low=DOUBLE,
-        event_date=DATE,
-    ),
-    "event_date",
-)
-
 FEED_DEVIATIONS = TableSpec(
     "feed_deviations",
     "live/feed_deviations",
@@ -57,52 +32,6 @@ FEED_DEVIATIONS = TableSpec(
     "event_date",
 )
 
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
-
-def distinct_trades(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """The `TICK_KEY` of every valid, timed trade of a stream, once."""
-    trades = timed_ticks(ticks).select(*TICK_KEY)
-    return drop_copies(trades.withWatermark("event_time", lateness), TICK_KEY)
-
-
-def start_sector_turnover(
-    ticks: DataFrame, instruments: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 10
-) -> StreamingQuery:
-    """Append each sealed minute's turnover by the sector that the instrument list gives."""
-    minutes = (
-        distinct_trades(ticks)
-        .join(instruments.select("symbol", "sector"), "symbol", "left")
-        .groupBy(F.window("event_time", "1 minute"), "sector")
-        .agg(F.count("*").alias("ticks"), F.sum(trade_value()).alias("turnover"))
-        .withColumns(
-            {"window_start": F.col("window.start"), "event_date": utc_date("window.start")}
-        )
-    )
-    return append_stream(minutes, lake, SECTOR_TURNOVER, trigger_seconds)
-
-
-def start_trading_bursts(
-    ticks: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 10, pause: str = "30 seconds"
-) -> StreamingQuery:
-    """Append each symbol's bursts of trading, once a silence longer than `pause` has ended them."""
-    bursts = (
-        distinct_trades(ticks)
-        .groupBy(F.session_window("event_time", pause), "symbol")
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("ticks"),
-            F.sum("volume").alias("volume"),
-            F.max("ltp").alias("high"),
-            F.min("ltp").alias("low"),
-        )
-        .withColumn("event_date", utc_date("first_time"))
-    )
-    # With sessions merged before the shuffle, a busy symbol's task gets bursts instead of ticks.
-    with settings(lake.spark, {_MERGE_SESSIONS_EARLY: "true"}):
-        return append_stream(bursts, lake, BURSTS, trigger_seconds)
-
 
 def start_feed_deviations(
     ticks: DataFrame,
