@@ -32,7 +32,8 @@ def test_a_late_tick_does_not_set_the_latest_quote_back(lake, ticks):
 
 def test_sliding_counters_survive_a_crash_between_their_two_writes(lake, ticks, monkeypatch):
     def run(*delivery: dict) -> None:
-        activity.start_sliding_activity(ticks.after(*delivery), lake, CATCH_UP, 2).awaitTermination()
+        arriving = ticks.after(*delivery)
+        activity.start_sliding_activity(arriving, lake, CATCH_UP, minutes=2).awaitTermination()
 
     run(tick(1, 3590))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
@@ -85,6 +86,18 @@ def test_ticks_and_feed_closes_wait_for_each_other_across_a_restart(spark, lake,
     assert flagged == [(1, at(0)), (3, at(60)), (4, at(60))]
 
 
+def test_unmatched_rows_are_held_no_longer_than_asked(spark, lake, ticks, tmp_path):
+    closes = Inbox(spark, tmp_path / "feed", FEED_CLOSE)
+    old = (tick(number, number) for number in range(50))
+    both = ticks.after(*old, tick(99, 660)), closes.after(feed_close(2, 1.0), feed_close(10, 1.0))
+    listed = instrument_frame(spark, "AAA")
+    stream = feed.start_feed_deviations(*both, listed, lake, CATCH_UP, hold="5 minutes")
+    stream.awaitTermination()
+    held = {state.operatorName: state.numRowsTotal for state in stream.lastProgress.stateOperators}
+    last_tick, last_close_for_each_salt = 1, 4
+    assert held["symmetricHashJoin"] == last_tick + last_close_for_each_salt
+
+
 def test_a_replayed_batch_is_not_counted_twice(spark, lake, ticks):
     listed = instrument_frame(spark, "AAA")
     monitor.run_quality_monitor(ticks.after(tick(1, 0), tick(2, 1, 0.0)), listed, lake, CATCH_UP)

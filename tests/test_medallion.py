@@ -109,7 +109,7 @@ def test_a_running_stream_picks_up_new_messages(lake, log):
 
 
 def test_a_backlog_too_large_for_the_heap_keeps_its_state_in_rocksdb(spark, lake, log, monkeypatch):
-    monkeypatch.setattr(state, "HEAP_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(state, "HEAP_SHARE", 0)
     send(log, tick(1, 0), tick(2, 0))
     with state.sized_for(log.read(spark)):
         stream = medallion.start_silver(log, lake, CATCH_UP)

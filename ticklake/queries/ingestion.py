@@ -19,7 +19,7 @@ from ticklake.storage.scratch import scratch_folder
 from ticklake.streaming import medallion
 from ticklake.streaming.progress import PROGRESS, ProgressRecorder, keeping_up
 from ticklake.streaming.runner import CATCH_UP, Watch
-from ticklake.streaming.state import sized_for
+from ticklake.streaming.state import CANDLE_BYTES, DEDUP_BYTES, sized_for
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_gold_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     A candle is sealed once a tick has been seen that is a minute or more past its end.
     """
     lake = Lakehouse.scratch(spark)
-    with sized_for(MESSAGES.read(spark, data_dir)):
+    with sized_for(MESSAGES.read(spark, data_dir), bytes_per_row=CANDLE_BYTES):
         medallion.start_gold(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.read(GOLD)
 
@@ -160,5 +160,5 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def _catch_up(lake: Lakehouse, data_dir: str, watch: Watch | None = None) -> None:
     """Run the three layers until they have reached the end of the log."""
     log = captured_log(lake.spark, data_dir)
-    with sized_for(MESSAGES.read(lake.spark, data_dir), ["msg_value"], state_rows_per_row=2):
+    with sized_for(MESSAGES.read(lake.spark, data_dir), ["msg_value"], DEDUP_BYTES + CANDLE_BYTES):
         medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL, watch)

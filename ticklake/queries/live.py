@@ -8,7 +8,7 @@ from ticklake.sources.inputs import FEED_CLOSES, INSTRUMENTS, TICKS
 from ticklake.storage.lakehouse import Lakehouse
 from ticklake.streaming.live import activity, alerts, bursts, feed, monitor, sectors
 from ticklake.streaming.runner import CATCH_UP
-from ticklake.streaming.state import sized_for
+from ticklake.streaming.state import JOIN_BYTES, sized_for
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +62,12 @@ def stream_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lakehouse.scratch(spark)
     ticks, closes = TICKS.stream(spark, data_dir), FEED_CLOSES.stream(spark, data_dir)
-    instruments = INSTRUMENTS.read(spark, data_dir)
+    backlog, instruments = TICKS.read(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
     symbol_minute = ["symbol", floor_time("event_time", MINUTE)]
-    with sized_for(TICKS.read(spark, data_dir), symbol_minute, state_rows_per_row=3):
-        feed.start_feed_deviations(ticks, closes, instruments, lake, CATCH_UP).awaitTermination()
+    with sized_for(backlog, symbol_minute, JOIN_BYTES):
+        feed.start_feed_deviations(
+            ticks, closes, instruments, lake, CATCH_UP, busy_symbols=feed.busiest_symbols(backlog)
+        ).awaitTermination()
     return lake.read(feed.FEED_DEVIATIONS).drop("event_date")
 
 

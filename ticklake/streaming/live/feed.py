@@ -1,10 +1,12 @@
 """Trades that lie far from the outside price feed, found by joining the two streams."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.clock import MICROS, MINUTE, period_number
+from ticklake.functions.clock import MICROS, MINUTE, period_number, shift
 from ticklake.functions.prices import change, differs_by_more_than
 from ticklake.operators.instruments import usable_closes
 from ticklake.operators.ticks import timed_ticks, with_event_date
@@ -41,36 +43,53 @@ def start_feed_deviations(
     trigger_seconds: float | None = 10,
     hold: str = HOLD,
     percent: float = 2,
+    busy_symbols: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Append each pair of a tick and a feed close of its minute that differ by over `percent`.
 
     Either side waits for the other for `hold`. The join key includes the minute, so a tick meets
-    only the downloads of that minute, and a busy symbol's minute is salted over several tasks.
+    only the downloads of that minute. A symbol's minute is salted over several tasks, each of which
+    needs a copy of its closes; naming the `busy_symbols` spares all others that.
     """
-    tasks_per_key = salts(lake.spark, default=4)
-    listed = timed_ticks(ticks).select("tick_id", "symbol", "event_time", "ltp")
-    listed = listed.join(instruments.select("symbol", "feed_symbol"), "symbol")
-    trades = (
-        drop_copies(listed.withWatermark("event_time", hold), ["tick_id", "event_time"])
-        .withColumn("minute", period_number("event_time", MINUTE))
-        .withColumn("salt", F.pmod(F.hash("tick_id"), F.lit(tasks_per_key)))
+    tasks_per_key = F.lit(salts(lake.spark, default=4))
+    if busy_symbols is not None:
+        tasks_per_key = F.when(F.col("symbol").isin(list(busy_symbols)), tasks_per_key).otherwise(1)
+    salt = F.pmod(F.hash("tick_id", F.spark_partition_id()), tasks_per_key)
+    trades = timed_ticks(ticks).select("tick_id", "symbol", "event_time", "ltp", salt.alias("salt"))
+    matches = [
+        F.col("symbol") == F.col("bar_symbol"),
+        period_number("event_time", MINUTE) == F.col("bar_minute"),
+        F.col("salt") == F.col("bar_salt"),
+        F.expr("event_time >= bar_time AND event_time < bar_time + INTERVAL 1 MINUTE"),
+    ]
+    flagged = (
+        trades.withWatermark("event_time", hold)
+        .join(_bars(feed, instruments, hold, tasks_per_key), matches)
+        .where(differs_by_more_than(percent, "feed_close", "ltp"))
+        # A state may have one watermarked column, and this copy of the time is not one.
+        .withColumn("bar_time", shift("bar_time", 0))
+        .withColumn("deviation_pct", change("feed_close", "ltp"))
     )
+    # Repeated ticks are dropped only now, so that just the few flagged ones are remembered twice.
+    pairs = drop_copies(flagged, ["tick_id", "event_time", "bar_time", "fetched_at", "feed_close"])
+    return append_stream(with_event_date(pairs), lake, FEED_DEVIATIONS, trigger_seconds)
+
+
+def busiest_symbols(stored_ticks: DataFrame, count: int = 20) -> list[str]:
+    """The symbols with the most ticks, to name as `busy_symbols`."""
+    traffic = stored_ticks.groupBy("symbol").count()
+    return [row.symbol for row in traffic.orderBy(F.desc("count"), "symbol").take(count)]
+
+
+def _bars(feed: DataFrame, instruments: DataFrame, hold: str, tasks_per_key: Column) -> DataFrame:
+    """The distinct usable closes of listed symbols, once for each minute and salt to join on."""
     # A bar that does not start on the minute reaches into a second one.
     bar_end = F.timestamp_micros(F.unix_micros("bar_time") + MINUTE * MICROS - 1)
     minutes = F.sequence(period_number("bar_time", MINUTE), period_number(bar_end, MINUTE))
-    closes = (
+    return (
         drop_copies(usable_closes(feed).withWatermark("bar_time", hold), feed.columns)
-        .withColumnsRenamed({"feed_symbol": "bar_symbol", "close": "feed_close"})
+        .join(instruments.select("feed_symbol", "symbol"), "feed_symbol")
         .withColumn("bar_minute", F.explode(minutes))
-        .withColumn("bar_salt", F.explode(F.sequence(F.lit(0), F.lit(tasks_per_key - 1))))
-    )
-    matches = F.expr(
-        "feed_symbol = bar_symbol AND minute = bar_minute AND salt = bar_salt "
-        "AND event_time >= bar_time AND event_time < bar_time + INTERVAL 1 MINUTE"
-    )
-    flagged = (
-        trades.join(closes, matches)
-        .where(differs_by_more_than(percent, "feed_close", "ltp"))
-        .withColumn("deviation_pct", change("feed_close", "ltp"))
+        .withColumn("bar_salt", F.explode(F.sequence(F.lit(0), tasks_per_key - 1)))
+        .withColumnsRenamed({"symbol": "bar_symbol", "close": "feed_close"})
     )
-    return append_stream(with_event_date(flagged), lake, FEED_DEVIATIONS, trigger_seconds)

@@ -23,13 +23,21 @@ ROCKSDB_SETTINGS = {
 # The session setting for the number of tasks over which a stream spreads the rows of one key.
 SALTS_SETTING = "spark.ticklake.streamSalts"
 
-# About a gigabyte.
-HEAP_ROWS_PER_CORE = 4_000_000
+# How much heap a trade takes in the state of a de-duplication, of a join, and of the candles.
+DEDUP_BYTES = 250
+JOIN_BYTES = 400
+CANDLE_BYTES = 500
+
+# The share of the executors' memory for data that state on the heap may take.
+HEAP_SHARE = 0.75
 
 ROWS_PER_TASK = 500_000
 
 _ROWS_TO_JUDGE_SKEW_BY = 20_000
 
+# Salts are hashed to tasks, so it takes a few per task to fill them evenly.
+_SALTS_PER_TASK = 4
+
 
 def salts(spark: SparkSession, default: int = 1) -> int:
     """The value of `SALTS_SETTING`."""
@@ -45,7 +53,7 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sized_for(
-    backlog: DataFrame, keys: Sequence[Column | str] = (), state_rows_per_row: int = 1
+    backlog: DataFrame, keys: Sequence[Column | str] = (), bytes_per_row: int = DEDUP_BYTES
 ) -> AbstractContextManager:
     """The settings under which to start streams that take all of `backlog` in one batch.
 
@@ -54,17 +62,23 @@ def sized_for(
     of a state, so a small backlog gets few, and one with a hot value of `keys` gets salts.
     """
     spark, rows = backlog.sparkSession, backlog.count()
-    state_rows, cores = rows * state_rows_per_row, spark.sparkContext.defaultParallelism
-    tasks = min(shuffle_partitions(spark), max(cores, state_rows // ROWS_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(shuffle_partitions(spark), cores * (1 + rows // (cores * ROWS_PER_TASK)))
     hottest = _share_of_hottest_key(backlog, rows, keys) if keys and rows > ROWS_PER_TASK else 0
+    tasks_filled = hottest * tasks
     layout = {
         "spark.sql.shuffle.partitions": str(tasks),
-        SALTS_SETTING: str(max(1, math.ceil(2 * hottest * tasks))),
+        SALTS_SETTING: str(math.ceil(_SALTS_PER_TASK * tasks_filled) if tasks_filled > 1 else 1),
     }
-    fits_heap = state_rows <= HEAP_ROWS_PER_CORE * cores
+    fits_heap = rows * bytes_per_row <= HEAP_SHARE * _memory_for_data(spark)
     return settings(spark, layout if fits_heap else layout | ROCKSDB_SETTINGS)
 
 
+def _memory_for_data(spark: SparkSession) -> int:
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def _share_of_hottest_key(backlog: DataFrame, rows: int, keys: Sequence[Column | str]) -> float:
     """An estimate, which decides only how the work is spread."""
     drawn = backlog.sample(min(1.0, _ROWS_TO_JUDGE_SKEW_BY / rows), seed=0).groupBy(*keys).count()
