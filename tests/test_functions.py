@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import at, bronze_frame, message, payload, tick, tick_frame, values
+from ticklake.analytics.trading import average_prices
 from ticklake.functions import clock, prices
 from ticklake.functions.tick_json import encode_tick, field_types, parse_tick, skeleton
 from ticklake.operators.frames import small_frame
@@ -161,6 +162,11 @@ def test_a_move_of_exactly_the_limit_is_not_beyond_it(spark):
     assert (beyond(0), beyond(1)) == (0, 2000)
 
 
+def test_the_average_of_one_price_is_that_price(spark):
+    sent = [tick(n, n * 0.7, 0.07, symbol=str(n // 3), volume=3 + n) for n in range(300)]
+    assert set(values(average_prices(tick_frame(spark, sent)), "vwap", "twap")) == {(0.07, 0.07)}
+
+
 def test_days_and_windows_are_utc_and_include_only_their_start(spark):
     times = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), at(72_000 - 1e-6), at(72_000)]
     rows = small_frame(spark, ({"time": time} for time in times), schema(time=TIMESTAMP))

@@ -55,6 +55,15 @@ def test_a_restart_remembers_trades_and_open_candles_and_drops_late_ticks(lake,
     ]
 
 
+def test_silver_can_forget_untimed_trades_to_bound_its_state(lake, log):
+    for first in (0, 10):
+        send(log, tick(first, None), tick(first + 1, None), tick(first + 2, 100))
+        stream = medallion.start_silver(log, lake, CATCH_UP, forget_untimed=True)
+        stream.awaitTermination()
+        assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert values(lake.read(SILVER), "event_time") == [None, None, at(100)]
+
+
 def test_a_crash_before_the_commit_repeats_no_row(lake, log):
     send(log, tick(1, 0), tick(2, 120))
     medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL)

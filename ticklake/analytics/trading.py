@@ -18,6 +18,7 @@ from ticklake.functions.clock import (
 from ticklake.functions.prices import (
     BASIS_POINTS,
     change,
+    mean_in_range,
     mid_price,
     sum_where,
     traded_volume,
@@ -47,6 +48,8 @@ def average_prices(ticks: DataFrame) -> DataFrame:
     held = micros_between("previous_event_time", "event_time")
     sums = {
         "ticks": total(F.lit(1)),
+        "low": lowest("ltp"),
+        "high": highest("ltp"),
         "traded": total(traded_volume()),
         "price_by_volume": total(F.col("ltp") * traded_volume()),
         "held": total(held),
@@ -56,8 +59,8 @@ def average_prices(ticks: DataFrame) -> DataFrame:
         *SYMBOL_DAY,
         "ticks",
         F.coalesce("traded", F.lit(0)).alias("volume"),
-        F.try_divide("price_by_volume", "traded").alias("vwap"),
-        F.try_divide("price_by_time", "held").alias("twap"),
+        mean_in_range(F.try_divide("price_by_volume", "traded"), "low", "high").alias("vwap"),
+        mean_in_range(F.try_divide("price_by_time", "held"), "low", "high").alias("twap"),
     )
 
 
@@ -92,15 +95,13 @@ def day_so_far(ticks: DataFrame) -> DataFrame:
         "running_low": lowest("ltp"),
     }
     vwap = F.col("cum_value") / F.col("cum_volume")
-    # Rounding in the sums could put the average a hair outside the range.
-    vwap_in_range = F.greatest("running_low", F.least("running_high", vwap))
     return scan_clean_ticks(ticks, measures, prepare=_trades).select(
         "tick_id",
         "symbol",
         "event_time",
         "ltp",
         "cum_volume",
-        vwap_in_range.alias("running_vwap"),
+        mean_in_range(vwap, "running_low", "running_high").alias("running_vwap"),
         "running_high",
         "running_low",
     )

@@ -44,7 +44,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     log, lake = _paced_log(args, args.start), _lake(spark, args)
     triggers = medallion.CATCH_UP_ALL if args.catch_up else medallion.Triggers(*args.triggers)
     with settings(spark, _state_settings(args)):
-        medallion.run_medallion(log, lake, triggers, ProgressRecorder(lake))
+        medallion.run_medallion(log, lake, triggers, ProgressRecorder(lake), args.forget_untimed)
 
 
 def live(spark: SparkSession, args: Namespace) -> None:

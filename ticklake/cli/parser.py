@@ -39,6 +39,11 @@ def build_parser() -> ArgumentParser:
 
     command = add(commands.stream, _lake, _log, _pace)
     command.add_argument("--start", choices=[LATEST, EARLIEST], default=LATEST)
+    command.add_argument(
+        "--forget-untimed",
+        action="store_true",
+        help="do not remember trades without a time between batches; fixed by the first start",
+    )
     command.add_argument(
         "--triggers",
         type=float,

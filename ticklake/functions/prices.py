@@ -59,6 +59,11 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
 
 
+def mean_in_range(mean: Column, low: str, high: str) -> Column:
+    """A mean of prices, moved back between them if rounding in its sums put it a hair outside."""
+    return F.when(mean.isNotNull(), F.greatest(low, F.least(high, mean)))
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`, zero without any."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))

@@ -38,13 +38,16 @@ LIVE = Triggers()
 CATCH_UP_ALL = Triggers(CATCH_UP, CATCH_UP, CATCH_UP)
 
 
-def silver_stream(messages: DataFrame, lateness: str = SILVER_LATENESS) -> DataFrame:
+def silver_stream(
+    messages: DataFrame, lateness: str = SILVER_LATENESS, forget_untimed: bool = False
+) -> DataFrame:
     """Valid ticks, each trade once. A trade is remembered until it is `lateness` old.
 
-    A trade without a time never grows old, so the rare ones of that kind are remembered for good.
+    The rare trades without a time never grow old. `forget_untimed` keeps them from piling up, at
+    the price of storing one twice if it is sent again in a later batch.
     """
-    ticks = valid_ticks(decode_ticks(to_bronze(messages)))
-    return with_silver_columns(drop_copies(ticks.withWatermark("event_time", lateness), TICK_KEY))
+    ticks = valid_ticks(decode_ticks(to_bronze(messages))).withWatermark("event_time", lateness)
+    return with_silver_columns(drop_copies(ticks, TICK_KEY, forget_untimed))
 
 
 def gold_stream(messages: DataFrame, lateness: str = GOLD_LATENESS) -> DataFrame:
@@ -81,10 +84,14 @@ def start_bronze(
 
 
 def start_silver(
-    log: MessageLog, lake: Lakehouse, trigger_seconds: float | None = LIVE.silver
+    log: MessageLog,
+    lake: Lakehouse,
+    trigger_seconds: float | None = LIVE.silver,
+    forget_untimed: bool = False,
 ) -> StreamingQuery:
     """Append `silver_stream` to the silver table."""
-    return _start_layer(log, lake, SILVER, silver_stream, trigger_seconds)
+    cleaned = partial(silver_stream, forget_untimed=forget_untimed)
+    return _start_layer(log, lake, SILVER, cleaned, trigger_seconds)
 
 
 def start_gold(
@@ -95,11 +102,22 @@ def start_gold(
 
 
 def run_medallion(
-    log: MessageLog, lake: Lakehouse, triggers: Triggers = LIVE, watch: Watch | None = None
+    log: MessageLog,
+    lake: Lakehouse,
+    triggers: Triggers = LIVE,
+    watch: Watch | None = None,
+    forget_untimed: bool = False,
 ) -> None:
-    """Run the three layers until all have ended or one fails. See `run_together` for `watch`."""
-    starters = zip((start_bronze, start_silver, start_gold), triggers)
-    run_together((partial(start, log, lake, trigger) for start, trigger in starters), watch)
+    """Run the three layers until all have ended or one fails.
+
+    See `run_together` for `watch`, and `silver_stream` for `forget_untimed`.
+    """
+    starters = [
+        partial(start_bronze, log, lake, triggers.bronze),
+        partial(start_silver, log, lake, triggers.silver, forget_untimed),
+        partial(start_gold, log, lake, triggers.gold),
+    ]
+    run_together(starters, watch)
 
 
 def _start_layer(

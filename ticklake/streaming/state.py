@@ -33,7 +33,7 @@ HEAP_SHARE = 0.75
 
 ROWS_PER_TASK = 500_000
 
-_ROWS_TO_JUDGE_SKEW_BY = 20_000
+_SKEW_PROBE_ROWS = 20_000
 
 # Salts are hashed to tasks, so it takes a few per task to fill them evenly.
 _SALTS_PER_TASK = 4
@@ -44,12 +44,21 @@ def salts(spark: SparkSession, default: int = 1) -> int:
     return int(spark.conf.get(SALTS_SETTING, str(default)))
 
 
-def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`dropDuplicates`, which with more than one salt first thins out a flood in several tasks."""
+def drop_copies(stream: DataFrame, keys: Sequence[str], forget_untimed: bool = False) -> DataFrame:
+    """`dropDuplicates`, which with more than one salt first thins out a flood in several tasks.
+
+    No watermark passes a row without a time, so it is remembered for good. With `forget_untimed`
+    it is remembered only for its batch, and the state is strictly bounded.
+    """
+
+    def distinct(rows: DataFrame, *by: str) -> DataFrame:
+        drop = rows.dropDuplicatesWithinWatermark if forget_untimed else rows.dropDuplicates
+        return drop(list(by))
+
     if (count := salts(stream.sparkSession)) > 1:
         salted = stream.withColumn("_salt", F.spark_partition_id() % count)
-        stream = salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
-    return stream.dropDuplicates(list(keys))
+        stream = distinct(salted, *keys, "_salt").drop("_salt")
+    return distinct(stream, *keys)
 
 
 def sized_for(
@@ -81,5 +90,5 @@ def _memory_for_data(spark: SparkSession) -> int:
 
 def _share_of_hottest_key(backlog: DataFrame, rows: int, keys: Sequence[Column | str]) -> float:
     """An estimate, which decides only how the work is spread."""
-    drawn = backlog.sample(min(1.0, _ROWS_TO_JUDGE_SKEW_BY / rows), seed=0).groupBy(*keys).count()
+    drawn = backlog.sample(min(1.0, _SKEW_PROBE_ROWS / rows), seed=0).groupBy(*keys).count()
     return drawn.select((F.max("count") - 1) / F.sum("count")).first()[0]
