@@ -8,6 +8,7 @@ the neighbours of a node in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklake.functions.columns import evaluated_once
 from ticklake.storage.scratch import materialize
 
 
@@ -25,7 +26,9 @@ def _pointing_down(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    # Only a join that shuffles both sides itself lets adaptive execution split a hub's edges.
+    return least.withColumn("high", evaluated_once(F.col("high")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
