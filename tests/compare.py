@@ -7,18 +7,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ticklake.sources.inputs import INPUT_TABLES
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """The result of `sql` over those input tables that `data_dir` has."""
+    """The result of `sql` over the tables in `data_dir`."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            path = Path(table.path(data_dir))
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table.name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
