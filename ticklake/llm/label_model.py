@@ -65,20 +65,22 @@ class LabelModel:
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, steps: int = 50
+    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, steps: int = 200
 ) -> LabelModel:
     """Fit to distinct rows of `votes`, each seen `counts` times.
 
     `known` holds a row's true label, or NaN. A few known labels anchor the model, but none is
-    needed: it starts from the belief that a flag speaks for label 1.
+    needed: it starts from the belief that every flag is right. From a doubtful start it would put
+    the voters' agreement down to dependencies, and the label would lose its meaning.
     """
-    answers = np.stack([1 - votes, votes], axis=-1).reshape(len(votes), 2 * votes.shape[1])
-    beliefs = 1 - 0.5 ** votes.sum(1)
+    voters = votes.shape[1]
+    answers = np.stack([1 - votes, votes], axis=-1).reshape(len(votes), 2 * voters)
+    beliefs = votes.any(1).astype(float)
     for _ in range(steps):
         beliefs = np.where(np.isnan(known), beliefs, known)
         by_label = counts * (1 - beliefs), counts * beliefs
         pairs = np.stack([answers.T * texts @ answers for texts in by_label])
-        joint = pairs.reshape(2, -1, 2, votes.shape[1], 2).swapaxes(2, 3) + _PSEUDO_COUNT
+        joint = pairs.reshape(2, voters, 2, voters, 2).swapaxes(2, 3) + _PSEUDO_COUNT
         model = LabelModel(joint, _dependency_forest(joint))
         beliefs = model.posteriors(votes)
     return model
@@ -88,11 +90,13 @@ def _dependency_forest(joint: np.ndarray) -> np.ndarray:
     """The parents in the forest that gains most likelihood, by Prim's algorithm.
 
     A dependency has two parameters, and must pay for them by the Bayesian information criterion.
+    Voters that avoid each other count nothing twice, and are left independent.
     """
     totals = joint.sum((-2, -1), keepdims=True)
     if_independent = joint.sum(-1, keepdims=True) * joint.sum(-2, keepdims=True) / totals
     gains = (joint * np.log(joint / if_independent)).sum((0, -2, -1))
-    gains -= np.log(totals[:, 0, 0].sum())
+    flag_together = (joint - if_independent)[..., 1, 1].sum(0) > 0
+    gains = gains * flag_together - np.log(totals[:, 0, 0].sum())
 
     parents, best = np.arange(len(gains)), np.zeros(len(gains))
     waiting = np.ones(len(gains), bool)

@@ -42,6 +42,9 @@ _ANCHOR_EVERY = 4
 # A term gets a weight if its texts' mean label is this many standard errors above the usual one.
 _MIN_STANDARD_ERRORS = 4.0
 
+# These harmless texts join every sample, so that even an empty one gives a bias.
+_IMAGINED_EMPTY_TEXTS = 3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -67,7 +70,7 @@ def fit_toxicity_model(
     text: str = "text",
     label: str | None = "toxic",
     voters: Sequence[Voter] = ENGLISH_VOTERS,
-    penalty: float = 0.1,
+    penalty: float = 0.5,
     bound: SampleBound = SampleBound(),
 ) -> ToxicityModel:
     """Learn from all texts. `label` is 1 or 0 where it is known; anything else is unknown.
@@ -92,6 +95,8 @@ def fit_toxicity_model(
     )
     terms = _telling_terms(buckets, targets)
     weights, bias = fit_logistic(*_features(buckets, terms), targets, len(terms), penalty)
+    # The sample favours the rare class, which shifts the log odds of all texts alike.
+    bias += _log_odds(label_model.prior) - _log_odds(_smoothed_mean(targets))
     used = weights > 0
     return ToxicityModel(terms[used], weights[used], bias, panel.voters, label_model)
 
@@ -122,31 +127,37 @@ def fit_logistic(
     targets: np.ndarray,
     dimensions: int,
     penalty: float,
-    steps: int = 500,
+    max_passes: int = 200,
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for sparse rows and soft targets, by accelerated projected gradient steps.
+    """Weights and bias for sparse rows and soft targets, by Newton steps in one weight at a time.
 
-    No weight is negative, so harmless words cannot outvote abusive ones. Three imagined empty
-    texts of label 0 keep the bias defined for any sample.
+    No weight is negative, so harmless words cannot outvote abusive ones.
     """
-    imagined = 3
-    row_sums = columns.holding(values).sums() + 1
-
-    def pulled_back(per_row: np.ndarray) -> np.ndarray:
-        by_column = np.bincount(columns.values, values * columns.spread(per_row), dimensions)
-        return np.append(by_column, per_row.sum())
-
-    curvatures = (pulled_back(row_sums) + imagined) / 4
-    current = ahead = np.zeros(dimensions + 1)
-    for step in range(steps):
-        margins = columns.holding(ahead[columns.values] * values).sums() + ahead[-1]
-        gradient = pulled_back(sigmoid(margins) - targets)
-        gradient[:-1] += penalty
-        gradient[-1] += imagined * sigmoid(ahead[-1])
-        following = ahead - gradient / curvatures
-        following[:-1] = np.maximum(following[:-1], 0)
-        current, ahead = following, following + step / (step + 3) * (following - current)
-    return current[:-1], float(current[-1])
+    by_column = np.argsort(columns.values, kind="stable")
+    sizes = np.bincount(columns.values, minlength=dimensions)
+    rows = Ragged.of_sizes(columns.spread(np.arange(len(columns)))[by_column], sizes)
+    entries = rows.holding(values[by_column])
+    targets = np.append(targets, np.zeros(_IMAGINED_EMPTY_TEXTS))
+    weights, bias, margins = np.zeros(dimensions), 0.0, np.zeros(len(targets))
+
+    def newton_step(where: np.ndarray | slice, inputs: np.ndarray | float, price: float) -> float:
+        chances = sigmoid(margins[where])
+        slope = np.sum((chances - targets[where]) * inputs) + price
+        return -slope / max(np.sum(chances * (1 - chances) * inputs**2), abs(slope), 1e-12)
+
+    for _ in range(max_passes):
+        before = margins.copy()
+        margins += (step := newton_step(slice(None), 1.0, 0.0))
+        bias += step
+        pulls = rows.holding((targets - sigmoid(margins))[rows.values] * entries.values).sums()
+        movable = np.flatnonzero((weights > 0) | (pulls > penalty))
+        for column in movable[np.argsort(-pulls[movable], kind="stable")].tolist():
+            step = max(newton_step(rows[column], entries[column], penalty), -weights[column])
+            weights[column] += step
+            margins[rows[column]] += step * entries[column]
+        if np.abs(margins - before).max() < 1e-3:
+            break
+    return weights, float(bias)
 
 
 def _fit_to_ballots(judged: DataFrame, panel: Panel) -> LabelModel:
@@ -169,7 +180,7 @@ def _posterior(ballot: Column, panel: Panel, label_model: LabelModel) -> Column:
 def _telling_terms(buckets: Ragged, targets: np.ndarray) -> np.ndarray:
     """The terms that occur in toxic texts more often than chance explains."""
     present = buckets.where(~buckets.repeats())
-    usual = (targets.sum() + 1) / (len(targets) + 2)
+    usual = _smoothed_mean(targets)
     occurrences = pa.table({"term": present.values, "excess": present.spread(targets - usual)})
     by_term = occurrences.group_by("term").aggregate([("excess", "sum"), ("excess", "count")])
     error = np.sqrt(by_term["excess_count"].to_numpy() * usual * (1 - usual))
@@ -177,6 +188,14 @@ def _telling_terms(buckets: Ragged, targets: np.ndarray) -> np.ndarray:
     return np.sort(by_term["term"].to_numpy()[telling])
 
 
+def _smoothed_mean(targets: np.ndarray) -> float:
+    return (targets.sum() + 1) / (len(targets) + 2)
+
+
+def _log_odds(probability: float) -> float:
+    return float(np.log(probability / (1 - probability)))
+
+
 def _features(buckets: Ragged, terms: np.ndarray) -> tuple[Ragged, np.ndarray]:
     """Sparse rows over `terms`: the root of a term's count, damped a little in long texts."""
     places = pc.index_in(buckets.values, pa.array(terms)).fill_null(-1).to_numpy()

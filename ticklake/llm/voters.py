@@ -17,8 +17,8 @@ STEM_LENGTHS = (5, 7)
 # There can be 2**MAX_VOTERS different ballots, and the label model holds them all.
 MAX_VOTERS = 20
 
-# Mined terms are listed by how far their toxic share surely lies from the usual one towards 1.
-_GRADES = {"sure": (0.6, 1.0), "likely": (0.4, 0.6)}
+# A mined term's toxic share surely lies this far on the way from the usual share to 1.
+_MIN_LIFT = 0.4
 _STANDARD_ERRORS = 2.0
 
 
@@ -95,37 +95,52 @@ def mine_lexicons(labelled: DataFrame, max_terms: int = 10_000) -> list[Lexicon]
     """Lexicons of the words and stems that mark the `text` of rows with `label` 1.
 
     They stand in for hand-written lists in languages that have none. Terms are counted over all
-    rows, and the `max_terms` surest are listed.
+    rows, and the `max_terms` surest are considered. The ordinary words of a much-copied toxic text
+    look sure too, so a term is judged by the texts in which no surer one backs it. It is *leading*
+    if it is mostly right there, dropped if not, and merely *accompanying* if there are none.
     """
     usual = labelled.agg(F.avg("label")).first()[0]
     if usual in (None, 0, 1):
         return []
+    stems = (None, *STEM_LENGTHS)
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    terms = F.array(*(_terms(F.col("words"), stem) for stem in (None, *STEM_LENGTHS)))
-    sure_share = _wilson_lower_bound(F.sum("label"), F.count("*"))
-    surest = (
-        labelled.select("label", F.array_remove(words, "").alias("words"))
-        .select("label", F.posexplode(terms).alias("kind", "terms"))
-        .select("label", "kind", F.explode("terms").alias("term"))
-        .groupBy("kind", "term")
-        .agg(((sure_share - usual) / (1 - usual)).alias("lift"))
-        .where(F.col("lift") > min(low for low, _ in _GRADES.values()))
-        .orderBy(F.desc("lift"), "kind", "term")
-        .limit(max_terms)
-        .collect()
+    terms = F.array(*(_terms(F.col("words"), stem) for stem in stems))
+    by_kind = labelled.select("label", F.array_remove(words, "").alias("words")).select(
+        "label", F.posexplode(terms).alias("kind", "terms")
     )
+    surest = _surest_terms(by_kind, usual).limit(max_terms).collect()
+    ranked = [[row.term for row in surest if row.kind == kind] for kind in range(len(stems))]
+    verdicts = {(kind, term): right for kind, term, right in _record(by_kind, ranked).collect()}
     lexicons = (
         Lexicon(
-            f"{grade} mined {f'stems of {stem}' if stem else 'words'}",
-            [row.term for row in surest if row.kind == kind and low < row.lift <= high],
+            f"{role} {f'stems of {stem}' if stem else 'words'}",
+            [term for term in ranked[kind] if verdicts.get((kind, term)) is verdict],
             stem,
         )
-        for kind, stem in enumerate((None, *STEM_LENGTHS))
-        for grade, (low, high) in _GRADES.items()
+        for kind, stem in enumerate(stems)
+        for role, verdict in (("leading", True), ("accompanying", None))
     )
     return [lexicon for lexicon in lexicons if lexicon.words]
 
 
+def _surest_terms(by_kind: DataFrame, usual: float) -> DataFrame:
+    sure_share = _wilson_lower_bound(F.sum("label"), F.count("*"))
+    return (
+        by_kind.select("label", "kind", F.explode("terms").alias("term"))
+        .groupBy("kind", "term")
+        .agg(((sure_share - usual) / (1 - usual)).alias("lift"))
+        .where(F.col("lift") > _MIN_LIFT)
+        .orderBy(F.desc("lift"), "kind", "term")
+    )
+
+
+def _record(by_kind: DataFrame, ranked: list[list[str]]) -> DataFrame:
+    """For each term that is the surest of some texts, whether most of those are toxic."""
+    lists = F.array(*(F.split(F.lit(" ".join(terms)), " ") for terms in ranked))
+    surest = F.get(F.array_intersect(lists[F.col("kind")], "terms"), 0)
+    return by_kind.groupBy("kind", surest).agg(F.avg("label") > 0.5)
+
+
 def _terms(words: Column, stem: int | None) -> Column:
     if stem is None:
         return words
