@@ -165,9 +165,9 @@ def candles_with_anomalies() -> list[dict]:
 
 
 def test_planted_anomalies_rank_first_and_are_explained(spark, candles_with_anomalies):
-    ranked = anomalies.unusual_minutes(candle_frame(spark, candles_with_anomalies), per_symbol=3)
-    assert values(ranked, "symbol", "unusual") == [("AAA", True)] * 3 + [("ZERO", False)] * 3
-    assert values(ranked.where("unusual"), "window_start", "main_feature") == [
+    ranked = anomalies.unusual_minutes(candle_frame(spark, candles_with_anomalies))
+    assert values(ranked, "symbol", "place") == [("AAA", 1), ("AAA", 2), ("AAA", 3)]
+    assert values(ranked, "window_start", "main_feature") == [
         (at(60 * 50), "volume"),
         (at(60 * 150), "range"),
         (at(60 * 250), "spread"),
@@ -190,6 +190,16 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, candles_with_anomalies)
     assert scores == pytest.approx(distances(points[distances(points) <= anomalies.UNUSUAL_SCORE]))
 
 
-def test_every_ranked_minute_has_a_finite_score(spark, market):
-    scores = values(estimates.candle_anomaly_model(spark, market), "score")
-    assert scores and np.isfinite(scores).all()
+def test_every_candle_is_scored_and_every_unusual_one_is_ranked(spark, market):
+    stored = CANDLES.read(spark, market)
+    scores = values(anomalies.score_candles(stored), "score")
+    assert len(scores) == stored.distinct().count() and np.isfinite(scores).all()
+    unusual = [score for score in scores if score > anomalies.UNUSUAL_SCORE]
+    ranked = values(estimates.candle_anomaly_model(spark, market), "score")
+    assert ranked and ranked == pytest.approx(unusual)
+
+
+def test_clusters_that_have_not_settled_say_so(spark, odd_market, monkeypatch, caplog):
+    monkeypatch.setattr(day_clusters, "_MAX_PASSES", 1)
+    estimates.trading_day_clusters(spark, odd_market)
+    assert "have not settled" in caplog.text

@@ -68,7 +68,8 @@ def pair_correlations(
         )
 
     schema = "symbol_a string, symbol_b string, common_hours long, correlation double"
-    return _map_tiles(candles, pairs, schema, min_hours, block_symbols)
+    histories = materialize(return_histories(candles))
+    return _map_tiles(histories, pairs, schema, min_hours, block_symbols)
 
 
 def correlated_groups(
@@ -95,10 +96,13 @@ def correlated_groups(
         )
 
     schema = "symbol string, local_root string, links long"
-    local = materialize(_map_tiles(candles, local_groups, schema, min_hours, block_symbols))
+    histories = materialize(return_histories(candles))
+    local = materialize(_map_tiles(histories, local_groups, schema, min_hours, block_symbols))
     roots = connected_components(local, "symbol", "local_root").toDF("symbol", "root")
     members = (
-        local.groupBy("symbol")
+        local.select("symbol", "links")
+        .union(histories.select("symbol", F.lit(0)))
+        .groupBy("symbol")
         .agg(F.sum("links").alias("links"))
         .join(roots, "symbol", "left")
         .withColumn("group_id", F.coalesce("root", "symbol"))
@@ -120,13 +124,14 @@ def history_matrix(histories: pd.DataFrame, hours: np.ndarray, missing: float) -
 
 
 def _map_tiles(
-    candles: DataFrame,
+    histories: DataFrame,
     report: Callable[[_Tile], pd.DataFrame],
     schema: str,
     min_hours: int,
     block_symbols: int,
 ) -> DataFrame:
-    histories = materialize(return_histories(candles))
+    """A symbol with too few hours is in no pair, and so stays out of the tiles."""
+    histories = histories.where(F.size("hours") >= min_hours)
     span = F.max(F.element_at("hours", -1)) - F.min(F.element_at("hours", 1)) + 1
     symbols, hours = histories.select(F.count("*"), F.coalesce(span, F.lit(1))).first()
     block_symbols = max(1, min(block_symbols, _BLOCK_CELLS // hours))
@@ -168,8 +173,10 @@ def _correlate(histories: pd.DataFrame, min_hours: int) -> _Tile:
 
     correlation = np.full(len(count), np.nan)
     correlation[sound] = together[sound] / np.sqrt(spread_a[sound] * spread_b[sound])
-    for pair in np.flatnonzero(~sound & (squares_a > 0) & (squares_b > 0)):
-        correlation[pair] = _careful_correlation(returns[a[pair]], returns[b[pair]])
+    doubtful = np.flatnonzero(~sound & (squares_a > 0) & (squares_b > 0))
+    for start in range(0, len(doubtful), len(returns)):
+        pairs = doubtful[start : start + len(returns)]
+        correlation[pairs] = _careful_correlations(returns[a[pairs]], returns[b[pairs]])
     return _Tile(
         histories["symbol"].to_numpy(),
         np.minimum(a, b),
@@ -179,11 +186,14 @@ def _correlate(histories: pd.DataFrame, min_hours: int) -> _Tile:
     )
 
 
-def _careful_correlation(first: np.ndarray, second: np.ndarray) -> float:
-    both = np.stack([first, second])[:, ~np.isnan(first + second)]
-    if (np.ptp(both, axis=1) <= FLOAT_NOISE * np.abs(both).max(axis=1)).any():
-        return np.nan
-    return np.corrcoef(both)[0, 1]
+def _careful_correlations(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """Row by row, from values that are centred first. NaN where either row is constant."""
+    both = np.where(np.isnan(firsts + seconds), np.nan, [firsts, seconds])
+    highest, lowest = np.nanmax(both, axis=2), np.nanmin(both, axis=2)
+    vary = (highest - lowest > FLOAT_NOISE * np.maximum(highest, -lowest)).all(axis=0)
+    centred = np.nan_to_num(both - np.nanmean(both, axis=2, keepdims=True))
+    spreads = np.where(vary, np.linalg.norm(centred, axis=2).prod(axis=0), np.nan)
+    return centred.prod(axis=0).sum(axis=1) / spreads
 
 
 def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -127,6 +127,7 @@ def tail_losses(candles: DataFrame, percent: float = 1, min_minutes: int = 100)
     """Each symbol's historical value at risk and expected shortfall over one minute, in percent.
 
     Among its worst `percent` of minutes, the first is the mildest loss and the second their mean.
+    A symbol with fewer than `min_minutes` is listed too, but lacks `enough_history`.
     """
     histogram = mean_returns(candles, MINUTE, scale=100.0).groupBy("symbol", "value").count()
     return (
@@ -138,5 +139,5 @@ def tail_losses(candles: DataFrame, percent: float = 1, min_minutes: int = 100)
             (0 - mean_of_lowest("value", "count", percent)).alias("expected_shortfall_pct"),
             (0 - F.min("value")).alias("worst_loss_pct"),
         )
-        .where(F.col("minutes") >= min_minutes)
+        .withColumn("enough_history", F.col("minutes") >= min_minutes)
     )

@@ -23,22 +23,22 @@ UNUSUAL_SCORE = 4.3
 _MIN_VARIANCE = 1e-2
 
 
-def unusual_minutes(candles: DataFrame, per_symbol: int = 20, min_candles: int = 30) -> DataFrame:
-    """The highest-scoring candles of every symbol that has `min_candles` to learn from."""
+def unusual_minutes(candles: DataFrame) -> DataFrame:
+    """Every unusual candle with its `place` among those of its symbol, the highest score first."""
     ranking = Window.partitionBy("symbol").orderBy(
         F.desc("score"), "window_start", "exchange", "sector"
     )
-    return (
-        score_candles(candles, min_candles)
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= per_symbol)
-    )
+    unusual = score_candles(candles).where("unusual").drop("unusual")
+    return unusual.withColumn("place", F.row_number().over(ranking))
+
 
+def score_candles(candles: DataFrame) -> DataFrame:
+    """Every distinct candle's `score`, whether that is `unusual`, and its `main_feature`.
 
-def score_candles(candles: DataFrame, min_candles: int = 30) -> DataFrame:
-    """Every distinct candle's `score`, whether that is `unusual`, and its `main_feature`."""
+    Among fewer than twenty candles, none can lie far enough from their mean to be unusual.
+    """
     days = series_days(candles.withColumns(_features()), *FEATURES).select("series.*", "minutes")
-    rough = _fit(_unpacked(days)).where(F.col("candles") >= min_candles)
+    rough = _fit(_unpacked(days))
     model = _fit(_unpacked(days.join(rough, "symbol")).where(_score() <= UNUSUAL_SCORE))
     shares = (
         F.struct(share.alias("share"), F.lit(name).alias("name"))
@@ -74,12 +74,11 @@ def _features() -> dict[str, Column]:
 def _fit(points: DataFrame) -> DataFrame:
     covariances = (F.covar_pop(*sorted((a, b))) for a in FEATURES for b in FEATURES)
     moments = points.groupBy("symbol").agg(
-        F.count("*").alias("candles"),
         F.array(*map(F.avg, FEATURES)).alias("mean"),
         F.array(*covariances).alias("covariance"),
     )
     precision = F.pandas_udf(_inverse, "array<double>")("covariance")
-    return moments.select("symbol", "candles", "mean", precision.alias("precision"))
+    return moments.select("symbol", "mean", precision.alias("precision"))
 
 
 def _inverse(covariances: pd.Series) -> pd.Series:

@@ -5,6 +5,8 @@ result is then never worse than that plain grouping, does not depend on the part
 keeps its numbering from quiet to busy between runs.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from ticklake.operators.running import Over, running, total
 from ticklake.operators.series import series_candles
 from ticklake.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ["log_ticks", "range_pct", "spread_bps"]
 
 _SCALED = [f"scaled_{name}" for name in FEATURES]
@@ -41,7 +45,10 @@ def day_features(candles: DataFrame) -> DataFrame:
 
 
 def cluster_days(candles: DataFrame, clusters: int = 4) -> DataFrame:
-    """`day_features` with the `cluster_id` that k-means gives them after standard scaling."""
+    """`day_features` with the `cluster_id` that k-means gives them after standard scaling.
+
+    If the search does not settle, it logs a warning and returns the clusters of its last pass.
+    """
     days = _standardized(materialize(day_features(candles)))
     centres, _ = _means(_equal_groups(days, clusters), F.col("group"))
     members = F.lit(None)
@@ -51,6 +58,9 @@ def cluster_days(candles: DataFrame, clusters: int = 4) -> DataFrame:
         if not _reseed(days, centres, clusters) and moved <= _SETTLED_SHARE:
             break
         members = nearest
+    else:
+        if centres:
+            log.warning("The clusters have not settled in %d passes.", _MAX_PASSES)
     return days.select("symbol", "event_date", *FEATURES, members.cast("int").alias("cluster_id"))
 
 

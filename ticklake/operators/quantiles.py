@@ -5,20 +5,30 @@ histogram of the values is ranked with a distributed running count instead, and
 aggregation picks the values at the wanted ranks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.prices import weighted_mean
-from ticklake.operators.running import Over, running, total
+from ticklake.operators.running import Measure, Over, running, total
 from ticklake.storage.scratch import materialize
 
 
-def ranked(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
-    """Prepare for `quantile` a histogram with one row per group and `value`, and its `count`."""
-    ranks = {"_rank": total(count), "_of": total(count, Over.ALL_ROWS)}
-    return running(materialize(histogram), keys, [value], ranks)
+def ranked(
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str | Sequence[str],
+    count: str,
+    also: Mapping[str, Measure] | None = None,
+) -> DataFrame:
+    """Prepare for `quantile` a histogram with one row per group and `value`, and its `count`.
+
+    Adds `_rank`, the count up to each value, `_of`, that of its group, and any measures in `also`.
+    """
+    ranks = {"_rank": total(count), "_of": total(count, Over.ALL_ROWS), **(also or {})}
+    order = [value] if isinstance(value, str) else value
+    return running(materialize(histogram), keys, order, ranks)
 
 
 def quantile(value: str, fraction: float) -> Column:

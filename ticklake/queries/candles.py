@@ -5,7 +5,7 @@ A series is the candles of one symbol, exchange and sector. A repeated candle co
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.analytics import correlation, indicators, market
+from ticklake.analytics import backtest, correlation, indicators, market
 from ticklake.operators.candles import fill_gaps, roll_up
 from ticklake.sources.inputs import CANDLES
 
@@ -39,7 +39,10 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's value at risk and expected shortfall, from its worst percent of minutes."""
+    """Each symbol's value at risk and expected shortfall, from its worst percent of minutes.
+
+    `enough_history` is false for a symbol with under a hundred, whose worst minute stands for all.
+    """
     return market.tail_losses(CANDLES.read(spark, data_dir))
 
 
@@ -53,6 +56,14 @@ def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.ema_macd_rsi(CANDLES.read(spark, data_dir))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding one share while the fast mean is above the slow one would have earned.
+
+    One row per series and setting. Trades follow the signal by one candle and pay half the spread.
+    """
+    return backtest.crossover_results(CANDLES.read(spark, data_dir))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five biggest gainers and losers."""
     return market.movers(CANDLES.read(spark, data_dir))

@@ -189,9 +189,8 @@ worst AS (
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY loss DESC) <= ceil(minutes / 100)
 )
 SELECT symbol, minutes, min(loss) AS value_at_risk_pct, avg(loss) AS expected_shortfall_pct,
-    max(loss) AS worst_loss_pct
+    max(loss) AS worst_loss_pct, minutes >= 100 AS enough_history
 FROM worst
-WHERE minutes >= 100
 GROUP BY ALL
 """
 
@@ -222,3 +221,26 @@ SELECT * EXCLUDE (price, day_close),
     (day_close - price) / price * if(price > range_high, 100, -100) AS follow_through_pct
 FROM days
 """
+
+CROSSOVER_RESULTS = f"""
+WITH {SERIES_CANDLES},
+signals AS (
+    SELECT *, row_number() OVER history >= slow
+        AND slow * sum(close::DECIMAL(30, 12)) OVER (history ROWS fast - 1 PRECEDING)
+            > fast * sum(close::DECIMAL(30, 12)) OVER (history ROWS slow - 1 PRECEDING) AS signal
+    FROM series, (VALUES (5, 20), (15, 60), (50, 200)) settings(fast, slow)
+    WINDOW history AS (PARTITION BY symbol, exchange, sector, fast ORDER BY window_start)
+),
+positions AS (
+    SELECT *, lag(signal, 1, false) OVER history AS held, lag(signal, 2, false) OVER history AS had,
+        held AND lead(window_start) OVER history IS NULL AS left_over
+    FROM signals
+    WINDOW history AS (PARTITION BY symbol, exchange, sector, fast ORDER BY window_start)
+)
+SELECT symbol, exchange, sector, fast, slow, count(*) FILTER (held AND NOT had) AS round_trips,
+    sum(if(left_over, close, 0) + if(held = had, 0, if(had, open, -open))) AS gross_profit,
+    sum((left_over::INT + (held <> had)::INT) * avg_spread / 2) AS costs,
+    gross_profit - costs AS net_profit
+FROM positions
+GROUP BY symbol, exchange, sector, fast, slow
+"""

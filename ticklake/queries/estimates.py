@@ -57,5 +57,5 @@ def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's twenty most unusual minutes, with the feature that makes them so."""
+    """Every unusual minute, ranked within its symbol, with the feature that makes it so."""
     return anomalies.unusual_minutes(CANDLES.read(spark, data_dir))

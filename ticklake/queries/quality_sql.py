@@ -231,3 +231,41 @@ shards AS (
 )
 SELECT *, messages / avg(messages) OVER (PARTITION BY data_date) AS load_factor FROM shards
 """
+
+COLUMN_PROFILES = """
+WITH cells AS (
+    SELECT received_at::DATE AS data_date,
+        unnest(['symbol', 'exchange', 'sector', 'side', 'ltp', 'bid', 'ask', 'volume']) AS name,
+        unnest([symbol, exchange, sector, side, (ltp + 0)::TEXT, (bid + 0)::TEXT, (ask + 0)::TEXT,
+            volume::TEXT]) AS value,
+        unnest([NULL, NULL, NULL, NULL, ltp, bid, ask, volume::DOUBLE]) AS number
+    FROM (SELECT DISTINCT * FROM market_ticks)
+),
+profiles AS (
+    SELECT data_date, name, count(*) AS row_count, count(*) - count(value) AS null_rows,
+        count(DISTINCT value) AS distinct_values, min(number) AS min_value,
+        median(number) AS median_value, max(number) AS max_value,
+        lag(data_date) OVER (PARTITION BY name ORDER BY data_date) AS day_before
+    FROM cells GROUP BY data_date, name
+),
+counts AS (
+    SELECT p.data_date, p.name, value, number, count(*) FILTER (c.data_date = p.data_date) AS now,
+        count(*) FILTER (c.data_date = day_before) AS before
+    FROM profiles p JOIN cells c ON c.name = p.name AND c.data_date IN (p.data_date, day_before)
+    WHERE value IS NOT NULL
+    GROUP BY ALL
+),
+gaps AS (
+    SELECT *, sum(gap) OVER (PARTITION BY data_date, name ORDER BY number) AS gap_so_far
+    FROM (
+        SELECT *, now / nullif(sum(now) OVER day, 0) - before / nullif(sum(before) OVER day, 0) gap
+        FROM counts WINDOW day AS (PARTITION BY data_date, name)
+    )
+),
+shifts AS (
+    SELECT data_date, name, if(count(number) > 0, max(abs(gap_so_far)), sum(abs(gap)) / 2) AS shift
+    FROM gaps GROUP BY ALL
+)
+SELECT * EXCLUDE (day_before) RENAME (name AS column_name)
+FROM profiles LEFT JOIN shifts USING (data_date, name)
+"""
