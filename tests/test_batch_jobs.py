@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -24,7 +25,7 @@ from ticklake.operators.candles import build_candles
 from ticklake.operators.frames import small_frame
 from ticklake.operators.marts import symbol_daily
 from ticklake.operators.ticks import clean_ticks, with_silver_columns
-from ticklake.plans import backfill
+from ticklake.plans import backfill, dimensions
 from ticklake.plans.batch import FAILED, OK, SKIPPED, Step, run_batch
 from ticklake.plans.dimensions import find_starting_prices
 from ticklake.plans.marts import DAILY_MART, MARTS, refresh_daily_mart
@@ -41,7 +42,7 @@ def run_on(lake: Lakehouse, ticks: list[dict], candles: list[dict], **options) -
     }
     for layer, rows in layers.items():
         rows.write.parquet(lake.path(layer), mode="overwrite", partitionBy=layer.partition_by)
-    return run_batch(lake, F.lit(at(60)), settle_seconds=3600, **options)
+    return run_batch(lake, F.lit(at(60)), **options)
 
 
 def day_closes(lake: Lakehouse) -> list[float]:
@@ -111,6 +112,13 @@ def test_repaired_candles_equal_those_of_all_ticks_however_often_repaired(spark,
         assert_same_rows(backfill.repair_candles(lake, ticks).drop("late_ticks").toArrow(), whole)
 
 
+def test_a_repair_on_grown_input_equals_a_full_rebuild(spark, lake, odd_market):
+    ticks = TICKS.read(spark, odd_market)
+    backfill.repair_candles(lake, ticks.where("tick_id % 3 = 0"))
+    whole = build_candles(clean_ticks(ticks)).select(*CANDLE.names).toArrow()
+    assert_same_rows(backfill.repair_candles(lake, ticks).drop("late_ticks").toArrow(), whole)
+
+
 def test_candles_of_widths_without_a_common_grid_are_each_right(spark, lake, odd_market):
     ticks = TICKS.read(spark, odd_market)
     stored = backfill.backfill_candles(lake, ticks, widths=[14, 21])
@@ -157,3 +165,10 @@ def test_static_prices_stand_in_for_a_feed_that_is_off_missing_or_damaged(spark,
     static = [("AAA", 50.0, "fallback"), ("BBB", 50.0, "fallback")]
     for feed in (None, tmp_path / "missing", tmp_path / "damaged"):
         assert starting_prices(spark, feed) == static
+
+
+def test_a_failure_that_is_not_the_feeds_is_not_hidden(spark, tmp_path, monkeypatch):
+    write_table(tmp_path / "feed", [feed_close(0, 7.0)], FEED_CLOSE)
+    monkeypatch.setattr(dimensions, "materialize", lambda rows: rows.write.parquet(str(tmp_path)))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        starting_prices(spark, tmp_path / "feed")

@@ -1,12 +1,14 @@
 """The command line, from publishing ticks to asking the marts."""
 
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 
 from tests.rows import DAY, at, feed_close, instrument, tick, values, write_table
 from ticklake import cli
 from ticklake.sources import inputs
+from ticklake.sources.message_log import FolderLog
 from ticklake.streaming.live.alerts import PRICE_ALERTS
 
 NOW = at(200).isoformat()
@@ -29,7 +31,7 @@ def data(tmp_path) -> Path:
 @pytest.fixture
 def run(spark, monkeypatch):
     """Run a command line in the session of the tests."""
-    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     return lambda *words: cli.main([str(word) for word in words])
 
 
@@ -56,7 +58,7 @@ def test_published_ticks_reach_the_marts_and_the_board(run, result_of, data, lak
     assert run("publish", *log, "--ticks", inputs.TICKS.path(data)) == 0
     assert run("stream", *in_lake, *log, "--start", "earliest", "--catch-up") == 0
     assert run("batch", *in_lake, "--now", at(DAY).isoformat()) == 1
-    assert run("batch", *in_lake, "--now", NOW, "--settle-seconds", 0) == 0
+    assert run("batch", *in_lake, "--now", NOW) == 0
 
     check = ["checkpoint", *in_lake, "--instruments", inputs.INSTRUMENTS.path(data)]
     assert (run(*check, "--now", NOW), run(*check)) == (0, 2)
@@ -66,8 +68,10 @@ def test_published_ticks_reach_the_marts_and_the_board(run, result_of, data, lak
     assert result_of("value", "board", "closes", *board, "--symbols", "AAA") == [102.0]
     assert result_of("sector_turnover", "board", "sectors", *board) == [2920.0]
 
-    for command in (["refresh", "--now", NOW], ["replay"], ["compact"], ["superseded"]):
-        assert run(*command, *in_lake) == 0
+    for command in (f"refresh --now {NOW}", "replay", "recover", "compact", "superseded"):
+        assert run(*command.split(), *in_lake) == 0
+    assert run("republish", *in_lake, "--log-folder", data / "new log", "--shards", 2) == 0
+    assert values(FolderLog(str(data / "new log")).read(lake.spark), "msg_offset") == [0, 1, 2, 3]
     statement = f"SELECT * FROM {lake.analytics_schema}.mart_symbol_daily"
     assert result_of("day_low day_close", "sql", *in_lake, statement) == [(90.0, 102.0)]
 
@@ -92,7 +96,7 @@ def test_live_jobs_can_read_the_message_log(run, data, lake, in_lake):
     log = ["--log-folder", data / "log"]
     assert run("publish", *log, "--ticks", inputs.TICKS.path(data)) == 0
     assert run("live", "alerts", *in_lake, *log, "--data", data, "--catch-up") == 0
-    alerts = values(lake.versioned(PRICE_ALERTS).read(), "event_time", "direction")
+    alerts = values(lake.read(PRICE_ALERTS), "event_time", "direction")
     assert alerts == [(at(10), "down"), (at(30), "up"), (at(180), "down")]
 
 
@@ -103,3 +107,17 @@ def test_seed_prices_can_do_without_the_feed(result_of, data):
 
 def test_a_ready_made_query_runs_by_name(result_of, data):
     assert result_of("ticks vwap", "query", "daily_vwap_twap", "--data", data) == [(4, 98.0)]
+
+
+def test_a_table_format_brings_its_session_settings(monkeypatch):
+    monkeypatch.setattr(cli, "build_session", build := MagicMock(side_effect=InterruptedError))
+    for table_format in ("parquet", "delta"):
+        with pytest.raises(InterruptedError):
+            cli.main(["register", "--root", "anywhere", "--format", table_format])
+    assert [call.args[1] for call in build.call_args_list] == [
+        {},
+        {
+            "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+            "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+        },
+    ]

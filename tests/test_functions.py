@@ -66,6 +66,7 @@ def test_anything_but_one_json_object_is_unreadable(spark):
     # Deliberately damaged payloads, made up for the test.
     texts = [None, "", " ", "null", "7", '"text"', "[]", f"[{whole}]", whole[:-1], whole[:40]]
     texts += [f"{whole} x", whole * 2, f"{whole},{whole}", f"{whole}]}}", whole.replace('"', "'")]
+    texts += [f'{whole}],"ended":true}}', f'{whole}],"x":[1', f'{whole}],"body":[{whole}']
     assert parsed(spark, texts) == [None] * len(texts)
 
 

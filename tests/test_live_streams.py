@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +10,14 @@ from pyspark.errors import StreamingQueryException
 from tests.rows import DAY, at, feed_close, instrument_frame, tick, values
 from tests.streams import Inbox, forget_last_commit
 from ticklake.schemas import FEED_CLOSE, RECEIVED_TICK
+from ticklake.session import settings
+from ticklake.storage.compaction import compact_layers
+from ticklake.storage.layers import register_layers
 from ticklake.storage.versioned import VersionedTable
 from ticklake.streaming.live import activity, alerts, bursts, feed, monitor, quotes, sectors
-from ticklake.streaming.runner import CATCH_UP
+from ticklake.streaming.progress import PROGRESS, ProgressRecorder, keeping_up
+from ticklake.streaming.runner import CATCH_UP, run_together
+from ticklake.streaming.state import SALTS_SETTING
 
 
 @pytest.fixture
@@ -86,6 +92,16 @@ def test_ticks_and_feed_closes_wait_for_each_other_across_a_restart(spark, lake,
     assert flagged == [(1, at(0)), (3, at(60)), (4, at(60))]
 
 
+def test_the_feed_join_keeps_its_layout_when_restarted_with_another(spark, lake, ticks, tmp_path):
+    closes, listed = Inbox(spark, tmp_path / "feed", FEED_CLOSE), instrument_frame(spark, "AAA")
+    waiting = [tick(number, number, 110.0) for number in range(40)]
+    for tasks, new_ticks, new_closes in (("5", waiting, []), ("1", [], [feed_close(0, 100.0)])):
+        both = ticks.after(*new_ticks), closes.after(*new_closes)
+        with settings(spark, {SALTS_SETTING: tasks, "spark.sql.shuffle.partitions": tasks}):
+            feed.start_feed_deviations(*both, listed, lake, CATCH_UP).awaitTermination()
+    assert values(lake.read(feed.FEED_DEVIATIONS), "tick_id") == list(range(40))
+
+
 def test_unmatched_rows_are_held_no_longer_than_asked(spark, lake, ticks, tmp_path):
     closes = Inbox(spark, tmp_path / "feed", FEED_CLOSE)
     old = (tick(number, number) for number in range(50))
@@ -129,6 +145,21 @@ def test_price_levels_survive_restarts_and_slicing(lake, ticks, tiny_slices):
     overlapping = ticks.after(*sent[1500:], tick(9999, DAY, 5.0))
     alerts.start_price_alerts(overlapping, lake, CATCH_UP).awaitTermination()
 
-    raised = lake.versioned(alerts.PRICE_ALERTS).read()
+    raised = lake.read(alerts.PRICE_ALERTS)
     assert len(expected) > 50
     assert values(raised, "tick_id", "previous_level", "direction") == expected
+
+
+def test_alerts_miss_no_trade_between_batches_and_count_the_late_ones(spark, lake, ticks):
+    same_instant, resent, within_limit = tick(2, 60, 105.0), tick(3, 60), tick(4, 31, 110.0)
+    deliveries = [[tick(1, 60)], [same_instant, resent], [within_limit, tick(5, 30, 1.0)]]
+    recorder = ProgressRecorder(lake)
+    for delivery in deliveries:
+        start = partial(alerts.start_price_alerts, ticks.after(*delivery), lake, CATCH_UP)
+        run_together([start], recorder)
+
+    (name,) = register_layers(lake, [alerts.PRICE_ALERTS])
+    compact_layers(lake, [alerts.PRICE_ALERTS])
+    assert values(spark.table(name), "tick_id", "previous_level") == [(2, 100.0), (4, 105.0)]
+    assert len(spark.table(name).inputFiles()) == 1
+    assert values(keeping_up(lake.read(PROGRESS)), "input_rows", "late_rows") == [(5, 1)]

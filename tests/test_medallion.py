@@ -1,6 +1,8 @@
 """The ingestion streams across deliveries, stops, restarts and failures."""
 
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -8,18 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.rows import at, deliver, message, messages, tick, tick_frame, values
+from tests.rows import at, bronze_frame, deliver, message, messages, tick, tick_frame, values
 from tests.streams import forget_last_commit
 from ticklake.operators.frames import small_frame
 from ticklake.operators.messages import to_messages
+from ticklake.plans.batch import OK, run_batch
 from ticklake.plans.marts import build_models
 from ticklake.schemas import MESSAGE
+from ticklake.session import settings
 from ticklake.sources.message_log import EARLIEST, FolderLog, KafkaLog
 from ticklake.storage.lakehouse import BRONZE, GOLD, LAYERS, SILVER
 from ticklake.storage.layers import register_layers
 from ticklake.streaming import medallion, state
 from ticklake.streaming.progress import PROGRESS, ProgressRecorder, keeping_up
-from ticklake.streaming.runner import CATCH_UP
+from ticklake.streaming.runner import CATCH_UP, run_together
 
 
 @pytest.fixture
@@ -32,7 +36,7 @@ def send(log: FolderLog, *ticks: dict) -> None:
 
 
 def test_a_restart_remembers_trades_and_open_candles_and_drops_late_ticks(lake, log):
-    recorder = ProgressRecorder(lake)
+    recorder = ProgressRecorder(lake, replay=True)
     send(log, tick(1, 0), tick(2, 130, 101.0), tick(3, None))
     medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL, recorder)
     assert values(lake.read(GOLD), "window_start") == [at(0)]
@@ -47,21 +51,47 @@ def test_a_restart_remembers_trades_and_open_candles_and_drops_late_ticks(lake,
         (at(0), 100.0, 100.0, 1),
         (at(120), 102.0, 101.0, 2),
     ]
-    progress = keeping_up(lake.versioned(PROGRESS).read())
+    progress = keeping_up(lake.read(PROGRESS))
     assert values(progress, "table_name", "input_rows", "late_rows") == [
         (BRONZE.name, 8, 0),
         (GOLD.name, 8, 1),
         (SILVER.name, 8, 1),
     ]
+    for layer in progress.collect():
+        assert 0 < layer.max_delay_seconds < 600 and not layer.meets_target
+        assert 8 / 600 < layer.events_per_second <= 8 / layer.longest_batch_seconds
 
 
-def test_silver_can_forget_untimed_trades_to_bound_its_state(lake, log):
-    for first in (0, 10):
-        send(log, tick(first, None), tick(first + 1, None), tick(first + 2, 100))
-        stream = medallion.start_silver(log, lake, CATCH_UP, forget_untimed=True)
+def test_untimed_trades_are_stored_once_and_leave_the_state_flat(lake, log):
+    for first in (0, 10, 20):
+        new, resent = tick(first, None, volume=first), tick(first + 1, None, volume=None)
+        send(log, new, new, resent, tick(first + 2, 100, volume=1))
+        stream = medallion.start_silver(log, lake, CATCH_UP)
         stream.awaitTermination()
-        assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
-    assert values(lake.read(SILVER), "event_time") == [None, None, at(100)]
+        assert [operator.numRowsTotal for operator in stream.lastProgress.stateOperators] == [1]
+    assert values(lake.read(SILVER), "volume") == [None, 0, 1, 10, 20]
+
+
+def test_the_first_arrival_counts_wherever_it_lies_in_a_delivery(lake, log):
+    resent = [tick(8, 0, exchange="XXX"), tick(9, None, exchange="XXX")]
+    send(log, *resent, tick(1, 0), tick(2, None), tick(3, 120))
+    medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL)
+    assert [step.status for step in run_batch(lake, F.lit(at(120)))] == [OK] * 5
+
+
+def test_gold_drops_a_late_tick_even_if_its_minute_is_still_open(lake, log):
+    for delivery in ([tick(1, 90)], [tick(2, 30), tick(3, 30.001), tick(4, 120)]):
+        send(log, *delivery)
+        medallion.start_gold(log, lake, CATCH_UP).awaitTermination()
+    assert values(lake.read(GOLD), "window_start", "tick_count") == [(at(0), 1)]
+
+
+def test_the_delay_runs_from_when_the_log_took_a_message(lake, log):
+    taken_at = datetime.now(UTC) - timedelta(seconds=1000)
+    deliver(Path(log.path), [message(1, tick(1, 0), msg_time=taken_at)], MESSAGE)
+    run_together([partial(medallion.start_bronze, log, lake, CATCH_UP)], ProgressRecorder(lake))
+    (delay,) = values(lake.read(PROGRESS), "delay_seconds")
+    assert 1000 < delay < (datetime.now(UTC) - taken_at).total_seconds()
 
 
 def test_a_crash_before_the_commit_repeats_no_row(lake, log):
@@ -76,8 +106,8 @@ def test_a_crash_before_the_commit_repeats_no_row(lake, log):
 def test_the_failure_of_one_layer_stops_the_application(spark, lake, log, monkeypatch):
     sound = medallion.gold_stream
 
-    def failing(logged):
-        return sound(logged.where(F.raise_error(F.concat("topic", F.lit(" broke"))).isNull()))
+    def failing(logged, lake):
+        return sound(logged.where(F.raise_error(F.concat("topic", F.lit(" broke"))).isNull()), lake)
 
     monkeypatch.setattr(medallion, "gold_stream", failing)
     send(log, tick(1, 0))
@@ -117,27 +147,23 @@ def test_a_running_stream_picks_up_new_messages(lake, log):
     assert values(lake.read(BRONZE), "msg_offset") == [1, 2]
 
 
-def test_a_backlog_too_large_for_the_heap_keeps_its_state_in_rocksdb(spark, lake, log, monkeypatch):
-    monkeypatch.setattr(state, "HEAP_SHARE", 0)
-    send(log, tick(1, 0), tick(2, 0))
-    with state.sized_for(log.read(spark)):
-        stream = medallion.start_silver(log, lake, CATCH_UP)
+def test_a_flood_of_copies_and_a_restart_with_other_settings_change_nothing(spark, lake, log):
+    log = replace(log, min_tasks=8)
+    send(log, *(tick(offset, 100) for offset in range(200)), tick(200, 0), tick(201, None))
+    with settings(spark, state.ROCKSDB_SETTINGS | {"spark.sql.shuffle.partitions": "3"}):
+        medallion.start_silver(log, lake, CATCH_UP).awaitTermination()
+    send(log, tick(202, 100), tick(203, 70), tick(204, 71), tick(205, None))
+    stream = medallion.start_silver(log, lake, CATCH_UP)
     stream.awaitTermination()
     (operator,) = stream.lastProgress.stateOperators
     assert any(name.startswith("rocksdb") for name in operator.customMetrics)
-    assert lake.read(SILVER).count() == 1
+    assert values(lake.read(SILVER), "event_time") == [None, at(0), at(71), at(100)]
 
 
-def test_a_flood_of_copies_is_salted_and_gives_the_same_silver(spark, lake, log, monkeypatch):
-    monkeypatch.setattr(state, "ROWS_PER_TASK", 10)
-    log = replace(log, min_tasks=8)
-    send(log, *(tick(offset, 100) for offset in range(200)), tick(200, 0), tick(201, None))
-    with state.sized_for(log.read(spark), ["msg_value"]):
-        assert state.salts(spark) > 1
-        medallion.start_silver(log, lake, CATCH_UP).awaitTermination()
-        send(log, tick(202, 100), tick(203, 70), tick(204, 71), tick(205, None))
-        medallion.start_silver(log, lake, CATCH_UP).awaitTermination()
-    assert values(lake.read(SILVER), "event_time") == [None, at(0), at(71), at(100)]
+def test_the_files_of_a_batch_do_not_follow_its_tasks(lake, log):
+    send(log, *(tick(offset, 30 * offset) for offset in range(100)))
+    medallion.run_medallion(replace(log, min_tasks=8), lake, medallion.CATCH_UP_ALL)
+    assert [len(lake.read(layer).inputFiles()) for layer in LAYERS] == [1, 1, 1]
 
 
 def test_a_second_run_from_messages_to_marts_changes_no_table(spark, lake, log):
@@ -181,6 +207,22 @@ def test_kafka_records_become_messages(spark):
         "maxOffsetsPerTrigger": 200_000,
         "minPartitions": 64,
     }
+    KafkaLog("broker.invalid:9092").stream_from(session, [7, 0])
+    assert load.call_args.kwargs["startingOffsets"] == '{"market.ticks": {"0": 7, "1": -2}}'
+
+
+def test_a_replay_to_kafka_is_in_order_and_carries_the_origin(spark, monkeypatch):
+    sent = []
+
+    def keep(_, rows, *columns):
+        sent.extend(rows.select(*columns).collect())
+
+    monkeypatch.setattr(KafkaLog, "_send", keep)
+    bronze = bronze_frame(spark, [message(offset, "text") for offset in (3, 1, 2, 1)])
+    # The address is made up for the test; nothing connects to it.
+    KafkaLog("broker.invalid:9092").publish_in_order(bronze)
+    assert len({record.partition for record in sent}) == 1
+    assert [dict(record.headers)["origin_offset"] for record in sent] == [b"1", b"2", b"3"]
 
 
 def test_an_unknown_start_position_is_refused():

@@ -32,9 +32,9 @@ def test_a_board_reads_only_recent_days_of_a_compacted_layer(spark, lake, plan_o
     stored = candle_frame(spark, map(candle, [0, 1, 1440, 1441]))
     stored.write.option("maxRecordsPerFile", 1).parquet(lake.path(GOLD), partitionBy="event_date")
     (name,) = register_layers(lake, [GOLD])
-    compact_layers(lake, 0, [GOLD])
+    compact_layers(lake, [GOLD])
     plan = plan_of(boards.sector_turnover(spark.table(name), F.lit(at(60 * 1442))))
-    assert len(re.findall(r"PartitionFilters: [^\]]*event_date#\d+ >= 2025-06-13", plan)) == 2
+    assert len(re.findall(r"PartitionFilters: [^\]]*event_date#\d+ >= 2025-06-13", plan)) == 1
     assert "avg_spread" not in plan
 
 

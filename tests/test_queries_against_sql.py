@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, run_sql
 from tests.rows import values
+from ticklake.analytics.backtest import crossover_results
 from ticklake.queries import (
     candles,
     candles_sql,
@@ -25,6 +26,7 @@ from ticklake.queries import (
     ticks_sql,
 )
 from ticklake.schemas import TICK
+from ticklake.sources.inputs import CANDLES
 
 SQL_OF_QUERY = {
     ingestion.stream_medallion_app: ingestion_sql.LAYER_SUMMARY,
@@ -62,6 +64,7 @@ SQL_OF_QUERY = {
     quality.duplicate_tick_report: quality_sql.RESENT_TICKS,
     quality.symbol_freshness: quality_sql.FRESHNESS,
     quality.price_spikes: quality_sql.PRICE_SPIKES,
+    quality.tick_value_profile: quality_sql.COLUMN_PROFILES,
     quality.candle_checks: quality_sql.BROKEN_CANDLES,
     quality.candle_feed_reconciliation: quality_sql.FEED_AGREEMENT,
     instruments.seed_prices: instruments_sql.STARTING_PRICES,
@@ -90,6 +93,7 @@ SQL_OF_QUERY = {
     candles.max_drawdown: candles_sql.WORST_DRAWDOWNS,
     candles.tail_risk: candles_sql.TAIL_LOSSES,
     candles.opening_range_breakouts: candles_sql.OPENING_BREAKOUTS,
+    candles.crossover_backtest: candles_sql.CROSSOVER_RESULTS,
     candles.top_movers: candles_sql.TOP_MOVERS,
     candles.sector_breadth_index: candles_sql.SECTOR_BREADTH,
     candles.turnover_cube: candles_sql.TURNOVER_SUBTOTALS,
@@ -129,6 +133,24 @@ def test_published_ticks_come_back_unchanged(spark, market):
     assert all(json.loads(text).keys() <= set(TICK.names) for text in values(published, "payload"))
 
 
+def test_a_replayed_log_has_each_key_in_one_shard_and_in_order(spark, market):
+    replayed = ingestion.bronze_to_ordered_log(spark, market)
+    originals = replayed.drop("new_partition", "new_offset")
+    assert_matches_sql(originals, market, ingestion_sql.DISTINCT_MESSAGES)
+    log = replayed.toArrow().to_pandas().sort_values(["msg_time", "msg_partition", "msg_offset"])
+    assert set(log["new_partition"]) <= set(range(6))
+    for _, shard in log.groupby("new_partition"):
+        assert sorted(shard["new_offset"]) == list(range(len(shard)))
+    for _, of_key in log.groupby("msg_key"):
+        assert of_key["new_partition"].nunique() == 1
+        assert of_key["new_offset"].is_monotonic_increasing
+
+
+def test_a_backtest_in_blocks_shorter_than_its_means_changes_nothing(spark, medium_market):
+    results = crossover_results(CANDLES.read(spark, medium_market), block_candles=150)
+    assert_matches_sql(results, medium_market, candles_sql.CROSSOVER_RESULTS)
+
+
 @pytest.mark.parametrize(
     ("query", "column", "descending"),
     [

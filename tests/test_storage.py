@@ -1,7 +1,9 @@
 """Versioned tables, their catalog names, compaction and the shared working space."""
 
+import os
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import DEFAULT, MagicMock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +13,10 @@ from tests.streams import Inbox
 from ticklake.operators.frames import small_frame
 from ticklake.schemas import CANDLE, DATE, LONG, STRING, schema
 from ticklake.session import SPARK_ERRORS
-from ticklake.storage import compaction, scratch, versioned
+from ticklake.storage import catalog, days, files, scratch, versioned
 from ticklake.storage.compaction import compact_layers, files_per_day
-from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse, TableSpec
-from ticklake.storage.layers import ParquetLayer, register_layers
+from ticklake.storage.lakehouse import GOLD, SILVER, Lakehouse, TableSpec
+from ticklake.storage.layers import register_layers
 from ticklake.streaming.runner import CATCH_UP, append_stream
 
 COUNTS = TableSpec("counts", "counts", schema(name=STRING, number=LONG, day=DATE), "day")
@@ -102,45 +104,104 @@ def test_a_managed_table_is_never_replaced(spark, lake):
     assert spark.table(lake.analytics_name(COUNTS.name)).count() == 3
 
 
-def test_a_stream_goes_on_after_its_table_is_compacted(spark, lake, tmp_path):
-    inbox = Inbox(spark, tmp_path / "candles", CANDLE)
+def test_a_mart_is_swapped_in_one_statement(spark, lake, monkeypatch):
+    lake.replace(COUNTS, counts(spark, ("a", 1, MONDAY), ("b", 2, TUESDAY)))
+    monkeypatch.setattr(spark, "sql", sql := MagicMock(wraps=spark.sql))
+    swapped = lake.replace(COUNTS, counts(spark, ("a", 3, MONDAY), ("b", 4, TUESDAY)))
+    changes = [call.args[0] for call in sql.call_args_list if "TABLE" in call.args[0]]
+    assert [change.split()[0] for change in changes] == ["DESCRIBE", "ALTER"]
+    assert values(swapped, "number", "day") == [(3, MONDAY), (4, TUESDAY)]
+
+
+def test_a_table_that_already_points_at_the_folder_is_adopted(spark, lake):
+    land(lake, 0, 1)
+    lake.create_schema(lake.layer_schema)
+    name = lake.layer_name(GOLD)
+    spark.sql(f"CREATE TABLE {name} USING parquet COMMENT 'mine' LOCATION '{lake.path(GOLD)}'")
+    register_layers(lake)
+    compact_layers(lake)
+    table = spark.catalog.getTable(name)
+    assert (table.tableType, table.description) == ("EXTERNAL", "mine")
+    assert (gold_minutes(lake), gold_files(lake)) == ([0, 1], [1])
+
 
-    def stream(*minutes: int) -> None:
-        for minute in minutes:
-            append_stream(inbox.after(candle(minute)), lake, GOLD, CATCH_UP).awaitTermination()
+def test_streaming_and_compacting_in_turn_leave_one_file_a_day(spark, lake, tmp_path):
+    inbox = Inbox(spark, tmp_path / "candles", CANDLE)
+    land(lake, 1440)
+    for minute in range(5):
+        append_stream(inbox.after(candle(minute)), lake, GOLD, CATCH_UP).awaitTermination()
+        (name,) = register_layers(lake, [GOLD])
+        assert gold_files(lake) == [2 if minute else 1, 1]
+        compact_layers(lake, [GOLD])
+        assert gold_minutes(lake) == [*range(minute + 1), 1440]
+        assert len(spark.table(name).inputFiles()) == 2
+
+    superseded = tuple(urlparse(path).path for path in lake.by_day(GOLD).superseded())
+    stored = map(str, Path(lake.path(GOLD)).rglob("*.parquet"))
+    needed = {urlparse(file).path for file in spark.table(name).inputFiles()}
+    assert {file for file in stored if not file.startswith(superseded)} == needed
+
+
+def test_old_files_that_are_added_after_a_compaction_are_visible(lake):
+    land(lake, 1440, 1441)
+    register_layers(lake, [GOLD])
+    compact_layers(lake, [GOLD])
+    land(lake, 0, 1442)
+    for file in Path(lake.path(GOLD)).rglob("*.parquet"):
+        os.utime(file, (1000, 1000))
+    for per_day in ([1, 2], [1, 1]):
         register_layers(lake, [GOLD])
+        assert (gold_minutes(lake), gold_files(lake)) == ([0, 1440, 1441, 1442], per_day)
+        compact_layers(lake, [GOLD])
+
+
+def test_a_batch_that_lands_during_a_rewrite_is_kept(spark, lake):
+    def while_the_stream_goes_on(rows):
+        lake.by_day(GOLD).append(candle_frame(spark, [candle(2)]), "stream", 0)
+        return rows.where(F.col("window_start") > at(0))
 
+    land(lake, 0, 1)
+    lake.by_day(GOLD).rewrite([at(0).date()], while_the_stream_goes_on)
     register_layers(lake, [GOLD])
-    stream(0, 0, 1440)
-    compact_layers(lake, 0, [GOLD])
-    assert (gold_minutes(lake), gold_files(lake)) == ([0, 0, 1440], [1, 1])
+    assert gold_minutes(lake) == [1, 2]
+
 
-    stream(1, 2)
-    assert (gold_minutes(lake), gold_files(lake)) == ([0, 0, 1, 2, 1440], [3, 1])
-    compact_layers(lake, 0, [GOLD])
-    assert (gold_minutes(lake), gold_files(lake)) == ([0, 0, 1, 2, 1440], [2, 1])
+def test_a_batch_that_stops_while_it_moves_in_is_finished_by_its_replay(spark, lake, monkeypatch):
+    batch = candle_frame(spark, map(candle, [0, 1440]))
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        only_once = MagicMock(wraps=files.rename, side_effect=[DEFAULT, InterruptedError])
+        broken.setattr(files, "rename", only_once)
+        lake.by_day(GOLD).append(batch, "stream", 0)
+    assert lake.read(GOLD).count() == 1
+    lake.by_day(GOLD).append(batch, "stream", 0)
+    assert values(lake.read(GOLD), "window_start") == [at(0), at(DAY)]
 
 
-def test_compaction_waits_for_files_to_settle_and_splits_large_days(lake, monkeypatch):
+def test_compaction_splits_a_large_day_and_then_leaves_it_alone(lake, monkeypatch):
     land(lake, *range(40))
     register_layers(lake, [GOLD])
-    compact_layers(lake, 3600, [GOLD])
-    assert gold_files(lake) == [40]
-
     size = sum(file.stat().st_size for file in Path(lake.path(GOLD)).rglob("*.parquet"))
-    monkeypatch.setattr(compaction, "TARGET_FILE_BYTES", size // 2 + 1)
-    compact_layers(lake, 0, [GOLD])
+    monkeypatch.setattr(days, "TARGET_FILE_BYTES", size * 2 // 3)
+    compact_layers(lake, [GOLD])
     assert (gold_minutes(lake), gold_files(lake)) == (list(range(40)), [2])
 
+    merged = lake.read(GOLD).inputFiles()
+    monkeypatch.setattr(days, "TARGET_FILE_BYTES", size // 40)
+    compact_layers(lake, [GOLD])
+    assert lake.read(GOLD).inputFiles() == merged
 
-def test_a_compaction_that_stops_midway_loses_and_repeats_nothing(lake, monkeypatch):
+
+@pytest.mark.parametrize(("module", "step"), [(files, "write_text"), (catalog, "point_partitions")])
+def test_a_compaction_that_stops_midway_loses_and_repeats_nothing(lake, monkeypatch, module, step):
     land(lake, 0, 1, 2)
     register_layers(lake, [GOLD])
     with monkeypatch.context() as broken, pytest.raises(AttributeError):
-        broken.delattr(ParquetLayer, "switch_view")
-        compact_layers(lake, 0, [GOLD])
+        broken.delattr(module, step)
+        compact_layers(lake, [GOLD])
     assert gold_minutes(lake) == [0, 1, 2]
     register_layers(lake, [GOLD])
+    assert gold_minutes(lake) == [0, 1, 2]
+    compact_layers(lake, [GOLD])
     assert (gold_minutes(lake), gold_files(lake)) == ([0, 1, 2], [1])
 
 
@@ -149,18 +210,47 @@ def test_a_layer_that_is_rebuilt_sheds_its_merged_copies(lake):
         land(lake, *minutes, mode="overwrite")
         register_layers(lake, [GOLD])
         assert gold_minutes(lake) == minutes
-        compact_layers(lake, 0, [GOLD])
+        compact_layers(lake, [GOLD])
         assert (gold_minutes(lake), gold_files(lake)) == (minutes, [1])
 
 
 def test_one_table_that_cannot_be_compacted_stops_no_other(spark, lake):
     land(lake, 0, 1)
-    register_layers(lake, [BRONZE, GOLD])
-    failed = [outcome.table for outcome in compact_layers(lake, 0) if outcome.error]
+    register_layers(lake)
+    for name in ("a", "b"):
+        # Deliberately corrupted files, made up for the test.
+        files.write_text(spark, f"{lake.path(SILVER)}/event_date={MONDAY}/{name}", "not Parquet")
+    failed = [outcome.table for outcome in compact_layers(lake) if outcome.error]
     assert failed == [lake.layer_name(SILVER)]
     assert gold_files(lake) == [1]
 
 
+def test_the_folder_of_a_file_sink_can_be_read_but_is_not_compacted(spark, lake, tmp_path):
+    inbox = Inbox(spark, tmp_path / "candles", CANDLE)
+    for minute in (0, 1):
+        writer = inbox.after(candle(minute)).writeStream.trigger(availableNow=True)
+        options = {"partitionBy": GOLD.partition_by, "checkpointLocation": lake.checkpoint(GOLD)}
+        writer.start(lake.path(GOLD), **options).awaitTermination()
+    register_layers(lake, [GOLD])
+    assert "belongs to a file sink" in compact_layers(lake, [GOLD])[0].error
+    assert gold_minutes(lake) == [0, 1]
+
+
+def test_delta_tables_get_their_statements_and_options():
+    session, rows = MagicMock(), MagicMock()
+    table = Lakehouse(session, "lake", "delta").by_day(TableSpec("t", "t", MagicMock(), "day"))
+    table.register("market.t")
+    table.compact()
+    table.append(rows, "stream", 7)
+    table.rewrite([MONDAY], lambda _: rows)
+    assert {
+        "CREATE TABLE IF NOT EXISTS market.t USING delta LOCATION 'lake/t'",
+        "OPTIMIZE delta.`lake/t`",
+    } < {call.args[0] for call in session.sql.call_args_list}
+    assert rows.hint().write.save.call_args.kwargs == {"txnAppId": "stream", "txnVersion": 7}
+    assert rows.write.save.call_args.kwargs == {"replaceWhere": f"day = '{MONDAY}'"}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = scratch.materialize(spark.range(5)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -7,8 +7,8 @@ tick, the level on which it would end. These short summaries are chained to find
 which every slice is really entered, and then all slices are walked side by side.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ticklake.functions import prices
 from ticklake.operators.running import state_before_blocks
 from ticklake.operators.slicing import SLICE, Slicing
-from ticklake.operators.ticks import SYMBOL_DAY, TRADE_ORDER, first_sendings, with_event_date
+from ticklake.operators.ticks import SYMBOL_DAY, TRADE_ORDER
 
 # The level before a day's first tick. Every price is far enough from it.
 _NO_LEVEL = 0.0
@@ -30,26 +30,22 @@ _SUMMARY = (
 )
 
 
-def track_levels(ticks: DataFrame, levels: DataFrame, percent: float) -> DataFrame:
-    """The trades that set a level, and at least the last trade of each symbol and day.
+def track_levels(clean: DataFrame, levels: DataFrame, percent: float) -> DataFrame:
+    """The trades that set a `level`, with the `previous_level`, null at the start of a day.
 
-    `ticks` are valid and timed. `levels` has, per symbol and day, the `level` that the ticks up to
-    `last_time` left; ticks that are no newer than that are passed over. The result has the
-    `previous_level`, null at the start of a day, and the `level` after the trade.
+    `clean` has each trade once, with its `event_date`. `levels` has, per symbol and day, the
+    `level` that earlier trades left.
     """
     opening = F.coalesce(prices.cents("level"), F.lit(_NO_LEVEL))
-    is_fresh = F.col("last_time").isNull() | (F.col("event_time") > F.col("last_time"))
-    known = with_event_date(first_sendings(ticks, [])).join(levels, SYMBOL_DAY, "left")
-    trades = known.where(is_fresh).select(
+    trades = clean.join(levels, SYMBOL_DAY, "left").select(
         *SYMBOL_DAY,
         *TRADE_ORDER,
         prices.cents("ltp").alias("cents"),
         opening.alias("opening"),
     )
-    slicing = Slicing(with_event_date(ticks), SYMBOL_DAY, TRADE_ORDER)
+    slicing = Slicing(clean, SYMBOL_DAY, TRADE_ORDER)
     block = Window.partitionBy(*_BLOCK).orderBy(*TRADE_ORDER)
-    neighbours = {"before": F.lag("tick_id").over(block), "after": F.lead("tick_id").over(block)}
-    blocks = slicing.all_rows(trades).withColumns(neighbours)
+    blocks = slicing.all_rows(trades).withColumn("before", F.lag("tick_id").over(block))
     if slicing.has_cuts:
         # One row per slice of a busy day, so fewer than twice MAX_CUTS.
         entries = F.broadcast(_entry_levels(slicing.heavy_rows(trades), percent))
@@ -62,15 +58,14 @@ def track_levels(ticks: DataFrame, levels: DataFrame, percent: float) -> DataFra
         "cents",
         F.unix_micros("event_time").alias("micros"),
         F.when(F.col("before").isNull(), F.col("opening")).alias("entry"),
-        F.col("after").isNull().alias("is_last"),
     )
-    walked = f"{lined_up.schema.toDDL()}, old double, new double"
+    walked = f"{lined_up.schema.toDDL()}, old double"
     return lined_up.mapInArrow(lambda batches: _walk(batches, percent), walked).select(
         *SYMBOL_DAY,
         F.timestamp_micros("micros").alias("event_time"),
         "tick_id",
         (F.nullif("old", F.lit(_NO_LEVEL)) / prices.CENTS).alias("previous_level"),
-        (F.col("new") / prices.CENTS).alias("level"),
+        (F.col("cents") / prices.CENTS).alias("level"),
     )
 
 
@@ -79,7 +74,7 @@ def alerts_among(steps: DataFrame) -> DataFrame:
     direction = F.when(F.col("ltp") > F.col("previous_level"), "up").otherwise("down")
     return (
         steps.where(F.col("level") != F.col("previous_level"))
-        .select("tick_id", "symbol", "event_time", F.col("level").alias("ltp"), "previous_level")
+        .withColumnRenamed("level", "ltp")
         .withColumn("direction", direction)
     )
 
@@ -107,7 +102,9 @@ def _summarize(rows: pa.Table, percent: float) -> pa.Table:
     ends: dict[int, float] = {}
     for first in np.flatnonzero(np.diff(high - low, prepend=-1)).tolist():
         path = [first]
-        while path[-1] not in ends and (move := _next_move(cents, path[-1], percent)):
+        while path[-1] not in ends:
+            if (move := _next_move(cents, cents[path[-1]], path[-1] + 1, percent)) is None:
+                break
             path.append(move)
         ends.update(dict.fromkeys(path, ends.get(path[-1], cents[path[-1]])))
         firsts.append(first)
@@ -122,9 +119,9 @@ def _summarize(rows: pa.Table, percent: float) -> pa.Table:
     )
 
 
-def _next_move(cents: np.ndarray, position: int, percent: float) -> int | None:
-    """Where the level that is set at `position` moves next. The search widens while it holds."""
-    level, start, width = cents[position], position + 1, 64
+def _next_move(cents: np.ndarray, level: float, start: int, percent: float) -> int | None:
+    """The first place from `start` on that moves `level`. The search widens while it holds."""
+    width = 64
     while start < len(cents):
         far = np.abs(cents[start : start + width] - level) * 100 >= level * percent
         if far.any():
@@ -134,18 +131,16 @@ def _next_move(cents: np.ndarray, position: int, percent: float) -> int | None:
 
 
 def _walk(batches: Iterator[pa.RecordBatch], percent: float) -> Iterator[pa.RecordBatch]:
-    """Follow the level through whole blocks, whose first rows have their `entry` level."""
+    """Jump from move to move through whole blocks, whose first rows have their `entry` level."""
     level = _NO_LEVEL
     for batch in batches:
-        kept, old, new = [], [], []
-        columns = (np.asarray(batch[name]).tolist() for name in ("cents", "entry", "is_last"))
-        for row, (cents, entry, is_last) in enumerate(zip(*columns)):
-            previous = level if math.isnan(entry) else entry
-            level = cents if abs(cents - previous) * 100 >= previous * percent else previous
-            if level != previous or is_last:
-                kept.append(row)
-                old.append(previous)
-                new.append(level)
-        if kept:
-            steps = batch.take(kept)
-            yield steps.append_column("old", pa.array(old)).append_column("new", pa.array(new))
+        cents, entries = np.asarray(batch["cents"]), np.asarray(batch["entry"])
+        moves, previous = [], []
+        for start, end in pairwise(np.union1d(np.flatnonzero(entries >= 0), [0, len(cents)])):
+            level = entries[start] if entries[start] >= 0 else level
+            while (move := _next_move(cents[:end], level, start, percent)) is not None:
+                moves.append(move)
+                previous.append(level)
+                level, start = cents[move], move + 1
+        if moves:
+            yield batch.take(moves).append_column("old", pa.array(previous, pa.float64()))

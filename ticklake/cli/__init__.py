@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from ticklake.cli.parser import build_parser
 from ticklake.session import build_session
+from ticklake.storage.days import TABLE_FORMATS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -12,4 +13,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ticklake").setLevel(logging.INFO)
-    return args.run(build_session(f"ticklake {args.run.__name__}"), args) or 0
+    spark = build_session(f"ticklake {args.run.__name__}", TABLE_FORMATS[args.format].SETTINGS)
+    return args.run(spark, args) or 0

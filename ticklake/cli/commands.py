@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ticklake.functions.clock import MINUTE, shift
 from ticklake.operators import boards
 from ticklake.operators.messages import missed_ticks, received_ticks, to_bronze, to_messages
-from ticklake.plans import backfill, dimensions, marts, registry
+from ticklake.plans import backfill, dimensions, marts, recovery, registry
 from ticklake.plans.batch import OK, run_batch
 from ticklake.quality import suites
 from ticklake.queries.index import all_queries
@@ -44,7 +44,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     log, lake = _paced_log(args, args.start), _lake(spark, args)
     triggers = medallion.CATCH_UP_ALL if args.catch_up else medallion.Triggers(*args.triggers)
     with settings(spark, _state_settings(args)):
-        medallion.run_medallion(log, lake, triggers, ProgressRecorder(lake), args.forget_untimed)
+        medallion.run_medallion(log, lake, triggers, ProgressRecorder(lake, replay=args.catch_up))
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
@@ -76,7 +76,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
 
 def batch(spark: SparkSession, args: Namespace) -> int:
     """Register, gate, build and test the marts, and compact. Exits with 1 if a check fails."""
-    steps = run_batch(_lake(spark, args), _now(args), args.settle_seconds, _listed(spark, args))
+    steps = run_batch(_lake(spark, args), _now(args), _listed(spark, args))
     for step in steps:
         print(step.name, step.status, *step.problems)
     return int(any(step.status != OK for step in steps))
@@ -115,17 +115,34 @@ def compact(spark: SparkSession, args: Namespace) -> int:
     lake = _lake(spark, args)
     tables = registry.streamed_tables(lake)
     register_layers(lake, tables)
-    return int(any(done.error for done in compact_layers(lake, args.settle_seconds, tables)))
+    return int(any(done.error for done in compact_layers(lake, tables)))
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of old table versions that hold no current row."""
-    for folder in registry.superseded_folders(_lake(spark, args)):
-        print(folder)
+    """List the files and folders that compactions and newer versions have replaced."""
+    for path in registry.superseded_paths(_lake(spark, args)):
+        print(path)
+
+
+def recover(spark: SparkSession, args: Namespace) -> int:
+    """Carry the late ticks in bronze through to the marts. Exits with 1 if a test fails."""
+    verdict = recovery.recover_late_ticks(_lake(spark, args), args.since)
+    verdict.report.show(truncate=False)
+    return int(bool(verdict.failed))
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild lost silver and gold tables from bronze, for new streams to go on from."""
+    print("Next offsets:", *recovery.rebuild_layers(_lake(spark, args)).next_offsets)
+
+
+def republish(spark: SparkSession, args: Namespace) -> None:
+    """Replay bronze into another log, with each key's messages in one shard and in order."""
+    _log(args).publish_in_order(_layer(spark, args, BRONZE), args.shards)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild silver from bronze, late ticks included, and quarantine the rejected messages."""
+    """Store a replay of bronze beside silver, compare the two, and quarantine the rejects."""
     lake, bronze = _lake(spark, args), _layer(spark, args, BRONZE)
     missed = missed_ticks(backfill.replay_bronze(lake, bronze), _layer(spark, args, SILVER))
     print("Ticks that the stream does not have:", missed.count())
@@ -146,11 +163,8 @@ def candles(spark: SparkSession, args: Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Correct the one-minute candles whose ticks arrived after they were sealed."""
-    lake, ticks = _lake(spark, args), TICKS.read(spark, args.data)
-    if not lake.versioned(backfill.REPAIRED_CANDLES).versions():
-        backfill.store_sealed_candles(lake, ticks)
-    backfill.repair_candles(lake, ticks)
+    """Bring the one-minute candles of typed ticks up to date with late and new ticks."""
+    backfill.repair_candles(_lake(spark, args), TICKS.read(spark, args.data))
 
 
 def board(spark: SparkSession, args: Namespace) -> None:
@@ -174,7 +188,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    with settings(spark, _state_settings(args)):
+        _deliver(all_queries()[args.name](spark, args.data), args)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lakehouse:

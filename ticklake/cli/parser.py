@@ -6,11 +6,12 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from ticklake.cli import commands
+from ticklake.operators.messages import SHARDS
 from ticklake.plans.marts import REFRESH_MINUTES
 from ticklake.quality.suites import LOOK_BACK_MINUTES
 from ticklake.queries.index import all_queries
 from ticklake.sources.message_log import EARLIEST, LATEST, TOPIC
-from ticklake.storage.compaction import SETTLE_SECONDS
+from ticklake.storage.days import TABLE_FORMATS
 from ticklake.storage.lakehouse import Lakehouse
 from ticklake.streaming import medallion
 from ticklake.streaming.live import feed
@@ -22,6 +23,7 @@ PANELS = ("activity", "closes", "turnover", "candles", "sectors")
 def build_parser() -> ArgumentParser:
     """The parser of all commands. It leaves the chosen one in `run`."""
     parser = ArgumentParser("ticklake", description="A market-tick lakehouse on Spark.")
+    parser.set_defaults(format=Lakehouse.table_format)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Callable, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -37,13 +39,8 @@ def build_parser() -> ArgumentParser:
     command = add(commands.publish, _log)
     command.add_argument("--ticks", required=True, help="Parquet table of typed ticks")
 
-    command = add(commands.stream, _lake, _log, _pace)
+    command = add(commands.stream, _lake, _log, _pace, _state)
     command.add_argument("--start", choices=[LATEST, EARLIEST], default=LATEST)
-    command.add_argument(
-        "--forget-untimed",
-        action="store_true",
-        help="do not remember trades without a time between batches; fixed by the first start",
-    )
     command.add_argument(
         "--triggers",
         type=float,
@@ -53,12 +50,12 @@ def build_parser() -> ArgumentParser:
         help="seconds between batches",
     )
 
-    command = add(commands.live, _lake, _data, partial(_log, required=False), _pace)
+    command = add(commands.live, _lake, _data, partial(_log, required=False), _pace, _state)
     command.add_argument("jobs", nargs="+", choices=LIVE_JOBS)
     command.add_argument("--trigger", type=float, default=10, help="seconds between batches")
     command.add_argument("--hold", default=feed.HOLD, help="how long ticks wait for the feed")
 
-    command = add(commands.batch, _lake, _clock, _settle)
+    command = add(commands.batch, _lake, _clock)
     command.add_argument("--instruments", help="listed symbols; adds the checkpoint to the gate")
 
     add(commands.register, _lake)
@@ -73,9 +70,16 @@ def build_parser() -> ArgumentParser:
     command = add(commands.refresh, _lake, _clock)
     command.add_argument("--minutes", type=int, default=REFRESH_MINUTES, help="how far back")
 
-    add(commands.compact, _lake, _settle)
+    add(commands.compact, _lake)
     add(commands.superseded, _lake)
     add(commands.replay, _lake)
+    add(commands.rebuild, _lake)
+
+    command = add(commands.recover, _lake)
+    command.add_argument("--since", type=date.fromisoformat, help="first day; default: all days")
+
+    command = add(commands.republish, _lake, _log)
+    command.add_argument("--shards", type=int, default=SHARDS, help="shards of the new log")
 
     command = add(commands.merge, _lake, _data)
     command.add_argument("--days", type=date.fromisoformat, nargs="+", help="default: all days")
@@ -92,7 +96,7 @@ def build_parser() -> ArgumentParser:
     command = add(commands.sql, _lake, _output)
     command.add_argument("statement")
 
-    command = add(commands.query, _data, _output)
+    command = add(commands.query, _data, _state, _output)
     command.add_argument("name", choices=all_queries(), metavar="NAME", help="see below")
     command.formatter_class = RawDescriptionHelpFormatter
     command.epilog = "\n".join(
@@ -103,7 +107,7 @@ def build_parser() -> ArgumentParser:
 
 def _lake(command: ArgumentParser) -> None:
     command.add_argument("--root", required=True, help="folder of the lakehouse")
-    command.add_argument("--format", choices=["parquet", "delta"], default=Lakehouse.table_format)
+    command.add_argument("--format", choices=TABLE_FORMATS, default=Lakehouse.table_format)
     command.add_argument("--layer-schema", default=Lakehouse.layer_schema)
     command.add_argument("--analytics-schema", default=Lakehouse.analytics_schema)
 
@@ -119,6 +123,9 @@ def _pace(command: ArgumentParser) -> None:
     command.add_argument("--catch-up", action="store_true", help="stop once all input is processed")
     command.add_argument("--max-per-batch", type=int, help="Kafka messages, or files, per batch")
     command.add_argument("--min-tasks", type=int, help="least number of tasks that decode")
+
+
+def _state(command: ArgumentParser) -> None:
     command.add_argument("--heap-state", action="store_true", help="do not keep state in RocksDB")
 
 
@@ -130,15 +137,6 @@ def _clock(command: ArgumentParser) -> None:
     command.add_argument("--now", type=_instant, help="ISO-8601 time in place of the clock")
 
 
-def _settle(command: ArgumentParser) -> None:
-    command.add_argument(
-        "--settle-seconds",
-        type=float,
-        default=SETTLE_SECONDS,
-        help="the newest files that compaction leaves alone; 0 only with the streams stopped",
-    )
-
-
 def _output(command: ArgumentParser) -> None:
     command.add_argument("--output", help="write the whole result to this new Parquet folder")
     command.add_argument("--rows", type=int, default=100, help="rows to print without --output")

@@ -7,6 +7,7 @@ That is several times slower, so it is kept for the payloads that a plain readin
 """
 
 import math
+import secrets
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -26,6 +27,9 @@ _STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# No payload can know this, so none can close the frame that it is parsed in and forge a new one.
+_SEAL = f"s{secrets.token_hex(8)}"
+
 _INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 # Text that the forgiving reader may have made out of a value that is not a string.
@@ -80,14 +84,19 @@ def skeleton(payload: Column) -> Column:
     return F.regexp_replace(payload, _PLAIN_MEMBER, "$1$2$2$3$4")
 
 
+def lacks_time(payload: Column) -> Column:
+    """Whether `parse_tick` finds no event time in a JSON object. It costs a fraction of that."""
+    return _as_instant(F.from_json(payload, "event_time string")["event_time"]).isNull()
+
+
 def _read_object(payload: Column, shape: T.DataType, use: Callable[[Column], Column]) -> Column:
-    """Parse inside a frame, which the reader gets to the end of only if nothing trails."""
-    frame = schemas.schema(body=T.ArrayType(shape), ended=schemas.BOOLEAN, damaged=schemas.STRING)
-    framed = F.concat(F.lit('{"body":['), payload, F.lit('],"ended":true}'))
+    """Parse inside a list that a seal follows, which comes second only if nothing trails."""
+    frame = schemas.schema(**{_SEAL: T.ArrayType(shape)}, damaged=schemas.STRING)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"symbol":"{_SEAL}"}}]}}'))
 
     def only_object(parsed: Column) -> Column:
-        first = F.get(parsed["body"], 0)
-        intact = parsed["damaged"].isNull() & parsed["ended"] & (F.size(parsed["body"]) == 1)
+        first, second = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        intact = parsed["damaged"].isNull() & (second["symbol"].try_cast("string") == _SEAL)
         return F.when(intact & first.isNotNull(), use(first))
 
     # Binding the parsed frame to a lambda variable has it parsed once, not once per use.

@@ -11,14 +11,18 @@ from ticklake.functions.clock import DAY, MINUTE, floor_time, shift, utc_date
 from ticklake.functions.prices import spread, trade_value, weighted_mean
 from ticklake.operators.series import SERIES_DAY, priced, series_candles
 from ticklake.operators.ticks import TRADE_ORDER
+from ticklake.storage.scratch import materialize
 
 LISTING = schemas.LISTING.names
 CANDLE_KEY = ["window_start", *LISTING]
+SYMBOL_MINUTE = ["window_start", "symbol"]
 PRICES = ["open", "high", "low", "close"]
 
 # What a candle needs to know of a tick, beyond its key.
 CANDLE_DETAILS = ["exchange", "sector", "bid", "ask"]
 
+_SUMMED = ("turnover", "avg_spread")
+
 
 def price_aggregates(order: Sequence[str]) -> list[Column]:
     """Open, high, low and close of ticks. `order` decides open and close, not the shuffle."""
@@ -42,10 +46,15 @@ def candle_aggregates(order: Sequence[str]) -> list[Column]:
     ]
 
 
-def build_candles(clean: DataFrame, minutes: int = 1, extra: Sequence[Column] = ()) -> DataFrame:
+def build_candles(
+    clean: DataFrame,
+    minutes: int = 1,
+    extra: Sequence[Column] = (),
+    order: Sequence[str] = TRADE_ORDER,
+) -> DataFrame:
     """Epoch-aligned candles of one width from clean ticks, with any `extra` aggregates."""
     start = floor_time("event_time", minutes * MINUTE).alias("window_start")
-    candles = clean.groupBy(start, *LISTING).agg(*candle_aggregates(TRADE_ORDER), *extra)
+    candles = clean.groupBy(start, *LISTING).agg(*candle_aggregates(order), *extra)
     return candles.withColumns(
         {
             "window_end": shift("window_start", minutes * MINUTE),
@@ -54,6 +63,19 @@ def build_candles(clean: DataFrame, minutes: int = 1, extra: Sequence[Column] =
     )
 
 
+def changed_minutes(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """All `rebuilt` candles of each `SYMBOL_MINUTE` in which one is not `stored` just so.
+
+    A correction can move a trade to another exchange, so a symbol's minute is replaced as a whole.
+    Sums are compared in single precision, as their last bits depend on the order of adding.
+    """
+    rebuilt = materialize(rebuilt)
+    exact = [name for name in rebuilt.columns if name not in _SUMMED]
+    content = F.struct(*exact, *(F.col(name).cast("float").alias(name) for name in _SUMMED))
+    new, old = (rows.select(*SYMBOL_MINUTE, content.alias("content")) for rows in (rebuilt, stored))
+    return materialize(rebuilt.join(new.join(old, new.columns, "anti"), SYMBOL_MINUTE, "semi"))
+
+
 def candles_by_width(clean: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Candles of several widths in minutes. The ticks are aggregated once, at a common divisor."""
     finest = build_candles(clean, math.gcd(*_checked(widths)))

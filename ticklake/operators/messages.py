@@ -22,6 +22,10 @@ from ticklake.operators.ticks import (
 LOG_POSITION = ["msg_partition", "msg_offset"]
 ARRIVAL_ORDER = ["msg_time", *LOG_POSITION]
 
+# What a message's position and time are called once it has been replayed into another log.
+ORIGIN = {name: name.replace("msg", "origin") for name in [*LOG_POSITION, "msg_time"]}
+
+SHARDS = 6
 _MAX_SHARDS = 2**16
 
 
@@ -33,6 +37,17 @@ def to_messages(ticks: DataFrame) -> DataFrame:
     )
 
 
+def sharded_by_key(bronze: DataFrame, shards: int) -> DataFrame:
+    """Each stored message once, bytes unchanged, with a `shard` that depends only on its key.
+
+    Messages without a key are dealt out over all shards.
+    """
+    key, value = F.col("msg_key").cast("binary"), F.col("payload").cast("binary")
+    lot = F.when(key.isNull(), F.hash(*LOG_POSITION)).otherwise(F.hash(key))
+    messages = bronze.select(*ARRIVAL_ORDER, key.alias("msg_key"), value.alias("msg_value"))
+    return messages.distinct().withColumn("shard", F.pmod(lot, F.lit(shards)))
+
+
 def to_bronze(messages: DataFrame, ingest_time: Column | None = None) -> DataFrame:
     """Messages as text with their log position, dated by `ingest_time` or else by the clock."""
     ingest_time = F.current_timestamp() if ingest_time is None else ingest_time
@@ -61,20 +76,27 @@ def received_ticks(bronze: DataFrame) -> DataFrame:
     return ticks.select(*schemas.RECEIVED_TICK.names)
 
 
-def first_arrival() -> Column:
-    """Aggregate over a trade: the log position and the details of its first message."""
-    return F.min(F.struct(*ARRIVAL_ORDER, *TICK_DETAILS))
+def first_arrival(*priority: str) -> Column:
+    """Aggregate over a trade: the log position and the details of its first message.
+
+    Any `priority` columns count before the order of arrival.
+    """
+    return F.min(F.struct(*priority, *ARRIVAL_ORDER, *TICK_DETAILS))
+
+
+def first_arrivals(ticks: DataFrame) -> DataFrame:
+    """Each trade among decoded messages once, as its first message carried it."""
+    return by_trade(ticks).agg(first_arrival().alias("first")).select(*TICK_KEY, "first.*")
 
 
 def replay_ticks(bronze: DataFrame) -> DataFrame:
     """Silver ticks from stored payloads, each traced to the first message that carried it."""
-    firsts = by_trade(valid_ticks(decode_ticks(bronze))).agg(first_arrival().alias("first"))
-    ticks = with_silver_columns(firsts.select(*TICK_KEY, "first.*"))
+    ticks = with_silver_columns(first_arrivals(valid_ticks(decode_ticks(bronze))))
     return ticks.select(*schemas.SILVER_TICK.names, *LOG_POSITION)
 
 
 def missed_ticks(replayed: DataFrame, silver: DataFrame) -> DataFrame:
-    """The `replay_ticks` that the streamed silver table lacks, because they came too late."""
+    """The trades that the silver table lacks, such as `replay_ticks` that came too late."""
     return join_null_safe(replayed, silver.select(*TICK_KEY), TICK_KEY, "anti")
 
 

@@ -16,6 +16,9 @@ TICK_KEY = ["symbol", "event_time", "ltp", "volume"]
 # What else a tick says. The sendings of one trade can disagree here.
 TICK_DETAILS = ["exchange", "sector", "bid", "ask", "side"]
 
+# `TICK_KEY` with the time first, since sorting on a nearly unique key is much faster.
+TRADE_GROUP = ["event_time", "symbol", "ltp", "volume"]
+
 TRADE_ORDER = ["event_time", "tick_id"]
 SYMBOL_DAY = ["symbol", "event_date"]
 
@@ -31,8 +34,8 @@ def timed_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def by_trade(ticks: DataFrame) -> GroupedData:
-    """Group by `TICK_KEY`. The time leads, since sorting on a nearly unique key is much faster."""
-    return ticks.groupBy("event_time", "symbol", "ltp", "volume")
+    """Group the sendings of each trade."""
+    return ticks.groupBy(*TRADE_GROUP)
 
 
 def first_sendings(ticks: DataFrame, details: Sequence[str] = TICK_DETAILS) -> DataFrame:

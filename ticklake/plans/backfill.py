@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import DAY, MINUTE, floor_time, shift, utc_date, utc_midnight
 from ticklake.operators import frames
-from ticklake.operators.candles import CANDLE_DETAILS, CANDLE_KEY, build_candles, candles_by_width
+from ticklake.operators.candles import (
+    CANDLE_DETAILS,
+    SYMBOL_MINUTE,
+    build_candles,
+    candles_by_width,
+    changed_minutes,
+)
 from ticklake.operators.messages import rejections, replay_ticks
 from ticklake.operators.ticks import (
     TICK_KEY,
     clean_ticks,
     first_sendings,
-    timed_ticks,
     valid_ticks,
     with_event_date,
 )
 from ticklake.schemas import CANDLE, DATE, INT, LONG, SILVER_TICK, STRING, TICK, TIMESTAMP, schema
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
-from ticklake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -104,29 +108,23 @@ def merge_delivery(lake: Lakehouse, ticks: DataFrame, day: date) -> None:
 
 def store_sealed_candles(lake: Lakehouse, ticks: DataFrame) -> None:
     """Fill `REPAIRED_CANDLES` with the candles as the stream seals them, without late ticks."""
-    trades = first_sendings(_with_lateness(ticks), [*CANDLE_DETAILS, "late"])
-    on_time = build_candles(trades.where(~F.col("late")))
+    on_time = build_candles(_trades_with_lateness(ticks).where(~F.col("late")))
     lake.versioned(REPAIRED_CANDLES).replace(on_time.withColumn("late_ticks", F.lit(0)))
 
 
 def repair_candles(lake: Lakehouse, ticks: DataFrame) -> DataFrame:
-    """Upsert the candles that have a late tick, and return the whole table as stored.
+    """Upsert the candles that late or new ticks change, and return the whole table as stored.
 
-    `ticks` must hold all ticks of those minutes: the candles are rebuilt, not added to.
+    `ticks` must hold all ticks of their minutes: the candles are rebuilt, not added to.
     """
-    sendings, symbol_minute = _with_lateness(ticks), ["symbol", "minute"]
-    late_minutes = materialize(sendings.where("late").select(*symbol_minute).distinct())
-    affected = sendings.join(late_minutes, symbol_minute, "semi")
-    rebuilt = build_candles(
-        first_sendings(affected, [*CANDLE_DETAILS, "late"]),
-        extra=[F.count_if("late").alias("late_ticks")],
-    )
-    lake.versioned(REPAIRED_CANDLES).upsert(rebuilt.where(F.col("late_ticks") > 0), CANDLE_KEY)
+    table, late_ticks = lake.versioned(REPAIRED_CANDLES), F.count_if("late").alias("late_ticks")
+    rebuilt = build_candles(_trades_with_lateness(ticks), extra=[late_ticks])
+    table.upsert(changed_minutes(rebuilt, table.read()), SYMBOL_MINUTE)
     return lake.publish(REPAIRED_CANDLES)
 
 
-def _with_lateness(ticks: DataFrame) -> DataFrame:
-    """The timed ticks with their `minute`, and whether they came too `late` for its candle."""
-    minute = floor_time("event_time", MINUTE)
-    late = F.col("received_at") > shift(minute, MINUTE + SEALED_AFTER_SECONDS)
-    return timed_ticks(ticks).withColumns({"minute": minute, "late": late})
+def _trades_with_lateness(ticks: DataFrame) -> DataFrame:
+    """The clean ticks, and whether they came too `late` for the candle of their minute."""
+    sealed_at = shift(floor_time("event_time", MINUTE), MINUTE + SEALED_AFTER_SECONDS)
+    judged = ticks.withColumn("late", F.col("received_at") > sealed_at)
+    return clean_ticks(judged, [*CANDLE_DETAILS, "late"])

@@ -4,13 +4,14 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ticklake.operators.frames import count_all
-from ticklake.plans.marts import MARTS, build_models
+from ticklake.operators.frames import count_all, empty_frame, union_all
+from ticklake.plans.marts import DAILY_MART, MARTS, build_models
 from ticklake.quality import suites
 from ticklake.quality.rules import ChecksFailed
-from ticklake.storage.compaction import SETTLE_SECONDS, compact_layers
-from ticklake.storage.lakehouse import SILVER, Lakehouse
+from ticklake.storage.compaction import compact_layers, files_per_day
+from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from ticklake.storage.layers import register_layers
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,9 @@ OK = "ok"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+# A day smaller than this has no reason to lie in several files.
+SMALL_DAY_BYTES = 32 * 2**20
+
 
 class Step(NamedTuple):
     """How one step went.
@@ -33,17 +37,11 @@ class Step(NamedTuple):
     problems: tuple[str, ...] = ()
 
 
-def run_batch(
-    lake: Lakehouse,
-    now: Column,
-    settle_seconds: float = SETTLE_SECONDS,
-    instruments: DataFrame | None = None,
-) -> list[Step]:
+def run_batch(lake: Lakehouse, now: Column, instruments: DataFrame | None = None) -> list[Step]:
     """Run the five steps in order. Failed checks skip the rest, and need no clean-up.
 
     `now` is the time against which the gate judges whether ticks are arriving. Given the list of
-    `instruments`, the gate also requires the stricter checkpoint on recent ticks to pass. For
-    `settle_seconds`, see `compact_layers`.
+    `instruments`, the gate also requires the stricter checkpoint on recent ticks to pass.
     """
     table = lake.spark.table
 
@@ -66,7 +64,7 @@ def run_batch(
         return Step("tests", OK, 0)
 
     def compact() -> Step:
-        outcomes = compact_layers(lake, settle_seconds)
+        outcomes = compact_layers(lake)
         rows = count_all([table(outcome.table) for outcome in outcomes if not outcome.error])
         problems = tuple(outcome.table for outcome in outcomes if outcome.error)
         return Step("compact", OK, rows, problems)
@@ -80,3 +78,25 @@ def run_batch(
             steps.append(Step(run.__name__, FAILED, len(checks.failed), checks.failed))
         log.info("%s", steps[-1])
     return steps
+
+
+def table_inventory(lake: Lakehouse) -> DataFrame:
+    """The rows and volume of each registered layer and of the daily mart, read by name.
+
+    `split_dates` counts a layer's small days that compaction has yet to merge.
+    """
+    spark, daily_name = lake.spark, lake.analytics_name(DAILY_MART.name)
+    built = spark.catalog.tableExists(daily_name)
+    daily = spark.table(daily_name) if built else empty_frame(spark, DAILY_MART.schema)
+    nothing = F.lit(None).cast("long")
+    is_split = (F.col("files") > 1) & (F.col("bytes") < SMALL_DAY_BYTES)
+
+    parts = [daily.select(F.lit("daily"), F.count("*"), F.sum("day_volume"), nothing)]
+    for label, layer in {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}.items():
+        rows, days = spark.table(lake.layer_name(layer)), files_per_day(lake, layer)
+        volume = F.sum("volume") if "volume" in rows.columns else nothing
+        parts.append(rows.select(F.lit(label), F.count("*"), volume, nothing))
+        parts.append(days.select(F.lit(label), nothing, nothing, F.count_if(is_split)))
+    measures = ["row_count", "volume", "split_dates"]
+    figures = union_all(part.toDF("layer", *measures) for part in parts)
+    return figures.groupBy("layer").agg(*(F.sum(name).alias(name) for name in measures))

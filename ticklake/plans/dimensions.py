@@ -15,6 +15,9 @@ from ticklake.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Spark's names for a missing or damaged input. Any other error is not the feed's fault.
+_UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
+
 SECTOR_HISTORY = TableSpec(
     "symbol_sector_history",
     "dimensions/symbol_sector_history",
@@ -33,6 +36,8 @@ def find_starting_prices(
             # Read now, so that a damaged file shows here and not in the caller's action.
             closes = materialize(last_closes(spark.read.schema(FEED_CLOSE).parquet(feed_path)))
         except SPARK_ERRORS as error:
+            if not any(condition in str(error) for condition in _UNREADABLE):
+                raise
             log.warning("Using static prices, as %s is unreadable: %s", feed_path, error)
     return starting_prices(instruments, closes, fallback)
 

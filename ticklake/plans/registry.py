@@ -13,6 +13,8 @@ LIVE_TABLES = (
     bursts.BURSTS,
     feed.FEED_DEVIATIONS,
     monitor.QUARANTINED_TICKS,
+    alerts.PRICE_ALERTS,
+    progress.PROGRESS,
 )
 
 VERSIONED_TABLES = (
@@ -28,9 +30,7 @@ VERSIONED_TABLES = (
     activity.MINUTE_ACTIVITY,
     activity.SLIDING_ACTIVITY,
     monitor.QUALITY_COUNTS,
-    alerts.PRICE_ALERTS,
     alerts.PRICE_LEVELS,
-    progress.PROGRESS,
 )
 
 
@@ -49,6 +49,7 @@ def register_all(lake: Lakehouse) -> list[str]:
     return names
 
 
-def superseded_folders(lake: Lakehouse) -> list[str]:
-    """The folders of old versions that hold no current row. Removing them is up to the owner."""
-    return [folder for spec in VERSIONED_TABLES for folder in lake.versioned(spec).superseded()]
+def superseded_paths(lake: Lakehouse) -> list[str]:
+    """The files and folders that no table needs any more. Removing them is up to the owner."""
+    tables = [*map(lake.by_day, streamed_tables(lake)), *map(lake.versioned, VERSIONED_TABLES)]
+    return [path for table in tables for path in table.superseded()]

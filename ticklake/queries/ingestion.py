@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.clock import utc_date
 from ticklake.operators.frames import small_frame, tasks_to_fill_cores, union_all
-from ticklake.operators.messages import decode_ticks, to_bronze, to_messages
+from ticklake.operators.messages import ORIGIN, decode_ticks, to_bronze, to_messages
 from ticklake.operators.recency import latest_time
 from ticklake.plans import backfill
 from ticklake.plans.batch import run_batch
@@ -17,9 +17,7 @@ from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from ticklake.storage.layers import register_layers
 from ticklake.storage.scratch import scratch_folder
 from ticklake.streaming import medallion
-from ticklake.streaming.progress import PROGRESS, ProgressRecorder, keeping_up
-from ticklake.streaming.runner import CATCH_UP, Watch
-from ticklake.streaming.state import CANDLE_BYTES, DEDUP_BYTES, sized_for
+from ticklake.streaming.runner import CATCH_UP
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +36,7 @@ def stream_silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     Broken payloads and invalid ticks are left out. Ticks without a time or a volume stay.
     """
     lake = Lakehouse.scratch(spark)
-    with sized_for(MESSAGES.read(spark, data_dir), ["msg_value"]):
-        medallion.start_silver(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
+    medallion.start_silver(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.read(SILVER)
 
 
@@ -49,8 +46,7 @@ def stream_gold_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     A candle is sealed once a tick has been seen that is a minute or more past its end.
     """
     lake = Lakehouse.scratch(spark)
-    with sized_for(MESSAGES.read(spark, data_dir), bytes_per_row=CANDLE_BYTES):
-        medallion.start_gold(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
+    medallion.start_gold(captured_log(spark, data_dir), lake, CATCH_UP).awaitTermination()
     return lake.read(GOLD)
 
 
@@ -76,16 +72,6 @@ def stream_medallion_app(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each layer works through the log, with its delay, state size and late drops.
-
-    One row per layer. `meets_target` says whether it reached 10,000 events a second.
-    """
-    lake = Lakehouse.scratch(spark)
-    _catch_up(lake, data_dir, watch=ProgressRecorder(lake))
-    return keeping_up(lake.versioned(PROGRESS).read())
-
-
 def messages_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily mart after streaming the log, registering the layers and building marts.
 
@@ -105,7 +91,7 @@ def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     _catch_up(lake, data_dir)
     now = latest_time(MESSAGES.read(spark, data_dir), "msg_time")
-    steps = run_batch(lake, now, settle_seconds=0)
+    steps = run_batch(lake, now)
     rows = (
         {"step_no": number, "step_name": step.name, "status": step.status, "amount": step.amount}
         for number, step in enumerate(steps, start=1)
@@ -144,6 +130,22 @@ def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back.select("topic", "msg_key", "payload", *TICK.names)
 
 
+def bronze_to_ordered_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail replayed into a new log of six shards, and read back with both positions.
+
+    A key stays in one shard, where its messages lie in the order in which they first arrived.
+    """
+    log = FolderLog(scratch_folder(spark, "log"))
+    log.publish_in_order(to_bronze(MESSAGES.read(spark, data_dir)))
+    return log.read_with_origin(spark).select(
+        *(F.col(origin).alias(name) for name, origin in ORIGIN.items()),
+        F.col("msg_key").cast("string"),
+        F.col("msg_value").cast("string").alias("payload"),
+        F.col("msg_partition").alias("new_partition"),
+        F.col("msg_offset").alias("new_offset"),
+    )
+
+
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after merging each day's delivery in turn, and the last one a second time.
 
@@ -157,8 +159,6 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.versioned(backfill.MERGED_SILVER).read()
 
 
-def _catch_up(lake: Lakehouse, data_dir: str, watch: Watch | None = None) -> None:
+def _catch_up(lake: Lakehouse, data_dir: str) -> None:
     """Run the three layers until they have reached the end of the log."""
-    log = captured_log(lake.spark, data_dir)
-    with sized_for(MESSAGES.read(lake.spark, data_dir), ["msg_value"], DEDUP_BYTES + CANDLE_BYTES):
-        medallion.run_medallion(log, lake, medallion.CATCH_UP_ALL, watch)
+    medallion.run_medallion(captured_log(lake.spark, data_dir), lake, medallion.CATCH_UP_ALL)

@@ -86,3 +86,9 @@ QUALIFY row_number() OVER (
     PARTITION BY symbol, event_time, ltp, volume ORDER BY received_at::DATE, tick_id
 ) = 1
 """
+
+DISTINCT_MESSAGES = """
+SELECT DISTINCT msg_partition, msg_offset, msg_time, decode(msg_key) AS msg_key,
+    decode(msg_value) AS payload
+FROM tick_messages
+"""

@@ -2,13 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticklake.functions.clock import MINUTE, floor_time
-from ticklake.operators.ticks import TICK_KEY
 from ticklake.sources.inputs import FEED_CLOSES, INSTRUMENTS, TICKS
 from ticklake.storage.lakehouse import Lakehouse
 from ticklake.streaming.live import activity, alerts, bursts, feed, monitor, sectors
 from ticklake.streaming.runner import CATCH_UP
-from ticklake.streaming.state import JOIN_BYTES, sized_for
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +14,7 @@ def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the counters of the live board, so windows that are still open are included.
     """
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
-    with sized_for(TICKS.read(spark, data_dir), TICK_KEY):
-        activity.start_sliding_activity(ticks, lake, CATCH_UP).awaitTermination()
+    activity.start_sliding_activity(ticks, lake, CATCH_UP).awaitTermination()
     return lake.versioned(activity.SLIDING_ACTIVITY).read().drop("event_date")
 
 
@@ -29,8 +25,7 @@ def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lakehouse.scratch(spark)
     ticks, instruments = TICKS.stream(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
-    with sized_for(TICKS.read(spark, data_dir), TICK_KEY):
-        sectors.start_sector_turnover(ticks, instruments, lake, CATCH_UP).awaitTermination()
+    sectors.start_sector_turnover(ticks, instruments, lake, CATCH_UP).awaitTermination()
     return lake.read(sectors.SECTOR_TURNOVER).drop("event_date")
 
 
@@ -40,8 +35,7 @@ def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     A burst is finished once no tick within the lateness limit could still extend it.
     """
     lake, ticks = Lakehouse.scratch(spark), TICKS.stream(spark, data_dir)
-    with sized_for(TICKS.read(spark, data_dir), TICK_KEY):
-        bursts.start_trading_bursts(ticks, lake, CATCH_UP).awaitTermination()
+    bursts.start_trading_bursts(ticks, lake, CATCH_UP).awaitTermination()
     return lake.read(bursts.BURSTS).drop("event_date")
 
 
@@ -52,7 +46,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lakehouse.scratch(spark)
     alerts.start_price_alerts(TICKS.stream(spark, data_dir), lake, CATCH_UP).awaitTermination()
-    return lake.versioned(alerts.PRICE_ALERTS).read()
+    return lake.read(alerts.PRICE_ALERTS).drop("event_date")
 
 
 def stream_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +56,8 @@ def stream_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lakehouse.scratch(spark)
     ticks, closes = TICKS.stream(spark, data_dir), FEED_CLOSES.stream(spark, data_dir)
-    backlog, instruments = TICKS.read(spark, data_dir), INSTRUMENTS.read(spark, data_dir)
-    symbol_minute = ["symbol", floor_time("event_time", MINUTE)]
-    with sized_for(backlog, symbol_minute, JOIN_BYTES):
-        feed.start_feed_deviations(
-            ticks, closes, instruments, lake, CATCH_UP, busy_symbols=feed.busiest_symbols(backlog)
-        ).awaitTermination()
+    instruments = INSTRUMENTS.read(spark, data_dir)
+    feed.start_feed_deviations(ticks, closes, instruments, lake, CATCH_UP).awaitTermination()
     return lake.read(feed.FEED_DEVIATIONS).drop("event_date")
 
 

@@ -39,20 +39,19 @@ decoded AS (
     FROM objects
 )"""
 
-SILVER_TICKS = f"""{DECODED_MESSAGES},
-silver AS (
+# These two take the name of the table that they read.
+FIRST_ARRIVALS_OF = f"""(
     SELECT symbol, exchange, sector, ltp, bid, ask, volume, side, event_time,
         {SPREAD} AS spread, {TRADE_VALUE} AS trade_value, event_time::DATE AS event_date,
         msg_time, msg_partition, msg_offset
-    FROM decoded
+    FROM {{0}}
     WHERE {VALID}
     QUALIFY row_number() OVER (
         PARTITION BY symbol, event_time, ltp, volume ORDER BY msg_time, msg_partition, msg_offset
     ) = 1
 )"""
 
-GOLD_CANDLES = f"""{SILVER_TICKS},
-gold AS (
+SEALED_CANDLES_OF = """(
     SELECT date_trunc('minute', event_time) AS window_start,
         date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end,
         symbol, exchange, sector,
@@ -61,12 +60,16 @@ gold AS (
         last(ltp ORDER BY event_time, msg_time, msg_partition, msg_offset) AS close,
         sum(volume)::BIGINT AS volume, sum(trade_value) AS turnover, count(*) AS tick_count,
         avg(spread) AS avg_spread, event_date
-    FROM silver
+    FROM {0}
     WHERE date_trunc('minute', event_time) + INTERVAL 2 MINUTE
-        <= (SELECT max(event_time) FROM silver)
+        <= (SELECT max(event_time) FROM {0})
     GROUP BY ALL
 )"""
 
+SILVER_TICKS = f"{DECODED_MESSAGES}, silver AS {FIRST_ARRIVALS_OF.format('decoded')}"
+
+GOLD_CANDLES = f"{SILVER_TICKS}, gold AS {SEALED_CANDLES_OF.format('silver')}"
+
 STORED_CANDLES = "gold AS (SELECT * FROM minute_candles)"
 
 DAILY_OF_GOLD = """

@@ -35,6 +35,8 @@ MESSAGE = schema(
     msg_time=TIMESTAMP,
 )
 
+REPLAYED_MESSAGE = schema(MESSAGE, origin_partition=INT, origin_offset=LONG, origin_time=TIMESTAMP)
+
 BRONZE_MESSAGE = schema(
     msg_key=STRING,
     payload=STRING,

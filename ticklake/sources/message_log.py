@@ -3,16 +3,21 @@
 Both give rows of `schemas.MESSAGE`, so no job has to know which one it reads.
 """
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ticklake import schemas
 from ticklake.operators.frames import tasks_to_fill_cores
+from ticklake.operators.messages import ARRIVAL_ORDER, ORIGIN, SHARDS, sharded_by_key
+from ticklake.operators.running import running, total
 from ticklake.sources.inputs import MESSAGES, stream_parquet
 from ticklake.storage import files
+from ticklake.storage.scratch import materialize
 
 TOPIC = "market.ticks"
 
@@ -21,6 +26,9 @@ LATEST = "latest"
 
 _SERVERS = "kafka.bootstrap.servers"
 
+# Stands for a partition's first offset among `startingOffsets`.
+_KAFKA_EARLIEST = -2
+
 _KAFKA_COLUMNS = {
     "offset": "msg_offset",
     "partition": "msg_partition",
@@ -57,8 +65,12 @@ class KafkaLog:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they arrive."""
-        pace = {"startingOffsets": self.start, "maxOffsetsPerTrigger": self.max_messages_per_batch}
-        return self._load(spark.readStream, **pace)
+        return self._stream(spark, self.start)
+
+    def stream_from(self, spark: SparkSession, offsets: Sequence[int]) -> DataFrame:
+        """The messages from an offset in each shard on, whatever `start` says."""
+        positions = {shard: offset or _KAFKA_EARLIEST for shard, offset in enumerate(offsets)}
+        return self._stream(spark, json.dumps({self.topic: positions}) if positions else EARLIEST)
 
     def backlog_to_skip(self, spark: SparkSession) -> DataFrame | None:
         """Nothing: Kafka's own source honours the start position."""
@@ -70,8 +82,32 @@ class KafkaLog:
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows of `msg_key` and `msg_value`."""
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.save(format="kafka", topic=self.topic, **{_SERVERS: self.bootstrap_servers})
+        self._send(messages)
+
+    def publish_in_order(self, bronze: DataFrame, shards: int = SHARDS) -> None:
+        """Send `sharded_by_key` messages, with their `ORIGIN` in headers.
+
+        Kafka keeps the order only among the records of one producer, so a shard takes one task.
+        """
+        origin = [F.col(column).cast("string").cast("binary") for column in ORIGIN]
+        headers = F.map_entries(F.map_from_arrays(F.lit(list(ORIGIN.values())), F.array(*origin)))
+        self._send(
+            sharded_by_key(bronze, shards)
+            .repartitionById(shards, "shard")
+            .sortWithinPartitions(*ARRIVAL_ORDER)
+            .withColumn("msg_time", F.unix_micros("msg_time")),
+            F.col("shard").alias("partition"),
+            headers.alias("headers"),
+        )
+
+    def _send(self, messages: DataFrame, *more: Column) -> None:
+        key, value = F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
+        target = {"topic": self.topic, _SERVERS: self.bootstrap_servers}
+        messages.select(key, value, *more).write.save(format="kafka", **target)
+
+    def _stream(self, spark: SparkSession, start: str) -> DataFrame:
+        pace = {"startingOffsets": start, "maxOffsetsPerTrigger": self.max_messages_per_batch}
+        return self._load(spark.readStream, **pace)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, **options) -> DataFrame:
         options |= {_SERVERS: self.bootstrap_servers, "subscribe": self.topic}
@@ -103,6 +139,11 @@ class FolderLog:
         delivered = stream_parquet(spark, self.path, schemas.MESSAGE, self.max_files_per_batch)
         return self._spread(delivered)
 
+    def stream_from(self, spark: SparkSession, offsets: Sequence[int]) -> DataFrame:
+        """The messages from an offset in each shard on, whatever `start` says."""
+        first = F.get(F.lit(list(offsets)).cast("array<long>"), "msg_partition")
+        return self.stream(spark).where(~(F.col("msg_offset") < first).eqNullSafe(True))
+
     def backlog_to_skip(self, spark: SparkSession) -> DataFrame | None:
         """A stream that passes over the present files unopened, if the start is `LATEST`.
 
@@ -120,23 +161,41 @@ class FolderLog:
 
     def publish(self, messages: DataFrame) -> None:
         """Append rows of `msg_key` and `msg_value`. Each task continues one shard of the log."""
-        spark = messages.sparkSession
-        placed = messages.withColumns(
-            {
-                "msg_partition": F.spark_partition_id(),
-                "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
-                "topic": F.lit(self.topic),
-                "msg_time": F.current_timestamp(),
-            }
-        )
-        if files.exists(spark, self.path):
-            shards = self._stored(spark).groupBy("msg_partition")
-            ends = shards.agg((F.max("msg_offset") + 1).alias("log_end"))
-            placed = placed.join(ends, "msg_partition", "left").withColumn(
-                "msg_offset", F.col("msg_offset") + F.coalesce("log_end", F.lit(0))
-            )
+        positions = {
+            "msg_partition": F.spark_partition_id(),
+            "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
+        }
+        placed = self._after_log_end(messages.withColumns(positions))
         placed.select(*schemas.MESSAGE.names).write.parquet(self.path, mode="append")
 
+    def publish_in_order(self, bronze: DataFrame, shards: int = SHARDS) -> None:
+        """Append `sharded_by_key` messages in their order of arrival, each with its `ORIGIN`.
+
+        The offsets are a running count, so even the shard of the busiest key takes many tasks.
+        """
+        messages = materialize(sharded_by_key(bronze, shards))
+        numbered = running(messages, ["shard"], ARRIVAL_ORDER, {"number": total(F.lit(1))})
+        positions = {"msg_partition": F.col("shard"), "msg_offset": F.col("number") - 1}
+        placed = self._after_log_end(numbered.withColumnsRenamed(ORIGIN).withColumns(positions))
+        ordered = placed.select(*schemas.REPLAYED_MESSAGE.names).orderBy(*positions)
+        ordered.write.parquet(self.path, mode="append")
+
+    def read_with_origin(self, spark: SparkSession) -> DataFrame:
+        """All messages, with the `ORIGIN` of those that `publish_in_order` wrote."""
+        return spark.read.schema(schemas.REPLAYED_MESSAGE).parquet(self.path)
+
+    def _after_log_end(self, placed: DataFrame) -> DataFrame:
+        """Stamp messages whose offsets start at 0, and let them continue their shards."""
+        spark = placed.sparkSession
+        placed = placed.withColumns({"topic": F.lit(self.topic), "msg_time": F.current_timestamp()})
+        if not files.exists(spark, self.path):
+            return placed
+        shards = self._stored(spark).groupBy("msg_partition")
+        ends = materialize(shards.agg((F.max("msg_offset") + 1).alias("log_end")))
+        return placed.join(ends, "msg_partition", "left").withColumn(
+            "msg_offset", F.col("msg_offset") + F.coalesce("log_end", F.lit(0))
+        )
+
     def _stored(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.MESSAGE).parquet(self.path)
 

@@ -8,10 +8,7 @@ from pyspark.sql.types import StructType
 
 from ticklake import schemas
 from ticklake.storage import files
-from ticklake.storage.versioned import NULL_PARTITION, UNPARTITIONED, VersionedTable
-
-# The table property that holds the number of the last version that readers were given.
-_PUBLISHED = "published_version"
+from ticklake.storage.versioned import NULL_PARTITION, VersionedTable
 
 
 def create_schema(spark: SparkSession, name: str, folder: str) -> None:
@@ -22,28 +19,22 @@ def create_schema(spark: SparkSession, name: str, folder: str) -> None:
 
 def points_at(spark: SparkSession, name: str, folder: str) -> bool:
     """Whether `name` is registered for that folder."""
-    return _location(spark, name) == files.qualified(spark, folder)
+    location = _details(spark, name).get("Location")
+    return bool(location) and _same_form(location) == _same_form(files.qualified(spark, folder))
 
 
 def register_parquet(
     spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: Sequence[str]
 ) -> None:
-    """Let `name` stand for a Parquet folder. A registration of that folder is left alone."""
-    folder = files.qualified(spark, folder)
-    registered = _location(spark, name)
-    if registered == folder:
-        return
-    if registered is not None and partition_by:
-        # The registered partitions would go on pointing into the old folder.
-        spark.sql(f"DROP TABLE {name}")
+    """Let `name` stand for a Parquet folder, in place of a view or another external table."""
+    if details := _details(spark, name):
+        spark.sql(f"DROP {'VIEW' if details['Type'] == 'VIEW' else 'TABLE'} {name}")
     files.make_folder(spark, folder)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    # Created right on the folder of a stream, a table would lose its declared schema.
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
-        f"{partitioning} LOCATION {_literal(f'{folder}/_unplaced')}"
+        f"{partitioning} LOCATION {_literal(files.qualified(spark, folder))}"
     )
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
 
 
 def register_delta(spark: SparkSession, name: str, folder: str) -> None:
@@ -51,40 +42,64 @@ def register_delta(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING delta LOCATION {_literal(folder)}")
 
 
+def point_partitions(spark: SparkSession, name: str, folders: Mapping[str, str]) -> None:
+    """Have a table read just these folders, by `column=value`. Each partition moves in one step."""
+    known = _add_partitions(spark, name, folders)
+    _drop_partitions(spark, name, known - folders.keys())
+    spark.catalog.refreshTable(name)
+    read = {_same_form(files.parent_of(file)) for file in known and spark.table(name).inputFiles()}
+    for partition in known & folders.keys():
+        if _same_form(folder := folders[partition]) not in read:
+            clause = _partition_clause(partition)
+            spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {_literal(folder)}")
+
+
 def publish(table: VersionedTable, name: str) -> None:
-    """Point `name` at the current rows of `table`, however many writes it has missed."""
-    if table.versions()[-1].is_append:
-        _publish_all_versions(table, name)
-    elif table.partition_by is None:
-        register_parquet(table.spark, name, table.folders()[UNPARTITIONED][0], table.schema, [])
+    """Move `name` to the current rows of `table` in one statement, so no reader sees a mix."""
+    in_use = table.versions_in_use()
+    if len(in_use) == 1:
+        _publish_folder(table, name, in_use[0].folder)
     else:
-        _publish_partitions(table, name)
+        _publish_versions(table, name)
 
 
-def _publish_all_versions(table: VersionedTable, name: str) -> None:
-    """A partition has one location, so appended folders need a `version` column of their own."""
-    partition_by = ["version", table.partition_by] if table.partition_by else ["version"]
-    columns = schemas.schema(table.schema, version=schemas.STRING)
-    register_parquet(table.spark, name, table.path, columns, partition_by)
-    folders = (folder for held in table.folders().values() for folder in held)
-    _add_partitions(
-        table.spark, name, {folder.removeprefix(f"{table.path}/"): folder for folder in folders}
+def _publish_folder(table: VersionedTable, name: str, folder: str) -> None:
+    """A table that finds its partitions in its folder takes them along when it is moved."""
+    if _details(table.spark, name).get("Type") == "EXTERNAL":
+        table.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+        return
+    session, partition_by = table.spark, []
+    if table.partition_by:
+        session, partition_by = session.newSession(), [table.partition_by]
+        session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    register_parquet(session, name, folder, table.schema, partition_by)
+
+
+def _publish_versions(table: VersionedTable, name: str) -> None:
+    """Rows that lie in several versions get a view, which picks the current folders of them all."""
+    spark, stored = table.spark, f"{name}_versions"
+    if not points_at(spark, stored, table.path):
+        partition_by = ["version", table.partition_by] if table.partition_by else ["version"]
+        columns = schemas.schema(table.schema, version=schemas.STRING)
+        register_parquet(spark, stored, table.path, columns, partition_by)
+    current = {
+        folder.removeprefix(f"{table.path}/"): folder
+        for held in table.folders().values()
+        for folder in held
+    }
+    known = _add_partitions(spark, stored, current)
+
+    path = "concat('version=', version)"
+    if table.partition_by:
+        value = f"coalesce(string({table.partition_by}), '{NULL_PARTITION}')"
+        path = f"concat({path}, '/{table.partition_by}=', {value})"
+    if _details(spark, name).get("Type") == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT (version) FROM {stored} "
+        f"WHERE {path} IN ({', '.join(map(_literal, current))})"
     )
-
-
-def _publish_partitions(table: VersionedTable, name: str) -> None:
-    spark, versions = table.spark, table.versions()
-    register_parquet(spark, name, table.path, table.schema, [table.partition_by])
-    published = int(dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_PUBLISHED, -1))
-    missed = tuple(version.folder for version in versions if version.number > published)
-    current = {partition: folder for partition, (folder,) in table.folders().items()}
-    for partition in _add_partitions(spark, name, current):
-        clause = _partition_clause(partition)
-        if partition not in current:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
-        elif current[partition].startswith(missed):
-            spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {_literal(current[partition])}")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_PUBLISHED} = {versions[-1].number})")
+    _drop_partitions(spark, stored, known - current.keys())
 
 
 def _add_partitions(spark: SparkSession, name: str, folders: Mapping[str, str]) -> set[str]:
@@ -100,15 +115,25 @@ def _add_partitions(spark: SparkSession, name: str, folders: Mapping[str, str])
     return known
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    """Where an external table points, or None if the name is free."""
+def _drop_partitions(spark: SparkSession, name: str, partitions: set[str]) -> None:
+    if clauses := ", ".join(map(_partition_clause, partitions)):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clauses}")
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog knows of a view or an external table, or nothing if the name is free."""
     if not spark.catalog.tableExists(name):
-        return None
+        return {}
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
     details = {row.col_name: row.data_type for row in described}
-    if details.get("Type") != "EXTERNAL":
+    if details.get("Type") not in ("EXTERNAL", "VIEW"):
         raise ValueError(f"{name} exists and is not an external table, so it is not replaced.")
-    return files.qualified(spark, unquote(details["Location"]))
+    return details
+
+
+def _same_form(location: str) -> str:
+    """Spark gives a location now as a URI and now as a path."""
+    return unquote(location).replace(":///", ":/")
 
 
 def _partition_clause(partition: str) -> str:

@@ -1,13 +1,31 @@
 """File-system calls through Hadoop, so that they work wherever Spark can write."""
 
+import re
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def name_of(path: str) -> str:
+    """The last part of a path."""
+    return path.rpartition("/")[2]
+
+
+def parent_of(path: str) -> str:
+    """A path without its last part."""
+    return path.rpartition("/")[0]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _resolve(spark, path)
@@ -21,9 +39,22 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The qualified paths that match a glob pattern, sorted."""
+    """The qualified paths that match a glob pattern, sorted. They leave the JVM in one piece."""
     file_system, location = _resolve(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    joined = _java(spark, "commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(re.split(r",(?=[\w+.-]+:/)", joined)) if joined else []
+
+
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """What lies in a folder, or in all that a pattern matches, and is not hidden from Spark."""
+    return matching(spark, f"{folder}/[!_.]*")
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -32,10 +63,39 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless it exists."""
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that the library has written its final, new path."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, draft)[1], location) and not exists(spark, path):
+        raise OSError(f"Cannot rename {draft} to {path}.")
+
+
+def copy(spark: SparkSession, source: str, path: str) -> None:
+    """Copy a file to a new path, where it appears whole."""
+    draft, configuration = _draft_of(path), spark._jsc.hadoopConfiguration()
+    ends = (*_resolve(spark, source), *_resolve(spark, draft))
+    _java(spark, "hadoop.fs.FileUtil").copy(*ends, False, configuration)
+    rename(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole."""
+    file_system, location = _resolve(spark, draft := _draft_of(path))
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
+def _draft_of(path: str) -> str:
+    return f"{parent_of(path)}/.{uuid.uuid4().hex}.draft"
 
 
 class OwnFolder:

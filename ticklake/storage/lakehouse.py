@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from ticklake import schemas
 from ticklake.storage import catalog
+from ticklake.storage.days import TABLE_FORMATS, DayTable
 from ticklake.storage.scratch import scratch_folder, scratch_schema
 from ticklake.storage.versioned import VersionedTable
 
@@ -69,12 +70,14 @@ class Lakehouse:
         """Create a catalog schema unless it exists."""
         catalog.create_schema(self.spark, name, f"{self.root}/schemas/{name}")
 
+    def by_day(self, spec: TableSpec) -> DayTable:
+        """A table that a stream appends to."""
+        kind = TABLE_FORMATS[self.table_format]
+        return kind(self.spark, self.path(spec), spec.schema, spec.partition_by)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """Everything that has been appended to a table, read from its folder."""
-        reader = self.spark.read.format(self.table_format)
-        if self.table_format == "parquet":
-            reader = reader.schema(spec.schema)
-        return reader.load(self.path(spec)).select(*spec.schema.names)
+        return self.by_day(spec).read()
 
     def versioned(self, spec: TableSpec) -> VersionedTable:
         return VersionedTable(self.spark, self.path(spec), spec.schema, spec.partition_by)

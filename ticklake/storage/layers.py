@@ -1,124 +1,19 @@
-"""Make the bronze, silver and gold folders queryable by name.
-
-The folder of a Parquet stream belongs to its sink, whose log lists every file, so compaction
-may not touch it. A layer's name is therefore a view over two external tables: `<name>_landed`,
-the folder in place, and `<name>_compacted`, the merged copies of its small files up to some
-modification time. The view skips the files that have a copy, without opening them, and shows
-everything else, including what the stream appends after a compaction.
-"""
+"""Make the bronze, silver and gold folders queryable by name."""
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql.types import StructType
-
 from ticklake.session import side_by_side
-from ticklake.storage import catalog, files
 from ticklake.storage.lakehouse import LAYERS, Lakehouse, TableSpec
-from ticklake.storage.scratch import unique_name
-from ticklake.storage.versioned import VersionedTable
-
-# Decides which landed files have a merged copy, so it must not change for an existing lakehouse.
-SMALL_FILE_BYTES = 64 * 2**20
-
-_STAMP = "generation"
-
-_NO_DATA_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def register_layers(lake: Lakehouse, layers: Sequence[TableSpec] = LAYERS) -> list[str]:
-    """Register the layers in place and return their names. Repeating it is harmless."""
-    lake.create_schema(lake.layer_schema)
-
-    def register(layer: TableSpec) -> str:
-        if lake.table_format == "delta":
-            catalog.register_delta(lake.spark, lake.layer_name(layer), lake.path(layer))
-        else:
-            ParquetLayer(lake, layer).register()
-        return lake.layer_name(layer)
-
-    return side_by_side(lake.spark, [partial(register, layer) for layer in layers])
-
-
-def small_files_until(millis: int) -> str:
-    """The SQL condition for the small landed files that were written up to a time."""
-    return (
-        f"_metadata.file_size < {SMALL_FILE_BYTES} "
-        f"AND _metadata.file_modification_time <= timestamp_millis({millis})"
-    )
-
+    """Register the layers in place as plain tables, and return their names.
 
-class ParquetLayer:
-    """The catalog entries of one Parquet layer."""
-
-    def __init__(self, lake: Lakehouse, spec: TableSpec):
-        self.spark = lake.spark
-        self.spec = spec
-        self.folder = lake.path(spec)
-        self.name = lake.layer_name(spec)
-        self.landed_name = f"{self.name}_landed"
-        self.compacted_name = f"{self.name}_compacted"
-
-    def register(self) -> None:
-        """Create what is missing, and pick up new dates and files."""
-        if not catalog.points_at(self.spark, self.landed_name, self.folder):
-            schema, by_day = self._stored_schema(), [self.spec.partition_by]
-            catalog.register_parquet(self.spark, self.landed_name, self.folder, schema, by_day)
-        self.refresh_landed()
-        self.switch_view()
-
-    def refresh_landed(self) -> None:
-        """Pick up what has landed. A stream's own log lists its files, dates included."""
-        if files.exists(self.spark, f"{self.folder}/_spark_metadata"):
-            self.spark.catalog.refreshTable(self.landed_name)
-        else:
-            self.spark.sql(f"REPAIR TABLE {self.landed_name} SYNC PARTITIONS")
-
-    def compacted(self) -> VersionedTable:
-        """The merged copies. A version's number is the time in milliseconds that it reaches."""
-        schema = self.spark.table(self.landed_name).schema
-        folder = f"{self.folder}_compacted/{self._stamp() or 'unstamped'}"
-        return VersionedTable(self.spark, folder, schema, self.spec.partition_by)
-
-    def stamp(self) -> None:
-        """Tie the merged copies to the landed folder, unless that has been done.
-
-        If the folder is later overwritten or rebuilt, the stamp goes with it, and the copies of
-        its old rows are no longer read.
-        """
-        if self._stamp() is None:
-            files.touch(self.spark, f"{self.folder}/_{unique_name(_STAMP)}")
-
-    def switch_view(self) -> None:
-        """Move readers over to the finished compactions, in one catalog update."""
-        compacted = self.compacted()
-        if compacted.versions():
-            catalog.publish(compacted, self.compacted_name)
-        columns = ", ".join(f"`{column}`" for column in compacted.schema.names)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self.select_sql(columns)}")
-
-    def select_sql(self, columns: str) -> str:
-        """SQL that reads every row of the layer once, from its merged copy if it has one."""
-        landed = f"SELECT {columns} FROM {self.landed_name}"
-        versions = self.compacted().versions()
-        if not versions:
-            return landed
-        return (
-            f"{landed} WHERE NOT ({small_files_until(versions[-1].number)}) "
-            f"UNION ALL SELECT {columns} FROM {self.compacted_name}"
-        )
-
-    def _stamp(self) -> str | None:
-        stamps = files.matching(self.spark, f"{self.folder}/_{_STAMP}_*")
-        return stamps[0].rpartition("/_")[2] if stamps else None
-
-    def _stored_schema(self) -> StructType:
-        """The columns that the files really have, or the declared ones before the first file."""
-        try:
-            stored = self.spark.read.parquet(self.folder).drop(self.spec.partition_by).schema
-        except AnalysisException as error:
-            if error.getCondition() not in _NO_DATA_YET and "infer schema" not in str(error):
-                raise
-            return self.spec.schema
-        return StructType([*stored.fields, self.spec.schema[self.spec.partition_by]])
+    Repeating it is harmless, and brings new days and files into view.
+    """
+    lake.create_schema(lake.layer_schema)
+    names = [lake.layer_name(layer) for layer in layers]
+    jobs = [partial(lake.by_day(layer).register, name) for layer, name in zip(layers, names)]
+    side_by_side(lake.spark, jobs)
+    return names

@@ -86,17 +86,22 @@ class VersionedTable:
                 replaced.update(written)
         return current
 
-    def superseded(self) -> list[str]:
-        """The folders of the versions that hold no current row, oldest first."""
-        earlier = self.versions()[:-1]
+    def versions_in_use(self) -> list[Version]:
+        """The versions that hold current rows, or else the last one."""
         in_use = {
             folder.removesuffix(f"/{partition}")
             for partition, held in self.folders().items()
             for folder in held
         }
+        versions = self.versions()
+        return [version for version in versions if version.folder in in_use] or versions[-1:]
+
+    def superseded(self) -> list[str]:
+        """The folders of the versions that hold no current row, oldest first."""
+        versions = self.versions()
         # Even when all its rows are gone, the last full write hides the versions before it.
-        in_use.update([version.folder for version in self.versions() if version.is_full][-1:])
-        return [version.folder for version in earlier if version.folder not in in_use]
+        needed = self.versions_in_use() + [version for version in versions if version.is_full][-1:]
+        return [version.folder for version in versions[:-1] if version not in needed]
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""

@@ -8,8 +8,8 @@ from ticklake.functions.clock import HOUR, MINUTE, floor_time, period_number, sh
 from ticklake.operators.frames import cached
 from ticklake.schemas import DATE, LONG, STRING, TIMESTAMP, schema
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
-from ticklake.streaming.live.shared import add_counts, distinct_trades
-from ticklake.streaming.runner import for_each_batch
+from ticklake.streaming.live.shared import add_counts, new_trades
+from ticklake.streaming.runner import UPDATE, for_each_batch
 
 MINUTE_ACTIVITY = TableSpec(
     "minute_activity",
@@ -74,4 +74,5 @@ def start_sliding_activity(
             )
             counters.upsert(windows, ["window_start"], batch_id)
 
-    return for_each_batch(distinct_trades(ticks), update, lake, SLIDING_ACTIVITY, trigger_seconds)
+    trades = new_trades(ticks)
+    return for_each_batch(trades, update, lake, SLIDING_ACTIVITY, trigger_seconds, UPDATE)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.analytics.alerts import alerts_among, track_levels
 from ticklake.operators.frames import cached
-from ticklake.operators.ticks import SYMBOL_DAY, TRADE_ORDER, timed_ticks, with_event_date
+from ticklake.operators.ticks import SYMBOL_DAY, TRADE_ORDER, with_event_date
 from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
-from ticklake.streaming.runner import for_each_batch
+from ticklake.streaming.live.shared import new_trades
+from ticklake.streaming.runner import UPDATE, appender, for_each_batch
 
 PRICE_ALERTS = TableSpec(
     "price_alerts",
@@ -21,38 +22,43 @@ PRICE_ALERTS = TableSpec(
         ltp=DOUBLE,
         previous_level=DOUBLE,
         direction=STRING,
+        event_date=DATE,
     ),
+    "event_date",
 )
 
 PRICE_LEVELS = TableSpec(
     "price_levels",
     "live/price_levels",
-    schema(symbol=STRING, level=DOUBLE, last_time=TIMESTAMP, event_date=DATE),
+    schema(symbol=STRING, level=DOUBLE, event_date=DATE),
     "event_date",
 )
 
 
 def start_price_alerts(
-    ticks: DataFrame, lake: Lakehouse, trigger_seconds: float | None = 5, percent: float = 1
+    ticks: DataFrame,
+    lake: Lakehouse,
+    trigger_seconds: float | None = 5,
+    percent: float = 1,
+    lateness: str = "30 seconds",
 ) -> StreamingQuery:
     """Append an alert whenever a price has moved `percent` from its symbol's level of the day.
 
-    A tick that is no newer than the last one that earlier batches had for its symbol and day is
-    re-sent or stale, and is passed over.
+    Every trade within `lateness` is judged once, in the batch that brings it, against the level
+    reached by then. Later ones are dropped, and counted as `late_rows` in the stream's progress.
     """
-    alerts, levels = lake.versioned(PRICE_ALERTS), lake.versioned(PRICE_LEVELS)
+    append, levels = appender(lake, PRICE_ALERTS), lake.versioned(PRICE_LEVELS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(track_levels(batch, levels.read_partitions_of(batch), percent)) as steps:
-            raised = alerts_among(steps)
-            if raised.count() > 0:
-                alerts.append(raised.hint("rebalance"), batch_id)
-            # The levels go last: until they are written, a replay finds the same alerts again.
-            reached = steps.groupBy(*SYMBOL_DAY).agg(
-                F.max_by("level", F.struct(*TRADE_ORDER)).alias("level"),
-                F.max("event_time").alias("last_time"),
-            )
-            levels.upsert(reached, SYMBOL_DAY, batch_id)
-
-    dated = with_event_date(timed_ticks(ticks))
-    return for_each_batch(dated, update, lake, PRICE_ALERTS, trigger_seconds)
+        with cached(batch) as trades:
+            # Counting reads the whole batch, which the de-duplication needs to commit its state.
+            if trades.count() == 0:
+                return
+            with cached(track_levels(trades, levels.read_partitions_of(trades), percent)) as steps:
+                append(alerts_among(steps), batch_id)
+                # The levels go last: until they are written, a replay finds the same alerts again.
+                last = F.max_by("level", F.struct(*TRADE_ORDER)).alias("level")
+                levels.upsert(steps.groupBy(*SYMBOL_DAY).agg(last), SYMBOL_DAY, batch_id)
+
+    trades = with_event_date(new_trades(ticks, lateness))
+    return for_each_batch(trades, update, lake, PRICE_ALERTS, trigger_seconds, UPDATE)

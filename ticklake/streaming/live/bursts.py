@@ -8,7 +8,7 @@ from ticklake.functions.clock import utc_date
 from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from ticklake.session import settings
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
-from ticklake.streaming.live.shared import distinct_trades
+from ticklake.streaming.live.shared import final_trades
 from ticklake.streaming.runner import append_stream
 
 BURSTS = TableSpec(
@@ -35,7 +35,7 @@ def start_trading_bursts(
 ) -> StreamingQuery:
     """Append each symbol's bursts of trading, once a silence longer than `pause` has ended them."""
     bursts = (
-        distinct_trades(ticks)
+        final_trades(ticks)
         .groupBy(F.session_window("event_time", pause), "symbol")
         .agg(
             F.min("event_time").alias("first_time"),

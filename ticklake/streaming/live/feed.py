@@ -1,8 +1,6 @@
 """Trades that lie far from the outside price feed, found by joining the two streams."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +11,7 @@ from ticklake.operators.ticks import timed_ticks, with_event_date
 from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
 from ticklake.streaming.runner import append_stream
-from ticklake.streaming.state import drop_copies, salts
+from ticklake.streaming.state import drop_copies, kept_from_first_start, salts
 
 HOLD = "30 minutes"
 
@@ -43,18 +41,15 @@ def start_feed_deviations(
     trigger_seconds: float | None = 10,
     hold: str = HOLD,
     percent: float = 2,
-    busy_symbols: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Append each pair of a tick and a feed close of its minute that differ by over `percent`.
 
     Either side waits for the other for `hold`. The join key includes the minute, so a tick meets
     only the downloads of that minute. A symbol's minute is salted over several tasks, each of which
-    needs a copy of its closes; naming the `busy_symbols` spares all others that.
+    gets a copy of its closes. Their number is part of the state, so a restart keeps it.
     """
-    tasks_per_key = F.lit(salts(lake.spark, default=4))
-    if busy_symbols is not None:
-        tasks_per_key = F.when(F.col("symbol").isin(list(busy_symbols)), tasks_per_key).otherwise(1)
-    salt = F.pmod(F.hash("tick_id", F.spark_partition_id()), tasks_per_key)
+    tasks_per_key = kept_from_first_start(lake, FEED_DEVIATIONS, "salts", salts(lake.spark))
+    salt = F.pmod(F.hash("tick_id", F.spark_partition_id()), F.lit(tasks_per_key))
     trades = timed_ticks(ticks).select("tick_id", "symbol", "event_time", "ltp", salt.alias("salt"))
     matches = [
         F.col("symbol") == F.col("bar_symbol"),
@@ -71,25 +66,21 @@ def start_feed_deviations(
         .withColumn("deviation_pct", change("feed_close", "ltp"))
     )
     # Repeated ticks are dropped only now, so that just the few flagged ones are remembered twice.
-    pairs = drop_copies(flagged, ["tick_id", "event_time", "bar_time", "fetched_at", "feed_close"])
-    return append_stream(with_event_date(pairs), lake, FEED_DEVIATIONS, trigger_seconds)
-
-
-def busiest_symbols(stored_ticks: DataFrame, count: int = 20) -> list[str]:
-    """The symbols with the most ticks, to name as `busy_symbols`."""
-    traffic = stored_ticks.groupBy("symbol").count()
-    return [row.symbol for row in traffic.orderBy(F.desc("count"), "symbol").take(count)]
+    pair = ["tick_id", "event_time", "bar_time", "fetched_at", "feed_close"]
+    pairs = with_event_date(drop_copies(flagged, pair, tasks_per_key))
+    return append_stream(pairs, lake, FEED_DEVIATIONS, trigger_seconds)
 
 
-def _bars(feed: DataFrame, instruments: DataFrame, hold: str, tasks_per_key: Column) -> DataFrame:
+def _bars(feed: DataFrame, instruments: DataFrame, hold: str, tasks_per_key: int) -> DataFrame:
     """The distinct usable closes of listed symbols, once for each minute and salt to join on."""
     # A bar that does not start on the minute reaches into a second one.
     bar_end = F.timestamp_micros(F.unix_micros("bar_time") + MINUTE * MICROS - 1)
     minutes = F.sequence(period_number("bar_time", MINUTE), period_number(bar_end, MINUTE))
+    closes = usable_closes(feed).withWatermark("bar_time", hold)
     return (
-        drop_copies(usable_closes(feed).withWatermark("bar_time", hold), feed.columns)
+        drop_copies(closes, feed.columns, tasks_per_key)
         .join(instruments.select("feed_symbol", "symbol"), "feed_symbol")
         .withColumn("bar_minute", F.explode(minutes))
-        .withColumn("bar_salt", F.explode(F.sequence(F.lit(0), tasks_per_key - 1)))
+        .withColumn("bar_salt", F.explode(F.lit(list(range(tasks_per_key)))))
         .withColumnsRenamed({"symbol": "bar_symbol", "close": "feed_close"})
     )

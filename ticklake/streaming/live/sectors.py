@@ -8,7 +8,7 @@ from ticklake.functions.clock import utc_date
 from ticklake.functions.prices import trade_value
 from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
-from ticklake.streaming.live.shared import distinct_trades
+from ticklake.streaming.live.shared import final_trades
 from ticklake.streaming.runner import append_stream
 
 SECTOR_TURNOVER = TableSpec(
@@ -24,7 +24,7 @@ def start_sector_turnover(
 ) -> StreamingQuery:
     """Append each sealed minute's turnover by the sector that the instrument list gives."""
     minutes = (
-        distinct_trades(ticks)
+        final_trades(ticks)
         .join(instruments.select("symbol", "sector"), "symbol", "left")
         .groupBy(F.window("event_time", "1 minute"), "sector")
         .agg(F.count("*").alias("ticks"), F.sum(trade_value()).alias("turnover"))

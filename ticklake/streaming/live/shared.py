@@ -5,17 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.operators.ticks import TICK_KEY, timed_ticks
+from ticklake.operators.ticks import TRADE_GROUP, by_trade, timed_ticks
 from ticklake.storage.versioned import VersionedTable
-from ticklake.streaming.state import drop_copies
+from ticklake.streaming.state import first_seen
 
 LATENESS = "1 minute"
 
 
-def distinct_trades(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """The `TICK_KEY` of every valid, timed trade of a stream, once."""
-    trades = timed_ticks(ticks).select(*TICK_KEY)
-    return drop_copies(trades.withWatermark("event_time", lateness), TICK_KEY)
+def new_trades(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """The key and `tick_id` of every valid, timed trade, as soon as it arrives. For update mode."""
+    timed = timed_ticks(ticks).withWatermark("event_time", lateness)
+    return first_seen(timed, TRADE_GROUP, F.min("tick_id").alias("tick_id"))
+
+
+def final_trades(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """The key of every valid, timed trade, once it is `lateness` old. For results that are sealed.
+
+    Unlike `dropDuplicates`, an aggregation collapses a flood of copies before the shuffle.
+    """
+    return by_trade(timed_ticks(ticks).withWatermark("event_time", lateness)).count().drop("count")
 
 
 def add_counts(table: VersionedTable, new: DataFrame, keys: Sequence[str], batch_id: int) -> None:

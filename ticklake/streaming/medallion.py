@@ -1,7 +1,7 @@
 """The ingestion application: one message log feeds the bronze, silver and gold tables.
 
 Each layer reads the log itself and has its own checkpoint, so it can fall behind, fail or be
-rebuilt without the others.
+rebuilt without the others. Of a trade's sendings the first arrival counts, as in a replay.
 """
 
 from collections.abc import Callable
@@ -13,14 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.clock import utc_date
+from ticklake.functions.tick_json import lacks_time
 from ticklake.operators.candles import LISTING, candle_aggregates
-from ticklake.operators.messages import ARRIVAL_ORDER, decode_ticks, first_arrival, to_bronze
-from ticklake.operators.ticks import TICK_KEY, timed_ticks, valid_ticks, with_silver_columns
+from ticklake.operators.frames import cached
+from ticklake.operators.messages import (
+    ARRIVAL_ORDER,
+    decode_ticks,
+    first_arrival,
+    first_arrivals,
+    missed_ticks,
+    to_bronze,
+)
+from ticklake.operators.ticks import TRADE_GROUP, timed_ticks, valid_ticks, with_silver_columns
 from ticklake.sources.message_log import MessageLog
 from ticklake.storage import files
 from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse, TableSpec
-from ticklake.streaming.runner import CATCH_UP, Watch, append_stream, run_together
-from ticklake.streaming.state import drop_copies
+from ticklake.streaming.handover import OPEN_TICK, Handover
+from ticklake.streaming.progress import observed
+from ticklake.streaming.runner import (
+    CATCH_UP,
+    UPDATE,
+    Watch,
+    append_stream,
+    appender,
+    for_each_batch,
+    run_together,
+)
+from ticklake.streaming.state import first_seen
 
 SILVER_LATENESS = "30 seconds"
 GOLD_LATENESS = "1 minute"
@@ -39,33 +58,30 @@ CATCH_UP_ALL = Triggers(CATCH_UP, CATCH_UP, CATCH_UP)
 
 
 def silver_stream(
-    messages: DataFrame, lateness: str = SILVER_LATENESS, forget_untimed: bool = False
+    messages: DataFrame, lake: Lakehouse, lateness: str = SILVER_LATENESS
 ) -> DataFrame:
-    """Valid ticks, each trade once. A trade is remembered until it is `lateness` old.
+    """Each valid trade that has a time once, and every valid sending that has none.
 
-    The rare trades without a time never grow old. `forget_untimed` keeps them from piling up, at
-    the price of storing one twice if it is sent again in a later batch.
+    A trade is remembered until it is `lateness` old. One without a time would never grow old, so
+    those go around the state, and `start_silver` compares them with the stored ones instead.
     """
-    ticks = valid_ticks(decode_ticks(to_bronze(messages))).withWatermark("event_time", lateness)
-    return with_silver_columns(drop_copies(ticks, TICK_KEY, forget_untimed))
+    timed = _watermarked_ticks(observed(messages), lake, lateness)
+    trades = first_seen(timed, TRADE_GROUP, first_arrival("streamed").alias("first"))
+    suspects = decode_ticks(to_bronze(messages).where(lacks_time(F.col("payload"))))
+    untimed = valid_ticks(suspects).where(F.col("event_time").isNull())
+    new = trades.select(*TRADE_GROUP, "first.*").where("streamed")
+    return new.select(*OPEN_TICK.names).union(untimed.select(*OPEN_TICK.names))
 
 
-def gold_stream(messages: DataFrame, lateness: str = GOLD_LATENESS) -> DataFrame:
-    """One-minute candles, each emitted once when it has been over for `lateness`.
-
-    `dropDuplicates` would keep whichever copy of a trade it met first. A first aggregation
-    picks the first arrival instead, so that the candles equal those of a replay.
-    """
-    # A state key may hold only one event-time column, and the window is that one.
-    trade = [F.unix_micros("event_time").alias("event_micros"), "symbol", "ltp", "volume"]
+def gold_stream(messages: DataFrame, lake: Lakehouse, lateness: str = GOLD_LATENESS) -> DataFrame:
+    """One-minute candles, each emitted once when it has been over for `lateness`."""
     return (
-        timed_ticks(decode_ticks(to_bronze(messages)))
-        .withWatermark("event_time", lateness)
-        .groupBy(*trade, F.window("event_time", "1 minute"))
-        .agg(first_arrival().alias("first"))
-        .select("window", "symbol", "event_micros", "ltp", "volume", "first.*")
-        .groupBy(*LISTING, "window")
-        .agg(*candle_aggregates(["event_micros", *ARRIVAL_ORDER]))
+        _watermarked_ticks(observed(messages), lake, lateness)
+        .groupBy(*TRADE_GROUP)
+        .agg(first_arrival("streamed").alias("first"))
+        .select(*TRADE_GROUP, "first.*")
+        .groupBy(*LISTING, F.window("event_time", "1 minute"))
+        .agg(*candle_aggregates(["event_time", *ARRIVAL_ORDER]))
         .withColumns(
             {
                 "window_start": F.col("window.start"),
@@ -80,58 +96,84 @@ def start_bronze(
     log: MessageLog, lake: Lakehouse, trigger_seconds: float | None = LIVE.bronze
 ) -> StreamingQuery:
     """Land every message as it is, late and broken ones too."""
-    return _start_layer(log, lake, BRONZE, to_bronze, trigger_seconds)
+
+    def start(messages: DataFrame, trigger: float | None) -> StreamingQuery:
+        return append_stream(to_bronze(observed(messages)), lake, BRONZE, trigger)
+
+    return _start_layer(log, lake, BRONZE, start, trigger_seconds)
 
 
 def start_silver(
-    log: MessageLog,
-    lake: Lakehouse,
-    trigger_seconds: float | None = LIVE.silver,
-    forget_untimed: bool = False,
+    log: MessageLog, lake: Lakehouse, trigger_seconds: float | None = LIVE.silver
 ) -> StreamingQuery:
-    """Append `silver_stream` to the silver table."""
-    cleaned = partial(silver_stream, forget_untimed=forget_untimed)
-    return _start_layer(log, lake, SILVER, cleaned, trigger_seconds)
+    """Append each trade of `silver_stream` to the silver table, once."""
+    append, is_timed = appender(lake, SILVER), F.col("event_time").isNotNull()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as ticks:
+            # This fills the cache, so the state is updated once and not by each later step.
+            rows, timed_rows = ticks.select(F.count("*"), F.count_if(is_timed)).first()
+            if timed_rows < rows:
+                stored = lake.read(SILVER).where(F.col("event_date").isNull())
+                untimed = missed_ticks(first_arrivals(ticks.where(~is_timed)), stored)
+                ticks = ticks.where(is_timed).unionByName(untimed)
+            if rows:
+                append(with_silver_columns(ticks), batch_id)
+
+    def start(messages: DataFrame, trigger: float | None) -> StreamingQuery:
+        return for_each_batch(silver_stream(messages, lake), store, lake, SILVER, trigger, UPDATE)
+
+    return _start_layer(log, lake, SILVER, start, trigger_seconds)
 
 
 def start_gold(
     log: MessageLog, lake: Lakehouse, trigger_seconds: float | None = LIVE.gold
 ) -> StreamingQuery:
     """Append `gold_stream` to the gold table."""
-    return _start_layer(log, lake, GOLD, gold_stream, trigger_seconds)
+
+    def start(messages: DataFrame, trigger: float | None) -> StreamingQuery:
+        return append_stream(gold_stream(messages, lake), lake, GOLD, trigger)
+
+    return _start_layer(log, lake, GOLD, start, trigger_seconds)
 
 
 def run_medallion(
-    log: MessageLog,
-    lake: Lakehouse,
-    triggers: Triggers = LIVE,
-    watch: Watch | None = None,
-    forget_untimed: bool = False,
+    log: MessageLog, lake: Lakehouse, triggers: Triggers = LIVE, watch: Watch | None = None
 ) -> None:
-    """Run the three layers until all have ended or one fails.
-
-    See `run_together` for `watch`, and `silver_stream` for `forget_untimed`.
-    """
+    """Run the three layers until all have ended or one fails. See `run_together` for `watch`."""
     starters = [
-        partial(start_bronze, log, lake, triggers.bronze),
-        partial(start_silver, log, lake, triggers.silver, forget_untimed),
         partial(start_gold, log, lake, triggers.gold),
+        partial(start_silver, log, lake, triggers.silver),
+        partial(start_bronze, log, lake, triggers.bronze),
     ]
     run_together(starters, watch)
 
 
+def _watermarked_ticks(messages: DataFrame, lake: Lakehouse, lateness: str) -> DataFrame:
+    """The valid, timed ticks. Those that a rebuild has handed over are not `streamed`."""
+    ticks = timed_ticks(decode_ticks(to_bronze(messages)))
+    ticks = ticks.select(*OPEN_TICK.names, F.lit(True).alias("streamed"))
+    if handover := Handover.of(lake):
+        is_late = (F.col("event_time") <= handover.watermark(lateness)).eqNullSafe(True)
+        rebuilt = handover.stream_open_ticks(lake).withColumn("streamed", F.lit(False))
+        ticks = ticks.where(~is_late).union(rebuilt)
+    return ticks.withWatermark("event_time", lateness)
+
+
 def _start_layer(
     log: MessageLog,
     lake: Lakehouse,
     layer: TableSpec,
-    transform: Callable[[DataFrame], DataFrame],
+    start: Callable[[DataFrame, float | None], StreamingQuery],
     trigger_seconds: float | None,
 ) -> StreamingQuery:
+    if handover := Handover.of(lake):
+        return start(log.stream_from(lake.spark, handover.next_offsets), trigger_seconds)
     # The log's start position counts only once. Afterwards the checkpoint decides.
     positioned = f"{lake.checkpoint(layer)}/positioned"
     if not files.exists(lake.spark, positioned):
         backlog = log.backlog_to_skip(lake.spark)
         if backlog is not None:
-            append_stream(transform(backlog), lake, layer, CATCH_UP).awaitTermination()
-        files.touch(lake.spark, positioned)
-    return append_stream(transform(log.stream(lake.spark)), lake, layer, trigger_seconds)
+            start(backlog, CATCH_UP).awaitTermination()
+        files.write_text(lake.spark, positioned, "")
+    return start(log.stream(lake.spark), trigger_seconds)

@@ -4,14 +4,17 @@ import json
 import time
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklake.functions.clock import MICROS
 from ticklake.operators.frames import small_frame
-from ticklake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
+from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
+from ticklake.storage.scratch import unique_name
 
 TARGET_EVENTS_PER_SECOND = 10_000
 
@@ -28,21 +31,35 @@ PROGRESS = TableSpec(
         state_rows=LONG,
         state_bytes=LONG,
         late_rows=LONG,
+        started_date=DATE,
     ),
+    "started_date",
 )
 
+_OBSERVATION = "log"
+
+
+def observed(messages: DataFrame) -> DataFrame:
+    """The same messages, with their count and newest time reported in the stream's progress."""
+    newest = F.unix_micros(F.max("msg_time")).alias("newest_micros")
+    return messages.observe(_OBSERVATION, F.count("*").alias("messages"), newest)
+
 
 class ProgressRecorder:
     """A `watch` for `run_together` that appends the streams' progress to `PROGRESS`.
 
-    Spark remembers the last hundred batches of a stream, so `every_seconds` must be shorter than
-    a hundred triggers.
+    A batch's `delay_seconds` run from when the log took its newest message until the batch is
+    stored; streams that do not read the log have none. In a `replay`, a message counts as taken
+    when the recorder was made, since its age says nothing about the stream. Spark remembers a
+    stream's last hundred batches, so `every_seconds` must be shorter than a hundred triggers.
     """
 
-    def __init__(self, lake: Lakehouse, every_seconds: float = 60):
-        self._table = lake.versioned(PROGRESS)
+    def __init__(self, lake: Lakehouse, every_seconds: float = 60, replay: bool = False):
+        self._table = lake.by_day(PROGRESS)
+        self._writer, self._writes = unique_name("recorder"), count()
         self._every_seconds = every_seconds
         self._due = time.monotonic() + every_seconds
+        self._available_from = time.time() if replay else 0
         self._last_batch: dict[str, int] = {}
 
     def __call__(self, streams: Sequence[StreamingQuery]) -> None:
@@ -56,10 +73,10 @@ class ProgressRecorder:
                 ran = "addBatch" in progress["durationMs"]
                 if ran and progress["batchId"] > self._last_batch.get(table_name, -1):
                     self._last_batch[table_name] = progress["batchId"]
-                    batches.append(_batch_row(table_name, progress))
+                    batches.append(_batch_row(table_name, progress, self._available_from))
         if batches:
             rows = small_frame(self._table.spark, batches, PROGRESS.schema)
-            self._table.append(rows.hint("rebalance"))
+            self._table.append(rows, self._writer, next(self._writes))
 
 
 def keeping_up(progress: DataFrame, target: float = TARGET_EVENTS_PER_SECOND) -> DataFrame:
@@ -78,20 +95,22 @@ def keeping_up(progress: DataFrame, target: float = TARGET_EVENTS_PER_SECOND) ->
     )
 
 
-def _batch_row(table_name: str, progress: dict) -> dict:
-    """`delay_seconds` is the age of the batch's newest tick when the batch was done."""
+def _batch_row(table_name: str, progress: dict, available_from: float) -> dict:
     started_at = datetime.fromisoformat(progress["timestamp"])
     duration_ms = progress["durationMs"]["triggerExecution"]
+    seen = progress.get("observedMetrics", {}).get(_OBSERVATION, {})
     delay_seconds = None
-    if newest := progress.get("eventTime", {}).get("max"):
-        waited = started_at - datetime.fromisoformat(newest)
-        delay_seconds = waited.total_seconds() + duration_ms / 1000
+    if seen.get("newest_micros"):
+        taken_at = max(seen["newest_micros"] / MICROS, available_from)
+        delay_seconds = started_at.timestamp() + duration_ms / 1000 - taken_at
+    read = sum(source["numInputRows"] for source in progress["sources"])
     state = progress["stateOperators"]
     return {
         "table_name": table_name,
         "batch_id": progress["batchId"],
         "started_at": started_at,
-        "input_rows": sum(source["numInputRows"] for source in progress["sources"]),
+        "started_date": started_at.date(),
+        "input_rows": seen.get("messages", read),
         "duration_ms": duration_ms,
         "delay_seconds": delay_seconds,
         "state_rows": sum(operator["numRowsTotal"] for operator in state),

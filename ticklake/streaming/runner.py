@@ -14,9 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ticklake.session import settings
 from ticklake.storage import files
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
+from ticklake.storage.scratch import unique_name
+from ticklake.streaming.state import kept_from_first_start
 
 CATCH_UP = None
+APPEND, UPDATE = "append", "update"
 
+HandleBatch = Callable[[DataFrame, int], None]
 Watch = Callable[[Sequence[StreamingQuery]], None]
 
 _POLL_SECONDS = 0.1
@@ -30,28 +34,40 @@ _RENAME_DIRECTLY = {
 }
 
 
+def appender(lake: Lakehouse, table: TableSpec) -> HandleBatch:
+    """A handler that appends each batch of the table's stream once, even if it is replayed.
+
+    A batch leaves a file per day and about 64 MB, however many tasks computed it.
+    """
+    stored = lake.by_day(table)
+    writer = kept_from_first_start(lake, table, "writer", unique_name("stream"))
+    return lambda rows, batch_id: stored.append(rows.select(*table.schema.names), writer, batch_id)
+
+
 def append_stream(
     rows: DataFrame, lake: Lakehouse, table: TableSpec, trigger_seconds: float | None
 ) -> StreamingQuery:
-    """Append a stream to a table. The sink's log makes each row appear exactly once."""
-    writer = (
-        rows.select(*table.schema.names)
-        .writeStream.format(lake.table_format)
-        .partitionBy(table.partition_by)
-        .option("path", lake.path(table))
-    )
-    return _start(writer, lake, table, trigger_seconds)
+    """Append a stream to a table, each row exactly once."""
+    return for_each_batch(rows, appender(lake, table), lake, table, trigger_seconds)
 
 
 def for_each_batch(
     rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: HandleBatch,
     lake: Lakehouse,
     table: TableSpec,
     trigger_seconds: float | None,
+    output_mode: str = APPEND,
 ) -> StreamingQuery:
     """Hand each micro-batch and its id to `handle`, which may get the last one again on restart."""
-    return _start(rows.writeStream.foreachBatch(handle), lake, table, trigger_seconds)
+
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns this off for the stream's own plan, which by now is fixed.
+        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(adaptively)
+    return _start(writer, lake, table, trigger_seconds)
 
 
 def run_together(

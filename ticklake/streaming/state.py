@@ -1,16 +1,20 @@
-"""How the state of a stream is laid out: its store, its partitions, and salts for hot keys.
+"""How streams drop copies without sending a flood to one task, and what they keep for a restart.
 
-A checkpoint fixes all three at the first start of its stream.
+No plan here depends on the size of the input. Spark's checkpoint fixes the state store and the
+number of its partitions at a stream's first start, and `kept_from_first_start` the rest.
 """
 
-import math
+import json
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.session import settings, shuffle_partitions
+from ticklake.storage import files
+from ticklake.storage.lakehouse import Lakehouse, TableSpec
+
+Value = TypeVar("Value")
 
 # Keeps the state off the heap, and has each batch upload only what it changed.
 ROCKSDB_SETTINGS = {
@@ -20,75 +24,42 @@ ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# The session setting for the number of tasks over which a stream spreads the rows of one key.
+# The session setting for the number of tasks over which a stream spreads one key, and its default.
 SALTS_SETTING = "spark.ticklake.streamSalts"
+SALTS = 4
 
-# How much heap a trade takes in the state of a de-duplication, of a join, and of the candles.
-DEDUP_BYTES = 250
-JOIN_BYTES = 400
-CANDLE_BYTES = 500
-
-# The share of the executors' memory for data that state on the heap may take.
-HEAP_SHARE = 0.75
-
-ROWS_PER_TASK = 500_000
-
-_SKEW_PROBE_ROWS = 20_000
-
-# Salts are hashed to tasks, so it takes a few per task to fill them evenly.
-_SALTS_PER_TASK = 4
 
-
-def salts(spark: SparkSession, default: int = 1) -> int:
+def salts(spark: SparkSession) -> int:
     """The value of `SALTS_SETTING`."""
-    return int(spark.conf.get(SALTS_SETTING, str(default)))
-
-
-def drop_copies(stream: DataFrame, keys: Sequence[str], forget_untimed: bool = False) -> DataFrame:
-    """`dropDuplicates`, which with more than one salt first thins out a flood in several tasks.
-
-    No watermark passes a row without a time, so it is remembered for good. With `forget_untimed`
-    it is remembered only for its batch, and the state is strictly bounded.
-    """
+    return int(spark.conf.get(SALTS_SETTING, str(SALTS)))
 
-    def distinct(rows: DataFrame, *by: str) -> DataFrame:
-        drop = rows.dropDuplicatesWithinWatermark if forget_untimed else rows.dropDuplicates
-        return drop(list(by))
 
-    if (count := salts(stream.sparkSession)) > 1:
-        salted = stream.withColumn("_salt", F.spark_partition_id() % count)
-        stream = distinct(salted, *keys, "_salt").drop("_salt")
-    return distinct(stream, *keys)
+def kept_from_first_start(lake: Lakehouse, table: TableSpec, name: str, value: Value) -> Value:
+    """`value` if the stream of `table` is new, and else what was saved with its checkpoint."""
+    path = f"{lake.checkpoint(table)}/layout/{name}.json"
+    if files.exists(lake.spark, path):
+        return json.loads(files.read_text(lake.spark, path))
+    files.write_text(lake.spark, path, json.dumps(value))
+    return value
 
 
-def sized_for(
-    backlog: DataFrame, keys: Sequence[Column | str] = (), bytes_per_row: int = DEDUP_BYTES
-) -> AbstractContextManager:
-    """The settings under which to start streams that take all of `backlog` in one batch.
+def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each value of `keys` once, with `aggregates` over the batch that first had it.
 
-    No watermark frees any state within a batch. State on the heap is several times faster, so it
-    goes to RocksDB only if it would not fit there. Spark does not merge or split the partitions
-    of a state, so a small backlog gets few, and one with a hot value of `keys` gets salts.
+    It is an aggregation, so copies collapse before the shuffle. The stream must run in update
+    mode, and one of the keys must have a watermark, which bounds the state and drops late rows.
     """
-    spark, rows = backlog.sparkSession, backlog.count()
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(shuffle_partitions(spark), cores * (1 + rows // (cores * ROWS_PER_TASK)))
-    hottest = _share_of_hottest_key(backlog, rows, keys) if keys and rows > ROWS_PER_TASK else 0
-    tasks_filled = hottest * tasks
-    layout = {
-        "spark.sql.shuffle.partitions": str(tasks),
-        SALTS_SETTING: str(math.ceil(_SALTS_PER_TASK * tasks_filled) if tasks_filled > 1 else 1),
-    }
-    fits_heap = rows * bytes_per_row <= HEAP_SHARE * _memory_for_data(spark)
-    return settings(spark, layout if fits_heap else layout | ROCKSDB_SETTINGS)
-
-
-def _memory_for_data(spark: SparkSession) -> int:
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
-
-
-def _share_of_hottest_key(backlog: DataFrame, rows: int, keys: Sequence[Column | str]) -> float:
-    """An estimate, which decides only how the work is spread."""
-    drawn = backlog.sample(min(1.0, _SKEW_PROBE_ROWS / rows), seed=0).groupBy(*keys).count()
-    return drawn.select((F.max("count") - 1) / F.sum("count")).first()[0]
+    in_one_batch = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(in_one_batch.alias("_is_new"), *aggregates)
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
+def drop_copies(stream: DataFrame, keys: Sequence[str], tasks_per_key: int) -> DataFrame:
+    """`dropDuplicates` for append mode, after several tasks have thinned out a flood."""
+    salted = stream.withColumn("_salt", F.spark_partition_id() % tasks_per_key)
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
