@@ -77,10 +77,20 @@ def test_a_huge_group_of_near_copies_takes_linear_work(spark, seats):
     assert max(seats[0]) < 400 and sum(map(sum, seats)) < 3 * 1500
 
 
+def test_a_huge_bucket_of_texts_that_link_only_to_one_or_to_none_takes_linear_work(spark, seats):
+    chance = random.Random(27)
+    template = " ".join(words(chance, 200))
+    own_words = [30] * 700 + [0] + [55] * 700
+    texts = (f"{template} {mutated(chance, ['x'] * count, count)}" for count in own_words)
+    groups = group_near_duplicates(document_frame(spark, texts), block_bytes=100_000)
+    assert values(groups, "component_id") == [0] * 701 + list(range(701, 1401))
+    assert sum(map(sum, seats)) < 3 * len(own_words)
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     numbered = [f"w{number}" for number in range(102)]
     long_text = prose(random.Random(13), 60_000)
-    texts = [None, "", " \t\n", None, "a", "A", "a b", "a\vB\r", "b a", "É", "é", "a b"]
+    texts = [None, "", " \t\n", None, "a", "A", "a b", "a\vB\r", "b a", "É", "é", "a\xa0b"]
     texts += [" ".join(numbered), " ".join(numbered[:87]), " ".join(numbered[16:])]
     texts += ["x x x", "x x x x x", long_text, f"{long_text} end", long_text[:100_000]]
     groups = found(group_near_duplicates(document_frame(spark, texts), MinHash(3, 0.85)))

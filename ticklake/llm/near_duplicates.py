@@ -2,10 +2,12 @@
 
 1. One pass sketches every text, and of equal sets only the least id goes on.
 2. Texts that share a bucket are put into blocks of bounded size, likely duplicates together.
-3. A task compares a block with itself and with one envoy from each of its buckets. That settles
-   ordinary groups, and through the envoys it connects a huge group in linear time.
-4. Where a bucket still spans several blocks and several components, its texts visit each block
-   that has a bucket mate from another component. So no bucket is capped and no candidate lost.
+3. A task compares a block with itself and with the most central text of each of its buckets, the
+   envoy. That settles ordinary groups, and connects a huge one in linear time.
+4. Some buckets still span several blocks and several components. A text leaves them if it has too
+   many shingles all to itself to be linked, as pages of one template do.
+5. The others visit each block that has a bucket mate from another component. So no bucket is capped
+   and no candidate lost.
 
 Pairs exist only inside a task, which returns at most one link per text.
 """
@@ -51,14 +53,19 @@ def group_near_duplicates(
 
     members = _bucket_members(sketches.where("id = original AND n_shingles > 0"))
     suspects = lookup_table(
-        members.groupBy("id").agg(F.min("leader").alias("home"), F.max("weight").alias("weight"))
+        members.groupBy("id").agg(
+            F.min("leader").alias("home"),
+            F.max("weight").alias("weight"),
+            F.sum("size").alias("centrality"),
+        )
     )
     texts = materialize(listed(texts, "id", suspects).distinct())
-    members = members.join(_blocks(suspects, F.col("home"), block_bytes), "id")
+    members = _with_envoys(members.join(_blocks(suspects, F.col("home"), block_bytes), "id"))
 
     components = _components(_compare(_seats_with_envoys(members), texts, minhash))
-    visits = _seats_of_visitors(_unsettled(members, components), block_bytes)
-    components = _components(components.union(_compare(visits, texts, minhash)))
+    if not (unsettled := _unsettled(members, components)).isEmpty():
+        visits = _seats_of_visitors(_without_loners(unsettled, texts, minhash), block_bytes)
+        components = _components(components.union(_compare(visits, texts, minhash)))
 
     component = F.coalesce("root", "original")
     return sketches.join(components, F.col("original") == F.col("node"), "left").select(
@@ -98,28 +105,26 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """Who shares a bucket with others, with its least id as `leader` and a random `envoy`."""
-    entries = originals.select("id", "weight", F.explode("buckets").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(
-            F.min("id").alias("leader"),
-            F.min_by("id", F.hash("bucket", "id")).alias("envoy"),
-            F.count("*").alias("size"),
-        )
-        .where("size > 1")
-        .drop("size")
-    )
-    return materialize(entries.join(lookup_table(shared), "bucket"))
+    """Who shares a bucket with others, with its `size` and its least id as `leader`."""
+    entries = originals.select("id", "weight", "n_shingles", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+    return materialize(entries.join(lookup_table(buckets.where("size > 1")), "bucket"))
 
 
 def _blocks(texts: DataFrame, group: Column, block_bytes: int) -> DataFrame:
-    """The `home` and `block` of each `id`. A group has as many blocks as its weight calls for."""
-    grouped = texts.select("id", "home", "weight", group.alias("group"))
+    """Give each text a `block` in place of its `weight`, by which a heavy group gets several."""
+    grouped = texts.withColumn("group", group)
     parts = grouped.groupBy("group").agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
     block = F.xxhash64("group", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))))
-    heavy = lookup_table(parts.where("parts > 1"))
-    return grouped.join(heavy, "group", "left").select("id", "home", block.alias("block"))
+    placed = grouped.join(lookup_table(parts.where("parts > 1")), "group", "left")
+    return placed.withColumn("block", block).drop("group", "parts", "weight")
+
+
+def _with_envoys(members: DataFrame) -> DataFrame:
+    """Add each bucket's `envoy`. The more buckets a text shares, the more of its mates it links."""
+    lot = F.hash("bucket", "id") / 2**32
+    envoys = members.groupBy("bucket").agg(F.max_by("id", F.col("centrality") + lot).alias("envoy"))
+    return members.join(lookup_table(envoys), "bucket")
 
 
 def _seats_with_envoys(members: DataFrame) -> DataFrame:
@@ -135,13 +140,41 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
         members.where("id != envoy")
         .join(components, F.col("id") == F.col("node"), "left")
         .withColumn("component", F.coalesce("root", "id"))
-        .select("bucket", "id", "weight", "home", "block", "component")
+        .select("bucket", "id", "weight", "n_shingles", "home", "block", "component")
     )
     scattered = (F.min("block") != F.max("block")) & (F.min("component") != F.max("component"))
     buckets = waiting.groupBy("bucket").agg(scattered.alias("scattered")).where("scattered")
     return listed(waiting, "bucket", lookup_table(buckets))
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could be linked if all their shared shingles met in one bucket mate.
+
+    Even then the union has their private shingles, and all those of the bucket's smallest set.
+    """
+
+    def sets_of(some: pa.Array) -> pa.Array:
+        return pa.array([shingles.view(np.int64) for shingles in minhash.shingle_sets(some)])
+
+    private = (
+        listed(texts, "id", lookup_table(members.select("id").distinct()))
+        .select("id", F.explode_outer(per_text("text", sets_of, "array<long>")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+        .groupBy("id")
+        .agg(F.count_if(F.col("holders") == 1).alias("private"))
+    )
+    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    shared = F.col("n_shingles") - F.col("private")
+    union = F.col("private") + F.greatest(shared, "smallest")
+    return materialize(
+        members.join(lookup_table(private), "id", "left")
+        .fillna({"private": 0})
+        .join(lookup_table(smallest), "bucket")
+        .where(shared * minhash.threshold.denominator >= union * minhash.threshold.numerator)
+    )
+
+
 def _seats_of_visitors(members: DataFrame, block_bytes: int) -> DataFrame:
     """A tile for every two blocks that have bucket mates from different components.
 
@@ -151,7 +184,8 @@ def _seats_of_visitors(members: DataFrame, block_bytes: int) -> DataFrame:
     heavy = texts.groupBy("component").agg((F.sum("weight") > block_bytes / 4).alias("is_heavy"))
     texts = texts.join(lookup_table(heavy.where("is_heavy")), "component", "left")
     group = F.when(F.col("is_heavy"), F.xxhash64("component")).otherwise(F.col("home"))
-    placed = members.join(_blocks(texts, group, block_bytes).toDF("id", "origin", "own"), "id")
+    own_blocks = _blocks(texts, group, block_bytes).select("id", F.col("block").alias("own"))
+    placed = members.join(own_blocks, "id")
 
     hosts = placed.groupBy("bucket", F.col("own").alias("host")).agg(
         F.min("component").alias("least"), F.max("component").alias("greatest")
