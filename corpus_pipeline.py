@@ -5,6 +5,8 @@ unchanged, extra columns included, and an empty table stays empty. The models le
 tables in `sf_dir`, so they do not depend on what earlier stages removed.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ticklake.llm.near_duplicates import drop_near_duplicates, group_near_duplic
 from ticklake.llm.quality import fit_quality_model, keep_quality
 from ticklake.llm.queries import labelled_documents
 from ticklake.llm.tables import BENCHMARK, DOCUMENTS
+from ticklake.session import build_session
 from ticklake.storage.scratch import materialize
 
 
@@ -59,8 +62,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, each stored as Parquet in the shared working space."""
+    """Apply all stages to the documents, with Parquet tables in the shared folder between them.
+
+    The mix itself is left for the caller to write, since reading it back would lose its order.
+    """
+    *filters, mix = (stage for _, stage in STAGES)
     docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
+    for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return mix(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    mix = run(build_session("corpus pipeline"), args.data)
+    mix.write.parquet(args.output)

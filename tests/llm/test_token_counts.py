@@ -16,8 +16,8 @@ from ticklake.llm.bpe_prefixes import PrefixCounter
 # Contractions, special tokens, combining marks, odd cases and spaces, and a very new character.
 AWKWARD = [
     *"a e the ing ' s re ll 'S 1 23 ² ! ... <|endoftext|> <|startoftext|> <| |> = 中 文 😀".split(),
-    *"é \u0301 \u0323 \u0338 İ ß Σ Å \ufe0f \u1100 \u1161 \u11a8 가 क\u094d \u093f क\u093c".split(),
-    *" \n\t  \x85\x00\x1c\u200b\U00031350",
+    *"éİßΣ가क\u0301\u0323\u0338\u212b\ufe0f\u1100\u1161\u11a8\u094d\u093f\u0958",
+    *" \n\t\xa0\u2003\x85\x00\x1c\u200b\U00031350",
 ]
 
 

@@ -51,6 +51,8 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("1111111", "1110010111", "11001110011")
 
     def __post_init__(self) -> None:
+        if self.reach + self.window >= 64:
+            raise ValueError("The words around a seed must fit the bits of a long.")
         placements = [
             {start + place for place, mark in enumerate(mask) if mark == "1"}
             for mask in self.masks
@@ -73,7 +75,7 @@ def find_overlaps(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The passages of documents that overlap the `text` of a benchmark's `item_id`.
+    """The passages of documents that overlap the `text` of a benchmark item. Ids are integers.
 
     Each has `doc_id`, `item_id`, and its words from `first_word` up to `end_word`, counted from 0.
     What several items have in common is put down to the least of them.
