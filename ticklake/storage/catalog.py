@@ -29,12 +29,14 @@ def register_parquet(
     """Let `name` stand for a Parquet folder, in place of a view or another external table."""
     if details := _details(spark, name):
         spark.sql(f"DROP {'VIEW' if details['Type'] == 'VIEW' else 'TABLE'} {name}")
-    files.make_folder(spark, folder)
+    files.make_folder(spark, folder := files.qualified(spark, folder))
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    # Created right on the folder of a file sink, a table would lose its declared schema.
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
-        f"{partitioning} LOCATION {_literal(files.qualified(spark, folder))}"
+        f"{partitioning} LOCATION {_literal(f'{folder}/_unplaced')}"
     )
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
 
 
 def register_delta(spark: SparkSession, name: str, folder: str) -> None:
