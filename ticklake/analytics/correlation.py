@@ -136,7 +136,7 @@ def _map_tiles(
     symbols, hours = histories.select(F.count("*"), F.coalesce(span, F.lit(1))).first()
     block_symbols = max(1, min(block_symbols, _BLOCK_CELLS // hours))
     blocks = max(1, math.ceil(symbols / block_symbols))
-    tasks = min(blocks * (blocks + 1) // 2, shuffle_partitions(candles.sparkSession))
+    tasks = min(blocks * (blocks + 1) // 2, shuffle_partitions(histories.sparkSession))
     return (
         histories.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
