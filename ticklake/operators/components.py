@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.columns import evaluated_once
-from ticklake.storage.scratch import materialize
+from ticklake.storage.scratch import materialize_narrow
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Rows of `node` and `root`, the least node that it is connected to. Roots are left out."""
-    edges = materialize(_pointing_down(edges, one_end, other_end))
+    edges = materialize_narrow(_pointing_down(edges, one_end, other_end))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_narrow(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

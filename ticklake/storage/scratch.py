@@ -48,6 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """`materialize` for keys and counts, in one file per core rather than one per partition.
+
+    Such rows are cheaper to shuffle again than to write and read as many tiny files.
+    """
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def scratch_schema(spark: SparkSession) -> str:
     """A name for a catalog schema of this run alone. It is dropped when the process ends."""
     name = unique_name("scratch")
