@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.columns import as_column
-from ticklake.storage.scratch import materialize, unique_name
+from ticklake.storage.scratch import materialize_narrow, unique_name
 
 # The session setting for the most bytes of facts that are broadcast, and its default.
 MAX_BROADCAST_SETTING = "spark.ticklake.maxBroadcastBytes"
@@ -22,7 +22,7 @@ def lookup_table(facts: DataFrame, extra_bytes: int = 0) -> DataFrame:
     Too many rows are shuffled. As they then come from a plain scan and not from an aggregation,
     adaptive execution is able to split the join's hot keys.
     """
-    stored = materialize(facts)
+    stored = materialize_narrow(facts)
     limit = int(facts.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
     row_bytes = _HASH_TABLE_BYTES_PER_ROW + 8 * len(stored.columns) + extra_bytes
     return F.broadcast(stored) if stored.count() * row_bytes <= limit else stored

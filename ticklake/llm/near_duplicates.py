@@ -21,7 +21,7 @@ from ticklake.llm.batches import per_text
 from ticklake.llm.joins import listed, lookup_table, unlisted
 from ticklake.llm.minhash import SKETCH, MinHash
 from ticklake.operators.components import connected_components
-from ticklake.storage.scratch import materialize
+from ticklake.storage.scratch import materialize, materialize_narrow
 
 # A text weighs its bytes and this much besides, so a block has about a thousand texts at most.
 BLOCK_BYTES = 2 * 2**20
@@ -136,21 +136,23 @@ def _seats_with_envoys(members: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets in which some have neither met nor been connected."""
-    waiting = materialize(
+    waiting = materialize_narrow(
         members.where("id != envoy")
         .join(components, F.col("id") == F.col("node"), "left")
         .withColumn("component", F.coalesce("root", "id"))
         .select("bucket", "id", "weight", "n_shingles", "home", "block", "component")
     )
     scattered = (F.min("block") != F.max("block")) & (F.min("component") != F.max("component"))
-    buckets = waiting.groupBy("bucket").agg(scattered.alias("scattered")).where("scattered")
-    return listed(waiting, "bucket", lookup_table(buckets))
+    buckets = waiting.groupBy("bucket").agg(
+        scattered.alias("scattered"), F.min("n_shingles").alias("smallest")
+    )
+    return waiting.join(lookup_table(buckets.where("scattered")), "bucket")
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The members that could be linked if all their shared shingles met in one bucket mate.
 
-    Even then the union has their private shingles, and all those of the bucket's smallest set.
+    Even then the union has their private shingles, and all those of the bucket's `smallest` set.
     """
 
     def sets_of(some: pa.Array) -> pa.Array:
@@ -164,13 +166,11 @@ def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> D
         .groupBy("id")
         .agg(F.count_if(F.col("holders") == 1).alias("private"))
     )
-    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     shared = F.col("n_shingles") - F.col("private")
     union = F.col("private") + F.greatest(shared, "smallest")
-    return materialize(
-        members.join(lookup_table(private), "id", "left")
+    return materialize_narrow(
+        members.join(private, "id", "left")
         .fillna({"private": 0})
-        .join(lookup_table(smallest), "bucket")
         .where(shared * minhash.threshold.denominator >= union * minhash.threshold.numerator)
     )
 
@@ -180,7 +180,7 @@ def _seats_of_visitors(members: DataFrame, block_bytes: int) -> DataFrame:
 
     A heavy component gets blocks of its own, which then have no reason to visit each other.
     """
-    texts = materialize(members.select("id", "weight", "home", "component").distinct())
+    texts = materialize_narrow(members.select("id", "weight", "home", "component").distinct())
     heavy = texts.groupBy("component").agg((F.sum("weight") > block_bytes / 4).alias("is_heavy"))
     texts = texts.join(lookup_table(heavy.where("is_heavy")), "component", "left")
     group = F.when(F.col("is_heavy"), F.xxhash64("component")).otherwise(F.col("home"))
