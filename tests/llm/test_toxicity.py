@@ -49,6 +49,16 @@ def test_the_label_model_recovers_accuracies_and_a_correlation_without_labels():
     assert twins < 0.2 < 0.8 < strangers
 
 
+def test_a_few_labels_keep_the_hidden_label_from_standing_for_the_language():
+    english = [[*lists, 1, 1, 1, 0, 0, 0] for lists in ([1, 1, 1], [1, 1, 0], [0, 1, 1], [1, 0, 1])]
+    foreign = [[0, 0, 0, 1, 1, 1, *lists] for lists in ([1, 1, 1], [1, 0, 1], [0, 0, 0])]
+    votes = np.array([[0] * 9, [0, 0, 1, *[0] * 6], *english, *foreign])
+    truth, labelled = votes[:, 3], np.array([3000, 20, 80, 40, 40, 20, 50, 50, 30])
+    known = np.append(truth, np.full(len(votes), np.nan))
+    model = fit_label_model(np.vstack([votes, votes]), np.append(labelled, 20 * labelled), known)
+    assert model.posteriors(votes) == pytest.approx(truth, abs=0.01)
+
+
 def test_voters_flag_whole_words_stems_and_patterns():
     panel = Panel([*ENGLISH_VOTERS, Lexicon("stem", ["zorgado"], stem=5)])
     cases = {

@@ -69,15 +69,17 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to distinct rows of `votes`, each seen `counts` times.
 
-    `known` holds a row's true label, or NaN. A few known labels anchor the model, but none is
-    needed: it starts from the belief that every flag is right. From a doubtful start it would put
-    the voters' agreement down to dependencies, and the label would lose its meaning.
+    `known` holds a row's true label, or NaN. Left to itself, the search would use the hidden label
+    for whatever explains the votes best, such as the language. So it starts from the belief that
+    every flag is right, and known labels also speak for the unlabelled rows with the same votes.
     """
     voters = votes.shape[1]
     answers = np.stack([1 - votes, votes], axis=-1).reshape(len(votes), 2 * voters)
     beliefs = votes.any(1).astype(float)
+    alike = np.unique(votes, axis=0, return_inverse=True)[1]
+    labelled, ones = (np.bincount(alike, counts * rows)[alike] for rows in (known >= 0, known == 1))
     for _ in range(steps):
-        beliefs = np.where(np.isnan(known), beliefs, known)
+        beliefs = np.where(np.isnan(known), (ones + beliefs) / (labelled + 1), known)
         by_label = counts * (1 - beliefs), counts * beliefs
         pairs = np.stack([answers.T * texts @ answers for texts in by_label])
         joint = pairs.reshape(2, voters, 2, voters, 2).swapaxes(2, 3) + _PSEUDO_COUNT
