@@ -1,7 +1,7 @@
 """Export web pages as WARC 1.1 archives (ISO 28500), and get the pages back from their records.
 
-Spark's text writer compresses each archive as a whole, which is the smallest form for cold storage.
-`warc_normaliser` makes such archives readable record by record.
+Spark's text writer can only compress an archive as a whole. It does so at gzip's fastest level,
+since `warc_normaliser` goes on to compress every record anew and to index it.
 """
 
 from datetime import UTC, datetime
@@ -51,7 +51,8 @@ def write_archives(
     )
     rows = rows.join(lookup_table(repeated, extra_bytes=64), "digest", "left")
     writer = rows.select(_record(captured_at or datetime.now(UTC))).write
-    writer.option("maxRecordsPerFile", records_per_archive).text(folder, "gzip", RECORD_END)
+    options = {"maxRecordsPerFile": records_per_archive, "zlib.compress.level": "BEST_SPEED"}
+    writer.options(**options).text(folder, "gzip", RECORD_END)
 
 
 def read_pages(records: DataFrame) -> DataFrame:
