@@ -41,6 +41,32 @@ def test_every_prefix_has_the_count_that_the_tokenizer_gives(tokens):
         assert tables[row].tolist() == [tokens(text[:end]) for end in range(len(text) + 1)], text
 
 
+def test_long_unbroken_words_have_exact_counts_at_every_prefix(tokens):
+    chance = random.Random(21)
+    pieces = [piece for piece in AWKWARD if not piece.isspace()]
+    marks = "\u0301\u0302\u0323\u0338\u0e35\u0e48\u094d\ufe0f\u1161\u11a8"
+    texts = [
+        "".join(piece + chance.choice(marks) for piece in chance.choices(some, k=60))
+        for some in (chance.sample(pieces, size) for size in [1, 2, 3, 5, len(pieces)] * 6)
+    ]
+    texts += ["ที่นี่" * 30, "a" * 200 + "'s", "!" * 150 + "<|endoftext|>", "İ" * 120]
+    # The last mark of this one merges with the letter, across all the others.
+    texts += ["a" + "\u0323" * 120 + "\u0302b"]
+    tables = PrefixCounter(definition()).tables(pa.array(texts))
+    for row, text in enumerate(texts):
+        assert tables[row].tolist() == [tokens(text[:end]) for end in range(len(text) + 1)], text
+
+
+def test_the_work_for_a_word_with_combining_marks_follows_its_length(tokens, monkeypatch):
+    counter, lengths = PrefixCounter(definition()), []
+    encode = counter._encode
+    monkeypatch.setattr(counter, "_encode", lambda text: lengths.append(len(text)) or encode(text))
+    for word in ("ที่นี่" * 300, "cafe\u0301" * 300, "❤\ufe0f" * 700, "a" * 1500 + "'s"):
+        lengths.clear()
+        assert counter.tables(pa.array([word]))[0][-1] == tokens(word)
+        assert sum(lengths) < 100 * len(word)
+
+
 def test_budgets_and_truncation_take_the_longest_prefix_that_fits(spark, tokens):
     texts = [None, "", "short", "we are understanding everything today", "😀中" * 9, "a b c   "]
     lengths = [

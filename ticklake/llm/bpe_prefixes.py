@@ -15,10 +15,12 @@ import re
 import unicodedata
 from collections.abc import Callable
 from enum import IntEnum
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from ticklake.llm.arrays import Ragged, characters, scramble, translate
 
@@ -40,6 +42,17 @@ class _Kind(IntEnum):
     UNSTABLE = 4
 
 
+class _Anchor(NamedTuple):
+    """A place from which the encoding of a word can be resumed.
+
+    As long as the tokens from `start` on begin with `head`, the word has `before` tokens more.
+    """
+
+    start: int
+    before: int
+    head: list[int]
+
+
 class PrefixCounter:
     """Prefix counts for a `tokenizers` file of lower-cased BPE with marked word ends."""
 
@@ -51,8 +64,11 @@ class PrefixCounter:
             raise ValueError("Only lower-cased BPE with marked word ends is supported.")
         self._tokenizer = Tokenizer.from_str(json.dumps(config))
         self._words = _WordRecurrence(config)
-        specials = [f"({re.escape(token['content'])})" for token in config["added_tokens"]]
-        self._exceptions = re.compile("|".join([*specials, _CONTRACTIONS]))
+        specials = [token["content"] for token in config["added_tokens"]]
+        patterns = [f"({re.escape(special)})" for special in specials]
+        self._exceptions = re.compile("|".join([*patterns, _CONTRACTIONS]))
+        # One more character cannot move a word's bounds further back than this.
+        self._reach = max(map(len, [*specials, "'ll"]))
         self._spellings: dict[str, tuple[_Kind, list[int]]] = {}
 
     def tables(self, texts: pa.Array) -> Ragged:
@@ -70,8 +86,7 @@ class PrefixCounter:
         places = _ranges(starts[by_rule], ends[by_rule])
         gains[places.values] = self._gains(places.holding(chars.values[places.values]))
         for start, end in zip(starts[by_library].tolist(), ends[by_library].tolist()):
-            counts = [self.count(joined[start:stop]) for stop in range(start, end + 1)]
-            gains[start:end] = np.diff(counts)
+            gains[start:end] = np.diff(self._resumed_counts(joined[start:end]))
 
         like_example = _ranges(starts[examples][words], ends[examples][words]).values
         totals = np.cumsum(gains.take(like_example), dtype=np.int32)
@@ -80,15 +95,45 @@ class PrefixCounter:
         is_entry[chars.offsets[1:] - 1] = False
         return chars.holding(totals).where(is_entry)
 
-    def count(self, text: str) -> int:
-        """The tokens of one text, straight from the tokenizer."""
-        return len(self._tokenizer.encode(text, add_special_tokens=False))
+    def _resumed_counts(self, word: str) -> list[int]:
+        """The counts of an irregular word's prefixes, each from an anchor and a short tail."""
+        counts, anchors = [0], [_Anchor(0, 0, [])]
+        while (stop := len(counts)) <= len(word):
+            start, before, head = anchors[-1]
+            tail = self._encode(word[start:stop]).ids
+            if tail[: len(head)] != head:
+                anchors.pop()
+                continue
+            counts.append(before + len(tail))
+            if stop - start >= 3 * self._reach:
+                middle = (start + stop) // 2
+                if anchor := self._anchor(word[middle:stop], middle, tail, counts[-1]):
+                    anchors.append(anchor)
+        return counts
+
+    def _anchor(self, rest: str, start: int, tail: list[int], count: int) -> _Anchor | None:
+        """An anchor at `rest`, if on its own it falls into step with the `tail` of its prefix.
+
+        Whatever follows a token that both encodings share is the same in both. That token has to
+        lie where neither normalising nor splitting a longer prefix can reach.
+        """
+        own = self._encode(rest)
+        first_shared = len(own) - len(commonprefix([own.ids[::-1], tail[::-1]]))
+        settled = len(rest) - self._reach
+        if first_shared == len(own) or own.offsets[first_shared][1] > settled:
+            return None
+        if all(map(_may_combine, rest[settled:])):
+            return None
+        return _Anchor(start, count - len(own), own.ids[: first_shared + 1])
+
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
 
     def _cut_into_words(self, chars: Ragged, joined: str) -> tuple[np.ndarray, np.ndarray]:
         """Where every prefix is split, and which of the words so cut are irregular.
 
         A word takes the space before it along. One with a contraction, a special token or an
-        unstable character is split differently as it grows, so the tokenizer counts its prefixes.
+        unstable character is split differently as it grows, so the tokenizer encodes its tails.
         """
         kinds = translate(chars, lambda char: self._spell(char)[0]).values.astype(np.uint8)
         before, odd = np.roll(kinds, 1), kinds == _Kind.UNSTABLE
