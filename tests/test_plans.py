@@ -10,9 +10,13 @@ from tests.rows import at, candle, candle_frame
 from ticklake.operators import boards
 from ticklake.queries import candles, instruments, marts, quality, ticks
 from ticklake.session import settings
+from ticklake.sources.inputs import MESSAGES
+from ticklake.sources.message_log import EARLIEST, FolderLog
 from ticklake.storage.compaction import compact_layers
 from ticklake.storage.lakehouse import GOLD
 from ticklake.storage.layers import register_layers
+from ticklake.streaming.medallion import start_silver
+from ticklake.streaming.runner import CATCH_UP
 
 
 @pytest.fixture
@@ -69,3 +73,10 @@ def test_the_instrument_list_is_broadcast_only_while_it_is_small(spark, odd_mark
 
 def test_each_task_sends_on_only_its_own_top_movers(spark, odd_market, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(candles.top_movers(spark, odd_market)))
+
+
+def test_silver_reads_a_log_that_it_spreads_only_once(spark, lake, odd_market):
+    log = FolderLog(MESSAGES.path(odd_market), start=EARLIEST, min_tasks=4)
+    stream = start_silver(log, lake, CATCH_UP)
+    stream.awaitTermination()
+    assert sum(batch.numInputRows for batch in stream.recentProgress) == log.read(spark).count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticklake import schemas
 from ticklake.functions.clock import utc_date
 from ticklake.functions.columns import evaluated_once
-from ticklake.functions.tick_json import encode_tick, parse_tick
+from ticklake.functions.tick_json import encode_tick, lacks_time, parse_tick
 from ticklake.functions.validity import rejection_reason
 from ticklake.operators.frames import join_null_safe
 from ticklake.operators.ticks import (
@@ -66,6 +66,14 @@ def decode_ticks(bronze: DataFrame) -> DataFrame:
     return parsed.select(*bronze.columns, "_tick.*", F.col("_tick").isNotNull().alias("readable"))
 
 
+def untimed_ticks(bronze: DataFrame) -> DataFrame:
+    """The valid ticks without a time. Only payloads that a quick look leaves over are decoded."""
+    # As a plain filter, the look would sink into the scan, before the shuffle that spreads it.
+    suspects = bronze.withColumn("_untimed", evaluated_once(lacks_time(F.col("payload"))))
+    decoded = decode_ticks(suspects.where("_untimed").drop("_untimed"))
+    return valid_ticks(decoded).where(F.col("event_time").isNull())
+
+
 def received_ticks(bronze: DataFrame) -> DataFrame:
     """Bronze rows as the typed, uncleaned ticks that the analytics and the live jobs take.
 

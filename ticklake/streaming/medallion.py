@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake.functions.clock import utc_date
-from ticklake.functions.tick_json import lacks_time
 from ticklake.operators.candles import LISTING, candle_aggregates
 from ticklake.operators.frames import cached
 from ticklake.operators.messages import (
@@ -23,8 +22,9 @@ from ticklake.operators.messages import (
     first_arrivals,
     missed_ticks,
     to_bronze,
+    untimed_ticks,
 )
-from ticklake.operators.ticks import TRADE_GROUP, timed_ticks, valid_ticks, with_silver_columns
+from ticklake.operators.ticks import TRADE_GROUP, timed_ticks, with_silver_columns
 from ticklake.sources.message_log import MessageLog
 from ticklake.storage import files
 from ticklake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse, TableSpec
@@ -67,8 +67,7 @@ def silver_stream(
     """
     timed = _watermarked_ticks(observed(messages), lake, lateness)
     trades = first_seen(timed, TRADE_GROUP, first_arrival("streamed").alias("first"))
-    suspects = decode_ticks(to_bronze(messages).where(lacks_time(F.col("payload"))))
-    untimed = valid_ticks(suspects).where(F.col("event_time").isNull())
+    untimed = untimed_ticks(to_bronze(messages))
     new = trades.select(*TRADE_GROUP, "first.*").where("streamed")
     return new.select(*OPEN_TICK.names).union(untimed.select(*OPEN_TICK.names))
 
