@@ -66,6 +66,19 @@ def test_crowds_much_wider_than_the_window_equal_brute_force(spark, tiny_slices,
     assert values(groups, *COLUMNS) == brute_force(vectors)
 
 
+def test_links_among_many_vectors_that_just_miss_each_other_reach_the_recall(spark):
+    chance = np.random.default_rng(23)
+    topic = np.tile(chance.standard_normal(64), (1000, 1))
+    alike = turned(chance, topic, np.sqrt(chance.uniform(0.82, 0.86, 1000)))
+    vectors = np.vstack([alike, alike[:50], chance.standard_normal((2100, 64))])
+    chance.shuffle(vectors)
+    groups = group_similar_vectors(vector_frame(spark, list(vectors)), ProjectionPasses(window=16))
+    found, exact = np.array([values(groups, *COLUMNS), brute_force(vectors)])
+    assert exact[:, 1].sum() > 300 and (found[:, 1] <= exact[:, 1]).all()
+    assert found[:, 1].sum() >= 0.98 * exact[:, 1].sum()
+    assert (found[:, 2] == exact[:, 2])[exact[:, 1] > 0].mean() >= 0.98
+
+
 def test_odd_vectors_and_ids_have_their_defined_results(spark):
     unusable = [None, [], [0, 0, 0, 0], [1, None, 0, 0], [1, math.nan, 0, 0], [math.inf, 0, 0, 0]]
     linked = [[1, 0, 0, 0], [9, 3, 3, 1], [2.0**1000, 0, 0, 0], [1, 0, 0, 0]]

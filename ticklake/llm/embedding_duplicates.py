@@ -6,8 +6,10 @@ the other. Sorted by key, similar vectors tend to lie close, so each is compared
 of its successors. The verified pairs of all passes are united: a pair counts in the first pass
 that has it within a window.
 
-A crowd of near copies can be wider than any window. The passes connect it all the same, and the
-links of its members are then counted exactly. Pairs exist only inside tasks of bounded size.
+The vectors that share the leading bits of a key are a bucket. Where many are alike, linked or not,
+a bucket is wider than a window, and is then compared in full. So a pair that shares a bucket in any
+pass is found, however the others spread. A crowd of near copies has its links counted once and
+exactly, instead of in every pass. Pairs exist only inside tasks of bounded size.
 """
 
 import math
@@ -30,13 +32,18 @@ KEY_BITS = 62
 # A task holds this many windows of vectors.
 _WINDOWS_PER_TILE = 8
 
+# Buckets that differ only in so many last bits are one, if together they overfill a tile.
+_SPARE_BITS = 2
+
+_BUCKET = ["length", "pass", "bucket"]
+
 
 @dataclass(frozen=True)
 class ProjectionPasses:
     """Vectors are linked if a pass finds them with a cosine of at least `min_cosine`.
 
-    There are enough passes to find a pair right at that cosine with probability `recall`, if the
-    other vectors spread evenly. Closer pairs are found more surely.
+    There are enough passes to find a pair right at that cosine with probability `recall`, however
+    the other vectors spread. Closer pairs are found more surely.
     """
 
     min_cosine: float = 0.9
@@ -48,11 +55,14 @@ class ProjectionPasses:
         if self.window < 2 or not 0 < self.min_cosine < 1 or not 0 < self.recall < 1:
             raise ValueError("The window is at least 2, and both shares lie between 0 and 1.")
 
+    def deciding_bits(self, vectors: int) -> int:
+        """So many leading bits of a key leave at most a window of vectors in the average bucket."""
+        return math.ceil(math.log2(max(vectors / self.window, 2)))
+
     def passes_for(self, vectors: int) -> int:
-        """A pair is within a window if it shares the bits that leave only a window of vectors."""
-        deciding_bits = math.log2(max(vectors / self.window, 2))
+        """A pass is sure to compare a pair that shares its deciding bits."""
         same_sign = 1 - math.acos(self.min_cosine) / math.pi
-        return math.ceil(math.log(1 - self.recall, 1 - same_sign**deciding_bits))
+        return math.ceil(math.log(1 - self.recall, 1 - same_sign ** self.deciding_bits(vectors)))
 
 
 def group_similar_vectors(
@@ -83,16 +93,26 @@ def group_similar_vectors(
     usable = usable.withColumn("original", F.coalesce("original", "id")).fillna({"copies": 1})
     distinct = usable.where("id = original").select("id", "vector", "copies")
 
-    found = materialize(_compare_windows(distinct.join(_ranks(distinct, passes), "id"), passes))
+    ranked = materialize(distinct.join(_ranks(distinct, passes), "id"))
+    found = materialize(_compare_windows(ranked.drop("buckets"), passes))
     linked = materialize(
         found.groupBy("id")
         .agg(F.sum("partners").alias("partners"), F.sum("links").alias("links"))
         .join(connected_components(found, "id", "root").toDF("id", "component"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
+        .withColumn("in_crowd", F.col("partners") >= passes.window // 2)
     )
     recounted = _recount_crowds(distinct.join(linked, "id"), passes)
-    outcomes = linked.join(recounted, "id", "left").select(
-        F.col("id").alias("original"), "component", F.coalesce("exact", "links").alias("links")
+    counted = linked.join(recounted, "id", "left").select(
+        "id", "component", F.coalesce("exact", "links").alias("links")
+    )
+    further = materialize(_compare_wide_buckets(ranked, linked, passes))
+    merged = connected_components(further, "component", "root").toDF("component", "root")
+    outcomes = (
+        counted.unionByName(further.drop("root"))
+        .join(merged, "component", "left")
+        .groupBy(F.col("id").alias("original"), F.coalesce("root", "component").alias("component"))
+        .agg(F.sum("links").alias("links"))
     )
 
     component = F.coalesce("component", "original", "id")
@@ -118,8 +138,9 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _ranks(distinct: DataFrame, passes: ProjectionPasses) -> DataFrame:
-    """`ranks`, each vector's place in the order of every pass. Each length has its own orders."""
-    count = passes.passes_for(distinct.count())
+    """Each vector's `ranks` and `buckets`, one for every pass. Each length has its own orders."""
+    size = distinct.count()
+    count, bits = passes.passes_for(size), passes.deciding_bits(size)
 
     @F.arrow_udf("array<long>")
     def keys_of(vectors: pa.Array) -> pa.Array:
@@ -138,8 +159,28 @@ def _ranks(distinct: DataFrame, passes: ProjectionPasses) -> DataFrame:
     ).select("id", "length", F.posexplode("keys").alias("pass", "key"))
     earlier = {"rank": total(F.lit(1), Over.EARLIER_ROWS)}
     ranked = running(keyed, ["length", "pass"], ["key", "id"], earlier).fillna({"rank": 0})
-    by_pass = F.sort_array(F.collect_list(F.struct("pass", "rank")))
-    return ranked.groupBy("id").agg(by_pass["rank"].alias("ranks"))
+    places = F.sort_array(F.collect_list(F.struct("pass", "rank", "bucket")))
+    by_pass = places["rank"].alias("ranks"), places["bucket"].alias("buckets")
+    return _with_buckets(ranked, keyed, bits, passes).groupBy("id").agg(*by_pass)
+
+
+def _with_buckets(
+    ranked: DataFrame, keyed: DataFrame, bits: int, passes: ProjectionPasses
+) -> DataFrame:
+    """Add `bucket`, the leading `bits` of the key, or fewer of them in a dense region.
+
+    A direction that cuts through such a region parts many of its pairs at once, so that their
+    misses do not average out. Fewer bits give them a margin.
+    """
+    bucket = F.shiftright("key", KEY_BITS - bits)
+    region = bucket.bitwiseAND(-(2**_SPARE_BITS))
+    sizes = keyed.groupBy("length", "pass", region.alias("region")).agg(F.count("*").alias("held"))
+    dense = lookup_table(sizes.where(F.col("held") > _WINDOWS_PER_TILE * passes.window))
+    return (
+        ranked.withColumn("region", region)
+        .join(dense, ["length", "pass", "region"], "left")
+        .withColumn("bucket", F.when(F.col("held").isNull(), bucket).otherwise(region))
+    )
 
 
 def _compare_windows(ranked: DataFrame, passes: ProjectionPasses) -> DataFrame:
@@ -152,9 +193,8 @@ def _compare_windows(ranked: DataFrame, passes: ProjectionPasses) -> DataFrame:
     def compare_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("rank")
         ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-        ranks = tile["ranks"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         pairs = np.hstack(list(_window_pairs(_matrix(tile["vector"]), size, passes)))
-        for earlier in ranks.T[: tile["pass"][0].as_py()]:
+        for earlier in _by_pass(tile["ranks"])[: tile["pass"][0].as_py()]:
             pairs = pairs[:, np.abs(earlier[pairs[0]] - earlier[pairs[1]]) > passes.window]
         partners = np.bincount(pairs.ravel(), minlength=len(ids))
         links = np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(ids)).astype(np.int64)
@@ -180,6 +220,89 @@ def _window_pairs(matrix: np.ndarray, owned: int, passes: ProjectionPasses) -> I
         yield start + np.array(np.nonzero(in_window))
 
 
+def _compare_wide_buckets(
+    ranked: DataFrame, linked: DataFrame, passes: ProjectionPasses
+) -> DataFrame:
+    """Per tile and `id`: the `links` that windows and crowds lack, and its `component`'s `root`.
+
+    A pair that no window holds counts in the first pass in which it shares a bucket.
+    """
+
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        blocks, components = tile["block"].to_numpy(), tile["component"].to_numpy()
+        number, row, column = (tile[name][0].as_py() for name in ("pass", "row", "column"))
+        mine, theirs = np.flatnonzero(blocks == row), np.flatnonzero(blocks == column)
+        matrix = _matrix(tile["vector"])
+        close = _cosines(matrix[mine], matrix[theirs]) >= passes.min_cosine
+        one, other = np.nonzero(np.triu(close, 1) if row == column else close)
+        pairs = np.array([mine[one], theirs[other]])
+        for earlier in _by_pass(tile["buckets"])[:number]:
+            pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+        for ranks in _by_pass(tile["ranks"]):
+            pairs = pairs[:, np.abs(ranks[pairs[0]] - ranks[pairs[1]]) > passes.window]
+        ends, partners = pairs.ravel(), pairs[::-1].ravel()
+        new = ~tile["in_crowd"].to_numpy()[ends] | (components[ends] != components[partners])
+        copies = tile["copies"].to_numpy()[partners[new]]
+        links = np.bincount(ends[new], copies, len(tile)).astype(np.int64)
+        roots = _least_ids(components, pairs)
+        found = {"id": tile["id"], "component": components, "links": links, "root": roots}
+        return pa.table(found).filter(links > 0)
+
+    seats = (
+        ranked.join(lookup_table(linked.select("id", "component", "in_crowd")), "id", "left")
+        .withColumns({"component": F.coalesce("component", "id"), "length": F.size("vector")})
+        .fillna({"in_crowd": False})
+        .select("*", F.posexplode("ranks").alias("pass", "rank"))
+        .withColumn("bucket", F.get("buckets", F.col("pass")))
+    )
+    return (
+        _bucket_tiles(seats, passes)
+        .groupBy(*_BUCKET, "row", "column")
+        .applyInArrow(compare_tile, "id long, component long, links long, root long")
+    )
+
+
+def _bucket_tiles(seats: DataFrame, passes: ProjectionPasses) -> DataFrame:
+    """The vectors of wide buckets with their `block`, for each `row` and `column` where it meets.
+
+    A bucket's largest crowd has the last blocks. These never meet each other, as the links within
+    a crowd are already counted.
+    """
+    size = _WINDOWS_PER_TILE * passes.window / 2
+    crowd = F.when(F.col("in_crowd"), F.col("component"))
+    grids = (
+        seats.groupBy(*_BUCKET, crowd.alias("crowd"))
+        .agg(F.min("rank").alias("first"), F.max("rank").alias("last"), F.count(crowd).alias("n"))
+        .groupBy(_BUCKET)
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max_by("crowd", F.struct("n", "crowd")).alias("largest"),
+            F.ceil((F.max("last") - F.min("first") + 1 - F.max("n")) / size).alias("open_blocks"),
+            F.ceil(F.max("n") / size).alias("crowd_blocks"),
+        )
+        .where((F.col("last") - F.col("first") > passes.window) & (F.col("open_blocks") > 0))
+    )
+    reach = F.greatest(F.col("rank") - F.col("first"), F.col("last") - F.col("rank"))
+    settled, ticket = crowd == F.col("largest"), F.xxhash64("id")
+    open_blocks, crowd_blocks = F.col("open_blocks"), F.col("crowd_blocks")
+    block = F.when(settled, open_blocks + F.pmod(ticket, crowd_blocks))
+    blocks_met = F.when(settled, open_blocks).otherwise(open_blocks + crowd_blocks)
+    tile = F.least("block", "met").alias("row"), F.greatest("block", "met").alias("column")
+    return (
+        seats.join(lookup_table(grids), _BUCKET)
+        .where(reach > passes.window)
+        .withColumn("block", block.otherwise(F.pmod(ticket, open_blocks)))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
+        .select(*seats.columns, "block", *tile)
+    )
+
+
+def _by_pass(lists: pa.ChunkedArray) -> np.ndarray:
+    """A row for each pass and a column for each vector."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1).T
+
+
 def _least_ids(ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """For each row the least id that `pairs` of row numbers connect it with."""
     ordered, roots = np.unique(ids, return_inverse=True)
@@ -198,7 +321,7 @@ def _recount_crowds(members: DataFrame, passes: ProjectionPasses) -> DataFrame:
     The core of a crowd lies within half the linking angle of its centre. By the triangle
     inequality all of it is linked, so only the pairs with a vector outside the core are compared.
     """
-    crowded = F.col("partners") >= passes.window // 2
+    crowded = F.col("in_crowd")
     centres = members.where(crowded).groupBy("component")
     centres = centres.agg(F.max_by("vector", F.struct("partners", "id")).alias("centre"))
     core_cosine = math.cos(math.acos(passes.min_cosine) / 2) + 1e-9
