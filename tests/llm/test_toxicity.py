@@ -96,6 +96,18 @@ def test_few_labels_teach_languages_that_no_voter_knows(spark):
     assert values(scored, "doc_id", "predicted") == list(enumerate([0, 0, 0, 1]))
 
 
+def test_abuse_that_is_too_rare_for_the_sample_is_learnt_from_all_rows(spark):
+    chance = random.Random(11)
+    # Random letters, made up for the test, stand for a long tail of abusive words.
+    rare = ["".join(chance.choices("qxzjvw", k=9)) for _ in range(60)]
+    rows = [(f"{prose(chance, 40)} {word}", 1) for word in rare * 10]
+    rows += [(prose(chance, 40), 0) for _ in range(2400)]
+    model = fit_toxicity_model(labelled_frame(spark, rows), label="label", bound=SampleBound(200))
+    abusive = model.scores(pa.array([f"{prose(chance, 40)} {word}" for word in rare]))
+    clean = model.scores(pa.array([prose(chance, 40) for _ in range(300)]))
+    assert ((abusive >= THRESHOLD).sum(), (clean >= THRESHOLD).sum()) == (len(rare), 0)
+
+
 def test_without_labels_the_classifier_learns_words_that_no_voter_lists(spark):
     chance = random.Random(9)
     known = ["idiot", "moron", "scum", "loser", "bastard", "you idiot"]

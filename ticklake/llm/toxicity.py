@@ -4,12 +4,14 @@
 2. All voters judge every training text, labelled or not, and Spark counts the different ballots.
 3. A label model learns the voters' accuracies and correlations from those counts. It leaves out
    the mined rows, on which the mined lexicons look better than they are.
-4. A logistic regression over words and stems is fitted to the posterior labels of a bounded
-   sample. It alone scores texts, and so finds terms that no voter lists.
+4. Spark counts words and stems over all texts, to find those that go with the posterior labels.
+5. A logistic regression over these terms is fitted to a bounded sample. Terms that are too rare for
+   it get their weights from counts. It alone scores texts, and so finds terms that no voter lists.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from ticklake.llm.arrays import (
     translate,
     word_hashes,
 )
-from ticklake.llm.batches import per_text
+from ticklake.llm.batches import per_text, sliced
+from ticklake.llm.joins import lookup_table
 from ticklake.llm.label_model import LabelModel, fit_label_model
 from ticklake.llm.training import SampleBound, text_identity, training_sample
 from ticklake.llm.voters import ENGLISH_VOTERS, STEM_LENGTHS, Panel, Voter, mine_lexicons
@@ -45,12 +48,17 @@ _MIN_STANDARD_ERRORS = 4.0
 # These harmless texts join every sample, so that even an empty one gives a bias.
 _IMAGINED_EMPTY_TEXTS = 3
 
+# A task adds up the term counts of so many slices of texts before it hands them on.
+_SLICES_PER_TALLY = 16
+
+_COUNTS = ("texts", "toxic", "strength")
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A linear classifier, with the voters and the label model that taught it.
 
-    It has weights for some terms of its training sample only, which bounds its size.
+    It has weights only for terms that mark toxic training texts.
     """
 
     terms: np.ndarray
@@ -90,15 +98,24 @@ def fit_toxicity_model(
     label_model = _fit_to_ballots(judged.where("NOT mined"), panel)
 
     target = F.coalesce("label", _posterior(F.col("ballot"), panel, label_model))
-    buckets, targets = training_sample(
-        rows, judged.withColumn("target", target), term_buckets, bound
+    distinct = lookup_table(
+        judged.withColumn("target", target)
+        .groupBy("text_hash", "text_bytes")
+        .agg(F.round(F.avg("target"), 9).alias("target"), F.count("*").alias("copies"))
     )
-    terms = _telling_terms(buckets, targets)
+    texts = rows.select("text", *text_identity()).join(distinct, ["text_hash", "text_bytes"])
+    toxic, total = distinct.agg(F.round(F.sum("target"), 6), F.count("*")).first()
+    usual = ((toxic or 0) + 1) / (total + 2)
+    telling = materialize(_count_terms(texts).where(_is_telling(usual)))
+    terms = np.sort(telling.select("term").toArrow()["term"].to_numpy())
+
+    buckets, targets = training_sample(rows, distinct, term_buckets, bound)
     weights, bias = fit_logistic(*_features(buckets, terms), targets, len(terms), penalty)
     # The sample favours the rare class, which shifts the log odds of all texts alike.
     bias += _log_odds(label_model.prior) - _log_odds(_smoothed_mean(targets))
     used = weights > 0
-    return ToxicityModel(terms[used], weights[used], bias, panel.voters, label_model)
+    model = ToxicityModel(terms[used], weights[used], bias, panel.voters, label_model)
+    return _with_rare_terms(model, texts, telling, usual)
 
 
 def score_toxicity(
@@ -177,15 +194,77 @@ def _posterior(ballot: Column, panel: Panel, label_model: LabelModel) -> Column:
     return posterior(ballot)
 
 
-def _telling_terms(buckets: Ragged, targets: np.ndarray) -> np.ndarray:
-    """The terms that occur in toxic texts more often than chance explains."""
-    present = buckets.where(~buckets.repeats())
-    usual = _smoothed_mean(targets)
-    occurrences = pa.table({"term": present.values, "excess": present.spread(targets - usual)})
-    by_term = occurrences.group_by("term").aggregate([("excess", "sum"), ("excess", "count")])
-    error = np.sqrt(by_term["excess_count"].to_numpy() * usual * (1 - usual))
-    telling = by_term["excess_sum"].to_numpy() >= _MIN_STANDARD_ERRORS * error
-    return np.sort(by_term["term"].to_numpy()[telling])
+def _count_terms(texts: DataFrame, missed_by: ToxicityModel | None = None) -> DataFrame:
+    """For each `term` its `texts`, and the sums of their targets (`toxic`) and its `strength`.
+
+    The `copies` of a text count as one. With `missed_by`, only the texts that this model takes for
+    clean count. Scoring them here spares each task a second Python worker.
+    """
+
+    def summed(counts: pa.Table) -> pa.Table:
+        sums = counts.group_by("term", use_threads=False).aggregate([(c, "sum") for c in _COUNTS])
+        return pa.table({"term": sums["term"], **{c: sums[f"{c}_sum"] for c in _COUNTS}})
+
+    def count_slice(part: pa.RecordBatch) -> pa.Table:
+        buckets = term_buckets(part["text"])
+        terms, strengths = _strengths(buckets, buckets.sizes)
+        shares = terms.spread(1 / part["copies"].to_numpy())
+        counts = shares, shares * terms.spread(part["target"].to_numpy()), shares * strengths
+        return summed(pa.table([terms.values, *counts], ["term", *_COUNTS]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = sliced(batches)
+        if missed_by is not None:
+            parts = (part.filter(missed_by.scores(part["text"]) < THRESHOLD) for part in parts)
+        tallies = map(count_slice, filter(len, parts))
+        while some := list(islice(tallies, _SLICES_PER_TALLY)):
+            yield from summed(pa.concat_tables(some)).to_batches()
+
+    return (
+        texts.select("text", "target", "copies")
+        .mapInArrow(count, "term int, texts double, toxic double, strength double")
+        .groupBy("term")
+        .agg(*(F.round(F.sum(name), 6).alias(name) for name in _COUNTS))
+    )
+
+
+def _is_telling(usual: float) -> Column:
+    """Whether more of a term's `texts` are `toxic` than chance explains.
+
+    The deviance stands for the squared standard errors, as one text of a rare class cannot fool it.
+    """
+
+    def surprise(seen: Column, chance: float) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (F.col("texts") * chance))).otherwise(0)
+
+    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+    deviance = 2 * (surprise(toxic, usual) + surprise(clean, 1 - usual))
+    return (toxic > F.col("texts") * usual) & (deviance >= _MIN_STANDARD_ERRORS**2)
+
+
+def _with_rare_terms(
+    model: ToxicityModel, texts: DataFrame, telling: DataFrame, usual: float
+) -> ToxicityModel:
+    """Weigh the telling terms that the solver saw too seldom, by the toxic texts that it misses.
+
+    Only those speak for a term, so the ordinary words beside known abuse gain nothing. If they
+    outnumber its clean texts, the term alone brings a text to those odds.
+    """
+    clean = telling.select("term", (F.col("texts") - F.col("toxic")).alias("clean"))
+    margin = F.log((F.col("toxic") + 1) / (F.col("clean") + 1)) - model.bias
+    rare = (
+        _count_terms(texts.where("target >= 0.5"), missed_by=model)
+        .join(clean, "term")
+        .withColumn("strength", F.col("strength") / F.col("texts"))
+        .withColumn("texts", F.col("toxic") + F.col("clean"))
+        .where(_is_telling(usual) & (F.col("toxic") > F.col("clean")))
+        .select("term", (margin / F.col("strength")).alias("weight"))
+        .toArrow()
+    )
+    terms, places = np.unique(np.append(model.terms, rare["term"].to_numpy()), return_inverse=True)
+    weights = np.zeros(len(terms))
+    np.maximum.at(weights, places, np.append(model.weights, rare["weight"].to_numpy()))
+    return replace(model, terms=terms, weights=weights)
 
 
 def _smoothed_mean(targets: np.ndarray) -> float:
@@ -197,10 +276,14 @@ def _log_odds(probability: float) -> float:
 
 
 def _features(buckets: Ragged, terms: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """Sparse rows over `terms`: the root of a term's count, damped a little in long texts."""
+    """Sparse rows over `terms`, which hold their strengths."""
     places = pc.index_in(buckets.values, pa.array(terms)).fill_null(-1).to_numpy()
-    hits = buckets.holding(places).where(places >= 0)
+    return _strengths(buckets.holding(places).where(places >= 0), buckets.sizes)
+
+
+def _strengths(hits: Ragged, text_sizes: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct hits, with the root of their count, damped a little in long texts."""
     is_first = ~hits.repeats()
     columns = hits.where(is_first)
     counts = np.diff(np.flatnonzero(is_first), append=len(is_first))
-    return columns, np.sqrt(counts) * columns.spread((1 + buckets.sizes / 300) ** -0.25)
+    return columns, np.sqrt(counts) * columns.spread((1 + text_sizes / 300) ** -0.25)
