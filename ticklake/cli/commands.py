@@ -24,7 +24,7 @@ from ticklake.streaming import medallion
 from ticklake.streaming.live import activity, alerts, bursts, feed, monitor, quotes, sectors
 from ticklake.streaming.progress import ProgressRecorder
 from ticklake.streaming.runner import CATCH_UP, run_together
-from ticklake.streaming.state import ROCKSDB_SETTINGS
+from ticklake.streaming.state import HEAP_SETTINGS, ROCKSDB_SETTINGS
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
@@ -218,7 +218,7 @@ def _paced_log(args: Namespace, start: str) -> MessageLog:
 
 
 def _state_settings(args: Namespace) -> dict[str, str]:
-    return {} if args.heap_state else ROCKSDB_SETTINGS
+    return HEAP_SETTINGS if args.heap_state else ROCKSDB_SETTINGS
 
 
 def _now(args: Namespace) -> Column:

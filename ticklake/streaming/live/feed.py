@@ -1,20 +1,28 @@
 """Trades that lie far from the outside price feed, found by joining the two streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.clock import MICROS, MINUTE, period_number, shift
+from ticklake.functions.clock import MICROS, MINUTE, period_number
 from ticklake.functions.prices import change, differs_by_more_than
 from ticklake.operators.instruments import usable_closes
 from ticklake.operators.ticks import timed_ticks, with_event_date
 from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
+from ticklake.session import settings
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
+from ticklake.streaming.packs import packed
 from ticklake.streaming.runner import append_stream
-from ticklake.streaming.state import drop_copies, kept_from_first_start, salts
+from ticklake.streaming.state import drop_copies, kept_from_first_start, large_state_settings, salts
 
 HOLD = "30 minutes"
 
+# About so many listed symbols share their packs of closes, which bounds the search for a symbol's.
+SYMBOLS_PER_GROUP = 256
+
+_TRADE = ("tick_id", "event_time", "ltp")
+_BAR = ("bar_time", "fetched_at", "feed_close")
+
 FEED_DEVIATIONS = TableSpec(
     "feed_deviations",
     "live/feed_deviations",
@@ -44,43 +52,84 @@ def start_feed_deviations(
 ) -> StreamingQuery:
     """Append each pair of a tick and a feed close of its minute that differ by over `percent`.
 
-    Either side waits for the other for `hold`. The join key includes the minute, so a tick meets
-    only the downloads of that minute. A symbol's minute is salted over several tasks, each of which
-    gets a copy of its closes. Their number is part of the state, so a restart keeps it.
+    Either side waits for the other for `hold`. Spark stores every row of a batch before it evicts
+    any, so a backlog passes through the state whole. The state is therefore on disk, unless the
+    session names a store, and holds packs: a minute's ticks of one symbol, and a minute's closes
+    of a group of symbols. A pack is late, or is let go, by the time of its latest row.
+
+    A group's minute is salted over several tasks, each of which gets a copy of its closes. The
+    numbers of groups and salts are part of the state, so a restart keeps them.
     """
     tasks_per_key = kept_from_first_start(lake, FEED_DEVIATIONS, "salts", salts(lake.spark))
-    salt = F.pmod(F.hash("tick_id", F.spark_partition_id()), F.lit(tasks_per_key))
-    trades = timed_ticks(ticks).select("tick_id", "symbol", "event_time", "ltp", salt.alias("salt"))
+    groups = kept_from_first_start(
+        lake, FEED_DEVIATIONS, "groups", instruments.count() // SYMBOLS_PER_GROUP + 1
+    )
     matches = [
-        F.col("symbol") == F.col("bar_symbol"),
-        period_number("event_time", MINUTE) == F.col("bar_minute"),
+        _group(groups) == F.col("bar_group"),
+        F.col("minute") == F.col("bar_minute"),
         F.col("salt") == F.col("bar_salt"),
-        F.expr("event_time >= bar_time AND event_time < bar_time + INTERVAL 1 MINUTE"),
+        # True of any two packs of a minute. It tells Spark when it can let them go.
+        F.expr("last_trade > last_bar - INTERVAL 1 MINUTE"),
+        F.expr("last_trade < last_bar + INTERVAL 2 MINUTES"),
     ]
+    bars = _bars(feed, instruments, hold, groups, tasks_per_key)
     flagged = (
-        trades.withWatermark("event_time", hold)
-        .join(_bars(feed, instruments, hold, tasks_per_key), matches)
+        _unpacked(_trades(ticks, hold, tasks_per_key).join(bars, matches))
+        .where("event_time >= bar_time AND event_time < bar_time + INTERVAL 1 MINUTE")
         .where(differs_by_more_than(percent, "feed_close", "ltp"))
-        # A state may have one watermarked column, and this copy of the time is not one.
-        .withColumn("bar_time", shift("bar_time", 0))
         .withColumn("deviation_pct", change("feed_close", "ltp"))
     )
     # Repeated ticks are dropped only now, so that just the few flagged ones are remembered twice.
-    pair = ["tick_id", "event_time", "bar_time", "fetched_at", "feed_close"]
+    pair = ["window", "tick_id", "event_time", "bar_time", "fetched_at", "feed_close"]
     pairs = with_event_date(drop_copies(flagged, pair, tasks_per_key))
-    return append_stream(pairs, lake, FEED_DEVIATIONS, trigger_seconds)
+    with settings(lake.spark, large_state_settings(lake.spark)):
+        return append_stream(pairs, lake, FEED_DEVIATIONS, trigger_seconds)
 
 
-def _bars(feed: DataFrame, instruments: DataFrame, hold: str, tasks_per_key: int) -> DataFrame:
-    """The distinct usable closes of listed symbols, once for each minute and salt to join on."""
+def _group(groups: int) -> Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(groups))
+
+
+def _trades(ticks: DataFrame, hold: str, tasks_per_key: int) -> DataFrame:
+    """The valid, timed ticks in packs by symbol and minute, each pack with one salt."""
+    minute = period_number("event_time", MINUTE).alias("minute")
+    trades = timed_ticks(ticks).select("symbol", minute, *_TRADE)
+    salt = F.pmod(F.hash("tick_id", F.spark_partition_id()), F.lit(tasks_per_key))
+    return (
+        packed(trades, ["symbol", "minute"], "event_time", "last_trade")
+        .withColumn("salt", salt)
+        .withWatermark("last_trade", hold)
+    )
+
+
+def _bars(
+    feed: DataFrame, instruments: DataFrame, hold: str, groups: int, tasks_per_key: int
+) -> DataFrame:
+    """The distinct usable closes of listed symbols in packs by group and minute, once per salt."""
     # A bar that does not start on the minute reaches into a second one.
     bar_end = F.timestamp_micros(F.unix_micros("bar_time") + MINUTE * MICROS - 1)
     minutes = F.sequence(period_number("bar_time", MINUTE), period_number(bar_end, MINUTE))
     closes = usable_closes(feed).withWatermark("bar_time", hold)
-    return (
+    keys = ["bar_group", "bar_minute"]
+    bars = (
         drop_copies(closes, feed.columns, tasks_per_key)
         .join(instruments.select("feed_symbol", "symbol"), "feed_symbol")
+        .withColumn("bar_group", _group(groups))
         .withColumn("bar_minute", F.explode(minutes))
-        .withColumn("bar_salt", F.explode(F.lit(list(range(tasks_per_key)))))
         .withColumnsRenamed({"symbol": "bar_symbol", "close": "feed_close"})
+        .select(*keys, "bar_symbol", *_BAR)
+        .repartition(*keys)
+    )
+    each_salt = F.explode(F.lit(list(range(tasks_per_key))))
+    return packed(bars, keys, "bar_time", "last_bar").withColumn("bar_salt", each_salt)
+
+
+def _unpacked(joined: DataFrame) -> DataFrame:
+    """Each tick of a pack with each close of its symbol. Their minute, `window`, is watermarked."""
+    bars = F.arrays_zip("bar_symbol", *_BAR)
+    own_bars = F.filter(bars, lambda bar: bar["bar_symbol"] == F.col("symbol"))
+    return (
+        joined.select(F.window("last_trade", "1 minute"), "symbol", *_TRADE, own_bars.alias("bars"))
+        .select("window", "symbol", *_TRADE, F.inline("bars"))
+        .select("window", "symbol", *_BAR, F.inline(F.arrays_zip(*_TRADE)))
     )
