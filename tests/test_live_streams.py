@@ -114,6 +114,33 @@ def test_unmatched_rows_are_held_no_longer_than_asked(spark, lake, ticks, tmp_pa
     assert held["symmetricHashJoin"] == last_tick + last_close_for_each_salt
 
 
+def test_many_symbols_share_few_rows_of_the_feed_joins_state(spark, lake, ticks, tmp_path):
+    chance, prices = random.Random(8), {f"S{number}": 100.0 + 10 * number for number in range(200)}
+    quoted = list(prices)[:150]
+    traded = chance.choices([*prices, *["S0"] * 200], k=6000)
+    sent = [
+        tick(number, chance.randrange(120), prices[name] * (1 if number % 7 else 2), symbol=name)
+        for number, name in enumerate(traded)
+    ]
+    downloads = [
+        feed_close(minute, prices[name], name, fetched)
+        for minute, fetched in ((0, 0), (1, 0), (1, 5), (1, 5))
+        for name in quoted
+    ]
+    both = ticks.after(*sent), Inbox(spark, tmp_path / "feed", FEED_CLOSE).after(*downloads)
+    stream = feed.start_feed_deviations(*both, instrument_frame(spark, *prices), lake, CATCH_UP)
+    stream.awaitTermination()
+
+    assert values(lake.read(feed.FEED_DEVIATIONS), "tick_id", "feed_close", "fetched_at") == [
+        (trade["tick_id"], prices[trade["symbol"]], at(DAY + fetched))
+        for trade in sent[::7]
+        if trade["symbol"] in quoted
+        for fetched in ((0,) if trade["event_time"] < at(60) else (0, 5))
+    ]
+    held = {state.operatorName: state.numRowsTotal for state in stream.lastProgress.stateOperators}
+    assert held["symmetricHashJoin"] < len(prices) / 10
+
+
 def test_a_replayed_batch_is_not_counted_twice(spark, lake, ticks):
     listed = instrument_frame(spark, "AAA")
     monitor.run_quality_monitor(ticks.after(tick(1, 0), tick(2, 1, 0.0)), listed, lake, CATCH_UP)

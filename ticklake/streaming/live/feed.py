@@ -4,21 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklake.functions.clock import MICROS, MINUTE, period_number
+from ticklake.functions.clock import HOUR, MICROS, MINUTE, period_number
 from ticklake.functions.prices import change, differs_by_more_than
 from ticklake.operators.instruments import usable_closes
 from ticklake.operators.ticks import timed_ticks, with_event_date
 from ticklake.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from ticklake.session import settings
 from ticklake.storage.lakehouse import Lakehouse, TableSpec
-from ticklake.streaming.packs import packed
+from ticklake.streaming.packs import PACK_ROWS, packed
 from ticklake.streaming.runner import append_stream
 from ticklake.streaming.state import drop_copies, kept_from_first_start, large_state_settings, salts
 
 HOLD = "30 minutes"
 
-# About so many listed symbols share their packs of closes, which bounds the search for a symbol's.
-SYMBOLS_PER_GROUP = 256
+# About so many listed symbols share their packs, which bounds the search for a symbol's closes.
+SYMBOLS_PER_GROUP = PACK_ROWS
 
 _TRADE = ("tick_id", "event_time", "ltp")
 _BAR = ("bar_time", "fetched_at", "feed_close")
@@ -54,8 +54,8 @@ def start_feed_deviations(
 
     Either side waits for the other for `hold`. Spark stores every row of a batch before it evicts
     any, so a backlog passes through the state whole. The state is therefore on disk, unless the
-    session names a store, and holds packs: a minute's ticks of one symbol, and a minute's closes
-    of a group of symbols. A pack is late, or is let go, by the time of its latest row.
+    session names a store, and holds packs: a minute's ticks, or its closes, of a group of symbols.
+    A pack is late, or is let go, by the time of its latest row.
 
     A group's minute is salted over several tasks, each of which gets a copy of its closes. The
     numbers of groups and salts are part of the state, so a restart keeps them.
@@ -65,7 +65,7 @@ def start_feed_deviations(
         lake, FEED_DEVIATIONS, "groups", instruments.count() // SYMBOLS_PER_GROUP + 1
     )
     matches = [
-        _group(groups) == F.col("bar_group"),
+        F.col("group") == F.col("bar_group"),
         F.col("minute") == F.col("bar_minute"),
         F.col("salt") == F.col("bar_salt"),
         # True of any two packs of a minute. It tells Spark when it can let them go.
@@ -74,7 +74,7 @@ def start_feed_deviations(
     ]
     bars = _bars(feed, instruments, hold, groups, tasks_per_key)
     flagged = (
-        _unpacked(_trades(ticks, hold, tasks_per_key).join(bars, matches))
+        _unpacked(_trades(ticks, hold, groups, tasks_per_key).join(bars, matches))
         .where("event_time >= bar_time AND event_time < bar_time + INTERVAL 1 MINUTE")
         .where(differs_by_more_than(percent, "feed_close", "ltp"))
         .withColumn("deviation_pct", change("feed_close", "ltp"))
@@ -90,13 +90,13 @@ def _group(groups: int) -> Column:
     return F.pmod(F.xxhash64("symbol"), F.lit(groups))
 
 
-def _trades(ticks: DataFrame, hold: str, tasks_per_key: int) -> DataFrame:
-    """The valid, timed ticks in packs by symbol and minute, each pack with one salt."""
+def _trades(ticks: DataFrame, hold: str, groups: int, tasks_per_key: int) -> DataFrame:
+    """The valid, timed ticks in packs by group and minute, each pack with one salt."""
     minute = period_number("event_time", MINUTE).alias("minute")
-    trades = timed_ticks(ticks).select("symbol", minute, *_TRADE)
+    trades = timed_ticks(ticks).select(_group(groups).alias("group"), minute, "symbol", *_TRADE)
     salt = F.pmod(F.hash("tick_id", F.spark_partition_id()), F.lit(tasks_per_key))
     return (
-        packed(trades, ["symbol", "minute"], "event_time", "last_trade")
+        packed(trades, ["group", "minute"], "symbol", "event_time", "last_trade")
         .withColumn("salt", salt)
         .withWatermark("last_trade", hold)
     )
@@ -118,18 +118,22 @@ def _bars(
         .withColumn("bar_minute", F.explode(minutes))
         .withColumnsRenamed({"symbol": "bar_symbol", "close": "feed_close"})
         .select(*keys, "bar_symbol", *_BAR)
-        .repartition(*keys)
     )
+    group_and_hour = ["bar_group", period_number("bar_time", HOUR)]
+    packs = packed(bars, keys, "bar_symbol", "bar_time", "last_bar", gather_by=group_and_hour)
     each_salt = F.explode(F.lit(list(range(tasks_per_key))))
-    return packed(bars, keys, "bar_time", "last_bar").withColumn("bar_salt", each_salt)
+    return packs.withColumn("bar_salt", each_salt)
 
 
 def _unpacked(joined: DataFrame) -> DataFrame:
     """Each tick of a pack with each close of its symbol. Their minute, `window`, is watermarked."""
-    bars = F.arrays_zip("bar_symbol", *_BAR)
-    own_bars = F.filter(bars, lambda bar: bar["bar_symbol"] == F.col("symbol"))
+    each_symbol = F.inline(F.arrays_zip("symbol", *_TRADE))
+    # A symbol without closes is at position -1, where `get` finds nothing.
+    own_bars = F.arrays_zip(*(F.get(name, "position").alias(name) for name in _BAR))
     return (
-        joined.select(F.window("last_trade", "1 minute"), "symbol", *_TRADE, own_bars.alias("bars"))
-        .select("window", "symbol", *_TRADE, F.inline("bars"))
+        joined.select(F.window("last_trade", "1 minute"), "symbol", *_TRADE, "bar_symbol", *_BAR)
+        .select("window", "bar_symbol", *_BAR, each_symbol)
+        .withColumn("position", F.array_position("bar_symbol", F.col("symbol")).cast("int") - 1)
+        .select("window", "symbol", *_TRADE, F.inline(own_bars))
         .select("window", "symbol", *_BAR, F.inline(F.arrays_zip(*_TRADE)))
     )

@@ -8,7 +8,8 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 # The most rows in one pack, and about how many a task gathers before it packs them.
@@ -16,23 +17,44 @@ PACK_ROWS = 1024
 CHUNK_ROWS = 2**18
 
 
-def packed(rows: DataFrame, keys: Sequence[str], time: str, latest: str) -> DataFrame:
-    """Packs of rows with equal `keys`, in which each other column is an array.
+def packed(
+    rows: DataFrame,
+    keys: Sequence[str],
+    member: str,
+    time: str,
+    latest: str,
+    gather_by: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Packs of rows with equal `keys`, laid out by the values of `member`.
+
+    In a pack, `member` is the array of its distinct values, and each other column has an array of
+    its own for each of them, at the same position.
 
     `latest` names a new column for the largest `time` of a pack, which must not be null. If `time`
     has a watermark, `latest` takes it over.
+
+    Rows that come in no order would make ever smaller packs as a batch grows. With `gather_by`,
+    Spark first brings those of a batch together that agree in it.
     """
-    others = [field for field in rows.schema if field.name not in keys]
+    others = [field for field in rows.schema if field.name not in (*keys, member)]
     packs = StructType(
         [
             *(rows.schema[key] for key in keys),
             StructField(latest, rows.schema[time].dataType, metadata=rows.schema[time].metadata),
-            *(StructField(field.name, ArrayType(field.dataType)) for field in others),
+            StructField(member, ArrayType(rows.schema[member].dataType)),
+            *(StructField(field.name, ArrayType(ArrayType(field.dataType))) for field in others),
         ]
     )
-    return rows.mapInArrow(
-        lambda batches: (_pack(chunk, keys, time, latest) for chunk in _chunks(batches)), packs
-    )
+    # Times arrive labelled with the session's zone, but Spark wants them back labelled as UTC.
+    in_arrow = to_arrow_schema(packs)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            yield _pack(chunk, keys, member, time, latest).cast(in_arrow)
+
+    if gather_by:
+        return rows.groupBy(*gather_by).applyInArrow(pack, packs)
+    return rows.mapInArrow(pack, packs)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -47,21 +69,34 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(gathered)
 
 
-def _pack(chunk: pa.Table, keys: Sequence[str], time: str, latest: str) -> pa.RecordBatch:
-    positions = np.arange(len(chunk))
-    by_key = chunk.append_column("_row", pa.array(positions)).group_by(keys, use_threads=False)
-    groups = by_key.aggregate([("_row", "list")])["_row_list"].combine_chunks()
-    (ordered,) = chunk.take(groups.flatten()).combine_chunks().to_batches()
+def _pack(
+    chunk: pa.Table, keys: Sequence[str], member: str, time: str, latest: str
+) -> pa.RecordBatch:
+    members, rows_of_member = _grouped(chunk, [*keys, member])
+    _, members_of_key = _grouped(members, keys)
+    rows_of_member = rows_of_member.take(members_of_key.flatten())
+    (ordered,) = chunk.take(rows_of_member.flatten()).combine_chunks().to_batches()
 
-    bounds = groups.offsets.to_numpy()
-    rank_in_group = positions - np.repeat(bounds[:-1], np.diff(bounds))
-    starts = np.flatnonzero(rank_in_group % PACK_ROWS == 0)
-    offsets = pa.array(np.append(starts, len(chunk)), pa.int32())
+    member_bounds = rows_of_member.offsets.to_numpy()
+    key_bounds = member_bounds[members_of_key.offsets.to_numpy()]
+    rank_in_key = np.arange(len(chunk)) - np.repeat(key_bounds[:-1], np.diff(key_bounds))
+    starts = np.flatnonzero(rank_in_key % PACK_ROWS == 0)
+    inner = np.union1d(member_bounds, starts).astype(np.int32)
+    outer = np.searchsorted(inner, np.append(starts, len(chunk))).astype(np.int32)
 
     columns = {key: ordered[key].take(starts) for key in keys}
     times = np.maximum.reduceat(ordered[time].cast(pa.int64()).to_numpy(), starts)
     columns[latest] = pa.array(times).cast(ordered[time].type)
+    columns[member] = pa.ListArray.from_arrays(outer, ordered[member].take(inner[:-1]))
     for name in ordered.schema.names:
-        if name not in keys:
-            columns[name] = pa.ListArray.from_arrays(offsets, ordered[name])
+        if name not in (*keys, member):
+            by_member = pa.ListArray.from_arrays(inner, ordered[name])
+            columns[name] = pa.ListArray.from_arrays(outer, by_member)
     return pa.RecordBatch.from_pydict(columns)
+
+
+def _grouped(table: pa.Table, names: Sequence[str]) -> tuple[pa.Table, pa.ListArray]:
+    """The distinct values of the columns `names`, and for each the positions of its rows."""
+    numbered = table.append_column("_row", pa.array(np.arange(len(table))))
+    groups = numbered.group_by(names, use_threads=False).aggregate([("_row", "list")])
+    return groups.select(names), groups["_row_list"].combine_chunks()
