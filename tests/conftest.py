@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.odd_market import write_odd_market
 from ticklake.operators.slicing import MIN_SLICE_ROWS_SETTING
@@ -44,6 +44,19 @@ def tiny_slices(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gathers the physical plan of every frame that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def medium_market() -> str:
     if "TEST_DATA_DIR" not in os.environ:

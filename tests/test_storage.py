@@ -191,6 +191,17 @@ def test_compaction_splits_a_large_day_and_then_leaves_it_alone(lake, monkeypatc
     assert lake.read(GOLD).inputFiles() == merged
 
 
+def test_compaction_shuffles_no_rows(lake, written_plans):
+    minutes = [0, 0, 1, 1440, 1441, 2880, 2881]
+    land(lake, *minutes)
+    register_layers(lake, [GOLD])
+    written_plans.clear()
+    compact_layers(lake, [GOLD])
+    assert (gold_minutes(lake), gold_files(lake)) == (minutes, [1, 1, 1])
+    assert written_plans
+    assert not [plan for plan in written_plans if "Exchange" in plan]
+
+
 @pytest.mark.parametrize(("module", "step"), [(files, "write_text"), (catalog, "point_partitions")])
 def test_a_compaction_that_stops_midway_loses_and_repeats_nothing(lake, monkeypatch, module, step):
     land(lake, 0, 1, 2)
